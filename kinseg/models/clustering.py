@@ -1,0 +1,125 @@
+"""Better or fresh segment centres, learned from the rows."""
+
+from datetime import date
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kinseg.domain import CHILDREN, DEFAULT_RUN_DATE, PARENTS
+from kinseg.functions.numeric import all_finite
+from kinseg.operators.centres import Centre, Centres, assign_nearest, segment_centres
+from kinseg.operators.kmeans import add_centre, settle, starting_centres
+from kinseg.operators.local import doubles, small_frame
+from kinseg.operators.medians import geometric_medians
+from kinseg.operators.points import cached_points
+from kinseg.operators.scaling import standardise
+from kinseg.features.profile import complete_profiles
+from kinseg.segments.labelled import SAMPLE_SEED, centres_of
+from kinseg.session import materialise, output_folder
+from kinseg.sources import Source, Tables, read_table
+from kinseg.sources.schemas import declared_columns
+from kinseg.sources.sinks import DatedOutput, Publisher
+
+# Starting centres are worked out on this many points; every later pass uses all rows.
+SKETCH_POINTS = 2048
+# k-means has settled when one more pass would gain less than this share of its cost.
+SWEEP_TOLERANCE = 1e-3
+DISCOVERY_TOLERANCE = 1e-4
+MEDIAN_TOLERANCE = 5e-4
+
+DISCOVERED_PARENTS = DatedOutput(
+    "discovered_parents", "parents_labelled_{day}.csv", declared_columns(PARENTS.labelled_table)
+)
+
+
+def child_centre_refinement(spark: SparkSession, source: Source, passes: int = 10) -> DataFrame:
+    """The child centres after ten k-means passes from the labelled ones, and how far each has ``moved``.
+
+    A centre that moves far belongs to a label that the rows themselves don't support.
+    """
+    tables, features = Tables(spark, source), CHILDREN.features
+    centres, rows = centres_of(tables, CHILDREN).usable, []
+    if centres:
+        start = np.array([centre.means for centre in centres])
+        with cached_points(tables[CHILDREN.labelled_table].where(all_finite(features)), features) as points:
+            (fit,) = settle(points, [start], 0.0, passes)
+        results = zip(centres, fit.n_rows, np.linalg.norm(fit.means - start, axis=1), fit.means, strict=True)
+        rows = [(centre.cluster, centre.label, int(n_rows), moved, *mean) for centre, n_rows, moved, mean in results]
+    return small_frame(spark, rows, f"cluster int, cluster_label int, n_rows long, moved double, {doubles(features)}")
+
+
+def segment_count_sweep(spark: SparkSession, source: Source, max_segments: int = 8) -> DataFrame:
+    """k-means segmentations of the labelled children with 2 to 8 segments, ignoring the labels.
+
+    The number at which ``within_ss`` stops falling steeply is a good number of segments. All are fitted in the
+    same passes over the data.
+    """
+    features = CHILDREN.features
+    labelled = read_table(spark, source, CHILDREN.labelled_table).where(all_finite(features))
+    random = np.random.default_rng(SAMPLE_SEED)
+    with cached_points(labelled, features) as points:
+        sketch = points.sketch(SKETCH_POINTS, SAMPLE_SEED)
+        starts = [starting_centres(*sketch, k, random) for k in range(2, min(max_segments, points.n_distinct) + 1)]
+        fits = settle(points, starts, SWEEP_TOLERANCE) if starts else []
+        for place in range(1, len(fits)):
+            # A fit that is worse than the one before is stuck; growing that one by a centre can only improve on it.
+            if fits[place].cost > fits[place - 1].cost:
+                grown = add_centre(*sketch, fits[place - 1].centres, random)
+                (fits[place],) = settle(points, [grown], SWEEP_TOLERANCE)
+    rows = [
+        (len(fit.centres), segment, int(fit.n_rows[segment]), fit.within_ss[segment], *centre)
+        for fit in fits
+        for segment, centre in enumerate(fit.centres)
+    ]
+    return small_frame(spark, rows, f"k int, segment int, n_rows long, within_ss double, {doubles(features)}")
+
+
+def regroup(rows: DataFrame, features: list[str], old_group: str, k: int) -> Centres:
+    """Centres of at most ``k`` non-empty groups that fit the rows no worse than their old groups do.
+
+    k-means runs from the old groups' means, which cannot lose, and from a fresh start, and the better fit wins.
+    """
+    old_means = np.array([centre.means for centre in segment_centres(rows, old_group, features).segments])
+    if not len(old_means):
+        return Centres(tuple(features), ())
+    with cached_points(rows, features) as points:
+        sketch = points.sketch(SKETCH_POINTS, SAMPLE_SEED)
+        fresh = starting_centres(*sketch, min(k, len(sketch[0])), np.random.default_rng(SAMPLE_SEED))
+        from_old, from_fresh = settle(points, [old_means, fresh], DISCOVERY_TOLERANCE)
+    # The margin keeps rounding noise from deciding between two equal fits, so that reruns agree.
+    best = from_fresh if from_fresh.cost < from_old.cost * (1 - 1e-9) else from_old
+    groups = [(int(n_rows), tuple(centre)) for n_rows, centre in zip(best.n_rows, best.centres, strict=True) if n_rows]
+    return Centres(tuple(features), tuple(Centre(number, number, *group) for number, group in enumerate(groups)))
+
+
+def parent_segment_discovery(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE, output: str | None = None
+) -> DataFrame:
+    """Learn fresh parent segments from today's standardised profiles, and set each beside the parent's old one.
+
+    The profiles are also published with their new labels, in a form that a later run can take as its labelled set.
+    """
+    tables = Tables(spark, source)
+    centres = centres_of(tables, PARENTS)
+    scored = assign_nearest(complete_profiles(tables, run_date), centres).withColumnRenamed("cluster", "old_cluster")
+    scaled = {f"scaled_{name}": F.col(name) for name in PARENTS.features}
+    profiles = standardise(materialise(scored).withColumns(scaled), list(scaled))
+    groups = regroup(profiles, list(scaled), "old_cluster", len(centres.segments))
+    regrouped = assign_nearest(profiles, groups, invalid="keep")
+
+    publisher = Publisher(spark, output_folder(spark, output, "discovered-segments"))
+    publisher.publish(DISCOVERED_PARENTS, run_date, regrouped.withColumn("row_id", F.monotonically_increasing_id()))
+    return regrouped.select("prnts_cstmr_id", "old_cluster", F.col("cluster").alias("new_cluster"))
+
+
+def parent_median_centres(spark: SparkSession, source: Source) -> DataFrame:
+    """The geometric median of each labelled parent segment: a centre that big spenders and wrong labels barely move."""
+    features = PARENTS.scoring_features
+    rows = read_table(spark, source, PARENTS.labelled_table).where(F.col("cluster").isNotNull() & all_finite(features))
+    medians = geometric_medians(rows, "cluster", features, MEDIAN_TOLERANCE)
+    return small_frame(
+        spark,
+        [(median.label, median.n_rows, median.total_distance, *median.point) for median in medians],
+        f"cluster_label int, n_rows long, total_distance double, {doubles(features)}",
+    )
