@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinseg.domain import CHILDREN, DEFAULT_RUN_DATE, PARENTS
+from kinseg.features.profile import complete_profiles
 from kinseg.functions.numeric import all_finite
 from kinseg.operators.centres import Centre, Centres, assign_nearest, segment_centres
 from kinseg.operators.kmeans import add_centre, settle, starting_centres
 from kinseg.operators.local import doubles, small_frame
 from kinseg.operators.medians import geometric_medians
 from kinseg.operators.points import cached_points
-from kinseg.operators.scaling import standardise
-from kinseg.features.profile import complete_profiles
+from kinseg.operators.scaling import Scaler
 from kinseg.segments.labelled import SAMPLE_SEED, centres_of
 from kinseg.session import materialise, output_folder
 from kinseg.sources import Source, Tables, read_table
@@ -59,7 +59,7 @@ def segment_count_sweep(spark: SparkSession, source: Source, max_segments: int =
     labelled = read_table(spark, source, CHILDREN.labelled_table).where(all_finite(features))
     random = np.random.default_rng(SAMPLE_SEED)
     with cached_points(labelled, features) as points:
-        sketch = points.sketch(SKETCH_POINTS, SAMPLE_SEED)
+        sketch = points.sketch(SKETCH_POINTS)
         starts = [starting_centres(*sketch, k, random) for k in range(2, min(max_segments, points.n_distinct) + 1)]
         fits = settle(points, starts, SWEEP_TOLERANCE) if starts else []
         for place in range(1, len(fits)):
@@ -75,22 +75,24 @@ def segment_count_sweep(spark: SparkSession, source: Source, max_segments: int =
     return small_frame(spark, rows, f"k int, segment int, n_rows long, within_ss double, {doubles(features)}")
 
 
-def regroup(rows: DataFrame, features: list[str], old_group: str, k: int) -> Centres:
-    """Centres of at most ``k`` non-empty groups that fit the rows no worse than their old groups do.
+def regroup(rows: DataFrame, scaler: Scaler, old_group: str, k: int) -> Centres:
+    """Raw centres of at most ``k`` non-empty groups that fit the standardised rows no worse than their old groups.
 
     k-means runs from the old groups' means, which cannot lose, and from a fresh start, and the better fit wins.
     """
-    old_means = np.array([centre.means for centre in segment_centres(rows, old_group, features).segments])
-    if not len(old_means):
-        return Centres(tuple(features), ())
-    with cached_points(rows, features) as points:
-        sketch = points.sketch(SKETCH_POINTS, SAMPLE_SEED)
+    old = segment_centres(rows, old_group, scaler.features)
+    if not old.segments:
+        return old
+    old_means = (np.array([centre.means for centre in old.segments]) - scaler.means) / scaler.scales
+    with cached_points(rows, scaler.features, scaler) as points:
+        sketch = points.sketch(SKETCH_POINTS)
         fresh = starting_centres(*sketch, min(k, len(sketch[0])), np.random.default_rng(SAMPLE_SEED))
         from_old, from_fresh = settle(points, [old_means, fresh], DISCOVERY_TOLERANCE)
     # The margin keeps rounding noise from deciding between two equal fits, so that reruns agree.
     best = from_fresh if from_fresh.cost < from_old.cost * (1 - 1e-9) else from_old
-    groups = [(int(n_rows), tuple(centre)) for n_rows, centre in zip(best.n_rows, best.centres, strict=True) if n_rows]
-    return Centres(tuple(features), tuple(Centre(number, number, *group) for number, group in enumerate(groups)))
+    raw_centres = best.centres * scaler.scales + scaler.means
+    groups = [(int(n_rows), tuple(centre)) for n_rows, centre in zip(best.n_rows, raw_centres, strict=True) if n_rows]
+    return Centres(scaler.features, tuple(Centre(number, number, *group) for number, group in enumerate(groups)))
 
 
 def parent_segment_discovery(
@@ -103,10 +105,10 @@ def parent_segment_discovery(
     tables = Tables(spark, source)
     centres = centres_of(tables, PARENTS)
     scored = assign_nearest(complete_profiles(tables, run_date), centres).withColumnRenamed("cluster", "old_cluster")
-    scaled = {f"scaled_{name}": F.col(name) for name in PARENTS.features}
-    profiles = standardise(materialise(scored).withColumns(scaled), list(scaled))
-    groups = regroup(profiles, list(scaled), "old_cluster", len(centres.segments))
-    regrouped = assign_nearest(profiles, groups, invalid="keep")
+    profiles = materialise(scored)
+    scaler = Scaler.fit(profiles, PARENTS.features)
+    groups = regroup(profiles, scaler, "old_cluster", len(centres.segments))
+    regrouped = assign_nearest(profiles, groups, scaler.scales, invalid="keep")
 
     publisher = Publisher(spark, output_folder(spark, output, "discovered-segments"))
     publisher.publish(DISCOVERED_PARENTS, run_date, regrouped.withColumn("row_id", F.monotonically_increasing_id()))

@@ -16,7 +16,7 @@ from kinseg.functions.numeric import as_vector
 from kinseg.operators.kernels import nearest, ship_with_tasks, squared_distances, to_matrix, to_vectors
 from kinseg.operators.kmeans import settle
 from kinseg.operators.points import cached_points
-from kinseg.operators.projection import centred
+from kinseg.operators.scaling import Scaler
 
 LANDMARKS = 400
 _LANDMARK_PASSES = 3
@@ -72,11 +72,11 @@ def _place(rows: np.ndarray, landmarks: np.ndarray, layout: np.ndarray) -> np.nd
     return positions
 
 
-def neighbour_map(df: DataFrame, features: Sequence[str], seed: int, n_landmarks: int = LANDMARKS) -> DataFrame:
+def neighbour_map(df: DataFrame, features: Sequence[str], n_landmarks: int = LANDMARKS) -> DataFrame:
     """Replace the features by ``x`` and ``y``, such that rows with similar standardised features lie close."""
-    rows = centred(df, features)
-    with cached_points(rows, features) as points:
-        start = points.sketch(n_landmarks, seed)[0] if points.n_distinct else np.zeros((1, len(features)))
+    scaler = Scaler.fit(df, features)
+    with cached_points(df, features, scaler) as points:
+        start = points.sketch(n_landmarks)[0] if points.n_distinct else np.zeros((1, len(features)))
         landmarks = settle(points, [start], 0.0, _LANDMARK_PASSES)[0].means
     layout = _lay_out(landmarks)
 
@@ -84,7 +84,7 @@ def neighbour_map(df: DataFrame, features: Sequence[str], seed: int, n_landmarks
     def place(vectors: pa.Array) -> pa.Array:
         return to_vectors(_place(to_matrix(vectors, len(features)), landmarks, layout))
 
-    placed = rows.withColumn("_position", place(as_vector(features)))
+    placed = scaler.centre(df).withColumn("_position", place(as_vector(features)))
     return placed.withColumns({"x": F.get("_position", 0), "y": F.get("_position", 1)}).drop("_position", *features)
 
 

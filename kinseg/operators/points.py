@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinseg.operators.scaling import Scaler
 from kinseg.session import cached
 
 # Turns a batch of points and their weights into an array of a fixed shape.
@@ -23,9 +24,9 @@ Summary = Callable[[np.ndarray, np.ndarray], np.ndarray]
 class Points:
     """The distinct feature rows of a table, each weighted by how often it occurs."""
 
-    def __init__(self, weighted: DataFrame):
+    def __init__(self, weighted: DataFrame, features: Sequence[str]):
         self._weighted = weighted
-        self.features = weighted.columns[:-1]
+        self.features = tuple(features)
         self.n_distinct = weighted.count()
 
     def total(self, summary: Summary, shape: tuple[int, ...]) -> np.ndarray:
@@ -39,20 +40,20 @@ class Points:
                 sums += summary(columns[:-1].T, columns[-1]).ravel()
             yield pa.record_batch({"cell": np.arange(size), "value": sums})
 
-        partials = self._weighted.mapInArrow(partial_sums, "cell long, value double")
+        partials = self._weighted.select(*self.features, "_weight").mapInArrow(partial_sums, "cell long, value double")
         result = np.zeros(size)
         for cell, value in partials.groupBy("cell").sum("value").collect():
             result[cell] = value
         return result.reshape(shape)
 
-    def sketch(self, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    def sketch(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """At most ``size`` different points, with weights that stand for the whole set, to start a method from.
 
         This is priority sampling (Duffield, Lund and Thorup, 2007) with hashes for random numbers, so the
         choice does not depend on the order or partitioning of the rows.
         """
-        uniform = (F.pmod(F.xxhash64(F.lit(seed), *self.features), F.lit(1 << 52)) + 1) / float(1 << 52)
-        ticketed = self._weighted.withColumn("_ticket", uniform / F.col("_weight"))
+        uniform = (F.pmod("_hash", F.lit(1 << 52)) + 1) / float(1 << 52)
+        ticketed = self._weighted.select(*self.features, "_weight", (uniform / F.col("_weight")).alias("_ticket"))
         likely = ticketed.where(F.col("_ticket") * self.n_distinct <= 2 * size + 100)
         rows = np.array(likely.orderBy("_ticket").limit(size + 1).collect()).reshape(-1, len(self.features) + 2)
         least_weight = 1 / rows[size, -1] if len(rows) > size else 0.0
@@ -60,8 +61,11 @@ class Points:
 
 
 @contextmanager
-def cached_points(df: DataFrame, features: Sequence[str]) -> Iterator[Points]:
-    """The points of ``df`` for the length of a block. No feature may be missing."""
+def cached_points(df: DataFrame, features: Sequence[str], scaler: Scaler | None = None) -> Iterator[Points]:
+    """The points of ``df`` for the length of a block: raw, if no feature is missing, or centred by a ``scaler``."""
     columns = [F.col(name).cast("double").alias(name) for name in features]
-    with cached(df.groupBy(*columns).agg(F.count("*").cast("double").alias("_weight"))) as weighted:
-        yield Points(weighted)
+    # The hash is of the raw values. A scaler's rounding errors differ from run to run and would scramble it.
+    weighted = df.groupBy(*columns).agg(F.count("*").cast("double").alias("_weight"))
+    weighted = weighted.withColumn("_hash", F.xxhash64(*features))
+    with cached(scaler.centre(weighted) if scaler else weighted) as points:
+        yield Points(points, features)

@@ -7,17 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinseg.functions.numeric import dot_product
-from kinseg.operators.scaling import standardise
+from kinseg.operators.scaling import Scaler
 
 # Weights that differ by less than this are equal but for rounding.
 _WEIGHT_TOLERANCE = 1e-9
 
 
-def centred(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """``df`` with the features standardised, and missing values put at the mean."""
-    return standardise(df, features).fillna(0.0, list(features))
-
-
 def principal_axes(df: DataFrame, features: Sequence[str], count: int) -> np.ndarray:
     """The ``count`` directions of greatest variance of centred features, one unit vector per row.
 
@@ -37,6 +32,6 @@ def principal_axes(df: DataFrame, features: Sequence[str], count: int) -> np.nda
 
 def project_2d(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Replace the features by ``x`` and ``y``, each row's place on the principal axes of the standardised table."""
-    rows = centred(df, features)
+    rows = Scaler.fit(df, features).centre(df)
     first, second = principal_axes(rows, features, 2)
     return rows.withColumns({"x": dot_product(features, first), "y": dot_product(features, second)}).drop(*features)

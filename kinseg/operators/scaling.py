@@ -66,6 +66,10 @@ class Scaler:
         parameters = zip(self.features, self.means, self.scales, strict=True)
         return df.withColumns({name: (finite(name) - mean) / scale for name, mean, scale in parameters})
 
+    def centre(self, df: DataFrame) -> DataFrame:
+        """Standardise the features in place, and put missing values at the mean."""
+        return self.transform(df).fillna(0.0, list(self.features))
+
 
 def standardise(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """``df`` with the features standardised over its own rows."""

@@ -7,7 +7,7 @@ from kinseg.domain import PARENTS, Population
 from kinseg.operators.neighbour_map import neighbour_map
 from kinseg.operators.projection import project_2d
 from kinseg.operators.relational import skew_join
-from kinseg.segments.labelled import SAMPLE_SEED, for_both_sets
+from kinseg.segments.labelled import for_both_sets
 from kinseg.session import materialise
 from kinseg.sources import Source, read_table
 
@@ -42,7 +42,7 @@ def neighbour_map_2d(spark: SparkSession, source: Source) -> DataFrame:
 
     def draw_map(labelled: DataFrame, population: Population) -> DataFrame:
         rows = labelled.select("row_id", F.col("cluster").alias("cluster_label"), *population.features)
-        positions = materialise(neighbour_map(rows, population.features, SAMPLE_SEED))
+        positions = materialise(neighbour_map(rows, population.features))
         means = projected_centres(positions, "cluster_label").withColumnsRenamed({"x": "segment_x", "y": "segment_y"})
         mapped = skew_join(positions, means, ["cluster_label"], "left")
         return mapped.select("row_id", "cluster_label", "x", "y", "segment_x", "segment_y")

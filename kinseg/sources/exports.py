@@ -11,9 +11,11 @@ from pyspark.sql import types as T
 from kinseg.functions.numeric import finite
 from kinseg.sources.files import literal_path
 from kinseg.sources.schemas import SourceError
-from kinseg.sources.sinks import CSV_DIALECT
+from kinseg.sources.sinks import STRICT_CSV
 
 RECORD_NUMBER = "row_id"
+# How Python tools spell the special numbers. Java's spellings are understood as well.
+_SPECIAL_NUMBERS = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
 
 
 def find_exports(spark: SparkSession, folder: str, names: Collection[str]) -> dict[str, str]:
@@ -51,7 +53,7 @@ def read_csv_export(
     Fields may hold line breaks, so each piece is read by one task. Pass ``{"multiLine": "false"}`` to let
     Spark split a single large file that has none.
     """
-    settings = {**CSV_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST", **(options or {})}
+    settings = {**STRICT_CSV, **_SPECIAL_NUMBERS, **(options or {})}
     source = literal_path(path)
     header = spark.read.options(**{**settings, "multiLine": False}).csv(source).columns
     if absent := [name for name in schema.names if name not in header and name != RECORD_NUMBER]:

@@ -18,6 +18,8 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# On reading, quoted line breaks are kept, and a wrong header or a malformed record is an error.
+STRICT_CSV = {**CSV_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 
 # Null is written as an empty field and empty text as "". The reader tells them apart only if its
 # stand-in for null is something other than empty text; these are two Unicode non-characters.
@@ -31,8 +33,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back exactly what ``write_csv`` wrote."""
-    reader = spark.read.options(**CSV_DIALECT, multiLine=True, nullValue=_NULL_STAND_IN)
-    return reader.options(enforceSchema=False, mode="FAILFAST").schema(schema).csv(literal_path(path))
+    return spark.read.options(**STRICT_CSV, nullValue=_NULL_STAND_IN).schema(schema).csv(literal_path(path))
 
 
 def preview(df: DataFrame, title: str, n: int = 5) -> None:

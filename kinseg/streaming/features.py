@@ -10,7 +10,7 @@ from kinseg.features.points import latest_balances
 from kinseg.session import output_folder
 from kinseg.sources import Source, Tables
 from kinseg.sources.stored import KeyedTable
-from kinseg.streaming.feed import each_batch, feed
+from kinseg.streaming.feed import each_batch, feed, keep_current
 
 _VISIT_TOTALS = "prnts_cstmr_id string, last_visit timestamp_ntz, " + ", ".join(f"{name} long" for name in VISIT_COUNTS)
 _BALANCES = "prnts_cstmr_id string, stnd_mt string, remain_point long"
@@ -50,5 +50,5 @@ def stream_latest_balance(
     root = output_folder(spark, output, "balances")
     stored = KeyedTable(spark, f"{root}/table", _BALANCES, ["prnts_cstmr_id"])
     tables = Tables(spark, source)
-    feed(tables, "point_balances", lambda balances: each_batch(latest_balances(balances), stored.upsert), root, landing)
+    feed(tables, "point_balances", lambda balances: keep_current(latest_balances(balances), stored), root, landing)
     return stored.read()

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from kinseg.sources import Tables
 from kinseg.sources.files import Folder
 from kinseg.sources.schemas import SCHEMAS
+from kinseg.sources.stored import KeyedTable
 
 REPLAY_DELIVERIES = 3
 # A backlog is worked off in micro-batches of at most this size.
@@ -19,11 +20,24 @@ StreamJob = Callable[[DataFrame], DataStreamWriter]
 
 
 def each_batch(rows: DataFrame, apply: Callable[[DataFrame, str], None]) -> DataStreamWriter:
-    """Pass the new or changed rows of every micro-batch to ``apply``, with the batch's name.
+    """Pass the rows of every micro-batch to ``apply``, with the batch's name.
 
     After a failure Spark repeats a batch under the same name, so a stored table takes it exactly once.
     """
-    return rows.writeStream.outputMode("update").foreachBatch(lambda batch, number: apply(batch, f"batch-{number}"))
+    return rows.writeStream.foreachBatch(lambda batch, number: apply(batch, f"batch-{number}"))
+
+
+def keep_current(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
+    """Write the changed rows of a streaming aggregation to a stored table."""
+
+    def write(changed: DataFrame, batch: str) -> None:
+        if batch in table.batches():
+            # The table already has this batch, but Spark's state store advances only if the rows are computed.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.upsert(changed, batch)
+
+    return each_batch(aggregate, write).outputMode("update")
 
 
 def read_arrivals(spark: SparkSession, table: str, landing: str) -> DataFrame:

@@ -18,7 +18,7 @@ from kinseg.session import cached, output_folder
 from kinseg.sources import Source, Tables
 from kinseg.sources.schemas import declared_columns
 from kinseg.sources.stored import BatchLog, KeyedTable
-from kinseg.streaming.feed import each_batch, feed
+from kinseg.streaming.feed import each_batch, feed, keep_current
 
 LATE_AFTER_HOURS = 24
 
@@ -73,7 +73,7 @@ def stream_menu_traffic(
     tables, root = Tables(spark, source), output_folder(spark, output, "menu-traffic")
     menus = tables["menus"]
     stored = KeyedTable(spark, f"{root}/table", _TRAFFIC, ["visit_day", "menu_name"])
-    feed(tables, "menu_visits", lambda visits: each_batch(menu_traffic(visits, menus), stored.upsert), root, landing)
+    feed(tables, "menu_visits", lambda visits: keep_current(menu_traffic(visits, menus), stored), root, landing)
     return stored.read()
 
 
