@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from kinseg import domain
 from kinseg.features.logins import link_counts
 from kinseg.functions.dates import ALL_TIME, ISO_TIME, Period, lookback, whole_months
+from kinseg.functions.numeric import for_each
 from kinseg.functions.text import query_param, without_sentinel
 from kinseg.operators.relational import skew_join
 from kinseg.sources import Source, Tables
@@ -46,16 +47,12 @@ def live_memberships(contracts: DataFrame) -> DataFrame:
     return contracts.where(live).groupBy("prnts_cstmr_id").agg(F.count("*").alias("contract_rows"))
 
 
-def add_up_visits(totals: DataFrame) -> DataFrame:
-    """Combine partial visit totals into one row per parent."""
-    counts = [F.sum(name).alias(name) for name in domain.VISIT_COUNTS]
+def add_up_visits(totals: DataFrame, weight: str = "1") -> DataFrame:
+    """Combine partial visit totals into one row per parent, each counting as often as its ``weight`` says."""
+    counts = for_each(domain.VISIT_COUNTS, f"sum({{}} * {weight})")
     return totals.groupBy("prnts_cstmr_id").agg(F.max("last_visit").alias("last_visit"), *counts)
 
 
-def _weighted(totals: DataFrame, weight: str) -> DataFrame:
-    return totals.withColumns({name: F.col(name) * F.col(weight) for name in domain.VISIT_COUNTS}).drop(weight)
-
-
 def visit_totals(
     visits: DataFrame, menus: DataFrame, materials: DataFrame, links: DataFrame, contracts: DataFrame, run_date: date
 ) -> DataFrame:
@@ -76,8 +73,8 @@ def visit_totals(
         )
     )
     per_link = skew_join(link_counts(links, "user_seq", "prnts_cstmr_id"), per_login, ["user_seq"])
-    per_parent = add_up_visits(_weighted(per_link, "links"))
-    return _weighted(per_parent.join(live_memberships(contracts), "prnts_cstmr_id"), "contract_rows")
+    members = add_up_visits(per_link, weight="links").join(live_memberships(contracts), "prnts_cstmr_id")
+    return members.select("prnts_cstmr_id", "last_visit", *for_each(domain.VISIT_COUNTS, "{} * contract_rows"))
 
 
 def activity_features(totals: DataFrame, run_date: date) -> DataFrame:

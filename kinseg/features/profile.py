@@ -24,6 +24,7 @@ def profile_parts(tables: Tables, run_date: date, hindsight: bool = False) -> di
 
     With ``hindsight``, the run date lies in the past, and orders and balances dated after it are ignored.
     """
+    tables.require(*PROFILE_SOURCES)
     balances, known = tables["point_balances"], ALL_TIME
     if hindsight:
         month = F.col("stnd_mt")

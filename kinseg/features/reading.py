@@ -5,6 +5,7 @@ labelled sets were made. The reader log is the largest source, so it is never mu
 it is: it meets one row of weights per book and is summed per login inside the scan.
 """
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ from kinseg import domain
 from kinseg.features.logins import with_owners
 from kinseg.functions.dates import ALL_TIME, ISO_DAY, Period, lookback
 from kinseg.functions.day_sets import day_set_of_month, months_of
-from kinseg.functions.numeric import whole_quotient
+from kinseg.functions.numeric import for_each
 from kinseg.functions.text import decimal_number
 from kinseg.operators.relational import skew_join
 from kinseg.sources import Source, Tables
@@ -85,12 +86,11 @@ def totals_schema(period: Period) -> str:
     return ", ".join(columns)
 
 
-def add_up_reading(totals: DataFrame, key: str = "chldn_cstmr_id") -> DataFrame:
-    """Combine partial reading totals into one row per ``key``."""
+def add_up_reading(totals: DataFrame, key: str = "chldn_cstmr_id", weight: str = "1") -> DataFrame:
+    """Combine partial reading totals into one row per ``key``, each counting as often as its ``weight`` says."""
+    day_sets = [name for name in totals.columns if name.startswith(_DAYS_PREFIX)]
     return totals.groupBy(key).agg(
-        *[F.max(name).alias(name) for name in ("age", *_CODES)],
-        *[F.sum(name).alias(name) for name in _SUMS],
-        *[F.bit_or(name).alias(name) for name in totals.columns if name.startswith(_DAYS_PREFIX)],
+        *for_each(("age", *_CODES), "max({})"), *for_each(_SUMS, f"sum({{}} * {weight})"), *for_each(day_sets, "bit_or({})")
     )
 
 
@@ -106,17 +106,17 @@ def reading_totals(actions: DataFrame, catalog: DataFrame, links: DataFrame, per
             F.max("age").alias("age"),
             F.sum(F.when(is_click(), listings)).alias("ct_click"),
             F.sum(F.when(is_completion(), listings)).alias("ct_completed"),
-            *[F.sum(name).alias(name) for name in _BOOK_SUMS],
+            *for_each(_BOOK_SUMS, "sum({})"),
             *[day_set_of_month(F.col("action_day"), month).alias(name) for name, month in _day_columns(period).items()],
         )
     )
     per_link = with_owners(add_up_reading(per_login_and_codes, "member_code"), links, "chldn_cstmr_id")
-    return add_up_reading(per_link.withColumns({name: F.col(name) * F.col("links") for name in _SUMS}))
+    return add_up_reading(per_link, weight="links")
 
 
-def daily_rate(count: str) -> Column:
-    """A count per active day, rounded down."""
-    return whole_quotient(F.coalesce(count, F.lit(0)), F.col("active_days")).alias(count)
+def daily_rates(counts: Iterable[str]) -> list[Column]:
+    """Each count per active day, rounded down."""
+    return for_each(counts, "coalesce({}, 0) div active_days")
 
 
 def reading_rates(totals: DataFrame) -> DataFrame:
@@ -126,9 +126,9 @@ def reading_rates(totals: DataFrame) -> DataFrame:
         "chldn_cstmr_id",
         "age",
         *_CODES,
-        *map(daily_rate, _ACTION_COUNTS),
+        *daily_rates(_ACTION_COUNTS),
         F.try_divide("level_sum", "levels").alias("avg_book_idx"),
-        *map(daily_rate, _BOOK_COUNTS),
+        *daily_rates(_BOOK_COUNTS),
         "active_days",
     )
 

@@ -8,8 +8,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinseg.functions.numeric import whole_quotient
-
 
 def month_end(day: date) -> date:
     """The last day of the month of ``day``."""
@@ -152,5 +150,5 @@ def whole_months(start: Column, as_of: date) -> Column:
 
 
 def whole_years(start: Column, as_of: date) -> Column:
-    """Complete years from ``start`` to ``as_of``, cut toward zero."""
-    return whole_quotient(whole_months(start, as_of), F.lit(12))
+    """Complete years from a date to ``as_of``, cut toward zero. A year from 29 February ends on 28 February."""
+    return (F.months_between(F.lit(as_of), start) / 12).cast("long")

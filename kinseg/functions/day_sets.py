@@ -22,10 +22,16 @@ def day_bit(day: Column | str) -> Column:
     return F.call_function("shiftleft", F.lit(1), F.dayofmonth(day) - 1)
 
 
-def days_in(month: Column, day_set: Column) -> Column:
-    """The days of a month's set, as an array of dates."""
-    offsets = F.filter(F.sequence(F.lit(0), F.lit(30)), lambda offset: F.getbit(day_set, offset) == 1)
-    return F.transform(offsets, lambda offset: F.date_add(month, offset))
+def starts_run(day_set: Column, offset: Column) -> Column:
+    """Whether the set holds the day ``offset`` days into its month, but not the day before."""
+    return F.getbit(day_set.bitwiseAND(F.bitwise_not(F.shiftleft(day_set, 1))), offset) == 1
+
+
+def run_length(day_set: Column, offset: Column) -> Column:
+    """How many consecutive days the set holds, from the day ``offset`` days into its month."""
+    rest = F.call_function("shiftright", day_set.cast("long"), offset)
+    # Adding 1 flips the trailing ones and the zero after them.
+    return F.bit_count(rest.bitwiseXOR(rest + 1)) - 1
 
 
 def months_of(period: Period) -> list[date]:

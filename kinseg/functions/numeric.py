@@ -1,17 +1,18 @@
 """Arithmetic on feature columns. A feature value is *missing* if it is null, NaN or infinite."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def finite(value: Column | str) -> Column:
-    """The value, or null if it is missing, so that aggregates skip it."""
-    value = F.col(value) if isinstance(value, str) else value
+    """The value as a double, or null if it is missing, so that aggregates skip it."""
     # Spark orders NaN above infinity, so one comparison rules out both.
-    return F.when(F.abs(value) < math.inf, value)
+    if isinstance(value, str):
+        return F.expr(f"if(abs(double(`{value}`)) < double('inf'), double(`{value}`), NULL)")
+    return F.when(F.abs(value) < math.inf, value.cast("double"))
 
 
 def all_finite(features: Sequence[str]) -> Column:
@@ -20,14 +21,14 @@ def all_finite(features: Sequence[str]) -> Column:
     return F.expr(f"coalesce({tests}, false)")
 
 
-def whole_quotient(dividend: Column, divisor: Column) -> Column:
-    """Integer division, cut toward zero."""
-    return F.call_function("div", dividend, divisor)
+def for_each(names: Iterable[str], template: str) -> list[Column]:
+    """One SQL expression applied to many columns, which keep their names: ``for_each(counts, "sum({})")``."""
+    return [F.expr(f"{template.format(f'`{name}`')} AS `{name}`") for name in names]
 
 
 def exact_mean(name: str) -> Column:
     """Aggregate: the mean, free of rounding error when all values are equal."""
-    return F.expr(f"if(min(`{name}`) = max(`{name}`), min(`{name}`), avg(`{name}`))")
+    return F.expr(f"if(min(`{name}`) = max(`{name}`), min(`{name}`), sum(`{name}`) / count(`{name}`))")
 
 
 def exact_variance(name: str) -> Column:
@@ -52,6 +53,11 @@ def dot_product(features: Sequence[str], weights: Sequence[float]) -> Column:
     return F.expr(" + ".join(f"`{name}` * {_double(weight)}" for name, weight in zip(features, weights, strict=True)))
 
 
+def edges_below(name: str, edges: Iterable[float]) -> Column:
+    """The bin of a value: how many of the ``edges`` lie strictly below it. Null if the value is null."""
+    return F.expr(" + ".join(f"int(`{name}` > {_double(edge)})" for edge in (*edges, math.inf)))
+
+
 def as_vector(features: Sequence[str]) -> Column:
     """The features as one array of doubles."""
     return F.array(*features).cast("array<double>")

@@ -93,10 +93,11 @@ class DailyReading:
         # Batches hold mostly their own days, so this filter lets the scan skip nearly all older files.
         days = logged.agg(F.collect_set("action_day")).first()[0]
         recounted = (
-            self.per_book.read()
+            self.per_book.read(without=batch)
             .where(is_one_of_days("action_day", days))
             .alias("log")
             .join(touched.alias("touched"), same_keys("log", "touched", self.KEYS), "left_semi")
+            .unionByName(logged)
             .groupBy(*self.KEYS)
             .agg(
                 F.sum("clicks").alias("clicks"),

@@ -45,7 +45,7 @@ def _fit_labeller(examples: DataFrame, labels: Sequence[int]) -> list[Transforme
     if len(labels) == 1 or examples.isEmpty():
         return [SQLTransformer(statement=f"SELECT *, {labels[0]} AS predicted_label FROM __THIS__")]
     indexed = examples.withColumn("label", F.expr(f"array_position({choices}, given_label) - 1"))
-    model = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=40, tol=1e-4).fit(indexed)
+    model = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=20, tol=1e-4).fit(indexed)
     return [model, SQLTransformer(statement=f"SELECT *, {choices}[int(prediction)] AS predicted_label FROM __THIS__")]
 
 

@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinseg.domain import CHILDREN, DEFAULT_RUN_DATE, PARENTS
-from kinseg.features.profile import complete_profiles
 from kinseg.functions.numeric import all_finite
 from kinseg.operators.centres import Centre, Centres, assign_nearest, segment_centres
-from kinseg.operators.kmeans import add_centre, settle, starting_centres
+from kinseg.operators.kmeans import add_centre, assign, settle, starting_centres
 from kinseg.operators.local import doubles, small_frame
 from kinseg.operators.medians import geometric_medians
 from kinseg.operators.points import cached_points
 from kinseg.operators.scaling import Scaler
 from kinseg.segments.labelled import SAMPLE_SEED, centres_of
+from kinseg.segments.scoring import features_and_centres
 from kinseg.session import materialise, output_folder
 from kinseg.sources import Source, Tables, read_table
 from kinseg.sources.schemas import declared_columns
@@ -78,7 +78,7 @@ def segment_count_sweep(spark: SparkSession, source: Source, max_segments: int =
 def regroup(rows: DataFrame, scaler: Scaler, old_group: str, k: int) -> Centres:
     """Raw centres of at most ``k`` non-empty groups that fit the standardised rows no worse than their old groups.
 
-    k-means runs from the old groups' means, which cannot lose, and from a fresh start, and the better fit wins.
+    k-means runs from a fresh start. Should that fit worse than the old groups' means, it runs from those instead.
     """
     old = segment_centres(rows, old_group, scaler.features)
     if not old.segments:
@@ -87,9 +87,10 @@ def regroup(rows: DataFrame, scaler: Scaler, old_group: str, k: int) -> Centres:
     with cached_points(rows, scaler.features, scaler) as points:
         sketch = points.sketch(SKETCH_POINTS)
         fresh = starting_centres(*sketch, min(k, len(sketch[0])), np.random.default_rng(SAMPLE_SEED))
-        from_old, from_fresh = settle(points, [old_means, fresh], DISCOVERY_TOLERANCE)
-    # The margin keeps rounding noise from deciding between two equal fits, so that reruns agree.
-    best = from_fresh if from_fresh.cost < from_old.cost * (1 - 1e-9) else from_old
+        (best,) = settle(points, [fresh], DISCOVERY_TOLERANCE)
+        # The margin keeps rounding noise from deciding between two equal fits, so that reruns agree.
+        if best.cost > assign(points, [old_means])[0].cost * (1 - 1e-9):
+            (best,) = settle(points, [old_means], DISCOVERY_TOLERANCE)
     raw_centres = best.centres * scaler.scales + scaler.means
     groups = [(int(n_rows), tuple(centre)) for n_rows, centre in zip(best.n_rows, raw_centres, strict=True) if n_rows]
     return Centres(scaler.features, tuple(Centre(number, number, *group) for number, group in enumerate(groups)))
@@ -102,10 +103,8 @@ def parent_segment_discovery(
 
     The profiles are also published with their new labels, in a form that a later run can take as its labelled set.
     """
-    tables = Tables(spark, source)
-    centres = centres_of(tables, PARENTS)
-    scored = assign_nearest(complete_profiles(tables, run_date), centres).withColumnRenamed("cluster", "old_cluster")
-    profiles = materialise(scored)
+    profiles, centres = features_and_centres(Tables(spark, source), PARENTS, run_date)
+    profiles = materialise(assign_nearest(profiles, centres).withColumnRenamed("cluster", "old_cluster"))
     scaler = Scaler.fit(profiles, PARENTS.features)
     groups = regroup(profiles, scaler, "old_cluster", len(centres.segments))
     regrouped = assign_nearest(profiles, groups, scaler.scales, invalid="keep")

@@ -16,46 +16,55 @@ from pyspark.sql import functions as F
 from kinseg.domain import DEFAULT_RUN_DATE
 from kinseg.features.reading import reading_actions
 from kinseg.functions.dates import Period, add_months
-from kinseg.operators.relational import skew_join, top_per_group
+from kinseg.operators.relational import skew_join
 from kinseg.session import save_scratch
 from kinseg.sources import Source, Tables
 
 # Everybody's taste weighs as much as this many of a reader's own books.
 PRIOR_BOOKS = 10
-# Stands for the whole catalogue, whose most read books are candidates also on shelves that a reader has not tried.
+# Shelves have odd numbers. This one is the whole catalogue, whose chart offers books from shelves not yet tried.
 _ALL_SHELVES = 0
 
 
+def _charts(history: DataFrame) -> DataFrame:
+    """Every book's ``place`` by readers on two ``chart``s: that of its shelf, and that of the whole catalogue."""
+    chart = Window.partitionBy("chart")
+    return (
+        history.groupBy("book_code", "shelf")
+        .agg(F.count("*").alias("readers"))
+        .select("book_code", "readers", F.explode(F.array("shelf", F.lit(_ALL_SHELVES))).alias("chart"))
+        .withColumn("place", F.row_number().over(chart.orderBy(F.desc("readers"), "book_code")))
+        .withColumn("chart_reads", F.sum("readers").over(chart))
+    )
+
+
 def recommend(actions: DataFrame, catalog: DataFrame, top: int) -> DataFrame:
-    """For every login in the reading ``actions``, the best ``top`` books that others have read and it has not."""
+    """For every login in the reading ``actions``, the best ``top`` books that others have read and it has not.
+
+    The history holds a book once per login, so everything gathered per login is bounded by the catalogue.
+    """
     shelf = F.min(F.xxhash64("cnts_rlm_nm", "cnts_ty_cd")).bitwiseOR(1)
     shelves = catalog.groupBy(F.col("book_cd").alias("book_code")).agg(shelf.alias("shelf"))
-    read = actions.select("member_code", "book_code").dropna().distinct()
-    history = save_scratch(skew_join(read, shelves, ["book_code"]))
+    read = skew_join(actions.select("member_code", "book_code").dropna(), shelves, ["book_code"])
+    history = save_scratch(read.distinct())
+    charts = save_scratch(_charts(history))
 
-    lists = F.explode(F.array("shelf", F.lit(_ALL_SHELVES))).alias("list")
-    on_list = Window.partitionBy("list")
-    charts = save_scratch(
-        history.groupBy("book_code", "shelf")
-        .agg(F.count("*").alias("readers"))
-        .select("book_code", "shelf", "readers", lists)
-        .withColumn("place", F.row_number().over(on_list.orderBy(F.desc("readers"), "book_code")).cast("long"))
-        .withColumn("list_reads", F.sum("readers").over(on_list))
-    )
-    own_books = F.when(F.col("list") == _ALL_SHELVES, 0).otherwise(F.col("books"))
-    score = F.col("readers") * (own_books / F.col("list_reads") + PRIOR_BOOKS / max(history.count(), 1))
-    candidates = (
-        history.select("member_code", lists)
-        .groupBy("member_code", "list")
-        .agg(F.count("*").alias("books"))
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("books") + top)))
-        .transform(skew_join, charts, ["list", "place"])
-        .groupBy("member_code", "book_code")
-        .agg(F.max(score).alias("score"))
-        .join(history, ["member_code", "book_code"], "left_anti")
+    first_unread = F.slice(F.array_except(F.sequence(F.lit(1), F.size("places") + top), "places"), 1, top)
+    own_books = F.when(F.col("chart") == _ALL_SHELVES, 0).otherwise(F.size("places"))
+    score = F.col("readers") * (F.col("own_books") / F.col("chart_reads") + PRIOR_BOOKS / max(history.count(), 1))
+    best_first = F.sort_array(F.collect_list(F.struct(-score, "book_code"))).book_code
+    return (
+        skew_join(history, charts, ["book_code"])
+        .repartition("member_code")
+        .groupBy("member_code", "chart")
+        .agg(F.collect_list("place").alias("places"))
+        .select("member_code", "chart", own_books.alias("own_books"), F.explode(first_unread).alias("place"))
+        .transform(skew_join, charts, ["chart", "place"])
+        .groupBy("member_code")
+        .agg(F.slice(F.array_distinct(best_first), 1, top).alias("books"))
+        .select("member_code", F.posexplode("books").alias("book_rank", "book_code"))
+        .withColumn("book_rank", F.col("book_rank") + 1)
     )
-    ranked = top_per_group(candidates, ["member_code"], [F.desc("score"), "book_code"], top, "book_rank")
-    return ranked.select("member_code", "book_rank", "book_code")
 
 
 def book_recommendations(

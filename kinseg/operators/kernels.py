@@ -44,21 +44,30 @@ def _slices(points: np.ndarray, centres: np.ndarray) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, len(points), step))
 
 
-def nearest(points: np.ndarray, centres: np.ndarray, count: int = 1) -> tuple[np.ndarray, np.ndarray]:
+def _take_least(scores: np.ndarray, count: int) -> np.ndarray:
+    """The positions of each row's ``count`` least scores, in order. Overwrites them."""
+    rows, positions = np.arange(len(scores)), np.empty((len(scores), count), dtype=np.int64)
+    for place in range(count):
+        positions[:, place] = scores.argmin(axis=1)
+        scores[rows, positions[:, place]] = np.inf
+    return positions
+
+
+def nearest(points: np.ndarray, centres: np.ndarray, count: int = 1, fast: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The positions of each point's ``count`` nearest centres and the squared distances to them.
 
-    The nearest comes first, and ties go to the lowest position.
+    The nearest comes first, and ties go to the lowest position. With ``fast``, the choice is made by a matrix
+    product, whose rounding may break a tie the other way; the distances returned are exact all the same.
     """
     count = min(count, len(centres))
     positions = np.empty((len(points), count), dtype=np.int64)
-    squares = np.empty((len(points), count))
+    origin = centres.mean(axis=0)
+    shifted = centres - origin
+    half_lengths = np.square(shifted).sum(axis=1) / 2
     for part in _slices(points, centres):
-        distances = squared_distances(points[part], centres)
-        rows = np.arange(len(distances))
-        for place in range(count):
-            best = distances.argmin(axis=1)
-            positions[part, place], squares[part, place] = best, distances[rows, best]
-            distances[rows, best] = np.inf
+        scores = half_lengths - (points[part] - origin) @ shifted.T if fast else squared_distances(points[part], centres)
+        positions[part] = _take_least(scores, count)
+    squares = sum(np.square(own[:, None] - at[positions]) for own, at in zip(points.T, centres.T, strict=True))
     return positions, squares
 
 

@@ -13,7 +13,9 @@ from kinseg.operators.points import Points
 
 MAX_PASSES = 100
 _SKETCH_RESTARTS = 3
-_SKETCH_PASSES = 20
+_SKETCH_PASSES = 25
+# Up to this many centres, exact ties go to the first; beyond, speed matters more than how a tie falls.
+_MAX_EXACT_CENTRES = 256
 
 
 class Assignment(NamedTuple):
@@ -41,7 +43,7 @@ class Assignment(NamedTuple):
 
 
 def _tally(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    positions, squares = nearest(points, centres)
+    positions, squares = nearest(points, centres, fast=len(centres) > _MAX_EXACT_CENTRES)
     chosen = positions[:, 0]
     columns = np.column_stack([np.ones(len(points)), squares, points - centres[chosen]])
     return sum_by(chosen, columns * weights[:, None], len(centres))

@@ -63,7 +63,7 @@ def _lay_out(landmarks: np.ndarray) -> np.ndarray:
 
 def _place(rows: np.ndarray, landmarks: np.ndarray, layout: np.ndarray) -> np.ndarray:
     """Each row's position: it starts on its nearest landmark and follows the pull of the next few."""
-    anchors, squares = nearest(rows, landmarks, _ROW_ANCHORS)
+    anchors, squares = nearest(rows, landmarks, _ROW_ANCHORS, fast=True)
     affinities, spots = _affinities(squares, _ROW_PERPLEXITY), layout[anchors]
     positions = spots[:, 0]
     for _ in range(_ROW_STEPS):

@@ -25,9 +25,9 @@ class SearchEffort:
 
     probes: int = 16
     cell_size: int = 512
-    max_cell_size: int = 4096
+    max_cell_size: int = 8192
     fan_out: int = 256
-    rows_per_group: int = 8192
+    rows_per_group: int = 4096
 
 
 def _cell_sizes(rows: DataFrame) -> DataFrame:
@@ -44,8 +44,8 @@ def _search(rows: DataFrame, targets: DataFrame, count: int, effort: SearchEffor
         candidates = candidates.sort_by("id")
         positions, squares = np.empty((len(asking), 0), dtype=np.int64), np.empty(0)
         if len(asking) and len(candidates):
-            width = len(asking["vector"][0])
-            positions, squares = nearest(*(to_matrix(side["vector"], width) for side in (asking, candidates)), count)
+            matrices = [to_matrix(side["vector"], len(side["vector"][0])) for side in (asking, candidates)]
+            positions, squares = nearest(*matrices, count, fast=True)
         names = candidates["id"].combine_chunks().take(positions.ravel())
         pairs = pa.StructArray.from_arrays([squares.ravel(), names], ["square", "target"])
         offsets = np.arange(len(asking) + 1, dtype=np.int32) * positions.shape[1]

@@ -11,13 +11,13 @@ from kinseg.functions.numeric import exact_mean, exact_variance, finite
 
 def finite_features(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """``df`` with the features as doubles that are null where they are missing."""
-    return df.withColumns({name: finite(F.col(name).cast("double")) for name in features})
+    return df.withColumns({name: finite(name) for name in features})
 
 
 def feature_values(df: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
     """One row per input row and feature: the ``keys``, ``feature`` and ``value``, which is null if missing."""
     values = df.unpivot(list(keys), list(features), "feature", "value")
-    return values.withColumn("value", finite(F.col("value").cast("double")))
+    return values.withColumn("value", finite("value"))
 
 
 def feature_stats(df: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinseg.domain import CHILDREN, DEFAULT_RUN_DATE
+from kinseg.features.reading import READING_SOURCES, summarise_reading
 from kinseg.functions.dates import monthly_dates
 from kinseg.operators.centres import Centres
 from kinseg.operators.relational import union_all
@@ -20,7 +21,12 @@ from kinseg.sources.sinks import Publisher
 
 def backfill_children(tables: Tables, centres: Centres, publisher: Publisher, run_dates: Sequence[date]) -> None:
     """Publish the child outputs of each run date. Dates share no folder, so they run side by side."""
-    in_parallel(tables.spark, lambda day: publish_children(tables, centres, publisher, day), sorted(set(run_dates)))
+    tables.require(*READING_SOURCES)
+
+    def run(day: date) -> None:
+        publish_children(summarise_reading(tables, day), centres, publisher, day)
+
+    in_parallel(tables.spark, run, sorted(set(run_dates)))
 
 
 def dated_output_backfill(

@@ -1,6 +1,6 @@
 """A record of which outputs a run has finished, so that it can be resumed."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from datetime import date
 
 from kinseg.sources.files import Folder
@@ -13,16 +13,20 @@ class RunProgress:
     The same command therefore resumes a stopped run and redoes a finished one.
     """
 
-    def __init__(self, folder: Folder, run_date: date, outputs: Sequence[DatedOutput]):
+    def __init__(self, folder: Folder, run_date: date, outputs: Iterable[DatedOutput]):
         self._folder = folder
         runs = f"_runs/{run_date}"
         number = len(folder.names(runs))
         finished = set(folder.names(f"{runs}/{number}"))
         if number == 0 or finished >= {output.name for output in outputs}:
             number, finished = number + 1, set()
-        self._run = f"{runs}/{number}"
-        self.pending = [output for output in outputs if output.name not in finished]
+        self._run, self._finished = f"{runs}/{number}", finished
+
+    def pending(self, outputs: Iterable[DatedOutput]) -> list[DatedOutput]:
+        """Those of ``outputs`` that this run has not published yet."""
+        return [output for output in outputs if output.name not in self._finished]
 
     def record(self, output: DatedOutput) -> None:
         """Note that ``output`` is published."""
         self._folder.mark(f"{self._run}/{output.name}")
+        self._finished.add(output.name)

@@ -1,6 +1,5 @@
 """The segmentation run: features, centres, scores and dated files, for parents and for children."""
 
-from collections.abc import Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,8 @@ from kinseg.operators.relational import union_all
 from kinseg.plans.progress import RunProgress
 from kinseg.segments.labelled import centres_of
 from kinseg.segments.outputs import CHILD_CENTRES, SCORED_CHILDREN, SCORED_PARENTS, UNSCORED_CHILDREN
-from kinseg.session import materialise, output_folder
+from kinseg.segments.scoring import features_and_centres
+from kinseg.session import in_parallel, materialise, output_folder, together
 from kinseg.sources import Source, Tables
 from kinseg.sources.sinks import DatedOutput, Publisher, preview
 
@@ -23,32 +23,20 @@ SCORED = {PARENTS: SCORED_PARENTS, CHILDREN: SCORED_CHILDREN}
 CHILD_OUTPUTS = (SCORED_CHILDREN, UNSCORED_CHILDREN, CHILD_CENTRES)
 
 
-def child_outputs(tables: Tables, centres: Centres, run_date: date) -> dict[DatedOutput, DataFrame]:
-    """The rows of every child output. The reader log is read once for all of them."""
-    features = materialise(summarise_reading(tables, run_date))
+def child_outputs(features: DataFrame, centres: Centres) -> dict[DatedOutput, DataFrame]:
+    """The rows of every child output. The features are computed once for all of them."""
+    features = materialise(features)
     return {
         SCORED_CHILDREN: assign_nearest(features, centres, invalid="skip"),
         UNSCORED_CHILDREN: features.where(~all_finite(centres.features)),
-        CHILD_CENTRES: centres.to_frame(tables.spark).coalesce(1),
+        CHILD_CENTRES: centres.to_frame(features.sparkSession).coalesce(1),
     }
 
 
-def publish_children(tables: Tables, centres: Centres, publisher: Publisher, run_date: date) -> None:
-    """Score the children as of a run date and publish all child outputs for it."""
-    for output, rows in child_outputs(tables, centres, run_date).items():
-        publisher.publish(output, run_date, rows)
-
-
-def _pending_outputs(
-    tables: Tables, centres: dict[Population, Centres], run_date: date, pending: list[DatedOutput]
-) -> Iterator[tuple[DatedOutput, DataFrame]]:
-    if SCORED_PARENTS in pending:
-        profiles = materialise(complete_profiles(tables, run_date))
-        preview(profiles, "Buyer profile")
-        yield SCORED_PARENTS, assign_nearest(profiles, centres[PARENTS])
-    for output, rows in child_outputs(tables, centres[CHILDREN], run_date).items():
-        if output in pending:
-            yield output, rows
+def publish_children(features: DataFrame, centres: Centres, publisher: Publisher, run_date: date) -> None:
+    """Score the children's features of a run date and publish all child outputs for it."""
+    outputs = child_outputs(features, centres)
+    in_parallel(publisher.spark, lambda output: publisher.publish(output, run_date, outputs[output]), list(outputs))
 
 
 def run_segmentation(
@@ -56,18 +44,33 @@ def run_segmentation(
 ) -> dict[Population, Centres]:
     """Publish every output of a run date, or what a stopped run of that date still lacks. Returns the centres.
 
-    All sources and both sets of centres are checked before the first file is written.
+    All sources and both sets of centres are checked before the first file is written. Parents and children
+    then run side by side, and a failure on one side does not keep the other from finishing.
     """
-    tables.require(*PROFILE_SOURCES, *READING_SOURCES)
-    centres = {population: centres_of(tables, population, sample_size) for population in POPULATIONS}
+    tables.require(*PROFILE_SOURCES, *READING_SOURCES, *[population.labelled_table for population in POPULATIONS])
+    models = in_parallel(tables.spark, lambda population: centres_of(tables, population, sample_size), POPULATIONS)
+    centres = dict(zip(POPULATIONS, models, strict=True))
     for population in POPULATIONS:
         centres[population].require_usable()
         preview(tables[population.labelled_table], f"Labelled {population.name} set")
-
     progress = RunProgress(publisher.folder, run_date, (SCORED_PARENTS, *CHILD_OUTPUTS))
-    for output, rows in _pending_outputs(tables, centres, run_date, progress.pending):
-        publisher.publish(output, run_date, rows)
-        progress.record(output)
+
+    def finish(outputs: dict[DatedOutput, DataFrame]) -> None:
+        for output in progress.pending(outputs):
+            publisher.publish(output, run_date, outputs[output])
+            progress.record(output)
+
+    def parents() -> None:
+        if progress.pending([SCORED_PARENTS]):
+            profiles = materialise(complete_profiles(tables, run_date))
+            preview(profiles, "Buyer profile")
+            finish({SCORED_PARENTS: assign_nearest(profiles, centres[PARENTS])})
+
+    def children() -> None:
+        if progress.pending(CHILD_OUTPUTS):
+            finish(child_outputs(summarise_reading(tables, run_date), centres[CHILDREN]))
+
+    together(tables.spark, parents, children)
     return centres
 
 
@@ -117,8 +120,7 @@ def parent_segmentation(
 
     ``cluster`` is the segment's position among the labels, from 0; ``cluster_label`` is the label itself.
     """
-    tables = Tables(spark, source)
-    scored = assign_nearest(complete_profiles(tables, run_date), centres_of(tables, PARENTS, sample_size))
+    scored = assign_nearest(*features_and_centres(Tables(spark, source), PARENTS, run_date, sample_size))
     publisher = Publisher(spark, output_folder(spark, output, "parent-segments"))
     publisher.publish(SCORED_PARENTS, run_date, scored)
     return publisher.read(SCORED_PARENTS, run_date)
@@ -135,7 +137,7 @@ def child_segmentation(
 
     A child whose age is unknown cannot be scored, and is published in a quarantine instead of failing the run.
     """
-    tables = Tables(spark, source)
+    features, centres = features_and_centres(Tables(spark, source), CHILDREN, run_date, sample_size)
     publisher = Publisher(spark, output_folder(spark, output, "child-segments"))
-    publish_children(tables, centres_of(tables, CHILDREN, sample_size), publisher, run_date)
+    publish_children(features, centres, publisher, run_date)
     return publisher.read(SCORED_CHILDREN, run_date)

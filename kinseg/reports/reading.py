@@ -9,7 +9,7 @@ from kinseg.domain import DEFAULT_RUN_DATE
 from kinseg.features.logins import known_owners
 from kinseg.features.reading import is_click, is_completion, reading_actions, reading_window
 from kinseg.functions.dates import Period
-from kinseg.functions.day_sets import day_bit, days_in, month_of
+from kinseg.functions.day_sets import day_bit, month_of, run_length, starts_run
 from kinseg.operators.overlaps import shared_owners
 from kinseg.operators.relational import skew_join, top_per_group
 from kinseg.session import save_scratch
@@ -54,26 +54,31 @@ def reading_streaks(spark: SparkSession, source: Source, run_date: date = DEFAUL
         .groupBy("member_code", month_of("action_day").alias("month"))
         .agg(F.bit_or(day_bit("action_day")).alias("days"))
     )
-    # From here on a child has at most one row per calendar day, and all steps share one shuffle of months.
-    days = (
+    # A child now has one row per month, and all further steps share one shuffle of those.
+    days, offset = F.col("days"), F.col("offset")
+    runs = (
         skew_join(known_owners(links, "member_code", "chldn_cstmr_id"), per_login, ["member_code"])
         .groupBy("chldn_cstmr_id", "month")
         .agg(F.bit_or("days").alias("days"))
         .repartition("chldn_cstmr_id")
-        .select("chldn_cstmr_id", F.explode(days_in(F.col("month"), F.col("days"))).alias("day"))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(30))))
+        .where(starts_run(days, offset))
+        .select("chldn_cstmr_id", F.date_add("month", offset).alias("day"), run_length(days, offset).alias("length"))
     )
-    streak = F.unix_date("day") - F.row_number().over(Window.partitionBy("chldn_cstmr_id").orderBy("day"))
+    # Runs that continue each other over a month's end have had the same number of idle days before them.
+    active_so_far = F.sum("length").over(Window.partitionBy("chldn_cstmr_id").orderBy("day"))
     streaks = (
-        days.withColumn("streak", streak)
-        .groupBy("chldn_cstmr_id", "streak")
-        .agg(F.count("*").alias("length"), F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+        runs.withColumn("idle_days", F.unix_date("day") + F.col("length") - active_so_far)
+        .groupBy("chldn_cstmr_id", "idle_days")
+        .agg(F.sum("length").alias("length"), F.min("day").alias("first_day"))
     )
+    is_current = F.datediff(F.lit(run_date), "first_day") + 1 == F.col("length")
     return streaks.groupBy("chldn_cstmr_id").agg(
         F.sum("length").alias("active_days"),
         F.count("*").alias("streaks"),
         F.max("length").alias("longest_streak"),
         F.min(F.struct(-F.col("length"), "first_day")).first_day.alias("longest_start"),
-        F.max(F.when(F.col("last_day") == run_date, F.col("length")).otherwise(0)).alias("current_streak"),
+        F.max(F.when(is_current, F.col("length")).otherwise(0)).alias("current_streak"),
     )
 
 

@@ -6,23 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinseg.domain import CHILDREN, DEFAULT_RUN_DATE, PARENTS, Population
-from kinseg.features.profile import complete_profiles
-from kinseg.features.reading import summarise_reading
 from kinseg.functions.numeric import all_finite, as_vector
 from kinseg.operators.centres import assign_nearest, nearest_centres, segment_centres
 from kinseg.operators.relational import share_within, top_per_group
 from kinseg.operators.scaling import Scaler
 from kinseg.operators.silhouette import silhouettes
-from kinseg.segments.labelled import centres_of, for_both_sets
+from kinseg.segments.labelled import for_both_sets
+from kinseg.segments.scoring import features_and_centres
 from kinseg.sources import Source, Tables, read_table
 
 
 def parent_segments_standardised(spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Each parent's segment when all scoring features weigh the same, beside the segment by raw distance."""
     tables = Tables(spark, source)
-    centres = centres_of(tables, PARENTS)
+    profiles, centres = features_and_centres(tables, PARENTS, run_date)
     scaler = Scaler.fit(tables[PARENTS.labelled_table], PARENTS.scoring_features)
-    raw = assign_nearest(complete_profiles(tables, run_date), centres).withColumnRenamed("cluster", "raw_cluster")
+    raw = assign_nearest(profiles, centres).withColumnRenamed("cluster", "raw_cluster")
     changed = (F.col("cluster") != F.col("raw_cluster")).alias("changed")
     rescored = assign_nearest(raw, centres, scaler.scales)
     return rescored.select("prnts_cstmr_id", "raw_cluster", "cluster", "distance", changed)
@@ -30,11 +29,11 @@ def parent_segments_standardised(spark: SparkSession, source: Source, run_date:
 
 def child_assignment_margins(spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Each child's two nearest segments. A ``distance_ratio`` near 1 marks an assignment that could go either way."""
-    tables = Tables(spark, source)
-    children = summarise_reading(tables, run_date).where(all_finite(CHILDREN.scoring_features))
+    children, centres = features_and_centres(Tables(spark, source), CHILDREN, run_date)
     first, second = F.get("nearest", 0), F.get("nearest", 1)
     return (
-        children.withColumn("nearest", nearest_centres(centres_of(tables, CHILDREN), count=2))
+        children.where(all_finite(centres.features))
+        .withColumn("nearest", nearest_centres(centres, count=2))
         .select(
             "chldn_cstmr_id",
             first.cluster.alias("cluster"),
@@ -50,9 +49,8 @@ def parent_segment_outliers(
     spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE, top: int = 20
 ) -> DataFrame:
     """The parents farthest from the centre of their own segment, and the feature that sets each apart most."""
-    tables = Tables(spark, source)
-    centres = centres_of(tables, PARENTS)
-    scored = assign_nearest(complete_profiles(tables, run_date), centres)
+    profiles, centres = features_and_centres(Tables(spark, source), PARENTS, run_date)
+    scored = assign_nearest(profiles, centres)
     farthest = top_per_group(scored, ["cluster"], [F.desc("distance"), "prnts_cstmr_id"], top, "outlier_rank")
     vector = as_vector(centres.features)
     widest = F.array_position("gaps", F.array_max("gaps")).cast("int")

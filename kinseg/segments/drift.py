@@ -1,5 +1,6 @@
 """Signs that the labelled sets no longer describe today's customers."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -7,14 +8,15 @@ from pyspark.sql import functions as F
 
 from kinseg.domain import CHILDREN, DEFAULT_RUN_DATE, PARENTS
 from kinseg.features.profile import complete_profiles
-from kinseg.features.reading import summarise_reading
 from kinseg.functions.dates import add_months
+from kinseg.functions.numeric import edges_below, for_each
 from kinseg.operators.centres import assign_nearest
 from kinseg.operators.local import small_frame
 from kinseg.operators.ranks import quantile_edges
 from kinseg.operators.relational import share_within
-from kinseg.operators.scaling import feature_stats, feature_values
+from kinseg.operators.scaling import feature_stats, feature_values, finite_features
 from kinseg.segments.labelled import centres_of
+from kinseg.segments.scoring import features_and_centres
 from kinseg.sources import Source, Tables
 
 DRIFT_BINS = 10
@@ -25,12 +27,12 @@ LEAST_BIN_SHARE = 0.0001
 def child_centre_drift(spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """How far the children now in each segment lie from its centre, per feature, in standard deviations."""
     tables = Tables(spark, source)
-    centres = centres_of(tables, CHILDREN)
+    children, centres = features_and_centres(tables, CHILDREN, run_date)
     features = list(centres.features)
     current = (
-        assign_nearest(summarise_reading(tables, run_date, drop_unknown=True), centres, invalid="skip")
+        assign_nearest(children.where(F.col("chldn_cstmr_id").isNotNull()), centres, invalid="skip")
         .groupBy("cluster")
-        .agg(F.count("*").alias("children"), *[F.avg(name).alias(name) for name in features])
+        .agg(F.count("*").alias("children"), *for_each(features, "avg({})"))
         .unpivot(["cluster", "children"], features, "feature", "current_mean")
     )
     return (
@@ -49,41 +51,36 @@ def child_centre_drift(spark: SparkSession, source: Source, run_date: date = DEF
     )
 
 
-def stability_index(old: DataFrame, new: DataFrame, features: tuple[str, ...]) -> DataFrame:
-    """The population stability index (``psi``) of every feature, over bins cut at the old values' exact deciles."""
-    spark = old.sparkSession
-    old_values, new_values = (feature_values(df, [], features).where(F.col("value").isNotNull()) for df in (old, new))
-    deciles = dict(quantile_edges(old_values, ["feature"], "value", DRIFT_BINS).collect())
-    distinct = [(name, sorted(set(deciles.get(name, ())))) for name in features]
-    edges = small_frame(spark, distinct, "feature string, edges array<double>")
+def _bin_counts(df: DataFrame, edges: dict[str, list[float]], alias: str) -> DataFrame:
+    """The rows of ``df`` per feature, given by its ``place``, and ``bin``. Missing values are in no bin."""
+    bins = F.array(*[edges_below(name, cuts) for name, cuts in edges.items()])
+    binned = finite_features(df, list(edges)).select(F.posexplode(bins).alias("place", "bin"))
+    return binned.where(F.col("bin").isNotNull()).groupBy("place", "bin").agg(F.count("*").alias(alias))
+
 
-    edges_below = sum(F.when(F.get("edges", edge) < F.col("value"), 1).otherwise(0) for edge in range(DRIFT_BINS - 1))
+def stability_index(old: DataFrame, new: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The population stability index (``psi``) of every feature, over bins cut at the old values' exact deciles."""
+    deciles = dict(quantile_edges(feature_values(old, [], features), ["feature"], "value", DRIFT_BINS).collect())
+    edges = {name: sorted(set(deciles.get(name, ()))) for name in features}
+    grid = [(place, name, number) for place, name in enumerate(features) for number in range(len(edges[name]) + 1)]
     bins = (
-        old_values.withColumn("is_old", F.lit(True))
-        .unionByName(new_values.withColumn("is_old", F.lit(False)))
-        .join(F.broadcast(edges), "feature")
-        .groupBy("feature", edges_below.alias("bin"))
-        .agg(F.count_if("is_old").alias("old"), F.count_if(~F.col("is_old")).alias("new"))
+        small_frame(old.sparkSession, grid, "place int, feature string, bin int")
+        .join(_bin_counts(old, edges, "old"), ["place", "bin"], "left")
+        .join(_bin_counts(new, edges, "new"), ["place", "bin"], "left")
+        .fillna(0)
     )
     p, q = (
         F.greatest(F.try_divide(side, F.sum(side).over(Window.partitionBy("feature"))), F.lit(LEAST_BIN_SHARE))
         for side in ("old", "new")
     )
-    # A bin that is empty on both sides has no row here, and would add 0.
-    totals = (
+    return (
         bins.withColumn("term", (q - p) * F.ln(q / p))
         .groupBy("feature")
-        .agg(F.sum("old").alias("n_old"), F.sum("new").alias("n_new"), F.sum("term").alias("psi"))
-    )
-    return (
-        edges.join(totals, "feature", "left")
-        .fillna(0, ["n_old", "n_new"])
-        .select(
-            "feature",
-            "n_old",
-            "n_new",
-            (F.size("edges") + 1).alias("n_bins"),
-            F.when(F.least("n_old", "n_new") > 0, F.col("psi")).alias("psi"),
+        .agg(
+            F.sum("old").alias("n_old"),
+            F.sum("new").alias("n_new"),
+            F.count("*").cast("int").alias("n_bins"),
+            F.when(F.least(F.sum("old"), F.sum("new")) > 0, F.sum("term")).alias("psi"),
         )
     )
 

@@ -8,24 +8,36 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinseg.domain import CHILDREN, PARENTS
+from kinseg.domain import CHILDREN, PARENTS, Population
 from kinseg.features.profile import complete_profiles
 from kinseg.features.reading import summarise_reading
-from kinseg.operators.centres import assign_nearest, assign_nearest_vector, vector_centres
+from kinseg.operators.centres import Centres, assign_nearest, assign_nearest_vector, vector_centres
 from kinseg.segments.labelled import centres_of
+from kinseg.session import together
 from kinseg.sources import Source, Tables, read_table
 
 EMBEDDING_WIDTH = 64
 
 
+def features_and_centres(
+    tables: Tables, population: Population, run_date: date, sample_size: int | None = None
+) -> tuple[DataFrame, Centres]:
+    """A population's features on the run date, and the centres to score them against."""
+    build = complete_profiles if population == PARENTS else summarise_reading
+    features, centres = together(
+        tables.spark, lambda: build(tables, run_date), lambda: centres_of(tables, population, sample_size)
+    )
+    return features, centres
+
+
 def scored_parents(tables: Tables, run_date: date) -> DataFrame:
     """Every complete buyer profile with its ``cluster``, ``cluster_label`` and ``distance``."""
-    return assign_nearest(complete_profiles(tables, run_date), centres_of(tables, PARENTS))
+    return assign_nearest(*features_and_centres(tables, PARENTS, run_date))
 
 
 def scored_children(tables: Tables, run_date: date) -> DataFrame:
     """The reading features of every child with a known age, with ``cluster``, ``cluster_label`` and ``distance``."""
-    return assign_nearest(summarise_reading(tables, run_date), centres_of(tables, CHILDREN), invalid="skip")
+    return assign_nearest(*features_and_centres(tables, CHILDREN, run_date), invalid="skip")
 
 
 def vector_nearest_centre(spark: SparkSession, source: Source, width: int = EMBEDDING_WIDTH) -> DataFrame:

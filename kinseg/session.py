@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,7 @@ TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -90,3 +91,8 @@ def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Sequ
     with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as threads:
         running = [threads.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return [each.result() for each in running]
+
+
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Like ``in_parallel``, for steps of different kinds."""
+    return in_parallel(spark, lambda step: step(), steps)

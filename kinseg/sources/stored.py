@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from kinseg.operators.local import small_frame
 from kinseg.operators.relational import latest_per_key, same_keys
-from kinseg.session import cached
+from kinseg.session import save_scratch
 from kinseg.sources.files import Folder, literal_path
 
 _MARKERS = "_commits"
@@ -76,9 +76,9 @@ class BatchLog(_CommittedTable):
         if batch not in self.batches():
             self._commit(rows, batch, _CHANGES)
 
-    def read(self) -> DataFrame:
-        """The table as it stands."""
-        return self._scan(self._commits())
+    def read(self, without: str | None = None) -> DataFrame:
+        """The table as it stands, or as it would stand ``without`` one batch."""
+        return self._scan([commit for commit in self._commits() if commit.batch != without])
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one batch added."""
@@ -125,13 +125,13 @@ class KeyedTable(_CommittedTable):
 
         ``combine`` gets them together with the stored rows of the same keys, and returns the new row of each.
         """
-        if batch in self.batches():
-            return
-        with cached(rows):
-            # Filling the cache measures the batch, so that Spark can decide whether to broadcast its keys.
-            rows.count()
-            stored = self.lookup(rows.select(*self.keys)).select(*rows.columns)
-            self.upsert(combine(stored.unionByName(rows)), batch)
+        applied = self.batches()
+        if not applied:
+            self.upsert(rows, batch)
+        elif batch not in applied:
+            # Written out, the batch is computed once, and Spark knows whether its keys are few enough to broadcast.
+            rows = save_scratch(rows)
+            self.upsert(combine(self.lookup(rows.select(*self.keys)).unionByName(rows)), batch)
 
     def replace(self, old: DataFrame, new: DataFrame, batch: str) -> None:
         """Put ``new`` in the place of the stored rows ``old``, writing only what is inserted, changed or gone."""

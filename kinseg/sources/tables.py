@@ -9,6 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from kinseg.session import in_parallel
 from kinseg.sources.exports import read_csv_export, read_csvs_by_name
 from kinseg.sources.schemas import SCHEMAS, SourceError, conform
 
@@ -109,4 +110,5 @@ class Tables:
 
     def require(self, *names: str) -> list[DataFrame]:
         """Open all the named tables now, so that a bad source stops a job before it writes anything."""
+        in_parallel(self.spark, self.__getitem__, sorted(set(names) - set(self._opened)))
         return [self[name] for name in names]

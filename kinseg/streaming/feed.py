@@ -2,10 +2,12 @@
 
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from kinseg.functions.dates import midnight
+from kinseg.session import in_parallel
 from kinseg.sources import Tables
 from kinseg.sources.files import Folder
 from kinseg.sources.schemas import SCHEMAS
@@ -55,27 +57,29 @@ def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
         query.stop()
 
 
-def _delivery_number(history: DataFrame, deliveries: int) -> Column:
-    """Cuts a log into deliveries of about equal size in load order, and any other table in no order."""
+def _deliveries(history: DataFrame, count: int) -> list[DataFrame]:
+    """A log cut into parts of about equal size in load order, or any other table cut in no order."""
     if "load_dt" not in history.columns:
-        return F.pmod(F.xxhash64(*history.columns), F.lit(deliveries))
-    load_day = F.unix_date(F.col("load_dt").cast("date"))
-    shares = [number / deliveries for number in range(1, deliveries + 1)]
-    last_days = history.agg(F.percentile_approx(load_day, shares, 100)).first()[0] or []
-    return sum(((load_day > last).cast("int") for last in last_days), F.lit(0))
+        return [history.where(F.pmod(F.xxhash64(*history.columns), F.lit(count)) == part) for part in range(count)]
+    loaded, shares = F.col("load_dt"), [part / count for part in range(count)]
+    first_days = history.agg(F.percentile_approx(loaded.cast("date"), shares, 100)).first()[0] or []
+    parts = []
+    for day in sorted(set(first_days[1:])):
+        parts.append(history.where(loaded < midnight(day)))
+        history = history.where(loaded >= midnight(day))
+    return [*parts, history]
 
 
-def _replay(history: DataFrame, folder: Folder, deliveries: int) -> Iterator[None]:
+def _replay(history: DataFrame, folder: Folder, count: int) -> Iterator[None]:
     """Move a stored table into the subfolder ``landing``, pausing between deliveries. No row ever lands twice."""
     if not folder.exists("replay"):
+        parts = {f"history-{number:04}": part for number, part in enumerate(_deliveries(history, count))}
         with folder.staged("replay") as path:
-            numbered = history.withColumn("delivery", _delivery_number(history, deliveries))
-            numbered.write.partitionBy("delivery").parquet(path)
-    waiting = [number for number in range(deliveries) if folder.exists(f"replay/delivery={number}")]
-    for number in waiting:
-        folder.move(f"replay/delivery={number}", f"landing/history-{number}")
-        if number != waiting[-1]:
+            in_parallel(history.sparkSession, lambda name: parts[name].write.parquet(f"{path}/{name}"), list(parts))
+    for number, name in enumerate(folder.names("replay")):
+        if number:
             yield
+        folder.move(f"replay/{name}", f"landing/{name}")
 
 
 def feed(

@@ -14,7 +14,7 @@ from kinseg.functions.dates import ISO_TIME, is_one_of_days
 from kinseg.functions.day_sets import month_of
 from kinseg.operators.relational import same_keys
 from kinseg.operators.timelines import merge_spans
-from kinseg.session import cached, output_folder
+from kinseg.session import output_folder, save_scratch, together
 from kinseg.sources import Source, Tables
 from kinseg.sources.schemas import declared_columns
 from kinseg.sources.stored import BatchLog, KeyedTable
@@ -45,8 +45,11 @@ def stream_visit_dedup(
     quarantine = BatchLog(spark, f"{root}/quarantine", declared_columns("menu_visits"))
 
     def land(arrived: DataFrame, batch: str) -> None:
-        landed.append(unseen_visits(arrived, landed.read()), batch)
-        quarantine.append(arrived.where(ISO_TIME.parse("reg_date").isNull()), batch)
+        together(
+            spark,
+            lambda: landed.append(unseen_visits(arrived, landed.read()), batch),
+            lambda: quarantine.append(arrived.where(ISO_TIME.parse("reg_date").isNull()), batch),
+        )
 
     feed(Tables(spark, source), "menu_visits", lambda visits: each_batch(visits, land), root, landing)
     return landed.read().select(*_VISIT)
@@ -102,9 +105,12 @@ def stream_visit_sessions(
     stored = KeyedTable(spark, f"{root}/table", _SESSIONS, ["user_seq", "session_start"])
 
     def extend(visits: DataFrame, batch: str) -> None:
-        with cached(visit_sessions(visits)) as arrived:
-            earlier = stored.lookup(arrived.select("user_seq").distinct())
-            stored.replace(earlier, _join_sessions(earlier.unionByName(arrived)), batch)
+        arrived = save_scratch(visit_sessions(visits))
+        reach = F.min("session_start") - F.expr(f"INTERVAL {SESSION_GAP_SECONDS} SECONDS")
+        logins = arrived.groupBy("user_seq").agg(reach.alias("reach"))
+        within_reach = F.col("session_end") >= F.col("reach")
+        earlier = stored.lookup(logins.select("user_seq")).join(logins, "user_seq").where(within_reach).drop("reach")
+        stored.replace(earlier, _join_sessions(earlier.unionByName(arrived)), batch)
 
     feed(Tables(spark, source), "menu_visits", lambda visits: each_batch(visits, extend), root, landing)
     return stored.read()

@@ -87,12 +87,14 @@ def test_clock_seconds_ignore_daylight_saving(spark):
     assert evaluate(spark, "timestamp_ntz", times, dates.clock_seconds(F.col("v"))) == expected
 
 
-def test_day_sets_give_back_their_distinct_days(spark):
-    days = [date(2024, 1, 1), date(2024, 1, 31), date(2024, 1, 31), date(2024, 2, 29)]
+def test_day_sets_give_back_their_runs_of_days(spark):
+    days = [date(2024, 1, day) for day in range(1, 32)] + [date(2024, 2, day) for day in (2, 3, 3, 29)]
     frame = small_frame(spark, [(day,) for day in days], "day date")
     sets = frame.groupBy(day_sets.month_of("day").alias("month")).agg(F.bit_or(day_sets.day_bit("day")).alias("days"))
-    listed = sets.select(F.explode(day_sets.days_in(F.col("month"), F.col("days"))))
-    assert sorted(row[0] for row in listed.collect()) == sorted(set(days))
+    at = F.col("days"), F.col("offset")
+    starts = sets.withColumn("offset", F.explode(F.lit(list(range(31))))).where(day_sets.starts_run(*at))
+    runs = starts.select(F.date_add("month", "offset"), day_sets.run_length(*at))
+    assert sorted(runs.collect()) == [(date(2024, 1, 1), 31), (date(2024, 2, 2), 2), (date(2024, 2, 29), 1)]
 
 
 def test_query_param_takes_the_first_non_empty_value(spark):
