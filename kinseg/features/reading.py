@@ -116,7 +116,7 @@ def reading_totals(actions: DataFrame, catalog: DataFrame, links: DataFrame, per
 
 def daily_rates(counts: Iterable[str]) -> list[Column]:
     """Each count per active day, rounded down."""
-    return for_each(counts, "coalesce({}, 0) div active_days")
+    return for_each(counts, "coalesce({} div active_days, 0)")
 
 
 def reading_rates(totals: DataFrame) -> DataFrame:

@@ -3,7 +3,9 @@
 import math
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column
+import numpy as np
+from numpy.typing import ArrayLike
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,10 +17,17 @@ def finite(value: Column | str) -> Column:
     return F.when(F.abs(value) < math.inf, value.cast("double"))
 
 
-def all_finite(features: Sequence[str]) -> Column:
-    """Whether none of the features is missing; never null."""
-    tests = " AND ".join(f"abs(double(`{name}`)) < double('inf')" for name in features)
-    return F.expr(f"coalesce({tests}, false)")
+def all_finite(df: DataFrame, columns: Sequence[str]) -> Column:
+    """Whether none of these numeric columns of ``df`` is missing; never null."""
+    types = dict(df.dtypes)
+    tests = [f"`{name}` IS NOT NULL" for name in columns]
+    tests += [f"abs(`{name}`) < double('inf')" for name in columns if types[name] in ("float", "double")]
+    return F.expr(" AND ".join(tests))
+
+
+def finite_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows in which none of these numeric columns is missing."""
+    return df.where(all_finite(df, columns))
 
 
 def for_each(names: Iterable[str], template: str) -> list[Column]:
@@ -40,12 +49,25 @@ def _double(number: float) -> str:
     return f"double('{float(number)!r}')"
 
 
-def squared_distance(features: Sequence[str], point: Sequence[float], scales: Sequence[float] | None = None) -> Column:
-    """Squared Euclidean distance from the row to ``point``, each difference divided by its scale if given."""
-    gaps = [f"`{name}` - {_double(at)}" for name, at in zip(features, point, strict=True)]
-    if scales is not None:
-        gaps = [f"({gap}) / {_double(scale)}" for gap, scale in zip(gaps, scales, strict=True)]
-    return F.expr(" + ".join(f"pow({gap}, 2)" for gap in gaps))
+def with_squared_distances(
+    df: DataFrame, features: Sequence[str], points: ArrayLike, alias: str, scales: ArrayLike | None = None
+) -> DataFrame:
+    """Add an array of the squared Euclidean distances from the row to each of ``points``.
+
+    Each difference is divided by its scale; ``scales`` has one per feature, or one per point and feature. A
+    row with a missing feature gets distances that are not finite.
+    """
+    # Null checks in every term would make the generated method too long for the JVM to compile.
+    inputs = {f"_input_{place}": name for place, name in enumerate(features)}
+    plain = df.selectExpr("*", *[f"coalesce(double(`{name}`), double('NaN')) AS {n}" for n, name in inputs.items()])
+
+    def term(name: str, at: float, scale: float) -> str:
+        gap = f"{name} - {_double(at)}"
+        return f"pow({gap}, 2)" if scale == 1 else f"pow(({gap}) * {_double(1 / scale)}, 2)"
+
+    scales = np.broadcast_to(1 if scales is None else scales, (len(points), len(features)))
+    sums = [" + ".join(map(term, inputs, *pair)) for pair in zip(points, scales, strict=True)]
+    return plain.withColumn(alias, F.expr(f"array({', '.join(sums)})")).drop(*inputs)
 
 
 def dot_product(features: Sequence[str], weights: Sequence[float]) -> Column:
@@ -53,11 +75,6 @@ def dot_product(features: Sequence[str], weights: Sequence[float]) -> Column:
     return F.expr(" + ".join(f"`{name}` * {_double(weight)}" for name, weight in zip(features, weights, strict=True)))
 
 
-def edges_below(name: str, edges: Iterable[float]) -> Column:
-    """The bin of a value: how many of the ``edges`` lie strictly below it. Null if the value is null."""
-    return F.expr(" + ".join(f"int(`{name}` > {_double(edge)})" for edge in (*edges, math.inf)))
-
-
 def as_vector(features: Sequence[str]) -> Column:
     """The features as one array of doubles."""
     return F.array(*features).cast("array<double>")

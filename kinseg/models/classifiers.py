@@ -1,6 +1,5 @@
 """Scorers that use more of a labelled set than its centres."""
 
-import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kinseg.domain import CHILDREN, DEFAULT_RUN_DATE, PARENTS
 from kinseg.features.reading import summarise_reading
-from kinseg.functions.numeric import all_finite, squared_distance
+from kinseg.functions.numeric import finite_rows, with_squared_distances
 from kinseg.operators.centres import assign_nearest
 from kinseg.operators.moments import group_moments
 from kinseg.operators.relational import union_all
@@ -28,14 +27,17 @@ ROUNDING_VARIANCE = 1 / 12
 
 
 def _log_scaling(rows: DataFrame, features: Sequence[str]) -> list[Transformer]:
-    """Stages that take the logarithm of the long-tailed features, fill gaps with the mean, and make a vector."""
-    logs = [f"if(abs(double({name})) < double('inf'), sign({name}) * log1p(abs({name})), NULL)" for name in features]
-    means = rows.selectExpr(*[f"coalesce(avg({log}), 0)" for log in logs]).first()
-    names = [f"log_{name}" for name in features]
-    filled = [f"coalesce({log}, {mean:.9f}D) AS {name}" for log, mean, name in zip(logs, means, names, strict=True)]
+    """Stages that make a vector of the long-tailed features on a logarithmic scale, with gaps filled by the mean."""
+
+    def scaled(name: str, otherwise: str) -> str:
+        return f"if(abs(double({name})) < double('inf'), asinh({name}), {otherwise})"
+
+    means = rows.selectExpr(*[f"coalesce(avg({scaled(name, 'NULL')}), 0)" for name in features]).first()
+    columns = {f"log_{name}": scaled(name, f"{mean:.9f}D") for name, mean in zip(features, means, strict=True)}
+    added = ", ".join(f"{expression} AS {name}" for name, expression in columns.items())
     return [
-        SQLTransformer(statement=f"SELECT *, {', '.join(filled)} FROM __THIS__"),
-        VectorAssembler(inputCols=names, outputCol="features"),
+        SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__"),
+        VectorAssembler(inputCols=list(columns), outputCol="features"),
     ]
 
 
@@ -90,28 +92,26 @@ def most_probable_label(rows: DataFrame, labelled: DataFrame, features: Sequence
 
     Likelihoods are compared as logarithms, relative to the best, so an extreme row cannot underflow them all.
     """
-    groups = group_moments(labelled.where(F.col("cluster").isNotNull() & all_finite(features)), "cluster", features)
+    groups = group_moments(finite_rows(labelled, ["cluster", *features]), "cluster", features)
     if not groups:
         raise ValueError("the labelled set has no labelled row with a value for every feature")
-    options = []
-    for label, group in groups.items():
-        spreads = np.sqrt(group.variances + ROUNDING_VARIANCE)
-        handicap = float(np.log(spreads).sum()) - math.log(group.n_rows)
-        surprise = squared_distance(features, group.means, spreads) / 2 + handicap
-        options.append(F.struct(surprise.alias("surprise"), F.lit(label).alias("label")))
-    best = F.col("_best")
-    odds = F.aggregate("_options", F.lit(0.0), lambda total, option: total + F.exp(best.surprise - option.surprise))
+    n_rows, means, variances = map(np.array, zip(*groups.values(), strict=True))
+    spreads = np.sqrt(variances + ROUNDING_VARIANCE)
+    handicaps = F.lit((np.log(spreads).sum(axis=1) - np.log(n_rows)).tolist())
+    least = F.array_min("_surprises")
+    odds = F.aggregate("_surprises", F.lit(0.0), lambda total, surprise: total + F.exp(least - surprise))
+    label = F.element_at(F.lit(list(groups)), F.array_position("_surprises", least).cast("int"))
     return (
-        rows.withColumn("_options", F.array(*options))
-        .withColumn("_best", F.array_min("_options"))
-        .withColumns({"cluster_label": best.label, "probability": 1 / odds})
-        .drop("_options", "_best")
+        with_squared_distances(rows, features, means, "_squares", spreads)
+        .withColumn("_surprises", F.array(*[F.get("_squares", n) / 2 + handicaps[n] for n in range(len(groups))]))
+        .withColumns({"cluster_label": label, "probability": 1 / odds})
+        .drop("_squares", "_surprises")
     )
 
 
 def child_segment_probabilities(spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Each child's most probable segment and its probability, allowing for how large and how wide each segment is."""
     tables, features = Tables(spark, source), CHILDREN.features
-    children = summarise_reading(tables, run_date).where(all_finite(features))
+    children = finite_rows(summarise_reading(tables, run_date), features)
     scored = most_probable_label(children, tables[CHILDREN.labelled_table], features)
     return scored.select("chldn_cstmr_id", "cluster_label", "probability")

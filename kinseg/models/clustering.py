@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinseg.domain import CHILDREN, DEFAULT_RUN_DATE, PARENTS
-from kinseg.functions.numeric import all_finite
+from kinseg.functions.numeric import finite_rows
 from kinseg.operators.centres import Centre, Centres, assign_nearest, segment_centres
 from kinseg.operators.kmeans import add_centre, assign, settle, starting_centres
 from kinseg.operators.local import doubles, small_frame
@@ -42,7 +42,7 @@ def child_centre_refinement(spark: SparkSession, source: Source, passes: int = 1
     centres, rows = centres_of(tables, CHILDREN).usable, []
     if centres:
         start = np.array([centre.means for centre in centres])
-        with cached_points(tables[CHILDREN.labelled_table].where(all_finite(features)), features) as points:
+        with cached_points(finite_rows(tables[CHILDREN.labelled_table], features), features) as points:
             (fit,) = settle(points, [start], 0.0, passes)
         results = zip(centres, fit.n_rows, np.linalg.norm(fit.means - start, axis=1), fit.means, strict=True)
         rows = [(centre.cluster, centre.label, int(n_rows), moved, *mean) for centre, n_rows, moved, mean in results]
@@ -56,7 +56,7 @@ def segment_count_sweep(spark: SparkSession, source: Source, max_segments: int =
     same passes over the data.
     """
     features = CHILDREN.features
-    labelled = read_table(spark, source, CHILDREN.labelled_table).where(all_finite(features))
+    labelled = finite_rows(read_table(spark, source, CHILDREN.labelled_table), features)
     random = np.random.default_rng(SAMPLE_SEED)
     with cached_points(labelled, features) as points:
         sketch = points.sketch(SKETCH_POINTS)
@@ -117,7 +117,7 @@ def parent_segment_discovery(
 def parent_median_centres(spark: SparkSession, source: Source) -> DataFrame:
     """The geometric median of each labelled parent segment: a centre that big spenders and wrong labels barely move."""
     features = PARENTS.scoring_features
-    rows = read_table(spark, source, PARENTS.labelled_table).where(F.col("cluster").isNotNull() & all_finite(features))
+    rows = finite_rows(read_table(spark, source, PARENTS.labelled_table), ["cluster", *features])
     medians = geometric_medians(rows, "cluster", features, MEDIAN_TOLERANCE)
     return small_frame(
         spark,

@@ -14,14 +14,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinseg.functions.numeric import all_finite, as_vector, finite, squared_distance
+from kinseg.functions.numeric import all_finite, as_vector, finite, with_squared_distances
 from kinseg.operators.kernels import nearest, to_matrix
 from kinseg.operators.local import collect_bounded, doubles, small_frame
 
 # The most means, segments times features, that a model may hold: 16 MB of doubles.
 MAX_MEANS = 2_000_000
-# Up to this many means are compiled into the query. Larger generated code would no longer be JIT-compiled.
-MAX_COMPILED_MEANS = 128
+# Up to this many means are compiled into the query. The JVM would leave a larger generated method uncompiled.
+MAX_COMPILED_MEANS = 64
 
 _CANDIDATES = "array<struct<squared_distance: double, cluster: int, cluster_label: int>>"
 
@@ -71,21 +71,8 @@ def segment_centres(df: DataFrame, label: str, features: Sequence[str]) -> Centr
     return Centres(tuple(features), tuple(Centre(place, row[0], row[1], row[2:]) for place, row in enumerate(rows)))
 
 
-def _compiled_candidates(centres: list[Centre], features: Sequence[str], scales: Sequence[float] | None, count: int):
-    candidates = [
-        F.struct(
-            squared_distance(features, centre.means, scales).alias("squared_distance"),
-            F.lit(centre.cluster).alias("cluster"),
-            F.lit(centre.label).alias("cluster_label"),
-        )
-        for centre in centres
-    ]
-    if count == 1 and len(candidates) > 1:
-        return F.array(F.least(*candidates))
-    return F.slice(F.sort_array(F.array(*candidates)), 1, count)
-
-
-def _vectorised_candidates(centres: list[Centre], vector: Column, scales: Sequence[float] | None, count: int):
+def _vectorised_candidates(centres: list[Centre], vector: Column, scales: Sequence[float] | None, count: int) -> Column:
+    """The nearest centres of a vector, found with NumPy. A null vector has none."""
     divisors = np.array(scales or 1.0)
     means = np.array([centre.means for centre in centres]) / divisors
     names = np.array([(centre.cluster, centre.label) for centre in centres], dtype=np.int32)
@@ -101,27 +88,42 @@ def _vectorised_candidates(centres: list[Centre], vector: Column, scales: Sequen
     return nearest_centres(vector)
 
 
-def nearest_centres(centres: Centres, count: int = 1, scales: Sequence[float] | None = None) -> Column:
-    """The row's ``count`` nearest centres, as an array of ``squared_distance``, ``cluster`` and ``cluster_label``.
+def with_nearest_centres(
+    df: DataFrame, centres: Centres, alias: str, count: int = 1, scales: Sequence[float] | None = None
+) -> DataFrame:
+    """Add each row's ``count`` nearest centres, as an array of ``squared_distance``, ``cluster`` and ``cluster_label``.
 
     Ties go to the lowest cluster. With ``scales``, each feature's difference is divided by its scale. The
     result is meaningful only for rows without a missing feature.
     """
     usable, features = centres.require_usable(), centres.features
-    if len(usable) * len(features) <= MAX_COMPILED_MEANS:
-        return _compiled_candidates(usable, features, scales, count)
-    return _vectorised_candidates(usable, F.when(all_finite(features), as_vector(features)), scales, count)
-
-
-def _with_assignment(df: DataFrame, choice: Column) -> DataFrame:
+    if len(usable) * len(features) > MAX_COMPILED_MEANS:
+        vector = F.when(all_finite(df, features), as_vector(features))
+        return df.withColumn(alias, _vectorised_candidates(usable, vector, scales, count))
+    clusters, labels, _, means = zip(*usable, strict=True)
+    candidates = F.arrays_zip(
+        F.col(alias).alias("squared_distance"),
+        F.lit(list(clusters)).alias("cluster"),
+        F.lit(list(labels)).alias("cluster_label"),
+    )
+    best = F.array(F.array_min(candidates)) if count == 1 else F.slice(F.sort_array(candidates), 1, count)
+    return with_squared_distances(df, features, means, alias, scales).withColumn(alias, best)
+
+
+def _assignment(candidates: DataFrame, scorable: Column | None = None) -> DataFrame:
+    """Unpack the first centre in the column ``_nearest``, for all rows or just the ``scorable`` ones."""
+    best = F.get("_nearest", 0)
     chosen = F.col("_nearest")
     columns = {"cluster": chosen.cluster, "cluster_label": chosen.cluster_label}
-    assigned = df.withColumn("_nearest", choice).withColumns({**columns, "distance": F.sqrt(chosen.squared_distance)})
-    return assigned.drop("_nearest")
+    return (
+        candidates.withColumn("_nearest", best if scorable is None else F.when(scorable, best))
+        .withColumns({**columns, "distance": F.sqrt(chosen.squared_distance)})
+        .drop("_nearest")
+    )
 
 
 def _unassigned(df: DataFrame) -> DataFrame:
-    return _with_assignment(df, F.get(F.lit(None).cast(_CANDIDATES), 0))
+    return _assignment(df.withColumn("_nearest", F.lit(None).cast(_CANDIDATES)))
 
 
 def assign_nearest(
@@ -135,22 +137,24 @@ def assign_nearest(
     ``invalid`` says what becomes of a row with a missing feature: it fails the job, is left out, or is kept
     with nulls. Only ``keep`` tolerates a model without any usable centre, and gives every row nulls.
     """
-    if invalid == "keep" and not centres.usable:
-        return _unassigned(df)
-    scorable = all_finite(centres.features)
-    choice = F.get(nearest_centres(centres, 1, scales), 0)
-    if invalid == "skip":
-        return _with_assignment(df.where(scorable), choice)
+    scorable = all_finite(df, centres.features)
     if invalid == "keep":
-        return _with_assignment(df, F.when(scorable, choice))
-    if invalid == "error":
-        failure = F.raise_error("cannot assign a segment to a row with a missing feature")
-        return _with_assignment(df, F.when(scorable, choice).otherwise(failure))
-    raise ValueError(f"invalid must be 'error', 'skip' or 'keep', not {invalid!r}")
+        if not centres.usable:
+            return _unassigned(df)
+        return _assignment(with_nearest_centres(df, centres, "_nearest", 1, scales), scorable)
+    if invalid == "skip":
+        assigned = _assignment(with_nearest_centres(df.where(scorable), centres, "_nearest", 1, scales))
+    elif invalid == "error":
+        checked = F.assert_true(scorable, "cannot assign a segment to a row with a missing feature").isNull()
+        assigned = _assignment(with_nearest_centres(df, centres, "_nearest", 1, scales), checked)
+    else:
+        raise ValueError(f"invalid must be 'error', 'skip' or 'keep', not {invalid!r}")
+    # The cluster is never null here. Saying so keeps later null tests from repeating all the distances.
+    return assigned.fillna({"cluster": -1})
 
 
 def _is_whole_vector(vector: str, width: int) -> Column:
-    # array_max and array_min skip nulls, and order NaN above every number.
+    # array_max and array_min skip nulls and order NaN last; array_contains is null if a null hides the answer.
     extremes = finite(F.array_max(vector)).isNotNull() & finite(F.array_min(vector)).isNotNull()
     return (F.size(vector) == width) & extremes & F.array_contains(vector, float("inf")).isNotNull()
 
@@ -168,4 +172,4 @@ def assign_nearest_vector(df: DataFrame, centres: list[Centre], vector: str) ->
     if not centres:
         return _unassigned(df)
     whole = F.when(_is_whole_vector(vector, len(centres[0].means)), F.col(vector))
-    return _with_assignment(df, F.get(_vectorised_candidates(centres, whole, None, 1), 0))
+    return _assignment(df.withColumn("_nearest", _vectorised_candidates(centres, whole, None, 1)))

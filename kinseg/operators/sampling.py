@@ -16,7 +16,7 @@ def seeded_sample(df: DataFrame, n: int, seed: int, keys: Sequence[str], allow_f
     A table with fewer than ``n`` rows is an error unless ``allow_fewer`` is set.
     """
     ticketed = df.withColumn("_ticket", F.md5(F.concat_ws(":", F.lit(seed), *keys)))
-    zeros = F.length("_ticket") - F.length(F.ltrim("_ticket", F.lit("0")))
+    zeros = F.expr("length(_ticket) - length(trim(LEADING '0' FROM _ticket))")
     needed_zeros, contenders = 0, 0
     for needed_zeros, tickets in sorted(ticketed.groupBy(zeros).count().collect(), reverse=True):
         contenders += tickets

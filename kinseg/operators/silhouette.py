@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinseg.functions.numeric import all_finite, squared_distance
+from kinseg.functions.numeric import finite_rows, with_squared_distances
 from kinseg.operators.moments import group_moments
 
 
@@ -18,14 +18,15 @@ def silhouettes(df: DataFrame, label: str, features: Sequence[str]) -> DataFrame
 
     A row scores 0 if it is alone in its label, if there is no other label, or if both its distances are 0.
     """
-    rows = df.where(F.col(label).isNotNull() & all_finite(features))
+    rows = finite_rows(df, [label, *features])
+    groups = group_moments(rows, label, features)
     own, others = [F.lit(None)], [F.lit(None)]
-    for value, group in group_moments(rows, label, features).items():
-        mean_distance = squared_distance(features, group.means) + float(group.variances.sum())
+    for place, (value, group) in enumerate(groups.items()):
+        mean_distance = F.get("_to_means", place) + float(group.variances.sum())
         if group.n_rows > 1:
             own.append(F.when(F.col(label) == value, mean_distance * (group.n_rows / (group.n_rows - 1))))
         others.append(F.when(F.col(label) != value, mean_distance))
-    distances = rows.select(
+    distances = with_squared_distances(rows, features, [group.means for group in groups.values()], "_to_means").select(
         F.col(label).alias("cluster_label"),
         F.coalesce(*own).cast("double").alias("within"),
         F.array_min(F.array(*others)).cast("double").alias("between"),

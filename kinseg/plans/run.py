@@ -28,7 +28,7 @@ def child_outputs(features: DataFrame, centres: Centres) -> dict[DatedOutput, Da
     features = materialise(features)
     return {
         SCORED_CHILDREN: assign_nearest(features, centres, invalid="skip"),
-        UNSCORED_CHILDREN: features.where(~all_finite(centres.features)),
+        UNSCORED_CHILDREN: features.where(~all_finite(features, centres.features)),
         CHILD_CENTRES: centres.to_frame(features.sparkSession).coalesce(1),
     }
 

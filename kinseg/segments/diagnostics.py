@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinseg.domain import CHILDREN, DEFAULT_RUN_DATE, PARENTS, Population
-from kinseg.functions.numeric import all_finite, as_vector
-from kinseg.operators.centres import assign_nearest, nearest_centres, segment_centres
+from kinseg.functions.numeric import as_vector, finite_rows
+from kinseg.operators.centres import assign_nearest, segment_centres, with_nearest_centres
 from kinseg.operators.relational import share_within, top_per_group
 from kinseg.operators.scaling import Scaler
 from kinseg.operators.silhouette import silhouettes
@@ -32,8 +32,7 @@ def child_assignment_margins(spark: SparkSession, source: Source, run_date: date
     children, centres = features_and_centres(Tables(spark, source), CHILDREN, run_date)
     first, second = F.get("nearest", 0), F.get("nearest", 1)
     return (
-        children.where(all_finite(centres.features))
-        .withColumn("nearest", nearest_centres(centres, count=2))
+        with_nearest_centres(finite_rows(children, centres.features), centres, "nearest", count=2)
         .select(
             "chldn_cstmr_id",
             first.cluster.alias("cluster"),
@@ -67,9 +66,9 @@ def label_agreement(spark: SparkSession, source: Source) -> DataFrame:
 
     def confusion(labelled: DataFrame, population: Population) -> DataFrame:
         centres = segment_centres(labelled, "cluster", population.scoring_features)
-        given = labelled.where(F.col("cluster").isNotNull()).withColumnRenamed("cluster", "given_label")
+        given = finite_rows(labelled, ["cluster", *centres.features]).withColumnRenamed("cluster", "given_label")
         return (
-            assign_nearest(given.where(all_finite(centres.features)), centres, invalid="keep")
+            assign_nearest(given, centres, invalid="keep")
             .groupBy("given_label", F.col("cluster_label").alias("assigned_label"))
             .agg(F.count("*").alias("n_rows"))
             .withColumn("share", share_within("n_rows", "given_label"))

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from kinseg.domain import CHILDREN, DEFAULT_RUN_DATE, PARENTS
 from kinseg.features.profile import complete_profiles
 from kinseg.functions.dates import add_months
-from kinseg.functions.numeric import edges_below, for_each
+from kinseg.functions.numeric import as_vector, finite_rows, for_each
 from kinseg.operators.centres import assign_nearest
 from kinseg.operators.local import small_frame
 from kinseg.operators.ranks import quantile_edges
 from kinseg.operators.relational import share_within
-from kinseg.operators.scaling import feature_stats, feature_values, finite_features
+from kinseg.operators.scaling import feature_stats, feature_values
 from kinseg.segments.labelled import centres_of
 from kinseg.segments.scoring import features_and_centres
 from kinseg.sources import Source, Tables
@@ -53,9 +53,14 @@ def child_centre_drift(spark: SparkSession, source: Source, run_date: date = DEF
 
 def _bin_counts(df: DataFrame, edges: dict[str, list[float]], alias: str) -> DataFrame:
     """The rows of ``df`` per feature, given by its ``place``, and ``bin``. Missing values are in no bin."""
-    bins = F.array(*[edges_below(name, cuts) for name, cuts in edges.items()])
-    binned = finite_features(df, list(edges)).select(F.posexplode(bins).alias("place", "bin"))
-    return binned.where(F.col("bin").isNotNull()).groupBy("place", "bin").agg(F.count("*").alias(alias))
+    edges_below = sum(F.coalesce((F.get("edges", n) < F.col("value")).cast("int"), F.lit(0)) for n in range(DRIFT_BINS))
+    return (
+        df.select(F.posexplode(as_vector(list(edges))).alias("place", "value"))
+        .transform(finite_rows, ["value"])
+        .withColumn("edges", F.get(F.lit(list(edges.values())).cast("array<array<double>>"), "place"))
+        .groupBy("place", edges_below.alias("bin"))
+        .agg(F.count("*").alias(alias))
+    )
 
 
 def stability_index(old: DataFrame, new: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -60,7 +60,7 @@ def stream_profile_scoring(
 
     def score(profiles: DataFrame, batch: str) -> None:
         scored.append(assign_nearest(profiles, centres, invalid="skip"), batch)
-        quarantine.append(profiles.where(~all_finite(centres.features)), batch)
+        quarantine.append(profiles.where(~all_finite(profiles, centres.features)), batch)
 
     feed(tables, PARENTS.labelled_table, lambda profiles: each_batch(profiles, score), root, landing)
     return scored.read()

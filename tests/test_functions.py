@@ -113,4 +113,6 @@ def test_decimal_number_accepts_only_finite_decimals(spark):
 def test_null_nan_and_infinity_are_missing(spark):
     values = [1.5, None, math.nan, math.inf, -math.inf]
     assert evaluate(spark, "double", values, numeric.finite("v")) == [1.5, None, None, None, None]
-    assert evaluate(spark, "double", values, numeric.all_finite(["v"])) == [True, False, False, False, False]
+    rows = small_frame(spark, [(value, n) for value in values for n in (1, None)], "v double, n int")
+    assert numeric.finite_rows(rows, ["v", "n"]).collect() == [(1.5, 1)]
+    assert rows.where(~numeric.all_finite(rows, ["v", "n"])).count() == 9

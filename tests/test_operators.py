@@ -13,7 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from kinseg.operators import centres as centres_module
-from kinseg.operators.centres import assign_nearest, nearest_centres, segment_centres
+from kinseg.operators.centres import assign_nearest, segment_centres, with_nearest_centres
 from kinseg.operators.components import component_roots
 from kinseg.operators.local import collect_bounded, small_frame
 from kinseg.operators.medians import geometric_medians
@@ -90,7 +90,8 @@ def test_ties_go_to_the_lowest_position_and_incomplete_centres_are_skipped(spark
     rows = small_frame(spark, [(1, 1.0, 0.0), (2, 5.0, 4.0)], "id int, x double, y double")
     assert rows_of(assign_nearest(rows, centres).drop("x", "y")) == [(1, 0, 2, 1.0), (2, 2, 10, 5.0)]
     assert rows_of(assign_nearest(rows, centres, scales=(0.5, 0.5)).select("distance")) == [(2.0,), (10.0,)]
-    assert rows_of(rows.select("id", nearest_centres(centres, 3).cluster)) == [(1, [0, 2]), (2, [2, 0])]
+    ranked = with_nearest_centres(rows, centres, "nearest", count=3)
+    assert rows_of(ranked.select("id", "nearest.cluster")) == [(1, [0, 2]), (2, [2, 0])]
 
 
 def test_rows_with_a_missing_feature_fail_are_skipped_or_are_kept(spark, centres):
