@@ -25,6 +25,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 _CONVERTERS = {date: date.fromisoformat, int: int, str: str}
+# A scheduled run must not fall back on a fixed date or a scratch folder.
+_REQUIRED = {"run_date": "the date to compute for, as YYYY-MM-DD", "output": "the folder that the job writes to"}
 
 
 def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
@@ -33,8 +35,8 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame])
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         flag = f"--{parameter.name.replace('_', '-')}"
         convert = _CONVERTERS[(get_args(parameter.annotation) or [parameter.annotation])[0]]
-        if parameter.name == "run_date":
-            parser.add_argument(flag, type=convert, required=True, metavar="YYYY-MM-DD")
+        if parameter.name in _REQUIRED:
+            parser.add_argument(flag, type=convert, required=True, help=_REQUIRED[parameter.name])
         else:
             parser.add_argument(flag, type=convert, default=parameter.default, help="default: %(default)s")
 

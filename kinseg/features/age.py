@@ -18,9 +18,10 @@ def parent_ages(versions: DataFrame, contracts: DataFrame, run_date: date) -> Da
         & F.col("cntrt_sts_cd").isin(*QUALIFYING_CONTRACT_STATUSES)
         & (F.col("bsns_orgn_scn_cd") == QUALIFYING_BUSINESS_UNIT)
     )
-    births = versions.select(F.col("cstmr_id").alias("prnts_cstmr_id"), "last_updt_dt", "lgal_brthy")
+    born = COMPACT_DAY.parse("lgal_brthy").alias("born")
+    births = versions.select(F.col("cstmr_id").alias("prnts_cstmr_id"), "last_updt_dt", "lgal_brthy", born)
     latest = latest_per_key(births, ["prnts_cstmr_id"], "last_updt_dt", ties=["lgal_brthy"])
-    age = whole_years(COMPACT_DAY.parse("lgal_brthy"), run_date)
+    age = whole_years(F.col("born"), run_date)
     return exists_in(latest, qualifying, ["prnts_cstmr_id"]).select("prnts_cstmr_id", age.alias("age"))
 
 

@@ -90,7 +90,9 @@ def add_up_reading(totals: DataFrame, key: str = "chldn_cstmr_id", weight: str =
     """Combine partial reading totals into one row per ``key``, each counting as often as its ``weight`` says."""
     day_sets = [name for name in totals.columns if name.startswith(_DAYS_PREFIX)]
     return totals.groupBy(key).agg(
-        *for_each(("age", *_CODES), "max({})"), *for_each(_SUMS, f"sum({{}} * {weight})"), *for_each(day_sets, "bit_or({})")
+        *for_each(("age", *_CODES), "max({})"),
+        *for_each(_SUMS, f"sum({{}} * {weight})"),
+        *for_each(day_sets, "bit_or({})"),
     )
 
 

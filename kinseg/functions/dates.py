@@ -3,11 +3,13 @@
 import calendar
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_DAY = 86400
+
 
 def month_end(day: date) -> date:
     """The last day of the month of ``day``."""
@@ -105,9 +107,9 @@ ISO_TIME = DateText(
 )
 
 
-def midnight(day: date) -> Column:
-    """The start of ``day`` as a time without a zone."""
-    return F.lit(day.isoformat()).cast("timestamp_ntz")
+def moment(when: date | datetime) -> Column:
+    """A time, or the start of a day, as a literal without a zone."""
+    return F.lit(when.isoformat()).cast("timestamp_ntz")
 
 
 def is_one_of_days(column: str, days: Collection[date]) -> Column:
@@ -116,13 +118,13 @@ def is_one_of_days(column: str, days: Collection[date]) -> Column:
     return F.expr(f"`{column}` IN ({literals})") if days else F.lit(False)
 
 
-def _second_of_day(moment: Column) -> Column:
-    return F.hour(moment) * 3600 + F.minute(moment) * 60 + F.second(moment)
+def _second_of_day(time: Column) -> Column:
+    return F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time)
 
 
-def clock_seconds(moment: Column) -> Column:
+def clock_seconds(time: Column) -> Column:
     """Seconds from 1970 to a time without a zone. The session's zone and daylight saving play no part."""
-    return F.unix_date(moment.cast("date")).cast("long") * 86400 + _second_of_day(moment)
+    return F.unix_date(time.cast("date")).cast("long") * _DAY + _second_of_day(time)
 
 
 def calendar_months(start: Column, end: Column) -> Column:
@@ -144,11 +146,12 @@ def whole_months(start: Column, as_of: date) -> Column:
     day = F.dayofmonth(start)
     if as_of == month_end(as_of):
         day = F.least(day, F.lit(as_of.day))
-    ahead = (day - as_of.day) * 86400 + _second_of_day(start)
-    months = calendar_months(start, F.lit(as_of))
-    return months - ((months > 0) & (ahead > 0)).cast("int") + ((months < 0) & (ahead < 0)).cast("int")
+    ahead = (day - as_of.day) * _DAY + _second_of_day(start)
+    # With every month taken as longer than any real one, a division cuts off exactly the incomplete month.
+    month = F.lit(32 * _DAY).cast("long")
+    return F.call_function("div", calendar_months(start, F.lit(as_of)) * month - ahead, month).cast("int")
 
 
 def whole_years(start: Column, as_of: date) -> Column:
-    """Complete years from a date to ``as_of``, cut toward zero. A year from 29 February ends on 28 February."""
-    return (F.months_between(F.lit(as_of), start) / 12).cast("long")
+    """Complete years from a date or time to the start of ``as_of``, cut toward zero."""
+    return F.call_function("div", whole_months(start, as_of), F.lit(12))

@@ -1,13 +1,14 @@
 """Stored tables about children: their current segments, and their reading per day."""
 
-from datetime import date
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinseg.domain import CHILDREN, DEFAULT_RUN_DATE
 from kinseg.features.reading import is_click, is_completion, reading_actions, summarise_reading
-from kinseg.functions.dates import add_months, is_one_of_days, midnight, monthly_dates
+from kinseg.functions.dates import add_months, is_one_of_days, moment, monthly_dates
+from kinseg.functions.numeric import for_each
 from kinseg.operators.centres import assign_nearest
 from kinseg.operators.relational import same_keys
 from kinseg.segments.labelled import centres_of
@@ -70,58 +71,61 @@ def child_segment_merge(
 class DailyReading:
     """A stored table of clicks, completions and distinct books per login and day.
 
-    Distinct counts of two batches cannot be added, so each batch is first logged per login, day and book. The
-    days that it touches are then recounted from that log, which also makes a stop between the two steps harmless.
+    Distinct counts of two batches cannot be added, so each batch is first logged per login, day and book, and the
+    days that it touches are then recounted from that log. A batch is named after the load time it runs up to.
     """
 
     KEYS = ("member_code", "action_day")
     _COUNTS = "member_code string, action_day date, clicks long, completions long"
+    _BATCH_NAME = "%Y%m%dT%H%M%S.%f"
 
     def __init__(self, spark: SparkSession, root: str):
         self.per_book = BatchLog(spark, f"{root}/per_book", f"{self._COUNTS}, book_code string")
         self.table = KeyedTable(spark, f"{root}/per_day", f"{self._COUNTS}, books long", self.KEYS)
 
-    def apply(self, actions: DataFrame, batch: str) -> None:
-        """Merge in a batch of the reader log, unless it was applied before. Its rows may be of any day."""
-        if batch in self.table.batches():
-            return
-        counts = F.count_if(is_click()).alias("clicks"), F.count_if(is_completion()).alias("completions")
-        self.per_book.append(reading_actions(actions).groupBy(*self.KEYS, "book_code").agg(*counts), batch)
-
+    def take_in(self, actions: DataFrame, loaded_before: datetime) -> None:
+        """Merge in the rows of the reader log that were loaded before a time and that no earlier batch took."""
+        taken = [datetime.strptime(batch, self._BATCH_NAME) for batch in self.per_book.batches()]
+        if not taken or loaded_before > taken[-1]:
+            fresh = actions.where(F.col("load_dt") < moment(loaded_before))
+            if taken:
+                fresh = fresh.where(F.col("load_dt") >= moment(taken[-1]))
+            counts = F.count_if(is_click()).alias("clicks"), F.count_if(is_completion()).alias("completions")
+            per_book = reading_actions(fresh).groupBy(*self.KEYS, "book_code").agg(*counts)
+            self.per_book.append(per_book, loaded_before.strftime(self._BATCH_NAME))
+        # This also finishes a batch that was logged just before a stop.
+        for batch in self.per_book.batches()[len(self.table.batches()) :]:
+            self.table.upsert(self._recount(batch), batch)
+
+    def _recount(self, batch: str) -> DataFrame:
         logged = self.per_book.read_batch(batch)
         touched = logged.select(*self.KEYS).distinct()
         # Batches hold mostly their own days, so this filter lets the scan skip nearly all older files.
         days = logged.agg(F.collect_set("action_day")).first()[0]
-        recounted = (
+        return (
             self.per_book.read(without=batch)
             .where(is_one_of_days("action_day", days))
             .alias("log")
             .join(touched.alias("touched"), same_keys("log", "touched", self.KEYS), "left_semi")
             .unionByName(logged)
             .groupBy(*self.KEYS)
-            .agg(
-                F.sum("clicks").alias("clicks"),
-                F.sum("completions").alias("completions"),
-                F.count_distinct("book_code").alias("books"),
-            )
+            .agg(*for_each(("clicks", "completions"), "sum({})"), F.count_distinct("book_code").alias("books"))
         )
-        self.table.upsert(recounted, batch)
 
 
 def child_daily_rollup_merge(
     spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE, output: str | None = None
 ) -> DataFrame:
-    """Load the table of reading counts per login and day from the reader log, and return it.
+    """Bring the table of reading counts per login and day up to date with the reader log, and return it.
 
-    The log is applied in the order it was loaded: its history, the two months before the run date's, and the
-    rest. The middle batch is then replayed, which changes nothing. Later loads go through ``DailyReading.apply``.
+    A first run takes the log in three batches by load time: its history, the two months before the run date's,
+    and the rest. The middle batch is then asked for again, which changes nothing. Later runs take only new rows.
     """
     actions = read_table(spark, source, "child_actions")
-    loaded = F.col("load_dt")
     month_start = run_date.replace(day=1)
-    recent, current = midnight(add_months(month_start, -2)), midnight(month_start)
-    batches = {"history": loaded < recent, "recent": (loaded >= recent) & (loaded < current), "rest": loaded >= current}
+    history, recent = (datetime.combine(day, time()) for day in (add_months(month_start, -2), month_start))
+    everything = (actions.agg(F.max("load_dt")).first()[0] or recent) + timedelta.resolution
     daily = DailyReading(spark, output_folder(spark, output, "daily-reading"))
-    for name in (*batches, "recent"):
-        daily.apply(actions.where(batches[name]), name)
+    for loaded_before in (history, recent, everything, recent):
+        daily.take_in(actions, min(loaded_before, everything))
     return daily.table.read()

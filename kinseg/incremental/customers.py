@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinseg.domain import DEFAULT_RUN_DATE
-from kinseg.functions.dates import midnight
+from kinseg.functions.dates import moment
 from kinseg.operators.relational import latest_per_key
 from kinseg.operators.timelines import unchanged_periods
 from kinseg.session import output_folder
@@ -41,7 +41,7 @@ def customer_upsert(
     """
     versions = read_table(spark, source, "customer_versions")
     saved = F.col("last_updt_dt")
-    this_year, last_year = (midnight(date(run_date.year - back, 1, 1)) for back in (0, 1))
+    this_year, last_year = (moment(date(run_date.year - back, 1, 1)) for back in (0, 1))
     batches = {
         "last-year": (saved >= last_year) & (saved < this_year),
         "this-year": saved >= this_year,

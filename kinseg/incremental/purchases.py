@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinseg.domain import DEFAULT_RUN_DATE, ORDER_WINDOW_MONTHS
 from kinseg.features.purchases import dated_orders, order_window, orders_of_known_buyers, total_purchases
-from kinseg.functions.dates import Period, add_months, midnight, month_end, monthly_dates, recency_months
+from kinseg.functions.dates import Period, add_months, moment, month_end, monthly_dates, recency_months
 from kinseg.session import output_folder
 from kinseg.sources import Source, read_table
 from kinseg.sources.stored import BatchLog, KeyedTable
@@ -20,8 +20,8 @@ _FEATURES = """
 """
 
 
-def _end_of(day: date):
-    return midnight(day + timedelta(days=1))
+def _end_of(day: date) -> Column:
+    return moment(day + timedelta(days=1))
 
 
 class PurchaseFeatureStore:

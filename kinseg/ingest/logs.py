@@ -28,7 +28,7 @@ def action_status() -> Column:
 
 
 def child_actions_ingest(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Store the reader log's reading actions by day, quarantine the rest, and count the stored rows by status and day."""
+    """Store the reader log's reading actions by day, quarantine the rest, and count both by status and day."""
     actions = read_table(spark, source, "child_actions")
     rejected = actions.withColumn("status", action_status()).where(F.col("status") != ACCEPTED)
     stored = publish_tables(
@@ -54,7 +54,7 @@ def enrich_visits(visits: DataFrame, menus: DataFrame, materials: DataFrame) ->
 
 
 def enriched_visits(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Store the app log as a typed visit table that needs no parsing or lookups; quarantine rows without a valid time."""
+    """Store the app log as a typed table with all names looked up; quarantine rows without a valid time."""
     visits, menus, materials = Tables(spark, source).require("menu_visits", "menus", "materials")
     tables = {
         "accepted": enrich_visits(visits, menus, materials),

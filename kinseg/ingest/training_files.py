@@ -29,7 +29,7 @@ def labelled_exports(
     """
     names = {PARENTS: parent_file, CHILDREN: child_file}
     records = union_all(
-        labelled.withColumnRenamed(population.id_column, "customer_id").withColumn("file_name", F.lit(names[population]))
+        labelled.withColumns({"file_name": F.lit(names[population]), "customer_id": F.col(population.id_column)})
         for population, labelled in read_training_sets(spark, source, names).items()
     )
     features = dict.fromkeys((*PARENTS.features, *CHILDREN.features))

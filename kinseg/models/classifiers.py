@@ -52,7 +52,7 @@ def _fit_labeller(examples: DataFrame, labels: Sequence[int]) -> list[Transforme
 
 
 def predict_parent_labels(profiles: DataFrame, model_path: str) -> DataFrame:
-    """Add ``predicted_label`` to rows with the 13 parent features, by a model that ``parent_segment_classifier`` saved."""
+    """Add ``predicted_label`` to buyer profiles, by a model that ``parent_segment_classifier`` saved."""
     return PipelineModel.load(model_path).transform(profiles).select(*profiles.columns, "predicted_label")
 
 
@@ -70,10 +70,9 @@ def parent_segment_classifier(spark: SparkSession, source: Source, output: str |
     rows = tables[PARENTS.labelled_table].withColumnRenamed("cluster", "given_label")
     scaling = _log_scaling(rows, PARENTS.features)
     fold = F.pmod(F.xxhash64(*PARENTS.features), F.lit(FOLDS))
-    prepared = PipelineModel(scaling).transform(assign_nearest(rows, centres, invalid="keep")).select(
-        "row_id", "given_label", F.col("cluster_label").alias("centre_label"), fold.alias("fold"), "features"
-    )
-    prepared = materialise(prepared)
+    scaled = PipelineModel(scaling).transform(assign_nearest(rows, centres, invalid="keep"))
+    centre_label = F.col("cluster_label").alias("centre_label")
+    prepared = materialise(scaled.select("row_id", "given_label", centre_label, fold.alias("fold"), "features"))
     examples = prepared.where(F.col("given_label").isNotNull())
     training_sets = [examples.where(F.col("fold") != held_out) for held_out in range(FOLDS)]
     *by_fold, final = in_parallel(spark, lambda training: _fit_labeller(training, labels), [*training_sets, examples])

@@ -31,7 +31,7 @@ def to_vectors(matrix: np.ndarray) -> pa.Array:
 
 def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Squared distances, points by centres, summed feature by feature so that equal distances come out equal."""
-    total = np.zeros((len(points), len(centres)))
+    total = np.zeros((len(points), len(centres)), dtype=np.result_type(points, centres))
     gaps = np.empty_like(total)
     for feature, at in zip(points.T, np.ascontiguousarray(centres.T), strict=True):
         np.subtract(feature[:, None], at, out=gaps)
@@ -53,7 +53,9 @@ def _take_least(scores: np.ndarray, count: int) -> np.ndarray:
     return positions
 
 
-def nearest(points: np.ndarray, centres: np.ndarray, count: int = 1, fast: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def nearest(
+    points: np.ndarray, centres: np.ndarray, count: int = 1, fast: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
     """The positions of each point's ``count`` nearest centres and the squared distances to them.
 
     The nearest comes first, and ties go to the lowest position. With ``fast``, the choice is made by a matrix
@@ -65,7 +67,8 @@ def nearest(points: np.ndarray, centres: np.ndarray, count: int = 1, fast: bool
     shifted = centres - origin
     half_lengths = np.square(shifted).sum(axis=1) / 2
     for part in _slices(points, centres):
-        scores = half_lengths - (points[part] - origin) @ shifted.T if fast else squared_distances(points[part], centres)
+        rows = points[part]
+        scores = half_lengths - (rows - origin) @ shifted.T if fast else squared_distances(rows, centres)
         positions[part] = _take_least(scores, count)
     squares = sum(np.square(own[:, None] - at[positions]) for own, at in zip(points.T, centres.T, strict=True))
     return positions, squares

@@ -16,8 +16,8 @@ from kinseg.operators.moments import Moments, group_moments
 from kinseg.operators.points import Points, cached_points
 
 MAX_PASSES = 200
-_WEISZFELD_LENGTHS = (1, 2, 8, 64)
-_NEWTON_LENGTHS = (1, 0.25)
+_WEISZFELD_LENGTHS = (1, 3, 16, 256)
+_NEWTON_LENGTHS = (1, 0.3, 0.02)
 
 
 class Median(NamedTuple):

@@ -24,4 +24,4 @@ def group_moments(df: DataFrame, label: str, features: Sequence[str]) -> dict[in
     """The moments of every label, in ascending order, from one pass. No label or feature may be missing."""
     measures = [F.array(*map(measure, features)) for measure in (exact_mean, exact_variance)]
     rows = collect_bounded(df.groupBy(label).agg(F.count("*"), *measures), MAX_MEANS // len(features), "labels")
-    return {key: Moments(n_rows, np.array(means), np.array(variances)) for key, n_rows, means, variances in sorted(rows)}
+    return {key: Moments(n_rows, *np.array(arrays)) for key, n_rows, *arrays in sorted(rows)}

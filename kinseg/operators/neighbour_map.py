@@ -47,9 +47,9 @@ def _lay_out(landmarks: np.ndarray) -> np.ndarray:
     squares = squared_distances(landmarks, landmarks)[others].reshape(count, -1)
     attraction = np.zeros((count, count))
     attraction[others] = _affinities(squares, min(_LAYOUT_PERPLEXITY, count / 2)).ravel()
-    attraction = (attraction + attraction.T) / (2 * count)
+    attraction = np.float32((attraction + attraction.T) / (2 * count))
 
-    positions = np.linalg.svd(landmarks - landmarks.mean(axis=0), full_matrices=False).U[:, :2] * 0.01
+    positions = np.float32(np.linalg.svd(landmarks - landmarks.mean(axis=0), full_matrices=False).U[:, :2] * 0.01)
     velocity = np.zeros_like(positions)
     for step in range(_LAYOUT_STEPS):
         exaggeration = _EXAGGERATION if step < _EXAGGERATED_STEPS else 1

@@ -45,6 +45,7 @@ def match_counts(log: DataFrame, log_key: str, lookup: DataFrame, lookup_key: st
 def orphan_key_report(spark: SparkSession, source: Source) -> DataFrame:
     """For each lookup behind the features, the log rows that it loses (no match) or multiplies (several)."""
     tables = Tables(spark, source)
+    tables.require(*[table for log, _, lookup, _ in LINKS.values() for table in (log, lookup)])
     return union_all(
         match_counts(tables[log], log_key, tables[lookup], lookup_key).select(F.lit(link).alias("link"), "*")
         for link, (log, log_key, lookup, lookup_key) in LINKS.items()
@@ -54,18 +55,17 @@ def orphan_key_report(spark: SparkSession, source: Source) -> DataFrame:
 def heavy_keys(df: DataFrame, columns: list[str], one_in: int) -> DataFrame:
     """The non-null values of each column that are in at least one of every ``one_in`` rows, with their rows.
 
-    A frequent-items summary names at most ``2 * one_in`` candidates per column and cannot miss a heavy key.
-    Only these are then counted, so the long tail of rare keys is never shuffled and the counts are exact.
+    The counts are exact. A heavy key shrinks to one row per task before the shuffle, and counting outright is
+    faster than Spark's frequent-items summary, which also merges all its parts in a single task.
     """
-    summary = df.freqItems(columns, 0.5 / one_in).toDF(*columns).unpivot([], columns, "column_name", "found")
-    candidates = summary.select("column_name", F.explode("found").alias("key_value"))
-    return (
-        df.unpivot([], columns, "column_name", "key_value")
-        .join(F.broadcast(candidates), ["column_name", "key_value"], "left_semi")
-        .groupBy("column_name", "key_value")
+    counts = union_all(
+        df.where(F.col(column).isNotNull())
+        .groupBy(F.col(column).alias("key_value"))
         .agg(F.count("*").alias("est_rows"))
-        .where(F.col("est_rows") * one_in >= df.count())
+        .select(F.lit(column).alias("column_name"), "*")
+        for column in columns
     )
+    return counts.where(F.col("est_rows") * one_in >= df.count())
 
 
 def approx_heavy_keys(spark: SparkSession, source: Source, one_in: int = 1000) -> DataFrame:

@@ -6,7 +6,8 @@ SELECT prnts_cstmr_id,
     coalesce(max(state) FILTER (part = 'activity'), 'absent') AS activity_state
 FROM (
     SELECT prnts_cstmr_id, 'purchase' AS part,
-        if(total_purchase_amount + purchase_cost_last_6_months + total_series_count IS NULL, 'incomplete', 'ok') AS state
+        if(total_purchase_amount + purchase_cost_last_6_months + total_series_count IS NULL, 'incomplete', 'ok')
+            AS state
     FROM purchase_features
     UNION ALL
     SELECT prnts_cstmr_id, 'points', if(remain_point IS NULL, 'incomplete', 'ok') FROM latest_point_balance

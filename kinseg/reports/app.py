@@ -19,7 +19,8 @@ def search_to_purchase(spark: SparkSession, source: Source, within_days: int = 7
     The days of searches and the days that a purchase would convert are two sets per parent and month, and
     conversions are their intersection. Searches and orders are never paired.
     """
-    visits, menus, links, orders = Tables(spark, source).require("menu_visits", "menus", "member_links", "order_history")
+    tables = Tables(spark, source)
+    visits, menus, links, orders = tables.require("menu_visits", "menus", "member_links", "order_history")
     searches = (
         timed_visits(visits)
         .join(menus.where(F.col("menu_name") == SEARCH_MENU), "menu_code", "left_semi")

@@ -14,7 +14,7 @@ from kinseg.sources import Source, Tables, read_table
 
 
 def family_segment_matrix(spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Parent-child pairs by the segments of both. A ``lift`` above 1 means that the two go together more than by chance."""
+    """Parent-child pairs by the segments of both. A ``lift`` above 1 marks two that go together unusually often."""
     tables = Tables(spark, source)
     parents = scored_parents(tables, run_date).select("prnts_cstmr_id", F.col("cluster").alias("parent_cluster"))
     children = scored_children(tables, run_date).select("chldn_cstmr_id", F.col("cluster").alias("child_cluster"))
@@ -49,7 +49,9 @@ def households(contracts: DataFrame) -> DataFrame:
     roots = component_roots(skew_join(paid_by, customers, ["customer_id"]), "payer", "node")
     members = skew_join(customers, roots, ["node"], "left").withColumn("root", F.coalesce("root", "node"))
     summaries = members.groupBy("root").agg(
-        F.min("customer_id").alias("household_id"), F.count("*").alias("household_size"), F.count_if("pays").alias("payers")
+        F.min("customer_id").alias("household_id"),
+        F.count("*").alias("household_size"),
+        F.count_if("pays").alias("payers"),
     )
     return skew_join(members, summaries, ["root"]).select("customer_id", "household_id", "household_size", "payers")
 

@@ -6,6 +6,7 @@ from kinseg.segments.diagnostics import (
     label_agreement,
     parent_segment_outliers,
     parent_segments_standardised,
+    sampled_scoring_agreement,
 )
 from kinseg.segments.drift import child_centre_drift, parent_feature_drift, parent_segment_migration
 from kinseg.segments.labelled import (
@@ -17,13 +18,14 @@ from kinseg.segments.labelled import (
     sampled_centres,
     training_sample,
 )
-from kinseg.segments.maps import neighbour_map_2d, parent_projection_2d, projected_segment_centres
+from kinseg.segments.maps import child_projection_2d, neighbour_map_2d, parent_projection_2d, projected_segment_centres
 from kinseg.segments.scoring import vector_nearest_centre
 
 __all__ = [
     "approx_segment_quantiles",
     "child_assignment_margins",
     "child_centre_drift",
+    "child_projection_2d",
     "child_segment_centres",
     "child_segment_silhouette",
     "feature_scaling_stats",
@@ -38,6 +40,7 @@ __all__ = [
     "parent_segments_standardised",
     "projected_segment_centres",
     "sampled_centres",
+    "sampled_scoring_agreement",
     "training_sample",
     "vector_nearest_centre",
 ]

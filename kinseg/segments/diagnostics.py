@@ -5,14 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinseg.domain import CHILDREN, DEFAULT_RUN_DATE, PARENTS, Population
+from kinseg.domain import CHILDREN, DEFAULT_RUN_DATE, PARENTS, POPULATIONS, Population
 from kinseg.functions.numeric import as_vector, finite_rows
 from kinseg.operators.centres import assign_nearest, segment_centres, with_nearest_centres
-from kinseg.operators.relational import share_within, top_per_group
+from kinseg.operators.relational import share_within, top_per_group, union_all
 from kinseg.operators.scaling import Scaler
 from kinseg.operators.silhouette import silhouettes
-from kinseg.segments.labelled import for_both_sets
+from kinseg.segments.labelled import SAMPLE_SIZE, centres_of, for_both_sets
 from kinseg.segments.scoring import features_and_centres
+from kinseg.session import in_parallel
 from kinseg.sources import Source, Tables, read_table
 
 
@@ -77,6 +78,29 @@ def label_agreement(spark: SparkSession, source: Source) -> DataFrame:
     return for_both_sets(spark, source, confusion)
 
 
+def sampled_scoring_agreement(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE, sample_size: int = SAMPLE_SIZE
+) -> DataFrame:
+    """How many of today's customers keep or change their label when the centres come from a sample.
+
+    It shows what a run with ``sample_size`` would change, before anyone relies on it.
+    """
+    tables = Tables(spark, source)
+
+    def compare(population: Population) -> DataFrame:
+        customers, centres = features_and_centres(tables, population, run_date)
+        scored = assign_nearest(customers, centres, invalid="skip").withColumnRenamed("cluster_label", "full_label")
+        return (
+            assign_nearest(scored, centres_of(tables, population, sample_size), invalid="keep")
+            .withColumn("population", F.lit(population.name))
+            .groupBy("population", "full_label", F.col("cluster_label").alias("sampled_label"))
+            .agg(F.count("*").alias("customers"))
+            .withColumn("share", share_within("customers", "full_label"))
+        )
+
+    return union_all(in_parallel(spark, compare, POPULATIONS))
+
+
 def child_segment_silhouette(spark: SparkSession, source: Source) -> DataFrame:
     """The mean silhouette of each labelled child segment: near 1 if it stands apart, 0 or less if it blends in."""
     return silhouettes(read_table(spark, source, CHILDREN.labelled_table), "cluster", CHILDREN.features)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinseg.domain import PARENTS, Population
+from kinseg.domain import CHILDREN, PARENTS, Population
 from kinseg.operators.neighbour_map import neighbour_map
 from kinseg.operators.projection import project_2d
 from kinseg.operators.relational import skew_join
@@ -24,6 +24,12 @@ def parent_projection_2d(spark: SparkSession, source: Source) -> DataFrame:
     return project_2d(labelled, PARENTS.features).select("row_id", "cluster", "x", "y")
 
 
+def child_projection_2d(spark: SparkSession, source: Source) -> DataFrame:
+    """Every row of the labelled child set on the two principal axes of its standardised features."""
+    labelled = read_table(spark, source, CHILDREN.labelled_table)
+    return project_2d(labelled, CHILDREN.features).select("row_id", "cluster", "x", "y")
+
+
 def projected_segment_centres(spark: SparkSession, source: Source) -> DataFrame:
     """Where each parent and child segment lies, on average, on its population's two principal axes."""
 

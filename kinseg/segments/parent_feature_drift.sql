@@ -10,7 +10,11 @@ WITH old_values AS (
 ), edges AS (
     SELECT feature,
         list_distinct(list_transform(range(1, 10), lambda tenth: ascending[(n * tenth + 9) // 10])) AS edges
-    FROM (SELECT feature, list(value ORDER BY value NULLS LAST) AS ascending, count(value) AS n FROM old_values GROUP BY ALL)
+    FROM (
+        SELECT feature, list(value ORDER BY value NULLS LAST) AS ascending, count(value) AS n
+        FROM old_values
+        GROUP BY feature
+    )
 ), bins AS (
     SELECT feature, len(edges)::INT + 1 AS n_bins, len(list_filter(edges, lambda edge: edge < value)) AS bin,
         count(*) FILTER (is_old) AS old_rows, count(*) FILTER (NOT is_old) AS new_rows

@@ -76,9 +76,13 @@ def save_scratch(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` in the cache for the length of a block. Lost partitions are recomputed."""
+    """Keep ``df`` in the cache for the length of a block. Lost partitions are recomputed.
+
+    The cache is filled at once, so that Spark plans joins with ``df`` by its true size.
+    """
     df.persist()
     try:
+        df.write.format("noop").mode("append").save()
         yield df
     finally:
         df.unpersist()

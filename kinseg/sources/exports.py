@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kinseg.functions.numeric import finite
+from kinseg.session import in_parallel
 from kinseg.sources.files import literal_path
 from kinseg.sources.schemas import SourceError
 from kinseg.sources.sinks import STRICT_CSV
@@ -43,6 +44,11 @@ def find_exports(spark: SparkSession, folder: str, names: Collection[str]) -> di
     return {name: found[name].first for name in names}
 
 
+def _has_quoted_line_breaks(spark: SparkSession, source: str) -> bool:
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(source).where(quotes % 2 == 1).isEmpty()
+
+
 def read_csv_export(
     spark: SparkSession, path: str, schema: T.StructType, options: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -50,11 +56,10 @@ def read_csv_export(
 
     Ids stay text, an empty field is null, and so is a NaN or infinite number. A malformed record, or a piece
     with another header, fails the read. Records are numbered if the export has no ``row_id`` of its own.
-    Fields may hold line breaks, so each piece is read by one task. Pass ``{"multiLine": "false"}`` to let
-    Spark split a single large file that has none.
+    A large file is split over many tasks, unless a quick scan finds a line break inside a field.
     """
-    settings = {**STRICT_CSV, **_SPECIAL_NUMBERS, **(options or {})}
     source = literal_path(path)
+    settings = STRICT_CSV | _SPECIAL_NUMBERS | {"multiLine": _has_quoted_line_breaks(spark, source), **(options or {})}
     header = spark.read.options(**{**settings, "multiLine": False}).csv(source).columns
     if absent := [name for name in schema.names if name not in header and name != RECORD_NUMBER]:
         raise SourceError(f"the header of {path} lacks {', '.join(absent)}")
@@ -74,4 +79,5 @@ def read_csvs_by_name(
 ) -> dict[str, DataFrame]:
     """Find and read one export for each base name in ``schemas``, ignoring everything else in the folder."""
     paths = find_exports(spark, folder, schemas)
-    return {name: read_csv_export(spark, path, schemas[name], options) for name, path in paths.items()}
+    exports = in_parallel(spark, lambda name: read_csv_export(spark, paths[name], schemas[name], options), list(paths))
+    return dict(zip(paths, exports, strict=True))

@@ -2,7 +2,7 @@
 
 Every batch is written to a folder of its own and counts only once an empty marker file names that folder.
 A stop at any point leaves the previous table readable, and a batch that already has its marker is skipped.
-Each table takes one writer at a time.
+Each table takes one writer at a time. An instance sees the batches committed before it was opened, and its own.
 """
 
 import re
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from kinseg.operators.local import small_frame
 from kinseg.operators.relational import latest_per_key, same_keys
-from kinseg.session import save_scratch
+from kinseg.session import cached
 from kinseg.sources.files import Folder, literal_path
 
 _MARKERS = "_commits"
@@ -42,23 +42,22 @@ class _CommittedTable:
         self._folder = Folder(spark, root)
         self._schema = StructType.fromDDL(schema)
         self._partition_by = partition_by
+        self._commits = [_Commit(*marker.split("+")) for marker in self._folder.names(_MARKERS)]
 
     def batches(self) -> list[str]:
         """The names of the batches taken so far, oldest first."""
-        return [commit.batch for commit in self._commits()]
-
-    def _commits(self) -> list[_Commit]:
-        return [_Commit(*marker.split("+")) for marker in self._folder.names(_MARKERS)]
+        return [commit.batch for commit in self._commits]
 
     def _commit(self, rows: DataFrame, batch: str, kind: str) -> None:
         if not re.fullmatch(r"[\w.-]+", batch):
             raise ValueError(f"a batch name may hold only letters, digits, '_', '.' and '-': {batch!r}")
-        commit = _Commit(f"{len(self._commits()):010}", kind, uuid.uuid4().hex, batch)
+        commit = _Commit(f"{len(self._commits):010}", kind, uuid.uuid4().hex, batch)
         rows = rows.select(*self._schema.names).to(self._schema)
         if self._partition_by:
             rows = rows.hint("rebalance", *self._partition_by)
         rows.write.partitionBy(*self._partition_by).parquet(self._folder.path(commit.folder))
         self._folder.mark(f"{_MARKERS}/{'+'.join(commit)}")
+        self._commits.append(commit)
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         if not commits:
@@ -78,11 +77,11 @@ class BatchLog(_CommittedTable):
 
     def read(self, without: str | None = None) -> DataFrame:
         """The table as it stands, or as it would stand ``without`` one batch."""
-        return self._scan([commit for commit in self._commits() if commit.batch != without])
+        return self._scan([commit for commit in self._commits if commit.batch != without])
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one batch added."""
-        return self._scan([commit for commit in self._commits() if commit.batch == batch])
+        return self._scan([commit for commit in self._commits if commit.batch == batch])
 
 
 class KeyedTable(_CommittedTable):
@@ -105,7 +104,7 @@ class KeyedTable(_CommittedTable):
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one batch inserted or updated, as it left them."""
         version = self.batches().index(batch)
-        written = self._scan([self._commits()[version]])
+        written = self._scan([self._commits[version]])
         return written.where((F.col("_version") == version) & ~F.col("_deleted")).select(*self.columns)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
@@ -129,9 +128,8 @@ class KeyedTable(_CommittedTable):
         if not applied:
             self.upsert(rows, batch)
         elif batch not in applied:
-            # Written out, the batch is computed once, and Spark knows whether its keys are few enough to broadcast.
-            rows = save_scratch(rows)
-            self.upsert(combine(self.lookup(rows.select(*self.keys)).unionByName(rows)), batch)
+            with cached(rows):
+                self.upsert(combine(self.lookup(rows.select(*self.keys)).unionByName(rows)), batch)
 
     def replace(self, old: DataFrame, new: DataFrame, batch: str) -> None:
         """Put ``new`` in the place of the stored rows ``old``, writing only what is inserted, changed or gone."""
@@ -148,10 +146,14 @@ class KeyedTable(_CommittedTable):
         )
         self._apply(changes.select("row.*", "_deleted"), batch)
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders that the latest snapshot has made unnecessary, for a retention job to remove."""
+        live = self._live_commits()
+        return [self._folder.path(commit.folder) for commit in self._commits if commit not in live]
+
     def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        snapshots = [position for position, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
-        return commits[max(snapshots, default=0) :]
+        snapshots = [position for position, commit in enumerate(self._commits) if commit.kind == _SNAPSHOT]
+        return self._commits[max(snapshots, default=0) :]
 
     def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         commits = self._live_commits()

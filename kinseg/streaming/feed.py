@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from kinseg.functions.dates import midnight
+from kinseg.functions.dates import moment
 from kinseg.session import in_parallel
 from kinseg.sources import Tables
 from kinseg.sources.files import Folder
@@ -65,8 +65,8 @@ def _deliveries(history: DataFrame, count: int) -> list[DataFrame]:
     first_days = history.agg(F.percentile_approx(loaded.cast("date"), shares, 100)).first()[0] or []
     parts = []
     for day in sorted(set(first_days[1:])):
-        parts.append(history.where(loaded < midnight(day)))
-        history = history.where(loaded >= midnight(day))
+        parts.append(history.where(loaded < moment(day)))
+        history = history.where(loaded >= moment(day))
     return [*parts, history]
 
 

@@ -5,6 +5,8 @@ then grow with the visits, it is not kept in Spark's state store: the stored tab
 only for the months or logins that a batch touches.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from kinseg.functions.dates import ISO_TIME, is_one_of_days
 from kinseg.functions.day_sets import month_of
 from kinseg.operators.relational import same_keys
 from kinseg.operators.timelines import merge_spans
-from kinseg.session import output_folder, save_scratch, together
+from kinseg.session import cached, output_folder, together
 from kinseg.sources import Source, Tables
 from kinseg.sources.schemas import declared_columns
 from kinseg.sources.stored import BatchLog, KeyedTable
@@ -97,20 +99,25 @@ def visit_sessions(visits: DataFrame) -> DataFrame:
     return _join_sessions(spans)
 
 
+def extend_sessions(stored: KeyedTable, visits: DataFrame, batch: str) -> None:
+    """Merge a batch of visits into the stored sessions. A login's sessions that ended too early are left alone."""
+    reach = F.min("session_start") - F.expr(f"INTERVAL {SESSION_GAP_SECONDS} SECONDS")
+    with cached(visit_sessions(visits)) as arrived:
+        logins = arrived.groupBy("user_seq").agg(reach.alias("reach"))
+        earlier = (
+            stored.lookup(logins.select("user_seq"))
+            .join(logins, "user_seq")
+            .where(F.col("session_end") >= F.col("reach"))
+            .drop("reach")
+        )
+        stored.replace(earlier, _join_sessions(earlier.unionByName(arrived)), batch)
+
+
 def stream_visit_sessions(
     spark: SparkSession, source: Source, output: str | None = None, landing: str | None = None
 ) -> DataFrame:
     """Keep a table of app sessions, which end after 30 idle minutes. A late visit may extend one or join two."""
-    root = output_folder(spark, output, "sessions")
+    tables, root = Tables(spark, source), output_folder(spark, output, "sessions")
     stored = KeyedTable(spark, f"{root}/table", _SESSIONS, ["user_seq", "session_start"])
-
-    def extend(visits: DataFrame, batch: str) -> None:
-        arrived = save_scratch(visit_sessions(visits))
-        reach = F.min("session_start") - F.expr(f"INTERVAL {SESSION_GAP_SECONDS} SECONDS")
-        logins = arrived.groupBy("user_seq").agg(reach.alias("reach"))
-        within_reach = F.col("session_end") >= F.col("reach")
-        earlier = stored.lookup(logins.select("user_seq")).join(logins, "user_seq").where(within_reach).drop("reach")
-        stored.replace(earlier, _join_sessions(earlier.unionByName(arrived)), batch)
-
-    feed(Tables(spark, source), "menu_visits", lambda visits: each_batch(visits, extend), root, landing)
+    feed(tables, "menu_visits", lambda visits: each_batch(visits, partial(extend_sessions, stored)), root, landing)
     return stored.read()

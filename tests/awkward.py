@@ -32,7 +32,8 @@ EDGE_DAYS = [
     for shift in (-1, 0, 1)
 ]
 BAD_COMPACT_DAYS = [None, "", "00000000", "00000101", "20240230", "2024031", "20240301\n", " 20240301", "２０２４０３０１"]
-BAD_ISO_DAYS = [None, "", "2024-04-31", "2024-6-3", "2024-06-03 ", "2024-06-3T", "0000-01-01", "+2024-06-03", "20240603"]
+BAD_ISO_DAYS = [None, "", "2024-04-31", "2024-6-3", "2024-06-03 ", "2024-06-3T", "0000-01-01"]
+BAD_ISO_DAYS += ["+2024-06-03", "20240603"]
 BAD_TIMES = [None, "bad", "2024-06-01", "2024-06-01T10:00:00", "2024-06-01 24:00:00", "2024-06-01 23:59:60"]
 
 
@@ -116,8 +117,8 @@ class AwkwardTables:
             yield from ({"member_code": login, "customer_number": customer} for login, customer in pairs)
 
     def menus(self):
-        names = [domain.HOME_MENU, domain.SEARCH_MENU, domain.SEARCH_MENU, domain.COACHING_MENU, "NULL", "null", "", None]
-        names += [f"{domain.HOME_MENU} ", unicodedata.normalize("NFD", domain.HOME_MENU)]
+        names = [domain.HOME_MENU, domain.SEARCH_MENU, domain.SEARCH_MENU, domain.COACHING_MENU]
+        names += ["NULL", "null", "", None, f"{domain.HOME_MENU} ", unicodedata.normalize("NFD", domain.HOME_MENU)]
         return ({"menu_code": f"M{number}", "menu_name": name} for number, name in enumerate(names))
 
     def materials(self):

@@ -47,7 +47,8 @@ def test_a_balance_without_a_month_wins_and_a_null_balance_stays(spark, tmp_path
         ("blank", "202408", None),
     )
     write_table(tmp_path, "point_balances", balances)
-    assert rows_of(features.latest_point_balance(spark, str(tmp_path))) == [("blank", None), ("tied", 4), ("unstamped", 1)]
+    latest = features.latest_point_balance(spark, str(tmp_path))
+    assert rows_of(latest) == [("blank", None), ("tied", 4), ("unstamped", 1)]
 
 
 def test_age_comes_from_the_latest_version_of_a_qualifying_parent(spark, tmp_path):

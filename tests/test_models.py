@@ -39,11 +39,14 @@ def area_under_curve(scores: np.ndarray, outcomes: np.ndarray) -> float:
     return (np.sign(scores[outcomes][:, None] - scores[~outcomes]).mean() + 1) / 2
 
 
-def test_parents_are_projected_on_their_principal_axes(spark, tables):
-    rows = sorted(read_rows(tables, "parent_training"), key=lambda row: row["row_id"])
-    projected = rows_of(segments.parent_projection_2d(spark, tables))
+@pytest.mark.parametrize(
+    ("job", "population"), [(segments.parent_projection_2d, PARENTS), (segments.child_projection_2d, CHILDREN)]
+)
+def test_rows_are_projected_on_their_principal_axes(spark, tables, job, population):
+    rows = sorted(read_rows(tables, population.labelled_table), key=lambda row: row["row_id"])
+    projected = rows_of(job(spark, tables))
     assert [row[:2] for row in projected] == [(row["row_id"], row["cluster"]) for row in rows]
-    assert np.allclose([row[2:] for row in projected], principal_coordinates(matrix(rows, PARENTS.features)))
+    assert np.allclose([row[2:] for row in projected], principal_coordinates(matrix(rows, population.features)))
 
 
 def test_projected_centres_are_the_mean_positions(spark, tables):
@@ -73,8 +76,8 @@ def test_the_neighbour_map_keeps_neighbours_better_than_a_flat_view(spark, table
         assert len(own) == len(rows)
         own = own.loc[[row["row_id"] for row in rows]]
         values, positions = matrix(rows, population.features), own[["x", "y"]].to_numpy()
-        kept, flat = (trustworthiness(standardised(values), view) for view in (positions, principal_coordinates(values)))
-        assert kept > max(flat, 0.93)
+        flat = trustworthiness(standardised(values), principal_coordinates(values))
+        assert trustworthiness(standardised(values), positions) > max(flat, 0.93)
         means = own.groupby("cluster_label")[["x", "y"]].transform("mean")
         assert np.allclose(own[["segment_x", "segment_y"]], means, equal_nan=True)
 
@@ -87,8 +90,9 @@ def test_refinement_is_ten_passes_of_k_means(spark, tables):
     for _ in range(10):
         chosen = all_distances(points, means).argmin(axis=1)
         means = np.array([points[chosen == n].mean(axis=0) if n in chosen else mean for n, mean in enumerate(means)])
+    moved = np.linalg.norm(means - start, axis=1)
     expected = [
-        (centre["cluster"], centre["cluster_label"], (chosen == n).sum(), np.linalg.norm(means[n] - start[n]), *means[n])
+        (centre["cluster"], centre["cluster_label"], (chosen == n).sum(), moved[n], *means[n])
         for n, centre in enumerate(centres)
     ]
     assert np.allclose(rows_of(models.child_centre_refinement(spark, tables)), expected, rtol=1e-9)
@@ -214,8 +218,8 @@ def test_propensity_uses_only_the_past(spark, tables, tmp_path):
 
 def test_propensity_ranks_buyers_better_than_their_order_count(spark, sample_tables):
     scored = models.repeat_purchase_propensity(spark, sample_tables).toPandas()
-    outcomes = scored.bought_again.to_numpy()
-    assert area_under_curve(scored.score.to_numpy(), outcomes) > area_under_curve(scored.past_orders.to_numpy(), outcomes)
+    outcomes, scores, past_orders = (scored[name].to_numpy() for name in ("bought_again", "score", "past_orders"))
+    assert area_under_curve(scores, outcomes) > area_under_curve(past_orders, outcomes)
 
 
 def read_books(folder: str) -> tuple[dict[str, set], dict[str, set]]:

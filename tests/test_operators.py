@@ -148,7 +148,8 @@ def test_shared_owners_are_exact_for_any_tiling(spark, tile_items, shard_entries
     chance = random.Random(3)
     baskets = {f"o{owner}": chance.sample(range(200), chance.randrange(1, 25)) for owner in range(150)}
     baskets |= {"everything": range(400), "nearly everything": range(5, 300)}
-    owned = small_frame(spark, [(o, f"i{i}") for o, items in baskets.items() for i in items], "owner string, item string")
+    entries = [(owner, f"i{item}") for owner, items in baskets.items() for item in items]
+    owned = small_frame(spark, entries, "owner string, item string")
     owners = Counter(item for items in baskets.values() for item in items)
     shared = Counter(pair for items in baskets.values() for pair in permutations(items, 2))
     expected = sorted((f"i{one}", owners[one], f"i{other}", n) for (one, other), n in shared.items() if n >= 3)
@@ -163,14 +164,16 @@ def test_reach_counts_a_customer_once_over_all_their_logins(spark):
     for login, customer, group in owners:
         for item in (item for user, item in used if user == login):
             reached[group, item].add(customer)
-    frames = small_frame(spark, used, "login int, item int"), small_frame(spark, owners, "login int, customer int, g int")
-    assert rows_of(customer_reach(*frames, "g", ["item"])) == sorted((*key, len(who)) for key, who in reached.items())
+    owner_table = small_frame(spark, owners, "login int, customer int, segment int")
+    reach = customer_reach(small_frame(spark, used, "login int, item int"), owner_table, "segment", ["item"])
+    assert rows_of(reach) == sorted((*key, len(who)) for key, who in reached.items())
 
 
 def test_neighbours_are_found_through_several_levels_of_cells_and_among_copies(spark):
     vectors = np.random.default_rng(5).normal(size=(4500, 5))
     vectors[:1500] = vectors[0]
-    points = small_frame(spark, [(f"{n:04}", list(v)) for n, v in enumerate(vectors)], "id string, vector array<double>")
+    rows = [(f"{number:04}", list(vector)) for number, vector in enumerate(vectors)]
+    points = small_frame(spark, rows, "id string, vector array<double>")
     effort = SearchEffort(probes=12, cell_size=16, max_cell_size=128, fan_out=16, rows_per_group=500)
     found = nearest_neighbours(points, 10, effort).orderBy("id", "rank").toPandas()
 

@@ -130,7 +130,8 @@ def test_the_reader_log_is_stored_whole_and_once(spark, awkward_tables, tmp_path
     for _ in range(2):
         ingest.child_actions_ingest(spark, awkward_tables, str(tmp_path))
     actions = read_table(spark, awkward_tables, "child_actions")
-    accepted, quarantine = (spark.read.parquet(f"{tmp_path}/child_actions/{n}.parquet") for n in ("accepted", "quarantine"))
+    accepted = spark.read.parquet(f"{tmp_path}/child_actions/accepted.parquet")
+    quarantine = spark.read.parquet(f"{tmp_path}/child_actions/quarantine.parquet")
     assert_same_rows(accepted.drop("action_day").union(quarantine.drop("status")), actions)
     assert (tmp_path / "child_actions/accepted.parquet/action_day=2024-08-12").is_dir()
 

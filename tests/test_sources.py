@@ -80,11 +80,20 @@ def test_an_export_must_be_there_exactly_once(spark, tmp_path):
 def test_an_export_is_read_by_its_header_with_ids_as_text(spark, tmp_path):
     features = SCHEMAS["child_training"].names[2:-1]
     lines = [f"cluster,note,{','.join(features)},chldn_cstmr_id", f'3.0,"a,b",{"1," * 10}007 ', f",,inf,NaN,{',' * 8}"]
-    write_text(tmp_path / "a.csv", "\r\n".join(lines))
+    write_text(tmp_path / "a.csv", "\N{ZERO WIDTH NO-BREAK SPACE}" + "\r\n".join(lines))
     export = read_csv_export(spark, str(tmp_path / "a.csv"), SCHEMAS["child_training"])
     assert rows_of(export) == [(0, "007 ", *[1.0] * 10, 3), (1, *[None] * 12)]
 
 
+@pytest.mark.parametrize(("customer", "is_split"), [('"a,""b"', True), ('"a\nb"', False)])
+def test_a_large_export_is_split_unless_a_field_holds_a_line_break(spark, configure, tmp_path, customer, is_split):
+    configure({"spark.sql.files.maxPartitionBytes": "4k"})
+    write_text(tmp_path / "a.csv", "\n".join([CHILD_HEADER, *[f"{n},{customer}{',1' * 11}" for n in range(500)]]))
+    export = read_csv_export(spark, str(tmp_path / "a.csv"), SCHEMAS["child_training"])
+    assert [row[0] for row in rows_of(export)] == list(range(500))
+    assert (export.rdd.getNumPartitions() > 1) == is_split
+
+
 def test_a_header_that_lacks_a_column_is_refused(spark, tmp_path):
     write_text(tmp_path / "a.csv", CHILD_HEADER.replace(",lang", "") + "\n")
     with pytest.raises(SourceError, match="lacks lang"):
@@ -92,7 +101,7 @@ def test_a_header_that_lacks_a_column_is_refused(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "second_piece", [f"{CHILD_HEADER}\n2,x,many{',1' * 10}\n", f"{CHILD_HEADER.replace('age,ct_click', 'ct_click,age')}\n"]
+    "second_piece", [f"{CHILD_HEADER}\n2,x,many{',1' * 10}\n", CHILD_HEADER.replace("age,ct_click", "ct_click,age")]
 )
 def test_a_malformed_record_or_a_piece_with_another_header_fails_the_read(spark, tmp_path, second_piece):
     write_text(tmp_path / "a.csv" / "part-0", f"{CHILD_HEADER}\n1,x{',1' * 11}\n")

@@ -1,13 +1,12 @@
 """Tables that change batch by batch, and the jobs that keep them."""
 
-from datetime import date
-from itertools import permutations
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from kinseg.features.purchases import summarise_purchases
-from kinseg.incremental.children import CurrentChildSegments, DailyReading
+from kinseg.incremental.children import CurrentChildSegments, DailyReading, child_daily_rollup_merge
 from kinseg.incremental.customers import CurrentCustomers, newest_versions
 from kinseg.incremental.purchases import PurchaseFeatureStore
 from kinseg.operators.local import small_frame
@@ -55,6 +54,8 @@ def test_merges_add_up_across_snapshots_and_null_keys(table, rows):
     assert rows_of(table.read()) == [(None, 5), ("k0", 6), ("k1", 4)]
     assert rows_of(table.read_batch("b3")) == [(None, 4), ("k1", 4)]
     assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 2
+    assert len(table.obsolete_folders()) == 3
+    assert not any(folder in path for folder in table.obsolete_folders() for path in table.read().inputFiles())
 
 
 def test_replacing_writes_only_what_changed(table, rows):
@@ -66,17 +67,18 @@ def test_replacing_writes_only_what_changed(table, rows):
         assert rows_of(table.read()) == [("changed", None), ("new", 1), ("same", None)]
 
 
-def test_a_batch_that_is_written_but_not_committed_is_invisible(table, rows, monkeypatch):
+def test_a_batch_that_is_written_but_not_committed_is_invisible(spark, tmp_path, table, rows, monkeypatch):
     table.upsert(rows(("a", 1)), "first")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr("kinseg.sources.files.Folder.mark", fail)
         table.merge(rows(("a", 10)), "second", add_up)
-    assert rows_of(table.read()) == [("a", 1)]
-    table.merge(rows(("a", 10)), "second", add_up)
-    assert rows_of(table.read()) == [("a", 11)]
+    reopened = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    assert rows_of(reopened.read()) == [("a", 1)]
+    reopened.merge(rows(("a", 10)), "second", add_up)
+    assert rows_of(reopened.read()) == [("a", 11)]
 
 
-@pytest.mark.parametrize("order", list(permutations(range(3)))[::5])
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
 def test_customer_batches_may_come_in_any_order(spark, awkward_tables, tmp_path, order):
     versions = read_table(spark, awkward_tables, "customer_versions")
     customers = CurrentCustomers(spark, str(tmp_path))
@@ -118,13 +120,12 @@ def test_a_child_can_lapse_and_return(spark, tmp_path):
         segments.merge(segments.table.read(), date(2023, 12, 1))
 
 
-def test_daily_counts_heal_when_a_stopped_batch_is_retried_after_the_next(spark, awkward_tables, tmp_path, monkeypatch):
-    actions = read_table(spark, awkward_tables, "child_actions")
-    first, second = (actions.where(F.pmod(F.hash("load_dt"), F.lit(2)) == half) for half in (0, 1))
+def test_daily_counts_heal_after_a_stop_and_later_runs_take_only_new_rows(spark, awkward_tables, tmp_path, monkeypatch):
     daily = DailyReading(spark, str(tmp_path))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(daily.table, "upsert", fail)
-        daily.apply(first, "first")
-    daily.apply(second, "second")
-    daily.apply(first, "first")
-    assert_same_rows(daily.table.read(), sql_rows(awkward_tables, load_statements()["child_daily_rollup_merge"]))
+        daily.take_in(read_table(spark, awkward_tables, "child_actions"), datetime(2024, 7, 12, 0, 0, 1))
+    counts = child_daily_rollup_merge(spark, awkward_tables, output=str(tmp_path))
+    assert_same_rows(counts, sql_rows(awkward_tables, load_statements()["child_daily_rollup_merge"]))
+    child_daily_rollup_merge(spark, awkward_tables, date(2025, 1, 1), str(tmp_path))
+    assert len(DailyReading(spark, str(tmp_path)).table.batches()) == 3
