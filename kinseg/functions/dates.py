@@ -107,9 +107,9 @@ ISO_TIME = DateText(
 )
 
 
-def moment(when: date | datetime) -> Column:
+def moment(when: date | datetime | str) -> Column:
     """A time, or the start of a day, as a literal without a zone."""
-    return F.lit(when.isoformat()).cast("timestamp_ntz")
+    return F.lit(str(when)).cast("timestamp_ntz")
 
 
 def is_one_of_days(column: str, days: Collection[date]) -> Column:

@@ -28,18 +28,26 @@ def action_status() -> Column:
 
 
 def child_actions_ingest(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Store the reader log's reading actions by day, quarantine the rest, and count both by status and day."""
+    """Store the reader log's reading actions by day, quarantine the rest, and count both by status and day.
+
+    The accepted table can serve as the ``child_actions`` source, and jobs then open only the days they need.
+    """
     actions = read_table(spark, source, "child_actions")
+    accepted = reading_actions(actions).select(*actions.columns)
     rejected = actions.withColumn("status", action_status()).where(F.col("status") != ACCEPTED)
     stored = publish_tables(
         output_folder(spark, output, "lake"),
         "child_actions",
-        {"accepted": reading_actions(actions), "quarantine": rejected},
-        partition_by={"accepted": "action_day"},
+        {"accepted": accepted, "quarantine": rejected},
+        partition_by={"accepted": "stnd_ymd"},
+    )
+    return (
+        stored["accepted"]
+        .withColumn("status", F.lit(ACCEPTED))
+        .unionByName(stored["quarantine"])
+        .groupBy("status", ISO_DAY.parse("stnd_ymd").alias("action_day"))
+        .agg(F.count("*").alias("n_rows"))
     )
-    accepted = stored["accepted"].select(F.lit(ACCEPTED).alias("status"), "action_day")
-    quarantined = stored["quarantine"].select("status", ISO_DAY.parse("stnd_ymd").alias("action_day"))
-    return accepted.unionByName(quarantined).groupBy("status", "action_day").agg(F.count("*").alias("n_rows"))
 
 
 def enrich_visits(visits: DataFrame, menus: DataFrame, materials: DataFrame) -> DataFrame:

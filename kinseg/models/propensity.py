@@ -3,22 +3,25 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinseg.domain import DEFAULT_RUN_DATE, ORDER_WINDOW_MONTHS
 from kinseg.features.purchases import orders_of_known_buyers
 from kinseg.functions.dates import Period, add_months
+from kinseg.functions.numeric import as_vector, dot_product
 from kinseg.session import cached
 from kinseg.sources import Source, read_table
 
 # With fewer examples than this of either outcome, a fitted model would mostly describe noise.
 MIN_EXAMPLES = 10
 
+_FEATURES = ("orders", "orders_in_half_year", "orders_in_year", "months_since_last", "months_since_first")
+
 
 def buyer_outcomes(orders: DataFrame, cutoff: date, horizon_end: date) -> DataFrame:
-    """Per buyer of the two years up to ``cutoff``: ``features`` known by then, and whether they ``bought_again``."""
+    """Per buyer of the two years up to ``cutoff``: log-scaled features known by then, and whether they bought again."""
     day = F.col("order_day")
     past_day = F.when(day <= cutoff, day)
     history = [
@@ -34,29 +37,36 @@ def buyer_outcomes(orders: DataFrame, cutoff: date, horizon_end: date) -> DataFr
         .agg(
             F.count(past_day).alias("past_orders"),
             F.bool_or(day > cutoff).alias("bought_again"),
-            F.array(*map(F.log1p, history)).alias("features"),
+            *[F.log1p(measure).alias(name) for name, measure in zip(_FEATURES, history, strict=True)],
         )
         .where(F.col("past_orders") > 0)
-        .withColumn("features", array_to_vector("features"))
     )
 
 
+def learned_score(outcomes: DataFrame) -> Column | None:
+    """The chance of buying again, by a logistic regression on ``buyer_outcomes``; None if they are too few."""
+    label = F.col("bought_again").cast("double").alias("label")
+    with cached(outcomes.select(array_to_vector(as_vector(_FEATURES)).alias("features"), label)) as examples:
+        if min(examples.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()) < MIN_EXAMPLES:
+            return None
+        model = LogisticRegression(regParam=0.01, maxIter=25).fit(examples)
+    # Rounding removes the noise that the order of the rows leaves in the last digits, so reruns score alike.
+    log_odds = dot_product(_FEATURES, model.coefficients.toArray().round(6)) + round(model.intercept, 6)
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def repeat_purchase_propensity(
     spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE, months: int = 6
 ) -> DataFrame:
     """Each buyer's chance, as seen six months before the run date, of buying again by then, and whether they did.
 
-    A logistic regression learns from the six months before that, so nothing later can affect a score. Where that
-    earlier period has too few examples, buyers are taken to go on ordering at their past rate.
+    The model learns from the six months before that, so nothing later can affect a score. Where that earlier
+    period has too few examples, buyers are taken to go on ordering at their past rate.
     """
     orders = read_table(spark, source, "order_history")
     cutoff = add_months(run_date, -months)
+    score = learned_score(buyer_outcomes(orders, add_months(cutoff, -months), cutoff))
+    if score is None:
+        score = 1 - F.exp(-F.col("past_orders") * months / ORDER_WINDOW_MONTHS)
     buyers = buyer_outcomes(orders, cutoff, run_date)
-    earlier = buyer_outcomes(orders, add_months(cutoff, -months), cutoff)
-    with cached(earlier.select("features", F.col("bought_again").cast("double").alias("label"))) as examples:
-        if min(examples.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()) < MIN_EXAMPLES:
-            score = 1 - F.exp(-F.col("past_orders") * months / ORDER_WINDOW_MONTHS)
-        else:
-            buyers = LogisticRegression(regParam=0.01, maxIter=25).fit(examples).transform(buyers)
-            score = F.get(vector_to_array("probability"), 1)
     return buyers.select("prnts_cstmr_id", "past_orders", "bought_again", score.alias("score"))

@@ -16,7 +16,7 @@ from kinseg.operators.kernels import nearest, to_matrix
 from kinseg.operators.relational import cogroup_in_arrow, skew_join, top_per_group
 from kinseg.session import save_scratch
 
-_FOUND = "array<struct<square: double, target: string>>"
+_FOUND = "array<struct<distance: double, target: string>>"
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,7 @@ def _search(rows: DataFrame, targets: DataFrame, count: int, effort: SearchEffor
             matrices = [to_matrix(side["vector"], len(side["vector"][0])) for side in (asking, candidates)]
             positions, squares = nearest(*matrices, count, fast=True)
         names = candidates["id"].combine_chunks().take(positions.ravel())
-        pairs = pa.StructArray.from_arrays([squares.ravel(), names], ["square", "target"])
+        pairs = pa.StructArray.from_arrays([np.sqrt(squares).ravel(), names], ["distance", "target"])
         offsets = np.arange(len(asking) + 1, dtype=np.int32) * positions.shape[1]
         return pa.table({"id": asking["id"], "found": pa.ListArray.from_arrays(offsets, pairs)})
 
@@ -85,7 +85,7 @@ def nearest_neighbours(points: DataFrame, k: int, effort: SearchEffort = SearchE
     # Of many equal vectors only the first k + 1 can be chosen as neighbours. The rest only search, so a heap of
     # copies, which no pivot could divide, never crowds a cell.
     copies = top_per_group(points, ["vector"], ["id"], k + 1, "copy").select("id", "copy")
-    one_cell = F.array(F.struct(F.lit(0.0).alias("square"), F.lit("").alias("target")))
+    one_cell = F.array(F.struct(F.lit(0.0).alias("distance"), F.lit("").alias("target")))
     vectors = save_scratch(points.join(copies, "id", "left"))
     rows = vectors.withColumn("found", one_cell)
     while not _cell_sizes(_members(rows)).where(F.col("size") > effort.max_cell_size).isEmpty():
@@ -94,5 +94,4 @@ def nearest_neighbours(points: DataFrame, k: int, effort: SearchEffort = SearchE
 
     others = F.slice(F.filter("found", lambda match: match.target != F.col("id")), 1, k)
     ranked = _search(rows, _members(rows), k + 1, effort).select("id", F.posexplode(others))
-    neighbour, distance = F.col("col.target").alias("neighbour"), F.sqrt("col.square").alias("distance")
-    return ranked.select("id", (F.col("pos") + 1).alias("rank"), neighbour, distance)
+    return ranked.selectExpr("id", "pos + 1 AS rank", "col.target AS neighbour", "col.distance")

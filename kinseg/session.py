@@ -14,6 +14,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_PARALLEL_JOBS = 8
+MIN_ROWS_PER_TASK = 10_000
 
 # Tuning only: every job gives the same result on a session without these settings.
 TUNING = {
@@ -78,12 +79,12 @@ def save_scratch(df: DataFrame) -> DataFrame:
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` in the cache for the length of a block. Lost partitions are recomputed.
 
-    The cache is filled at once, so that Spark plans joins with ``df`` by its true size.
+    The cache is filled at once, so that Spark plans joins with ``df`` by its true size. Adaptive execution does
+    not merge small cached partitions, so that is done here.
     """
     df.persist()
     try:
-        df.write.format("noop").mode("append").save()
-        yield df
+        yield df.coalesce(df.count() // MIN_ROWS_PER_TASK + 1)
     finally:
         df.unpersist()
 

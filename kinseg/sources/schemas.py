@@ -12,6 +12,8 @@ class SourceError(Exception):
 
 TEXT = T.StringType()
 TIME = T.TimestampNTZType()
+# Spark reads folders named stnd_ymd=2024-08-12 as dates, which give the declared text back.
+_DAY_PARTITION = ("stnd_ymd", T.DateType())
 
 
 def _schema(**columns: T.DataType) -> T.StructType:
@@ -96,7 +98,7 @@ def conform(df: DataFrame, table: str) -> DataFrame:
         actual, declared = found.get(field.name), field.dataType.simpleString()
         if actual is None:
             problems.append(f"column {field.name} is missing")
-        elif not _can_read_as(actual, field.dataType):
+        elif not _can_read_as(actual, field.dataType) and (field.name, actual) != _DAY_PARTITION:
             problems.append(f"column {field.name} is {actual.simpleString()}, not {declared}")
         columns.append(f"CAST({field.name} AS {declared}) AS {field.name}")
     if problems:

@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -89,17 +89,29 @@ class KeyedTable(_CommittedTable):
 
     A batch writes only the rows it changes, and reading picks each key's newest row. After
     ``snapshot_every`` batches the whole table is written once, so that reads never span more folders than that.
+
+    ``time`` may name a column that never decreases for a key. Snapshots are sorted by it, so that a lookup of
+    recent rows can skip the rest.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], snapshot_every: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        keys: Sequence[str],
+        time: str | None = None,
+        snapshot_every: int = 16,
+    ):
         super().__init__(spark, root, f"{schema}, _deleted boolean, _version long")
         self.keys = tuple(keys)
         self.columns = self._schema.names[:-2]
+        self._time = time
         self._snapshot_every = snapshot_every
 
     def read(self) -> DataFrame:
         """The table as it stands."""
-        return self._current(lambda history: history)
+        return self._newest(self._scan(self._live_commits()))
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one batch inserted or updated, as it left them."""
@@ -107,13 +119,17 @@ class KeyedTable(_CommittedTable):
         written = self._scan([self._commits[version]])
         return written.where((F.col("_version") == version) & ~F.col("_deleted")).select(*self.columns)
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
+    def lookup(self, wanted: DataFrame, since: Column | None = None) -> DataFrame:
         """The current rows that agree with a row of ``wanted``, which holds some or all of the key columns.
 
         The other keys are dropped before versions are compared, so a small batch shuffles only its own keys.
+        With ``since``, rows whose ``time`` is earlier are not even read.
         """
+        history = self._scan(self._live_commits())
+        if since is not None:
+            history = history.where(F.col(self._time) >= since)
         matches = same_keys("stored", "wanted", wanted.columns)
-        return self._current(lambda history: history.alias("stored").join(wanted.alias("wanted"), matches, "semi"))
+        return self._newest(history.alias("stored").join(wanted.alias("wanted"), matches, "left_semi"))
 
     def upsert(self, rows: DataFrame, batch: str) -> None:
         """Insert or replace ``rows``, which have one row per key."""
@@ -128,8 +144,8 @@ class KeyedTable(_CommittedTable):
         if not applied:
             self.upsert(rows, batch)
         elif batch not in applied:
-            with cached(rows):
-                self.upsert(combine(self.lookup(rows.select(*self.keys)).unionByName(rows)), batch)
+            with cached(rows) as arrived:
+                self.upsert(combine(self.lookup(arrived.select(*self.keys)).unionByName(arrived)), batch)
 
     def replace(self, old: DataFrame, new: DataFrame, batch: str) -> None:
         """Put ``new`` in the place of the stored rows ``old``, writing only what is inserted, changed or gone."""
@@ -155,12 +171,10 @@ class KeyedTable(_CommittedTable):
         snapshots = [position for position, commit in enumerate(self._commits) if commit.kind == _SNAPSHOT]
         return self._commits[max(snapshots, default=0) :]
 
-    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        commits = self._live_commits()
-        rows = narrow(self._scan(commits))
-        if len(commits) > 1:
-            rows = latest_per_key(rows, self.keys, "_version")
-        return rows.where(~F.col("_deleted")).select(*self.columns)
+    def _newest(self, history: DataFrame) -> DataFrame:
+        if len(self._live_commits()) > 1:
+            history = latest_per_key(history, self.keys, "_version")
+        return history.where(~F.col("_deleted")).select(*self.columns)
 
     def _apply(self, changes: DataFrame, batch: str) -> None:
         applied = self.batches()
@@ -172,4 +186,5 @@ class KeyedTable(_CommittedTable):
             self._commit(changes, batch, _CHANGES)
         else:
             newest = latest_per_key(self._scan(live).unionByName(changes), self.keys, "_version")
-            self._commit(newest.where(~F.col("_deleted")), batch, _SNAPSHOT)
+            whole = newest.where(~F.col("_deleted"))
+            self._commit(whole.sortWithinPartitions(self._time) if self._time else whole, batch, _SNAPSHOT)

@@ -66,7 +66,7 @@ def _deliveries(history: DataFrame, count: int) -> list[DataFrame]:
     parts = []
     for day in sorted(set(first_days[1:])):
         parts.append(history.where(loaded < moment(day)))
-        history = history.where(loaded >= moment(day))
+        history = history.where(loaded.isNull() | (loaded >= moment(day)))
     return [*parts, history]
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kinseg.domain import SESSION_GAP_SECONDS
 from kinseg.features.app_activity import named_menus, product_code, timed_visits
-from kinseg.functions.dates import ISO_TIME, is_one_of_days
+from kinseg.functions.dates import ISO_TIME, is_one_of_days, moment
 from kinseg.functions.day_sets import month_of
 from kinseg.operators.relational import same_keys
 from kinseg.operators.timelines import merge_spans
@@ -100,17 +100,12 @@ def visit_sessions(visits: DataFrame) -> DataFrame:
 
 
 def extend_sessions(stored: KeyedTable, visits: DataFrame, batch: str) -> None:
-    """Merge a batch of visits into the stored sessions. A login's sessions that ended too early are left alone."""
-    reach = F.min("session_start") - F.expr(f"INTERVAL {SESSION_GAP_SECONDS} SECONDS")
+    """Merge a batch of visits into the stored sessions. Sessions that ended too early to be continued are not read."""
+    gap = F.expr(f"INTERVAL {SESSION_GAP_SECONDS} SECONDS")
     with cached(visit_sessions(visits)) as arrived:
-        logins = arrived.groupBy("user_seq").agg(reach.alias("reach"))
-        earlier = (
-            stored.lookup(logins.select("user_seq"))
-            .join(logins, "user_seq")
-            .where(F.col("session_end") >= F.col("reach"))
-            .drop("reach")
-        )
-        stored.replace(earlier, _join_sessions(earlier.unionByName(arrived)), batch)
+        if first_visit := arrived.agg(F.min("session_start").cast("string")).first()[0]:
+            earlier = stored.lookup(arrived.select("user_seq").distinct(), since=moment(first_visit) - gap)
+            stored.replace(earlier, _join_sessions(earlier.unionByName(arrived)), batch)
 
 
 def stream_visit_sessions(
@@ -118,6 +113,6 @@ def stream_visit_sessions(
 ) -> DataFrame:
     """Keep a table of app sessions, which end after 30 idle minutes. A late visit may extend one or join two."""
     tables, root = Tables(spark, source), output_folder(spark, output, "sessions")
-    stored = KeyedTable(spark, f"{root}/table", _SESSIONS, ["user_seq", "session_start"])
+    stored = KeyedTable(spark, f"{root}/table", _SESSIONS, ["user_seq", "session_start"], time="session_end")
     feed(tables, "menu_visits", lambda visits: each_batch(visits, partial(extend_sessions, stored)), root, landing)
     return stored.read()

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import re
 from datetime import date
 from pathlib import Path
 
@@ -15,9 +16,10 @@ from kinseg.plans.drill import RunStopped, stop_at
 from kinseg.plans.run import run_segmentation
 from kinseg.segments.outputs import SCORED_CHILDREN
 from kinseg.sources import Location, SourceConfig, SourceError, Tables, read_table
+from kinseg.sources.schemas import conform
 from kinseg.sources.sinks import Publisher, write_csv
 from kinseg.statements import load_statements
-from tests.support import assert_same_rows, read_rows, sql_rows, write_table
+from tests.support import assert_same_rows, final_plan, read_rows, sql_rows, write_table
 
 STATEMENTS = load_statements()
 PUBLISHED = {
@@ -132,8 +134,16 @@ def test_the_reader_log_is_stored_whole_and_once(spark, awkward_tables, tmp_path
     actions = read_table(spark, awkward_tables, "child_actions")
     accepted = spark.read.parquet(f"{tmp_path}/child_actions/accepted.parquet")
     quarantine = spark.read.parquet(f"{tmp_path}/child_actions/quarantine.parquet")
-    assert_same_rows(accepted.drop("action_day").union(quarantine.drop("status")), actions)
-    assert (tmp_path / "child_actions/accepted.parquet/action_day=2024-08-12").is_dir()
+    assert_same_rows(conform(accepted, "child_actions").union(quarantine.drop("status")), actions)
+    assert (tmp_path / "child_actions/accepted.parquet/stnd_ymd=2024-08-12").is_dir()
+
+
+def test_the_stored_reader_log_is_a_source_whose_days_are_pruned(spark, awkward_tables, tmp_path):
+    ingest.child_actions_ingest(spark, awkward_tables, str(tmp_path))
+    by_day = Location("parquet", f"{tmp_path}/child_actions/accepted.parquet")
+    from_lake = features.child_reading_features(spark, SourceConfig(awkward_tables, {"child_actions": by_day}))
+    assert_same_rows(from_lake, sql_rows(awkward_tables, STATEMENTS["child_reading_features"]))
+    assert re.search(r"PartitionFilters: \[[^\]]*2024-03-12", final_plan(from_lake))
 
 
 def test_visits_without_a_valid_time_are_quarantined(spark, awkward_tables, tmp_path):

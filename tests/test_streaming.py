@@ -5,10 +5,14 @@ from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from kinseg import streaming
+from kinseg.sources import read_table
 from kinseg.sources.files import Folder
+from kinseg.sources.stored import KeyedTable
 from kinseg.statements import load_statements
+from kinseg.streaming.visits import extend_sessions, visit_sessions
 from tests.support import assert_same_rows, read_rows, rows_of, sql_rows, write_table
 
 STATEMENTS = load_statements()
@@ -55,6 +59,18 @@ def test_a_late_visit_joins_two_sessions(spark, tmp_path):
     assert land("c", "01:45:00", "02:10:00") == [("01:45:00", "03:00:00", 5), ("03:30:01", "03:30:01", 1)]
 
 
+def test_sessions_are_the_same_over_many_batches_and_snapshots(spark, awkward_tables, tmp_path):
+    visits = read_table(spark, awkward_tables, "menu_visits")
+    schema = visit_sessions(visits).schema.toDDL()
+    stored = KeyedTable(spark, str(tmp_path), schema, ["user_seq", "session_start"], "session_end", snapshot_every=2)
+    # Older visits come first, so that later batches skip stored sessions; within an era the order is arbitrary.
+    era = F.coalesce((F.col("reg_date") > "2024-08-10 11:45").cast("int"), F.lit(0))
+    batch = era * 3 + F.pmod(F.hash("reg_date"), F.lit(3))
+    for number in range(6):
+        extend_sessions(stored, visits.where(batch == number), f"batch-{number}")
+    assert_same_rows(stored.read(), sql_rows(awkward_tables, STATEMENTS["stream_visit_sessions"]))
+
+
 def test_a_replay_is_made_once_and_new_files_continue_it(spark, tmp_path):
     visit = {"menu_code": "m", "reg_date": "2024-01-01 10:00:00"}
     loads = [datetime(2024, 1, 1, 11), datetime(2024, 1, 2, 10), datetime(2024, 1, 2, 10, 0, 1), datetime(2024, 3, 1)]
