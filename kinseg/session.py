@@ -17,22 +17,29 @@ MAX_PARALLEL_JOBS = 8
 MIN_ROWS_PER_TASK = 10_000
 
 # Tuning only: every job gives the same result on a session without these settings.
-TUNING = {
+STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.files.openCostInBytes": "1m",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def build_session(app_name: str = "kinseg", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Master, memory and credentials come from Spark's own configuration."""
-    return SparkSession.builder.appName(app_name).config(map={**TUNING, **(settings or {})}).getOrCreate()
+    """Start or join a session. Spark's own configuration gives master and credentials, and beats the SQL defaults."""
+    spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for key, value in SQL_DEFAULTS.items():
+        if not configured.contains(key) and key not in (settings or {}):
+            spark.conf.set(key, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -38,10 +38,6 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._entry(relative)))
 
-    def create(self, relative: str) -> None:
-        """Create a subfolder, unless it exists."""
-        self._file_system.mkdirs(self._entry(relative))
-
     def mark(self, relative: str) -> None:
         """Create an empty marker file. It either exists or does not, so it can record a finished step."""
         self._file_system.create(self._entry(relative), False).close()

@@ -1,6 +1,6 @@
 """Feeding a streaming job: from files as they land, or by replaying a stored table."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,8 +44,9 @@ def keep_current(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
 
 def read_arrivals(spark: SparkSession, table: str, landing: str) -> DataFrame:
     """The stream of a source table's rows, from Parquet files that land at any depth under a folder."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BYTES_PER_BATCH).parquet(landing)
+    # By default Spark ignores a file that is dated a week before the newest, as one that is moved in may be.
+    settings = {"recursiveFileLookup": True, "maxBytesPerTrigger": MAX_BYTES_PER_BATCH, "maxFileAge": "36500d"}
+    return spark.readStream.schema(SCHEMAS[table]).options(**settings).parquet(landing)
 
 
 def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -70,31 +71,35 @@ def _deliveries(history: DataFrame, count: int) -> list[DataFrame]:
     return [*parts, history]
 
 
-def _replay(history: DataFrame, folder: Folder, count: int) -> Iterator[None]:
-    """Move a stored table into the subfolder ``landing``, pausing between deliveries. No row ever lands twice."""
-    if not folder.exists("replay"):
-        parts = {f"history-{number:04}": part for number, part in enumerate(_deliveries(history, count))}
-        with folder.staged("replay") as path:
-            in_parallel(history.sparkSession, lambda name: parts[name].write.parquet(f"{path}/{name}"), list(parts))
-    for number, name in enumerate(folder.names("replay")):
-        if number:
-            yield
-        folder.move(f"replay/{name}", f"landing/{name}")
+def _stage_history(history: DataFrame, folder: Folder, count: int) -> None:
+    parts = {f"history-{number:04}": part for number, part in enumerate(_deliveries(history, count))}
+    with folder.staged("replay") as path:
+        in_parallel(history.sparkSession, lambda name: parts[name].write.parquet(f"{path}/{name}"), list(parts))
 
 
 def feed(
     tables: Tables, table: str, job: StreamJob, root: str, landing: str | None, deliveries: int = REPLAY_DELIVERIES
 ) -> None:
-    """Run ``job`` over the new files in ``landing``, keeping its checkpoint under ``root``.
+    """Run ``job``, which stores its result as ``root/table``, over the new files in ``landing``.
 
-    Without ``landing``, the folder is ``root/landing``, and the stored table is replayed into it once: it
-    lands in a few deliveries, and the job is stopped and resumed between them.
+    Without ``landing``, the folder is ``root/landing``, and the stored source table is replayed into it once: it
+    lands in a few deliveries, and the job is stopped and resumed between them. No row ever lands twice, also
+    if the replay is interrupted or asked for again.
     """
     folder = Folder(tables.spark, root)
-    if landing is None:
-        folder.create("landing")
-    writer = job(read_arrivals(tables.spark, table, landing or folder.path("landing")))
-    if landing is None:
-        for _ in _replay(tables[table], folder, deliveries):
-            catch_up(writer, folder.path("checkpoint"))
-    catch_up(writer, folder.path("checkpoint"))
+    if folder.exists("table") and not folder.exists("checkpoint"):
+        # Batches would be numbered from 0 again, and the table would skip them as already taken.
+        raise FileNotFoundError(f"the checkpoint of {folder.path('table')} is gone; start over in a new output folder")
+
+    def run() -> None:
+        arrivals = read_arrivals(tables.spark, table, landing or folder.path("landing"))
+        catch_up(job(arrivals), folder.path("checkpoint"))
+
+    if landing is None and not folder.exists("replay"):
+        _stage_history(tables[table], folder, deliveries)
+    waiting = [] if landing else folder.names("replay")
+    for name in waiting:
+        folder.move(f"replay/{name}", f"landing/{name}")
+        run()
+    if not waiting:
+        run()

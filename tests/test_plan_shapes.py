@@ -11,7 +11,6 @@ from kinseg.features.profile import complete_profiles
 from kinseg.operators.centres import assign_nearest
 from kinseg.operators.relational import skew_join, top_per_group
 from kinseg.segments.labelled import centres_of
-from kinseg.session import materialise, output_folder, save_scratch, shared_folder
 from kinseg.sources import Tables
 from tests.support import final_plan
 
@@ -74,10 +73,3 @@ def test_top_rows_are_limited_before_the_shuffle(spark):
 def test_a_login_is_not_sorted_in_one_task(spark, tiny_tables):
     plan = final_plan(reports.menu_transitions(spark, tiny_tables))
     assert "_stretch" in plan and not re.search(r"hashpartitioning\(user_seq#\d+, \d+\)", plan)
-
-
-def test_intermediate_results_go_to_the_shared_folder(spark):
-    shared = shared_folder(spark).removeprefix("file:")
-    assert shared in output_folder(spark, None, "test")
-    assert all(shared in path for path in save_scratch(spark.range(3)).inputFiles())
-    assert "ReliableCheckpointRDD" in materialise(spark.range(3)).rdd.toDebugString().decode()

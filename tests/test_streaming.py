@@ -1,5 +1,6 @@
 """Streaming jobs under stops, failures and late rows. The hand-written visits are made up for the tests."""
 
+import os
 import random
 from datetime import datetime
 
@@ -77,14 +78,24 @@ def test_a_replay_is_made_once_and_new_files_continue_it(spark, tmp_path):
     write_table(tmp_path, "menu_visits", [{**visit, "load_dt": load} for load in loads])
     write_table(tmp_path, "menus", [{"menu_code": "m", "menu_name": "shop"}])
 
-    def counts():
-        return rows_of(streaming.stream_menu_traffic(spark, str(tmp_path), f"{tmp_path}/out"))[0][2:]
+    def counts(landing=None):
+        return rows_of(streaming.stream_menu_traffic(spark, str(tmp_path), f"{tmp_path}/out", landing))[0][2:]
 
     assert counts() == counts() == (2, 2)
     assert len(list((tmp_path / "out/checkpoint/commits").glob("[0-9]*"))) > 1
     write_table(tmp_path / "out/landing", "menu_visits", [{**visit, "load_dt": datetime(2024, 8, 1)}])
     assert counts() == (2, 3)
 
+    write_table(tmp_path / "in", "menu_visits", [{**visit, "load_dt": loads[0]}], "dated-long-ago")
+    os.utime(tmp_path / "in/dated-long-ago.parquet", (86400, 86400))
+    assert counts(f"{tmp_path}/in") == (3, 3)
+
+
+def test_a_table_without_its_checkpoint_is_refused(spark, tiny_tables, tmp_path):
+    (tmp_path / "table").mkdir()
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        streaming.stream_latest_balance(spark, tiny_tables, str(tmp_path))
+
 
 def test_every_profile_is_scored_or_quarantined(spark, awkward_tables, tmp_path):
     scored = streaming.stream_profile_scoring(spark, awkward_tables, str(tmp_path))
