@@ -50,9 +50,14 @@ def _double(number: float) -> str:
 
 
 def with_squared_distances(
-    df: DataFrame, features: Sequence[str], points: ArrayLike, alias: str, scales: ArrayLike | None = None
+    df: DataFrame,
+    features: Sequence[str],
+    points: ArrayLike,
+    alias: str,
+    scales: ArrayLike = 1.0,
+    offsets: ArrayLike = 0.0,
 ) -> DataFrame:
-    """Add an array of the squared Euclidean distances from the row to each of ``points``.
+    """Add an array of the squared Euclidean distances from the row to each of ``points``, plus that point's offset.
 
     Each difference is divided by its scale; ``scales`` has one per feature, or one per point and feature. A
     row with a missing feature gets distances that are not finite.
@@ -65,9 +70,12 @@ def with_squared_distances(
         gap = f"{name} - {_double(at)}"
         return f"pow({gap}, 2)" if scale == 1 else f"pow(({gap}) * {_double(1 / scale)}, 2)"
 
-    scales = np.broadcast_to(1 if scales is None else scales, (len(points), len(features)))
-    sums = [" + ".join(map(term, inputs, *pair)) for pair in zip(points, scales, strict=True)]
-    return plain.withColumn(alias, F.expr(f"array({', '.join(sums)})")).drop(*inputs)
+    scales, offsets = np.broadcast_to(scales, (len(points), len(features))), np.broadcast_to(offsets, len(points))
+    sums = [
+        " + ".join([*map(term, inputs, point, its_scales), _double(offset)])
+        for point, its_scales, offset in zip(points, scales, offsets, strict=True)
+    ]
+    return plain.withColumn(alias, F.expr(f"array({', '.join(sums)})").cast("array<double>")).drop(*inputs)
 
 
 def dot_product(features: Sequence[str], weights: Sequence[float]) -> Column:

@@ -95,16 +95,15 @@ def most_probable_label(rows: DataFrame, labelled: DataFrame, features: Sequence
     if not groups:
         raise ValueError("the labelled set has no labelled row with a value for every feature")
     n_rows, means, variances = map(np.array, zip(*groups.values(), strict=True))
-    spreads = np.sqrt(variances + ROUNDING_VARIANCE)
-    handicaps = F.lit((np.log(spreads).sum(axis=1) - np.log(n_rows)).tolist())
+    spreads = np.sqrt(2 * (variances + ROUNDING_VARIANCE))
+    handicaps = np.log(spreads).sum(axis=1) - np.log(n_rows)
     least = F.array_min("_surprises")
     odds = F.aggregate("_surprises", F.lit(0.0), lambda total, surprise: total + F.exp(least - surprise))
     label = F.element_at(F.lit(list(groups)), F.array_position("_surprises", least).cast("int"))
     return (
-        with_squared_distances(rows, features, means, "_squares", spreads)
-        .withColumn("_surprises", F.array(*[F.get("_squares", n) / 2 + handicaps[n] for n in range(len(groups))]))
+        with_squared_distances(rows, features, means, "_surprises", spreads, handicaps)
         .withColumns({"cluster_label": label, "probability": 1 / odds})
-        .drop("_squares", "_surprises")
+        .drop("_surprises")
     )
 
 

@@ -107,7 +107,7 @@ def with_nearest_centres(
         F.lit(list(labels)).alias("cluster_label"),
     )
     best = F.array(F.array_min(candidates)) if count == 1 else F.slice(F.sort_array(candidates), 1, count)
-    return with_squared_distances(df, features, means, alias, scales).withColumn(alias, best)
+    return with_squared_distances(df, features, means, alias, scales or 1.0).withColumn(alias, best)
 
 
 def _assignment(candidates: DataFrame, scorable: Column | None = None) -> DataFrame:

@@ -20,16 +20,14 @@ def silhouettes(df: DataFrame, label: str, features: Sequence[str]) -> DataFrame
     """
     rows = finite_rows(df, [label, *features])
     groups = group_moments(rows, label, features)
-    own, others = [F.lit(None)], [F.lit(None)]
-    for place, (value, group) in enumerate(groups.items()):
-        mean_distance = F.get("_to_means", place) + float(group.variances.sum())
-        if group.n_rows > 1:
-            own.append(F.when(F.col(label) == value, mean_distance * (group.n_rows / (group.n_rows - 1))))
-        others.append(F.when(F.col(label) != value, mean_distance))
-    distances = with_squared_distances(rows, features, [group.means for group in groups.values()], "_to_means").select(
+    means, variances = [group.means for group in groups.values()], [group.variances.sum() for group in groups.values()]
+    own_place = F.array_position(F.lit(list(groups)), F.col(label)).cast("int")
+    own_size = F.element_at(F.lit([group.n_rows for group in groups.values()]), own_place)
+    to_own, ascending = F.element_at("_to_groups", own_place), F.sort_array("_to_groups")
+    distances = with_squared_distances(rows, features, means, "_to_groups", offsets=variances).select(
         F.col(label).alias("cluster_label"),
-        F.coalesce(*own).cast("double").alias("within"),
-        F.array_min(F.array(*others)).cast("double").alias("between"),
+        F.try_divide(to_own * own_size, own_size - 1).alias("within"),
+        F.get(ascending, (F.get(ascending, 0) == to_own).cast("int")).alias("between"),
     )
     within, between = F.col("within"), F.col("between")
     score = F.coalesce(F.try_divide(between - within, F.greatest(within, between)), F.lit(0.0))
