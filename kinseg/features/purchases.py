@@ -44,14 +44,19 @@ def total_purchases(
     )
 
 
-def summarise_purchases(orders: DataFrame, run_date: date, within: Period = ALL_TIME) -> DataFrame:
+def summarise_purchases(
+    orders: DataFrame, run_date: date, within: Period = ALL_TIME, recent_months: int = RECENT_ORDER_MONTHS
+) -> DataFrame:
     """The purchase features from raw orders; ``within`` narrows the two-year window further."""
-    return total_purchases(dated_orders(orders, order_window(run_date).overlap(within)), run_date, F.lit(1))
+    dated = dated_orders(orders, order_window(run_date).overlap(within))
+    return total_purchases(dated, run_date, F.lit(1), recent_months)
 
 
-def purchase_features(spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def purchase_features(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE, recent_months: int = RECENT_ORDER_MONTHS
+) -> DataFrame:
     """Recency, frequency and money of every buyer over two years.
 
     Refunds and repeated rows count, orders without a valid date don't, and orders without a buyer form one row.
     """
-    return summarise_purchases(read_table(spark, source, "order_history"), run_date)
+    return summarise_purchases(read_table(spark, source, "order_history"), run_date, recent_months=recent_months)

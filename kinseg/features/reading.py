@@ -148,9 +148,16 @@ def summarise_reading(
     return reading_rates(totals).drop("active_days")
 
 
-def child_reading_features(spark: SparkSession, source: Source, run_date: date = domain.DEFAULT_RUN_DATE) -> DataFrame:
+def child_reading_features(
+    spark: SparkSession,
+    source: Source,
+    run_date: date = domain.DEFAULT_RUN_DATE,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
     """Five months of every child's reading, as whole actions per active day by kind, content type and subject.
 
-    Actions whose login belongs to no known child are pooled in one row with a null id.
+    Actions whose login belongs to no known child are pooled in one row with a null id. ``first_day`` and
+    ``last_day`` narrow the five months further.
     """
-    return summarise_reading(Tables(spark, source), run_date)
+    return summarise_reading(Tables(spark, source), run_date, Period(first_day, last_day))

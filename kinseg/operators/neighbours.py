@@ -57,6 +57,7 @@ def _search(rows: DataFrame, targets: DataFrame, count: int, effort: SearchEffor
     candidates = skew_join(targets, parts, ["cell"]).withColumn("part", F.explode(F.expr("sequence(0L, parts - 1)")))
     sides = [side.select("cell", "part", "id", "vector") for side in (asking, candidates)]
     matches = cogroup_in_arrow(*sides, ["cell", "part"], compare, f"id string, found {_FOUND}")
+    # An id has one list for each cell that it probes.
     return matches.groupBy("id").agg(F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, count).alias("found"))
 
 

@@ -3,11 +3,12 @@
 Joining a table to itself on the owner makes n * n rows for an owner of n items. The same counts are the product
 of the owner-by-item matrix with itself, which is computed here block by block: items are cut into tiles and
 owners into shards, a task counts one pair of tiles for one shard into a matrix of fixed size, and the shards'
-matrices are added up. Only the cells that reach the threshold ever become rows.
+matrices are added up in a tree. Only the cells that reach the threshold ever become rows.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +19,34 @@ from kinseg.operators.kernels import ship_with_tasks
 from kinseg.operators.relational import cogroup_in_arrow, skew_join
 from kinseg.session import save_scratch
 
-TILE_ITEMS = 1024
-SHARD_ENTRIES = 2_000_000
 # Matrices are passed on and added up in strips of this many rows.
 _STRIP_ROWS = 128
-_STRIP_KEYS = ("tile", "other_tile", "strip")
+_STRIP_KEYS = ("shard", "tile", "other_tile", "strip")
+_STRIP_COLUMNS = "shard long, tile long, other_tile long, strip long, counts binary"
+_STRIP_LAYOUT = pa.schema([*[(name, pa.int64()) for name in _STRIP_KEYS], ("counts", pa.binary())])
+
+
+@dataclass(frozen=True)
+class Blocking:
+    """Bounds the work of one task: items per tile, a shard's entries per tile, and shards added up at a time."""
+
+    tile_items: int = 1024
+    shard_entries: int = 2_000_000
+    fan_in: int = 512
+
+
+def _strip_row(key: list[int], counts: np.ndarray) -> dict:
+    """A strip with its counts packed into the narrowest integers that hold them."""
+    packed = counts.astype(np.min_scalar_type(counts.max())).tobytes()
+    return {**dict(zip(_STRIP_KEYS, key, strict=True)), "counts": packed}
+
+
+def _sum_strips(batches: Iterator[pa.RecordBatch], width: int) -> np.ndarray:
+    total = np.zeros(_STRIP_ROWS * width, dtype=np.uint64)
+    for batch in batches:
+        for counts in batch["counts"]:
+            total += np.frombuffer(counts.as_buffer(), dtype=f"u{counts.as_buffer().size // total.size}")
+    return total.reshape(_STRIP_ROWS, width).astype(np.int64)
 
 
 def _count_block(rows: pa.Table, columns: pa.Table, width: int) -> np.ndarray:
@@ -43,49 +67,54 @@ def _count_block(rows: pa.Table, columns: pa.Table, width: int) -> np.ndarray:
     return counts
 
 
-def _partial_strips(entries: DataFrame, n_tiles: int, width: int) -> DataFrame:
+def _shard_strips(entries: DataFrame, n_tiles: int, width: int) -> DataFrame:
     """Each shard's counts. The product is symmetric, so only the blocks on or above the diagonal are made."""
-    layout = pa.schema([*[(name, pa.int64()) for name in _STRIP_KEYS], ("counts", pa.binary())])
+    block = _STRIP_KEYS[:-1]
 
     def count(rows: pa.Table, columns: pa.Table) -> pa.Table:
         strips = [
-            {"tile": rows["tile"][0], "other_tile": rows["other_tile"][0], "strip": number, "counts": strip.tobytes()}
+            _strip_row([*[rows[name][0].as_py() for name in block], number], strip)
             for number, strip in enumerate(_count_block(rows, columns, width))
             if strip.any()
         ]
-        return pa.Table.from_pylist(strips, layout)
+        return pa.Table.from_pylist(strips, _STRIP_LAYOUT)
 
     rows = entries.withColumn("other_tile", F.explode(F.sequence("tile", F.lit(n_tiles - 1))))
     columns = entries.withColumnRenamed("tile", "other_tile")
     columns = columns.withColumn("tile", F.explode(F.sequence(F.lit(0), "other_tile")))
-    schema = "tile long, other_tile long, strip long, counts binary"
-    return cogroup_in_arrow(rows, columns, ["shard", "tile", "other_tile"], count, schema)
+    return cogroup_in_arrow(rows, columns, block, count, _STRIP_COLUMNS)
+
+
+def _merge_shards(strips: DataFrame, width: int, fan_in: int) -> DataFrame:
+    """Make one shard of every ``fan_in``."""
+
+    def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merged = _strip_row([part.as_py() for part in key], _sum_strips(batches, width))
+        yield pa.RecordBatch.from_pylist([merged], _STRIP_LAYOUT)
+
+    regrouped = strips.withColumn("shard", F.expr(f"shard div {fan_in}")).groupBy(*_STRIP_KEYS)
+    return regrouped.applyInArrow(merge, _STRIP_COLUMNS)
 
 
 def _cells_reaching(strips: DataFrame, width: int, at_least: int) -> DataFrame:
-    """Add up the shards' strips, one at a time, and keep the cells above the diagonal that reach the threshold."""
+    """Add up all shards, and keep the cells above the diagonal that reach the threshold."""
 
     def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile, other_tile, strip = (part.as_py() for part in key)
-        total = np.zeros((_STRIP_ROWS, width), dtype=np.int64)
-        for batch in batches:
-            for counts in batch["counts"]:
-                total += np.frombuffer(counts.as_buffer(), dtype=np.int32).reshape(total.shape)
+        total = _sum_strips(batches, width)
         row, column = np.nonzero(total >= at_least)
         cells = {"slot": row + strip * _STRIP_ROWS, "other_slot": column, "shared": total[row, column]}
         yield pa.record_batch({"tile": np.full(len(row), tile), "other_tile": np.full(len(row), other_tile), **cells})
 
     return (
-        strips.groupBy(*_STRIP_KEYS)
+        strips.groupBy(*_STRIP_KEYS[1:])
         .applyInArrow(add_up, "tile long, other_tile long, slot long, other_slot long, shared long")
         .where((F.col("tile") < F.col("other_tile")) | (F.col("slot") < F.col("other_slot")))
     )
 
 
-def shared_owners(
-    owned: DataFrame, at_least: int, tile_items: int = TILE_ITEMS, shard_entries: int = SHARD_ENTRIES
-) -> DataFrame:
-    """Both directions of every pair of different items with ``at_least`` owners in common.
+def shared_owners(owned: DataFrame, at_least: int, blocking: Blocking = Blocking()) -> DataFrame:
+    """Both directions of every pair of different items with ``at_least`` owners in common, and at least one.
 
     ``owned`` has distinct, non-null pairs of ``owner`` and ``item``, and is read three times. The result has
     ``item``, its ``owners``, ``other_item`` and ``shared``.
@@ -93,15 +122,18 @@ def shared_owners(
     counted = owned.groupBy("item").agg(F.count("*").alias("owners"))
     popular = save_scratch(counted.where(F.col("owners") >= at_least))
     n_items, n_entries = popular.agg(F.count("*"), F.sum("owners")).first()
-    n_tiles = max(1, math.ceil(n_items / tile_items))
-    n_shards = max(1, math.ceil((n_entries or 0) / n_tiles / shard_entries))
+    n_tiles = max(1, math.ceil(n_items / blocking.tile_items))
+    n_shards = max(1, math.ceil((n_entries or 0) / n_tiles / blocking.shard_entries))
     slot = F.row_number().over(Window.partitionBy("tile").orderBy("item")).cast("long") - 1
     items = popular.withColumn("tile", F.pmod(F.xxhash64("item"), F.lit(n_tiles))).withColumn("slot", slot)
     width = items.agg(F.max("slot") + 1).first()[0] or 1
 
     shard = F.pmod(F.xxhash64("owner"), F.lit(n_shards)).alias("shard")
-    entries = skew_join(owned, items, ["item"]).select(shard, "owner", "tile", "slot")
-    cells = _cells_reaching(_partial_strips(entries, n_tiles, width), width, at_least)
+    strips = _shard_strips(skew_join(owned, items, ["item"]).select(shard, "owner", "tile", "slot"), n_tiles, width)
+    while n_shards > blocking.fan_in:
+        strips, n_shards = _merge_shards(strips, width, blocking.fan_in), math.ceil(n_shards / blocking.fan_in)
+    cells = _cells_reaching(strips, width, max(at_least, 1))
+
     other_items = items.toDF(*[f"other_{name}" for name in items.columns])
     pairs = cells.join(items, ["tile", "slot"]).join(other_items, ["other_tile", "other_slot"])
     both_ways = F.stack(F.lit(2), "item", "owners", "other_item", "other_item", "other_owners", "item")

@@ -16,7 +16,8 @@ from kinseg.session import materialise
 def value_ranks(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct non-null value, with three counts of the group's rows.
 
-    ``n_equal`` rows have the value, ``n_below`` have a smaller one, and ``n_total`` have any.
+    ``n_equal`` rows have the value, ``n_below`` have a smaller one, and ``n_total`` have any. The group
+    columns must not be null.
     """
     counts = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count("*").alias("n_equal"))
     # Range bounds come from a random sample, so the split is stored before two branches rely on it.

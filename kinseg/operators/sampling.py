@@ -25,4 +25,5 @@ def seeded_sample(df: DataFrame, n: int, seed: int, keys: Sequence[str], allow_f
     if contenders < n and not allow_fewer:
         raise ValueError(f"cannot draw {n} rows from {contenders}")
     winners = ticketed.where(F.col("_ticket").startswith("0" * needed_zeros)).orderBy("_ticket", *keys).limit(n)
+    # This window has no partition, but sees only the n winners.
     return winners.withColumn("draw_no", F.row_number().over(Window.orderBy("_ticket", *keys))).drop("_ticket")

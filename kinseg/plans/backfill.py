@@ -30,19 +30,24 @@ def backfill_children(tables: Tables, centres: Centres, publisher: Publisher, ru
 
 
 def dated_output_backfill(
-    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE, output: str | None = None, months: int = 3
+    spark: SparkSession,
+    source: Source,
+    run_date: date = DEFAULT_RUN_DATE,
+    output: str | None = None,
+    months: int = 3,
+    rewrite: int = 1,
 ) -> DataFrame:
     """Publish the child segments of the last monthly run dates, and return them by ``stnd_ymd``.
 
-    The date before the last is then published once more, as it is when late rows have reached its window.
-    That replaces its folders and no others.
+    The ``rewrite`` dates before the last are then published once more, as they are when late rows have reached
+    their windows. That replaces their folders and no others.
     """
     tables = Tables(spark, source)
     centres = centres_of(tables, CHILDREN)
     publisher = Publisher(spark, output_folder(spark, output, "child-segments"))
     run_dates = monthly_dates(run_date, months)
     backfill_children(tables, centres, publisher, run_dates)
-    backfill_children(tables, centres, publisher, run_dates[-2:-1])
+    backfill_children(tables, centres, publisher, run_dates[-1 - rewrite : -1])
     columns = ("chldn_cstmr_id", "cluster", "cluster_label")
     return union_all(
         publisher.read(SCORED_CHILDREN, day).select(F.lit(day).alias("stnd_ymd"), *columns) for day in run_dates

@@ -13,14 +13,15 @@ from kinseg.session import in_parallel
 from kinseg.sources.exports import read_csv_export, read_csvs_by_name
 from kinseg.sources.schemas import SCHEMAS, SourceError, conform
 
-KINDS = ("parquet", "catalog", "jdbc", "csv")
+KINDS = ("parquet", "catalog", "sql", "jdbc", "csv")
 
 
 @dataclass(frozen=True)
 class Location:
     """Where one table is.
 
-    ``address`` is a path for the kinds ``parquet`` and ``csv``, and a table name for ``catalog`` and ``jdbc``.
+    ``address`` is a path for the kinds ``parquet`` and ``csv``, a table name for ``catalog`` and ``jdbc``, and
+    a Spark SQL query for ``sql``, which can stack several tables into one.
     With ``file_name``, a CSV export is looked for by that name at any depth under ``address``.
     ``options`` go to Spark's reader: for JDBC, the ``url`` and the settings that split the read over tasks.
     ``columns`` gives a SQL expression for each declared column that the source names differently or lacks.
@@ -75,6 +76,8 @@ def _open(spark: SparkSession, name: str, location: Location) -> DataFrame:
             return read_csvs_by_name(spark, location.address, wanted, location.options)[location.file_name]
         return read_csv_export(spark, location.address, SCHEMAS[name], location.options)
     reader = spark.read.options(**location.options)
+    if location.kind == "sql":
+        return spark.sql(location.address)
     if location.kind == "catalog":
         return reader.table(location.address)
     if location.kind == "jdbc":

@@ -30,12 +30,16 @@ _TRAFFIC = "visit_day date, menu_name string, visits long, late_visits long"
 _SESSIONS = "user_seq string, session_start timestamp_ntz, session_end timestamp_ntz, visits long, product_visits long"
 
 
-def unseen_visits(arrived: DataFrame, landed: DataFrame) -> DataFrame:
-    """The distinct visits with a valid time among ``arrived`` that are not in ``landed`` yet."""
-    visits = timed_visits(arrived).select(*_VISIT, month_of(F.col("visit_ts").cast("date")).alias("visit_month"))
-    months = visits.agg(F.collect_set("visit_month")).first()[0]
-    seen = landed.where(is_one_of_days("visit_month", months))
-    return visits.distinct().alias("new").join(seen.alias("seen"), same_keys("new", "seen", _VISIT), "left_anti")
+def land_unseen_visits(landed: BatchLog, arrived: DataFrame, batch: str) -> None:
+    """Append the distinct visits with a valid time among ``arrived`` that have not landed before."""
+    month = month_of(F.col("visit_ts").cast("date")).alias("visit_month")
+    same_visit = same_keys("new", "seen", _VISIT)
+    with cached(timed_visits(arrived).select(*_VISIT, month).distinct()) as visits:
+        months = visits.agg(F.collect_set("visit_month")).first()[0]
+        new, seen = visits.alias("new"), landed.read().where(is_one_of_days("visit_month", months)).alias("seen")
+        # An anti join cannot broadcast its left side. Finding the repeats first spares a small batch the shuffle
+        # of whole months.
+        landed.append(new.join(seen.join(new, same_visit, "left_semi"), same_visit, "left_anti"), batch)
 
 
 def stream_visit_dedup(
@@ -49,7 +53,7 @@ def stream_visit_dedup(
     def land(arrived: DataFrame, batch: str) -> None:
         together(
             spark,
-            lambda: landed.append(unseen_visits(arrived, landed.read()), batch),
+            lambda: land_unseen_visits(landed, arrived, batch),
             lambda: quarantine.append(arrived.where(ISO_TIME.parse("reg_date").isNull()), batch),
         )
 

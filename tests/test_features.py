@@ -33,6 +33,7 @@ def test_purchase_windows_include_their_first_day_and_future_orders(spark, tmp_p
         ("01", 13, 3, 4.3, 1, 4.0, 2),
         ("1", -2, 1, None, 1, None, None),
     ]
+    assert rows_of(features.purchase_features(spark, str(tmp_path), recent_months=6))[1][4:6] == (0, 0.0)
 
 
 def test_a_balance_without_a_month_wins_and_a_null_balance_stays(spark, tmp_path):

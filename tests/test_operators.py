@@ -18,7 +18,7 @@ from kinseg.operators.components import component_roots
 from kinseg.operators.local import collect_bounded, small_frame
 from kinseg.operators.medians import geometric_medians
 from kinseg.operators.neighbours import SearchEffort, nearest_neighbours
-from kinseg.operators.overlaps import shared_owners
+from kinseg.operators.overlaps import Blocking, shared_owners
 from kinseg.operators.projection import principal_axes
 from kinseg.operators.ranks import exact_median, quantile_edges, value_ranks
 from kinseg.operators.reach import customer_reach
@@ -143,17 +143,18 @@ def test_components_of_long_chains_stars_and_cycles(spark):
     assert roots == {node: min(part) for part in parts for node in part if node != min(part)}
 
 
-@pytest.mark.parametrize(("tile_items", "shard_entries"), [(1024, 10**6), (40, 100)])
-def test_shared_owners_are_exact_for_any_tiling(spark, tile_items, shard_entries):
+@pytest.mark.parametrize("blocking", [Blocking(), Blocking(40, 100), Blocking(200, 100, fan_in=2)])
+def test_shared_owners_are_exact_for_any_tiling(spark, blocking):
     chance = random.Random(3)
     baskets = {f"o{owner}": chance.sample(range(200), chance.randrange(1, 25)) for owner in range(150)}
     baskets |= {"everything": range(400), "nearly everything": range(5, 300)}
+    baskets |= {f"fan {owner}": [1, 2] for owner in range(300)}
     entries = [(owner, f"i{item}") for owner, items in baskets.items() for item in items]
     owned = small_frame(spark, entries, "owner string, item string")
     owners = Counter(item for items in baskets.values() for item in items)
     shared = Counter(pair for items in baskets.values() for pair in permutations(items, 2))
     expected = sorted((f"i{one}", owners[one], f"i{other}", n) for (one, other), n in shared.items() if n >= 3)
-    assert rows_of(shared_owners(owned, 3, tile_items, shard_entries)) == expected
+    assert rows_of(shared_owners(owned, 3, blocking)) == expected
 
 
 def test_reach_counts_a_customer_once_over_all_their_logins(spark):

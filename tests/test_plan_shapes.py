@@ -11,7 +11,9 @@ from kinseg.features.profile import complete_profiles
 from kinseg.operators.centres import assign_nearest
 from kinseg.operators.relational import skew_join, top_per_group
 from kinseg.segments.labelled import centres_of
+from kinseg.session import cached
 from kinseg.sources import Tables
+from kinseg.sources.stored import KeyedTable
 from tests.support import final_plan
 
 
@@ -73,3 +75,12 @@ def test_top_rows_are_limited_before_the_shuffle(spark):
 def test_a_login_is_not_sorted_in_one_task(spark, tiny_tables):
     plan = final_plan(reports.menu_transitions(spark, tiny_tables))
     assert "_stretch" in plan and not re.search(r"hashpartitioning\(user_seq#\d+, \d+\)", plan)
+
+
+def test_a_small_batch_looks_up_its_keys_without_shuffling_the_stored_table(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    table = KeyedTable(spark, str(tmp_path), "id long", ["id"])
+    table.upsert(spark.range(100_000), "all")
+    with cached(spark.range(100_000).select((F.col("id") % 10).alias("id")).distinct()) as batch:
+        plan = final_plan(table.lookup(batch))
+    assert "BroadcastHashJoin" in plan and "Shuffle" not in plan.split("FileScan")[0]

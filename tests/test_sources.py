@@ -59,6 +59,14 @@ def test_a_catalog_table_may_have_numeric_ids_and_other_column_names(spark, tmp_
     assert_same_rows(balances, small_frame(spark, [("7", 100, "202408")], SCHEMAS["point_balances"]))
 
 
+def test_a_query_can_stack_two_link_tables_into_one_source(spark):
+    small_frame(spark, [("m1", "child")], "login string, owner string").createOrReplaceTempView("reader_logins")
+    small_frame(spark, [("u1", "parent")], "login string, owner string").createOrReplaceTempView("app_logins")
+    query = "SELECT login AS member_code, owner AS customer_number FROM reader_logins UNION ALL TABLE app_logins"
+    links = read_table(spark, SourceConfig(tables={"member_links": Location("sql", query)}), "member_links")
+    assert rows_of(links) == [("m1", "child"), ("u1", "parent")]
+
+
 def test_exports_are_found_by_exact_name_among_many_entries(spark, tmp_path):
     for number in range(1100):
         write_text(tmp_path / "other" / f"a_{number}.csv")
