@@ -87,11 +87,10 @@ def nearest_neighbours(points: DataFrame, k: int, effort: SearchEffort = SearchE
     # copies, which no pivot could divide, never crowds a cell.
     copies = top_per_group(points, ["vector"], ["id"], k + 1, "copy").select("id", "copy")
     one_cell = F.array(F.struct(F.lit(0.0).alias("distance"), F.lit("").alias("target")))
-    vectors = save_scratch(points.join(copies, "id", "left"))
-    rows = vectors.withColumn("found", one_cell)
+    rows = save_scratch(points.join(copies, "id", "left").withColumn("found", one_cell))
     while not _cell_sizes(_members(rows)).where(F.col("size") > effort.max_cell_size).isEmpty():
         routes = _search(rows, _finer_pivots(_members(rows), effort), effort.probes, effort)
-        rows = save_scratch(vectors.join(routes, "id"))
+        rows = save_scratch(rows.drop("found").join(routes, "id"))
 
     others = F.slice(F.filter("found", lambda match: match.target != F.col("id")), 1, k)
     ranked = _search(rows, _members(rows), k + 1, effort).select("id", F.posexplode(others))

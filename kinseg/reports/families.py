@@ -24,11 +24,11 @@ def family_segment_matrix(spark: SparkSession, source: Source, run_date: date =
         .groupBy("parent_cluster", "child_cluster")
         .agg(F.count("*").alias("pairs"))
     )
-    # These windows see one row per pair of segments.
-    overall, of_parent, of_child = (
-        F.sum("pairs").over(Window.partitionBy(*keys)) for keys in ([], ["parent_cluster"], ["child_cluster"])
-    )
-    return matrix.withColumn("lift", (F.col("pairs") / of_parent) / (of_child / overall))
+    # From here on there is one row per pair of segments.
+    totalled = matrix.agg(F.collect_list(F.struct("*")).alias("cells"), F.sum("pairs").alias("all_pairs"))
+    expected_share = F.sum("pairs").over(Window.partitionBy("child_cluster")) / F.col("all_pairs")
+    lift = share_within("pairs", "parent_cluster") / expected_share
+    return totalled.select(F.inline("cells"), "all_pairs").withColumn("lift", lift).drop("all_pairs")
 
 
 def households(contracts: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from kinseg import features, reports
 from kinseg.domain import DEFAULT_RUN_DATE, PARENTS
 from kinseg.features.profile import complete_profiles
 from kinseg.operators.centres import assign_nearest
+from kinseg.operators.neighbours import nearest_neighbours
 from kinseg.operators.relational import skew_join, top_per_group
 from kinseg.segments.labelled import centres_of
 from kinseg.session import cached
@@ -84,3 +85,8 @@ def test_a_small_batch_looks_up_its_keys_without_shuffling_the_stored_table(spar
     with cached(spark.range(100_000).select((F.col("id") % 10).alias("id")).distinct()) as batch:
         plan = final_plan(table.lookup(batch))
     assert "BroadcastHashJoin" in plan and "Shuffle" not in plan.split("FileScan")[0]
+
+
+def test_neighbours_within_a_single_cell_need_no_nested_loop(spark):
+    points = spark.range(50).selectExpr("string(id) AS id", "array(double(id)) AS vector")
+    assert not re.search("NestedLoop|Cartesian", final_plan(nearest_neighbours(points, 3)))
