@@ -1,7 +1,7 @@
 """What parents with a live membership do in the app.
 
-A visit counts once for every login row and every live contract of the parent, as it did when the labelled
-sets were made. The rows are never multiplied out: visits are counted first and then weighted.
+A visit counts once for every login row and every live contract of the parent. The rows are never multiplied
+out: visits are counted first and then weighted.
 """
 
 from datetime import date

@@ -30,8 +30,8 @@ def total_purchases(
 ) -> DataFrame:
     """The purchase features from dated rows that each stand for ``orders_per_row`` orders.
 
-    The two ``_last_6_months`` columns cover ``recent_months``, which is twelve: the labelled sets use those
-    names for twelve-month figures, and scores have to be comparable with them.
+    The two ``_last_6_months`` columns cover ``recent_months``, which is twelve by default. They keep their
+    names because the labelled sets and the published files use them.
     """
     recent = F.col("order_day") >= add_months(run_date, -recent_months)
     return dated.groupBy("prnts_cstmr_id").agg(

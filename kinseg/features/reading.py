@@ -1,8 +1,8 @@
 """What and how much each child reads.
 
-An action counts once for every catalogue row of its book and every link row of its login, as it did when the
-labelled sets were made. The reader log is the largest source, so it is never multiplied out or shuffled as
-it is: it meets one row of weights per book and is summed per login inside the scan.
+An action counts once for every catalogue row of its book and every link row of its login. The reader log is the
+largest source, so it is never multiplied out or shuffled as it is: it meets one row of weights per book and is
+summed per login inside the scan.
 """
 
 from collections.abc import Iterable

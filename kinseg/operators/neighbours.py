@@ -5,7 +5,7 @@ row keeps track of its nearest few pivots as they multiply, and is finally compa
 cells. The pivots stay in a DataFrame, so nothing that grows with the data is broadcast or collected.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,11 @@ _FOUND = "array<struct<distance: double, target: string>>"
 
 @dataclass(frozen=True)
 class SearchEffort:
-    """Trades time for recall. A row is compared with the members of ``probes`` cells of about ``cell_size`` rows."""
+    """Trades time for recall. A row is compared with the members of ``probes`` cells of about ``cell_size`` rows.
+
+    Cells are divided, into at most ``fan_out`` at a time, while any has more than ``max_cell_size`` members. A
+    task compares one cell's members with about ``rows_per_group`` rows.
+    """
 
     probes: int = 16
     cell_size: int = 512
@@ -81,11 +85,14 @@ def nearest_neighbours(points: DataFrame, k: int, effort: SearchEffort = SearchE
 
     ``points`` has a unique text ``id`` and a ``vector`` of finite doubles. It is read twice.
     """
-    if effort.probes <= k or effort.cell_size <= k or effort.max_cell_size < 2 * effort.cell_size:
-        raise ValueError(f"{effort} is too little to find {k} neighbours")
+    if effort.max_cell_size < 2 * max(effort.cell_size, k + 1):
+        raise ValueError(f"the cells of {effort} are too small to be divided in a search for {k} neighbours")
+    # Every cell holds at least its pivot, so k + 1 probes always turn up k others.
+    effort = replace(effort, probes=max(effort.probes, k + 1))
     # Of many equal vectors only the first k + 1 can be chosen as neighbours. The rest only search, so a heap of
     # copies, which no pivot could divide, never crowds a cell.
-    copies = top_per_group(points, ["vector"], ["id"], k + 1, "copy").select("id", "copy")
+    fingerprints = points.select("id", F.xxhash64("vector").alias("fingerprint"))
+    copies = top_per_group(fingerprints, ["fingerprint"], ["id"], k + 1, "copy").select("id", "copy")
     one_cell = F.array(F.struct(F.lit(0.0).alias("distance"), F.lit("").alias("target")))
     rows = save_scratch(points.join(copies, "id", "left").withColumn("found", one_cell))
     while not _cell_sizes(_members(rows)).where(F.col("size") > effort.max_cell_size).isEmpty():

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kinseg.domain import DEFAULT_RUN_DATE
 from kinseg.operators.components import component_roots
-from kinseg.operators.relational import skew_join
+from kinseg.operators.relational import share_within, skew_join
 from kinseg.segments.scoring import scored_children, scored_parents
 from kinseg.session import save_scratch
 from kinseg.sources import Source, Tables, read_table

@@ -1,7 +1,7 @@
 """Giving customers the segment with the nearest centre.
 
-Distances are taken over raw features, as they were when the segments were labelled, so the money columns
-weigh most for parents. ``parent_segments_standardised`` shows what equal weights would change.
+Distances are taken over raw features, so the money columns weigh most for parents.
+``parent_segments_standardised`` shows what equal weights would change.
 """
 
 from datetime import date
