@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinseg.domain import CHILDREN, DEFAULT_RUN_DATE, PARENTS
@@ -15,13 +15,15 @@ from kinseg.features.reading import summarise_reading
 from kinseg.functions.numeric import finite_rows, with_squared_distances
 from kinseg.operators.centres import assign_nearest
 from kinseg.operators.moments import group_moments
-from kinseg.operators.relational import union_all
+from kinseg.operators.relational import heavy_keys, union_all
 from kinseg.segments.labelled import centres_of
 from kinseg.session import in_parallel, materialise, output_folder
 from kinseg.sources import Source, Tables
 from kinseg.sources.files import Folder
 
 FOLDS = 3
+# A row is common if it has this many copies, and is at least one in this many rows.
+COMMON_ROW_COPIES = 100
 # The child features are rounded to whole numbers, which hides this much variance.
 ROUNDING_VARIANCE = 1 / 12
 
@@ -41,6 +43,17 @@ def _log_scaling(rows: DataFrame, features: Sequence[str]) -> list[Transformer]:
     ]
 
 
+def _fold(rows: DataFrame, features: Sequence[str]) -> Column:
+    """Each row's fold. Copies of a row share one, so that none gives its label away to another.
+
+    A row that is common, and not just repeated by accident, is spread over the folds for every model to learn.
+    """
+    content = F.xxhash64(*features)
+    common = heavy_keys(rows.select(content.alias("content")), ["content"], COMMON_ROW_COPIES)
+    common_contents = [row.key_value for row in common.collect() if row.n_rows >= COMMON_ROW_COPIES]
+    return F.pmod(F.when(content.isin(common_contents), F.xxhash64("row_id")).otherwise(content), F.lit(FOLDS))
+
+
 def _fit_labeller(examples: DataFrame, labels: Sequence[int]) -> list[Transformer]:
     """Stages that add ``predicted_label``, learned from ``features`` and ``given_label``."""
     choices = f"array({', '.join(map(str, labels))})"
@@ -60,7 +73,7 @@ def parent_segment_classifier(spark: SparkSession, source: Source, output: str |
     """Predict every parent row's label by logistic regression on all 13 features, beside its nearest centre's label.
 
     Predictions are cross-validated, so comparing them with the given labels is a fair test: each comes from a
-    model that saw neither the row nor a copy of it. A model of all labelled rows is saved as ``output/model``.
+    model that did not see the row. A model of all labelled rows is saved as ``output/model``.
     """
     tables = Tables(spark, source)
     centres = centres_of(tables, PARENTS)
@@ -68,8 +81,7 @@ def parent_segment_classifier(spark: SparkSession, source: Source, output: str |
     if not labels:
         raise ValueError("the labelled parent set has no labels to learn from")
     rows = tables[PARENTS.labelled_table].withColumnRenamed("cluster", "given_label")
-    scaling = _log_scaling(rows, PARENTS.features)
-    fold = F.pmod(F.xxhash64(*PARENTS.features), F.lit(FOLDS))
+    scaling, fold = in_parallel(spark, lambda prepare: prepare(rows, PARENTS.features), [_log_scaling, _fold])
     scaled = PipelineModel(scaling).transform(assign_nearest(rows, centres, invalid="keep"))
     centre_label = F.col("cluster_label").alias("centre_label")
     prepared = materialise(scaled.select("row_id", "given_label", centre_label, fold.alias("fold"), "features"))

@@ -94,3 +94,19 @@ def cogroup_in_arrow(
 def share_within(count: str, *keys: str) -> Column:
     """A row's part of its group's total. For counts that are already aggregated."""
     return F.col(count) / F.sum(count).over(Window.partitionBy(*keys))
+
+
+def heavy_keys(df: DataFrame, columns: Sequence[str], one_in: int) -> DataFrame:
+    """The non-null values of each column that are in at least one of every ``one_in`` rows, with their rows.
+
+    The counts are exact. A heavy key shrinks to one row per task before the shuffle, and counting outright is
+    faster than Spark's frequent-items summary, which also merges all its parts in a single task.
+    """
+    counts = union_all(
+        df.where(F.col(column).isNotNull())
+        .groupBy(F.col(column).alias("key_value"))
+        .agg(F.count("*").alias("n_rows"))
+        .select(F.lit(column).alias("column_name"), "*")
+        for column in columns
+    )
+    return counts.where(F.col("n_rows") * one_in >= df.count())

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinseg.operators.relational import union_all
+from kinseg.operators.relational import heavy_keys, union_all
 from kinseg.sources import Source, Tables, read_table
 
 # Each lookup behind the features: the log and its key, then the table it looks in and that table's key.
@@ -52,22 +52,7 @@ def orphan_key_report(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def heavy_keys(df: DataFrame, columns: list[str], one_in: int) -> DataFrame:
-    """The non-null values of each column that are in at least one of every ``one_in`` rows, with their rows.
-
-    The counts are exact. A heavy key shrinks to one row per task before the shuffle, and counting outright is
-    faster than Spark's frequent-items summary, which also merges all its parts in a single task.
-    """
-    counts = union_all(
-        df.where(F.col(column).isNotNull())
-        .groupBy(F.col(column).alias("key_value"))
-        .agg(F.count("*").alias("est_rows"))
-        .select(F.lit(column).alias("column_name"), "*")
-        for column in columns
-    )
-    return counts.where(F.col("est_rows") * one_in >= df.count())
-
-
 def approx_heavy_keys(spark: SparkSession, source: Source, one_in: int = 1000) -> DataFrame:
     """The logins and books that hold at least 0.1% of the reader log, such as a shared classroom tablet."""
-    return heavy_keys(read_table(spark, source, "child_actions"), ["member_code", "book_code"], one_in)
+    heavy = heavy_keys(read_table(spark, source, "child_actions"), ["member_code", "book_code"], one_in)
+    return heavy.withColumnRenamed("n_rows", "est_rows")

@@ -194,6 +194,14 @@ def test_no_row_is_predicted_by_a_model_that_saw_its_label(spark, tmp_path):
     assert models.parent_segment_classifier(spark, str(tmp_path)).where("predicted_label = 9").isEmpty()
 
 
+def test_the_classifier_learns_an_unusual_row_that_makes_up_a_third_of_the_set(spark, tmp_path):
+    values = [(float(n), 1 + (n > 300)) for n in range(600)] + [(-1e6, 9)] * 300
+    rows = [{"row_id": n, **dict.fromkeys(PARENTS.features, x), "cluster": y} for n, (x, y) in enumerate(values)]
+    write_table(tmp_path, "parent_training", rows)
+    predicted = models.parent_segment_classifier(spark, str(tmp_path))
+    assert predicted.where("given_label = 9 AND predicted_label = 9").count() == 300
+
+
 @pytest.mark.parametrize("labels", [[4], [4, 4, None], [4, 7]])
 def test_the_classifier_copes_with_next_to_no_labels(spark, tmp_path, labels):
     rows = [{"row_id": n, "age": float(n), "cluster": label} for n, label in enumerate(labels)]
