@@ -73,6 +73,8 @@ def declared_columns(table: str) -> str:
 
 def _can_read_as(found: T.DataType, declared: T.DataType) -> bool:
     """Whether the types are the same, or differ only as warehouses do: by width, or by numeric ids."""
+    if isinstance(found, T.NullType):
+        return True
     match declared:
         case T.StringType() | T.IntegralType():
             return isinstance(found, T.IntegralType) or found == declared

@@ -11,7 +11,7 @@ from kinseg.operators.local import small_frame
 from kinseg.sources import Location, SourceConfig, SourceError, read_table
 from kinseg.sources.exports import find_exports, read_csv_export
 from kinseg.sources.schemas import SCHEMAS, conform
-from kinseg.sources.sinks import DatedOutput, Publisher
+from kinseg.sources.sinks import DatedOutput, Publisher, write_csv
 from tests.awkward import ODD_TEXT
 from tests.support import assert_same_rows, rows_of
 
@@ -50,6 +50,12 @@ def test_every_schema_problem_is_reported(spark):
         conform(small_frame(spark, [], "prnts_cstmr_id string, remain_point double"), "point_balances")
 
 
+def test_a_column_that_the_source_lacks_can_be_configured_as_null(spark):
+    location = Location("sql", "SELECT 'm' AS menu_code, 'Home' AS menu_name", columns={"menu_contents": "NULL"})
+    menus = read_table(spark, SourceConfig(tables={"menus": location}), "menus")
+    assert_same_rows(menus, small_frame(spark, [("m", "Home", None)], SCHEMAS["menus"]))
+
+
 def test_a_catalog_table_may_have_numeric_ids_and_other_column_names(spark, tmp_path):
     stored = small_frame(spark, [(7, 100, 202408, "x")], "buyer long, REMAIN_POINT int, stnd_mt int, note string")
     stored.createOrReplaceTempView("loyalty")
@@ -102,6 +108,13 @@ def test_a_large_export_is_split_unless_a_field_holds_a_line_break(spark, config
     assert (export.rdd.getNumPartitions() > 1) == is_split
 
 
+@pytest.mark.parametrize("customer", ["a\rb", "a\r", "\r\n", "\t", " ", "#1", '"', "a\\", "\N{LINE SEPARATOR}", "nan"])
+def test_an_exported_id_comes_back_unchanged(spark, tmp_path, customer):
+    labelled = small_frame(spark, [(1, customer, *[0.1] * 10, 2), (2, *[None] * 12)], SCHEMAS["child_training"])
+    write_csv(labelled, f"{tmp_path}/a.csv")
+    assert_same_rows(read_csv_export(spark, f"{tmp_path}/a.csv", SCHEMAS["child_training"]), labelled)
+
+
 def test_a_header_that_lacks_a_column_is_refused(spark, tmp_path):
     write_text(tmp_path / "a.csv", CHILD_HEADER.replace(",lang", "") + "\n")
     with pytest.raises(SourceError, match="lacks lang"):
