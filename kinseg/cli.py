@@ -34,11 +34,13 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame])
     parser.add_argument("--save", metavar="PATH", help="write the result to a new Parquet table instead of showing it")
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         flag = f"--{parameter.name.replace('_', '-')}"
-        convert = _CONVERTERS[(get_args(parameter.annotation) or [parameter.annotation])[0]]
-        if parameter.name in _REQUIRED:
-            parser.add_argument(flag, type=convert, required=True, help=_REQUIRED[parameter.name])
+        kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
+        if kind is bool:
+            parser.add_argument(flag, action="store_true")
+        elif parameter.name in _REQUIRED:
+            parser.add_argument(flag, type=_CONVERTERS[kind], required=True, help=_REQUIRED[parameter.name])
         else:
-            parser.add_argument(flag, type=convert, default=parameter.default, help="default: %(default)s")
+            parser.add_argument(flag, type=_CONVERTERS[kind], default=parameter.default, help="default: %(default)s")
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -10,9 +10,11 @@ from kinseg.features.profile import PROFILE_SOURCES, complete_profiles
 from kinseg.features.reading import READING_SOURCES, summarise_reading
 from kinseg.functions.numeric import all_finite
 from kinseg.operators.centres import Centres, assign_nearest
+from kinseg.operators.projection import project_2d
 from kinseg.operators.relational import union_all
 from kinseg.plans.progress import RunProgress
-from kinseg.segments.labelled import centres_of
+from kinseg.segments.labelled import centres_of, labelled_rows
+from kinseg.segments.maps import projected_centres
 from kinseg.segments.outputs import CHILD_CENTRES, SCORED_CHILDREN, SCORED_PARENTS, UNSCORED_CHILDREN
 from kinseg.segments.scoring import features_and_centres
 from kinseg.session import in_parallel, materialise, output_folder, together
@@ -93,14 +95,21 @@ def segmentation_run(
     run_date: date = DEFAULT_RUN_DATE,
     output: str | None = None,
     sample_size: int | None = None,
+    show_positions: bool = False,
 ) -> DataFrame:
     """The whole run: score parents and children, publish all dated files, and report the size of every segment.
 
     If the last run of this date was stopped, only its missing outputs are made. With ``sample_size``, the
-    centres come from a sample of each labelled set instead of all of it.
+    centres come from a sample of each labelled set instead of all of it. ``show_positions`` also prints where
+    each segment lies in the two-dimensional view.
     """
-    publisher = Publisher(spark, output_folder(spark, output, "segmentation"))
-    centres = run_segmentation(Tables(spark, source), publisher, run_date, sample_size)
+    tables, publisher = Tables(spark, source), Publisher(spark, output_folder(spark, output, "segmentation"))
+    centres = run_segmentation(tables, publisher, run_date, sample_size)
+    if show_positions:
+        for population in POPULATIONS:
+            positions = project_2d(labelled_rows(tables, population, sample_size), population.features)
+            title = f"Positions of the {population.name} segments"
+            preview(projected_centres(positions, "cluster"), title, len(centres[population].segments))
     segments = union_all(
         model.to_frame(spark).select(F.lit(population.name).alias("population"), "cluster", "cluster_label")
         for population, model in centres.items()

@@ -37,11 +37,15 @@ def draw(labelled: DataFrame, size: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED)
     return seeded_sample(labelled, size, seed, ["row_id"], allow_fewer=True)
 
 
-def centres_of(tables: Tables, population: Population, sample_size: int | None = None) -> Centres:
-    """A population's segment centres, from its whole labelled set or from a sample of the given size."""
+def labelled_rows(tables: Tables, population: Population, sample_size: int | None = None) -> DataFrame:
+    """A population's whole labelled set, or a sample of the given size."""
     labelled = tables[population.labelled_table]
-    rows = draw(labelled, sample_size) if sample_size else labelled
-    return segment_centres(rows, "cluster", population.scoring_features)
+    return draw(labelled, sample_size) if sample_size else labelled
+
+
+def centres_of(tables: Tables, population: Population, sample_size: int | None = None) -> Centres:
+    """The segment centres of a population's ``labelled_rows``."""
+    return segment_centres(labelled_rows(tables, population, sample_size), "cluster", population.scoring_features)
 
 
 def parent_segment_centres(spark: SparkSession, source: Source) -> DataFrame:

@@ -56,7 +56,7 @@ def test_the_command_line_runs_everything_from_csv_exports(spark, awkward_tables
     (tmp_path / "sources.json").write_text(json.dumps({"folder": awkward_tables, "tables": locations}))
 
     options = f"--source {tmp_path}/sources.json --run-date 2024-08-12 --output {tmp_path}/out --save {tmp_path}/sizes"
-    assert cli.main(["segmentation_run", *options.split()]) == 0
+    assert cli.main(["segmentation_run", "--show-positions", *options.split()]) == 0
 
     assert_same_rows(spark.read.parquet(f"{tmp_path}/sizes"), sql_rows(awkward_tables, STATEMENTS["segmentation_run"]))
     assert published(tmp_path / "out") == PUBLISHED
@@ -64,6 +64,7 @@ def test_the_command_line_runs_everything_from_csv_exports(spark, awkward_tables
     assert sorted(row["prnts_cstmr_id"] for row in records(tmp_path / "out/parents")) == sorted(expected_ids)
     shown = capsys.readouterr().out
     assert all(title in shown for title in ("Labelled parent set:", "Labelled child set:", "Buyer profile:"))
+    assert "Positions of the child segments:" in shown
 
 
 def test_the_command_line_reports_a_bad_source(spark, tmp_path, capsys):
@@ -71,9 +72,10 @@ def test_the_command_line_reports_a_bad_source(spark, tmp_path, capsys):
     assert "cannot read point_balances" in capsys.readouterr().err
 
 
-def test_the_help_describes_every_job():
-    help_text = cli.build_parser().format_help()
-    assert all(name in help_text for name in cli.JOBS)
+def test_the_help_and_the_readme_name_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    for text in (cli.build_parser().format_help(), readme):
+        assert [name for name in cli.JOBS if name not in text] == []
 
 
 def test_nothing_is_written_if_a_source_is_absent_or_a_set_has_no_labels(spark, awkward_tables, tmp_path):
