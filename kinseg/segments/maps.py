@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from kinseg.domain import CHILDREN, PARENTS, Population
 from kinseg.operators.neighbour_map import neighbour_map
 from kinseg.operators.projection import project_2d
-from kinseg.operators.relational import skew_join
 from kinseg.segments.labelled import for_both_sets
-from kinseg.session import materialise
+from kinseg.session import materialise, save_scratch
 from kinseg.sources import Source, read_table
 
 
@@ -50,7 +49,8 @@ def neighbour_map_2d(spark: SparkSession, source: Source) -> DataFrame:
         rows = labelled.select("row_id", F.col("cluster").alias("cluster_label"), *population.features)
         positions = materialise(neighbour_map(rows, population.features))
         means = projected_centres(positions, "cluster_label").withColumnsRenamed({"x": "segment_x", "y": "segment_y"})
-        mapped = skew_join(positions, means, ["cluster_label"], "left")
+        # Once written, the means are known to be small, and the rows are not shuffled to meet them.
+        mapped = positions.join(save_scratch(means), "cluster_label", "left")
         return mapped.select("row_id", "cluster_label", "x", "y", "segment_x", "segment_y")
 
     return for_both_sets(spark, source, draw_map)

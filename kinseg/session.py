@@ -79,8 +79,8 @@ def materialise(df: DataFrame) -> DataFrame:
 def save_scratch(df: DataFrame) -> DataFrame:
     """Write ``df`` to a Parquet table in the shared folder and read it back.
 
-    Loops of joins need this rather than ``materialise``: a checkpoint keeps the planner's size estimate,
-    which multiplies with every join, while a written table is known by its true size.
+    Use this rather than ``materialise`` for the sides of later joins, above all in loops: a checkpoint keeps the
+    planner's size estimate, which multiplies with every join, while a written table is known by its true size.
     """
     path = output_folder(df.sparkSession, None, "scratch")
     df.write.parquet(path)
