@@ -46,7 +46,9 @@ def households(contracts: DataFrame) -> DataFrame:
             F.bool_or(F.col("payer") == F.col("customer_id")).alias("pays"),
         )
     )
-    roots = component_roots(skew_join(paid_by, customers, ["customer_id"]), "payer", "node")
+    paid_by_others = paid_by.where(F.col("payer") != F.col("customer_id")).distinct()
+    ties = skew_join(paid_by_others, customers, ["customer_id"]).select("payer", "node")
+    roots = component_roots(ties.union(customers.where("pays").select("customer_id", "node")), "payer", "node")
     members = skew_join(customers, roots, ["node"], "left").withColumn("root", F.coalesce("root", "node"))
     summaries = members.groupBy("root").agg(
         F.min("customer_id").alias("household_id"),
