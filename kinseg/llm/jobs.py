@@ -8,7 +8,7 @@ compared cheaply; the operators themselves return the outputs in full.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinseg.llm import chat, exact_dedup, mixing, quality_rules, secret_scan
+from kinseg.llm import bpe, chat, exact_dedup, jaccard_join, kneser_ney, mixing, quality_rules, secret_scan, toxicity
 from kinseg.llm.frames import text_or_empty
 
 # Four fifths of the corpus's tokens, tilted towards the smaller languages, with all sources of a language alike.
@@ -35,11 +35,30 @@ def domain_by_length() -> Column:
     return F.when(size < 1_000, "note").when(size < 8_000, "article").otherwise("long_read")
 
 
+def _held_out(n_folds: int, fold: int) -> Column:
+    """Whether a row lies in one fold of the ids. A row without an id is never held out."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold).alias("held_out")
+
+
 def exact_copies(spark: SparkSession, corpus: str) -> DataFrame:
     """Every document with the one that stays for it, among those that differ only in white space."""
     return exact_dedup.mark_exact_copies(read_corpus_table(spark, corpus), ["doc_id"])
 
 
+def toxicity_model(docs: DataFrame, corpus: str) -> toxicity.FactorizationMachine:
+    """A model of the corpus's toxicity labels for ``docs``. A quarter of the labels is held out, to measure it by."""
+    labels = read_corpus_table(docs.sparkSession, corpus, "labels")
+    return toxicity.train_toxicity_model(docs, labels.where(~_held_out(4, 2)))
+
+
+def toxicity_scores(spark: SparkSession, corpus: str) -> DataFrame:
+    """Every document's probability of being toxic, and whether that is enough to reject it."""
+    docs = read_corpus_table(spark, corpus)
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    scored = toxicity.score_toxicity(docs, toxicity_model(docs, corpus))
+    return scored.select("doc_id", _held_out(4, 2), "score", predicted)
+
+
 def secret_spans(spark: SparkSession, corpus: str) -> DataFrame:
     """Where every document holds credentials, and how many of them look live or are widely copied examples.
 
@@ -63,6 +82,39 @@ def secret_spans(spark: SparkSession, corpus: str) -> DataFrame:
     )
 
 
+def token_digests() -> list[Column]:
+    """The number of ``ids``, and the digests of these and of the ``decoded`` text."""
+    return [
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    ]
+
+
+def bpe_round_trip(spark: SparkSession, corpus: str, vocabulary_file: str | None = None) -> DataFrame:
+    """Every document's number of tokens, with digests of its ids and of the text that these decode to."""
+    coded = bpe.round_trip(read_corpus_table(spark, corpus), bpe.load_vocabulary(vocabulary_file))
+    return coded.select("doc_id", *token_digests())
+
+
+def similar_documents(spark: SparkSession, corpus: str) -> DataFrame:
+    """Every document's group of near copies: those linked by a Jaccard similarity of 0.8 on five-word shingles."""
+    return jaccard_join.link_similar(read_corpus_table(spark, corpus))
+
+
+def language_model_scores(spark: SparkSession, corpus: str) -> DataFrame:
+    """Every document's probability under a trigram model of four fifths of the corpus, beside a unigram baseline."""
+    docs = read_corpus_table(spark, corpus).select("doc_id", "text", _held_out(5, 1))
+    model = kneser_ney.train_language_model(docs.where("NOT held_out"))
+    return kneser_ney.score_texts(docs, model).select(
+        *("doc_id", "held_out", "n_tokens", "n_known"),
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_log10").alias("base_score"),
+        F.col("log10_probability").alias("score"),
+        "perplexity",
+    )
+
+
 def chat_perspectives(spark: SparkSession, corpus: str) -> DataFrame:
     """Every conversation as each of its participants would be trained on it, with the spans that carry loss."""
     return chat.rotate_perspectives(read_corpus_table(spark, corpus, "conversations"))
