@@ -1,7 +1,7 @@
 """Learned alternatives to the labelled centres, and models built on the same features."""
 
 from kinseg.models.classifiers import child_segment_probabilities, parent_segment_classifier
-from kinseg.models.clustering import (
+from kinseg.models.learned_centres import (
     child_centre_refinement,
     parent_median_centres,
     parent_segment_discovery,
