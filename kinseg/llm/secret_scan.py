@@ -45,10 +45,10 @@ _PLACEHOLDER = "(?i)example|sample|dummy|changeme|placeholder|redacted|your|xxxx
 
 
 def _looks_generated(value: Column) -> Column:
-    """Whether a value is varied, changes often between small letters, capitals and digits, and is no stand-in."""
+    """Whether a value is varied, breaks into far shorter words and numbers than a name does, and is no stand-in."""
     length = F.length(value)
     varied = F.size(F.array_distinct(F.split(value, ""))) >= F.least(length / 2, F.lit(8))
-    restless = 4 * F.regexp_count(value, F.lit("[a-z]+|[A-Z]+|[0-9]+")) > length
+    restless = 4 * F.regexp_count(value, F.lit("[A-Z]?[a-z]+|[A-Z]+|[0-9]+")) > length
     return varied & restless & ~value.rlike(_PLACEHOLDER)
 
 
