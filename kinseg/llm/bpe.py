@@ -22,6 +22,7 @@ from kinseg.llm.hashing import as_lists, slices
 from kinseg.operators.kernels import ship_with_tasks
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
+_UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 # How byte-level vocabularies split a text into words before merging.
 _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Letters and digits that are newer than Unicode 16, which the ``tokenizers`` library takes for symbols.
@@ -58,7 +59,7 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     settings = json.loads(file.read_text(encoding="utf-8"))
     model, splitter, added = settings["model"], settings["pre_tokenizer"] or {}, settings["added_tokens"]
     extras = [settings["normalizer"], splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
-    extras += [model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")]
+    extras += [model.get(name) for name in _UNSUPPORTED_OPTIONS]
     extras += [token[name] for token in added for name in ("single_word", "lstrip", "rstrip")]
     if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or any(extras):
         raise ValueError(f"{file} is not a plain byte-level BPE vocabulary")
@@ -141,11 +142,12 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("ids array<int>, decoded string")
     def both(texts: pa.Array) -> pa.Array:
-        parts = (_encode(vocabulary, texts[part]) for part in slices(texts))
-        return pa.concat_arrays([pa.StructArray.from_arrays([ids, _decode(vocabulary, ids)], names) for ids in parts])
+        encoded = (_encode(vocabulary, texts[part]) for part in slices(texts))
+        pairs = [pa.StructArray.from_arrays([ids, _decode(vocabulary, ids)], ["ids", "decoded"]) for ids in encoded]
+        return pa.concat_arrays(pairs)
 
-    names = ["ids", "decoded"]
-    return unpack_row(docs.select(whole_row(), both(_valid_text()).alias("both")), {n: F.col("both")[n] for n in names})
+    coded = docs.select(whole_row(), both(_valid_text()).alias("both"))
+    return unpack_row(coded, {"ids": F.col("both.ids"), "decoded": F.col("both.decoded")})
 
 
 ship_with_tasks(__name__)

@@ -33,7 +33,8 @@ def index_merges(merges: list[tuple[int, int, int]]) -> Merges:
     left, right, results = np.array(merges, dtype=np.int64).reshape(-1, 3).T
     pairs = left << 32 | right
     order = np.argsort(pairs)
-    return Merges(np.append(pairs[order], np.iinfo(np.int64).max), np.append(order, _NO_MERGE).astype(np.int32), results)
+    beyond_all = np.iinfo(np.int64).max
+    return Merges(np.append(pairs[order], beyond_all), np.append(order, _NO_MERGE).astype(np.int32), results)
 
 
 def _ranks(merges: Merges, left: np.ndarray, right: np.ndarray) -> np.ndarray:

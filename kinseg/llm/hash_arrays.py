@@ -104,7 +104,8 @@ class HashArrays:
             mounted = self.folder.startswith(_MOUNTED_SCHEMES)
             path = FileSystem.from_uri(self.folder)[1] if mounted else SparkFiles.get(self.folder.rpartition("/")[2])
             with pa.memory_map(f"{path}/{shard}.arrow") as file:
-                self._mapped[shard] = [column.values.to_numpy() for column in pa.ipc.open_file(file).get_batch(0).columns]
+                content = pa.ipc.open_file(file).get_batch(0)
+            self._mapped[shard] = [column.values.to_numpy() for column in content.columns]
         return self._mapped[shard]
 
 

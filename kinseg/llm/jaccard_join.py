@@ -107,8 +107,8 @@ def _family_pairs(groups: DataFrame, percent: int) -> DataFrame:
     )
     larger = postings.toDF("shingle", "other", "other_least", "other_most", "other_leading")
     fitting = (F.col("least") <= F.col("other_most")) & (100 * F.col("most") >= percent * F.col("other_least"))
-    matches = skew_join(larger, postings.where("leading"), ["shingle"]).where(fitting)
-    return matches.select(F.least("family", "other").alias("one"), F.greatest("family", "other").alias("other")).distinct()
+    pair = F.least("family", "other").alias("one"), F.greatest("family", "other").alias("other")
+    return skew_join(larger, postings.where("leading"), ["shingle"]).where(fitting).select(*pair).distinct()
 
 
 def _block(family: Column | str, piece: Column) -> Column:
@@ -116,7 +116,7 @@ def _block(family: Column | str, piece: Column) -> Column:
 
 
 def _tiles(family_pairs: DataFrame, weights: DataFrame, block_weight: int) -> DataFrame:
-    """Every pair of blocks once. The heavier is the ``host``, and sees about a block's weight of guests per ``turn``."""
+    """Every pair of blocks once. The heavier is the ``host``, with about a block's weight of guests per ``turn``."""
     pairs = family_pairs
     for side in ("one", "other"):
         share = (F.col("weight") / F.col("n_blocks")).alias("weight")
@@ -128,11 +128,9 @@ def _tiles(family_pairs: DataFrame, weights: DataFrame, block_weight: int) -> Da
             .repartition(f"{side}_block")
         )
     sides = F.col("one_block"), F.col("other_block")
-    visits = save_step(
-        pairs.where((F.col("one") != F.col("other")) | (sides[0] <= sides[1])).select(
-            F.greatest(*sides).id.alias("host"), F.least(*sides).id.alias("guest"), F.ceil(F.least(*sides).weight).alias("load")
-        )
-    )
+    host, guest = F.greatest(*sides), F.least(*sides)
+    once = pairs.where((F.col("one") != F.col("other")) | (sides[0] <= sides[1]))
+    visits = save_step(once.select(host.id.alias("host"), guest.id.alias("guest"), F.ceil(guest.weight).alias("load")))
     turns = visits.groupBy("host").agg(F.ceil(F.sum("load") / block_weight).alias("n_turns"))
     turn = F.pmod("guest", "n_turns").alias("turn")
     return save_step(skew_join(visits, turns, ["host"]).select("host", turn, "guest"))

@@ -12,13 +12,13 @@ _SHINGLES_PER_PRODUCT = 2048
 
 def _overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
     """The size of the intersection of every left set with every right set, as a product of incidence matrices."""
-    n_left = len(left.flatten())
-    values = np.concatenate([left.flatten().to_numpy(), right.flatten().to_numpy()])
-    rows = np.concatenate([pc.list_parent_indices(left).to_numpy(), pc.list_parent_indices(right).to_numpy() + len(left)])
-    distinct, codes = np.unique(values, return_inverse=True)
-    on_both_sides = np.logical_and(*[np.bincount(side, minlength=len(distinct)) for side in np.split(codes, [n_left])])
+    sets = pa.concat_arrays([left, right.cast(left.type)])
+    distinct, codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    sides = np.split(codes, [len(left.flatten())])
+    on_both_sides = np.logical_and(*[np.bincount(side, minlength=len(distinct)) for side in sides])
     relevant = on_both_sides[codes]
-    rows, (products, columns) = rows[relevant], divmod(np.cumsum(on_both_sides)[codes[relevant]] - 1, _SHINGLES_PER_PRODUCT)
+    rows = pc.list_parent_indices(sets).to_numpy()[relevant]
+    products, columns = divmod(np.cumsum(on_both_sides)[codes[relevant]] - 1, _SHINGLES_PER_PRODUCT)
     total = np.zeros((len(left), len(right)), dtype=np.int64)
     for product in range(products.max(initial=-1) + 1):
         now = products == product
@@ -40,7 +40,8 @@ def _candidates(hosts: pa.Table, guests: pa.Table, percent: int) -> np.ndarray:
     fitting = 100 * np.minimum.outer(sizes, other_sizes) >= percent * np.maximum.outer(sizes, other_sizes)
     passing = fitting & (_overlaps(prefixes, other_prefixes) > 0)
     apart = np.not_equal.outer(hosts["block"].to_numpy(), guests["block"].to_numpy())
-    return passing[np.ix_(groups, other_groups)] & (apart | np.less.outer(hosts["key"].to_numpy(), guests["key"].to_numpy()))
+    in_order = np.less.outer(hosts["key"].to_numpy(), guests["key"].to_numpy())
+    return passing[np.ix_(groups, other_groups)] & (apart | in_order)
 
 
 def _seeds(linked: np.ndarray) -> np.ndarray:

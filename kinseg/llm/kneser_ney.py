@@ -83,8 +83,8 @@ def _summed(records: Records, hashes: np.ndarray, n_keys: int) -> tuple[Records,
 
 def _count_words(texts: DataFrame, sharding: Sharding) -> tuple[HashArrays, int, int]:
     """The table from a word's hash to its id and count, the number of tokens and the number of distinct ones."""
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shuffle = PackedShuffle(lambda records: _summed(records, records[0], 1), n_bytes // _BYTES_PER_WORD_RECORD, sharding)
+    n_records = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD_RECORD
+    shuffle = PackedShuffle(lambda records: _summed(records, records[0], 1), n_records, sharding)
     folder = new_folder(texts.sparkSession, "vocabulary")
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,8 +128,8 @@ def _longest_ngrams(texts: DataFrame, vocabulary: HashArrays, length: int, shuff
 
 def _as_followers(counts: np.ndarray) -> Records:
     """What n-grams with these counts add to the counts of their context."""
-    often = counts > 2
-    return [np.zeros_like(counts), *[kind.astype(np.uint64) for kind in (counts == 1, counts == 2, often)], counts * often]
+    once, twice, often = (kind.astype(np.uint64) for kind in (counts == 1, counts == 2, counts > 2))
+    return [np.zeros_like(counts), once, twice, often, counts * often]
 
 
 def _to_lower_order(words: Records, counts: np.ndarray, whole: np.ndarray) -> Records:

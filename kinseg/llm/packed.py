@@ -25,6 +25,8 @@ Records = list[np.ndarray]
 BLOCKS = "lane long, n_records long, block binary"
 RECORDS_PER_SHARD = 600_000
 FAN_OUT = 512
+# Ending a Zstandard block gives each byte position a code of its own.
+_END_OF_PLANE = zstandard.COMPRESSOBJ_FLUSH_BLOCK
 
 
 def _pack(records: Records, bounds: np.ndarray) -> Iterator[bytes]:
@@ -37,7 +39,7 @@ def _pack(records: Records, bounds: np.ndarray) -> Iterator[bytes]:
     compressor = zstandard.ZstdCompressor(level=1)
     for start, end in pairwise(bounds.tolist()):
         stream = compressor.compressobj((end - start) * len(planes))
-        parts = [stream.compress(plane[start:end]) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+        parts = [stream.compress(plane[start:end]) + stream.flush(_END_OF_PLANE) for plane in planes]
         yield b"".join([bytes([len(widths)]), widths, *parts, stream.flush()])
 
 

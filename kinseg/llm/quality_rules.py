@@ -151,10 +151,11 @@ def calibrate(
         )
     )
     n_strata = max(1, trials.count() // len(LEVELS))
+    n_allowed = allowed_errors(F.col("n_good"), max_false_rejection, error_probability / n_strata)
     best_first = Window.partitionBy("stratum").orderBy(F.col("n_good_rejected") + F.col("n_bad_kept"), F.desc("level"))
     cutoffs = F.struct(*[(F.col("level") * cutoff).alias(name) for name, (*_, cutoff) in RULES.items()])
     return save_step(
-        trials.withColumn("n_allowed", allowed_errors(F.col("n_good"), max_false_rejection, error_probability / n_strata))
+        trials.withColumn("n_allowed", n_allowed)
         .where(F.col("n_good_rejected") <= F.col("n_allowed"))
         .withColumn("place", F.row_number().over(best_first))
         .where("place = 1")

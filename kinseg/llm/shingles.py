@@ -20,7 +20,8 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes of all texts, text after text, and the position of the text that has each."""
     words = split_words(texts)
     padded = np.zeros(len(words.indices) + (len(texts) + 1) * width, dtype=np.uint64)
-    padded[np.arange(len(words.indices)) + width * owners_of(words.counts)] = hash_strings(words.distinct)[words.indices]
+    places = np.arange(len(words.indices)) + width * owners_of(words.counts)
+    padded[places] = hash_strings(words.distinct)[words.indices]
     counts = np.where(words.counts > 0, np.maximum(words.counts - width + 1, 1), 0)
     ends, owners = np.cumsum(counts), owners_of(counts)
     skipped = words.counts + width - counts

@@ -38,10 +38,11 @@ def _term_sets(texts: pa.Array) -> pa.ListArray:
     runs = pc.split_pattern_regex(pc.utf8_lower(words.distinct), r"[^\pL\pM\pN]+")
     forms = [runs.flatten(), *[pc.utf8_slice_codeunits(runs.flatten(), 0, length) for length in STEM_LENGTHS]]
     terms = pa.concat_arrays(forms).dictionary_encode()
-    by_word = as_lists(terms.indices.to_numpy().reshape(len(forms), -1).T.ravel(), runs.value_lengths().to_numpy() * len(forms))
+    by_run = terms.indices.to_numpy().reshape(len(forms), -1).T
+    by_word = as_lists(by_run.ravel(), runs.value_lengths().to_numpy() * len(forms))
     owners, indices = _distinct_per_owner(owners_of(words.counts), words.indices)
     found = by_word.take(indices)
-    owners, indices = _distinct_per_owner(np.repeat(owners, found.value_lengths().to_numpy()), found.flatten().to_numpy())
+    owners, indices = _distinct_per_owner(owners.repeat(found.value_lengths().to_numpy()), found.flatten().to_numpy())
     real = pc.binary_length(terms.dictionary).to_numpy()[indices] > 0
     hashes = hash_strings(terms.dictionary).view(np.int64)
     return as_lists(hashes[indices[real]], np.bincount(owners[real], minlength=len(texts)))
@@ -50,7 +51,7 @@ def _term_sets(texts: pa.Array) -> pa.ListArray:
 def _sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
     """For each class, the first texts in the order of their hashes that together stay within the bounds."""
     fitting = labelled.where(F.col("size") <= max_bytes)
-    toxic, clean = (fitting.where(F.col("toxic") == label).orderBy("text_hash").limit(max_rows) for label in (True, False))
+    toxic, clean = (fitting.where(kind).orderBy("text_hash").limit(max_rows) for kind in ("toxic", "NOT toxic"))
     so_far = F.sum("size").over(Window.partitionBy("toxic").orderBy("text_hash"))
     return toxic.unionByName(clean).withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes)
 

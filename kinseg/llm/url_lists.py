@@ -103,7 +103,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     stored = save_step(validity_intervals(entries))
     most_labels, most_segments = stored.agg(*[F.max(depth) for depth in _depths(F.col("pattern"))]).first()
     intervals = stored.select(
-        F.struct("list_name", "pattern").alias("listing"), F.struct("valid_from", "valid_to", "action").alias("interval")
+        F.struct("list_name", "pattern").alias("listing"),
+        F.struct("valid_from", "valid_to", "action").alias("interval"),
     )
 
     def listable(address: Column) -> Column:

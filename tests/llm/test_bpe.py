@@ -37,16 +37,16 @@ def test_the_sample_corpus_matches_the_library(spark, tiny_tables, library):
 
 def test_odd_rows_match_the_library_and_come_back_unchanged(spark, vocabulary, library):
     rng = random.Random(9)
-    bits = [*" \t\n\r\x00\x1c\x85\xa0 'sdé٣7!😀中́࢏", "  ", "'ll", "aa", "<|endoftext|>", "<|endoftext"]
+    bits = [*" \t\n\r\x00\x1c\x85\xa0 'sdé٣7!😀中\u0301\u088f", "  ", "'ll", "aa", "<|endoftext|>", "<|endoftext"]
     code_points = [point for point in range(0, 0x34000, 7) if not 0xD800 <= point < 0xE000]
     texts = [None, "", " ", "same", "same", "<|endoftext|>", prose(rng, 40_000), "".join(rng.choices("aeth", k=30_000))]
     texts += [letter * n for letter in "a=é " for n in (2, 3, 7, 64, 127, 128, 129, 1001)]
     texts += ["".join(rng.choices(bits, k=rng.randint(1, 30))) for _ in range(500)]
     texts += ["".join(f"{chr(point)}'s " for point in code_points)]
     docs = with_clashing_columns(documents(spark, [(None, text) for text in texts]), "ids", "both", "row")
-    together = bpe.round_trip(docs, vocabulary).select("text", "both", "ids", "decoded").collect()
-    assert together == [(text, "mine", library.encode(text or "", add_special_tokens=False).ids, text or "") for text in texts]
-    assert bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select("text", "both", "ids", "decoded").collect() == together
+    expected = [(text, "mine", library.encode(text or "", add_special_tokens=False).ids, text or "") for text in texts]
+    for coded in (bpe.round_trip(docs, vocabulary), bpe.decode(bpe.encode(docs, vocabulary), vocabulary)):
+        assert coded.select("text", "both", "ids", "decoded").collect() == expected
 
 
 def test_broken_and_unknown_ids_decode_as_in_the_library(spark, vocabulary, library):

@@ -11,7 +11,7 @@ from tests.llm.support import corpus_sql_rows, documents, prose, sha256, with_cl
 from tests.support import assert_same_rows
 
 ODD_ROWS = [
-    *[(1, "a b"), (2, "a\tb"), (3, "ab"), (4, "A b"), (5, "a b"), (None, "a\nb")],
+    *[(1, "a b"), (2, "a\tb"), (3, "ab"), (4, "A b"), (5, "a\xa0b"), (None, "a\nb")],
     *[(6, None), (7, ""), (8, " \x0b\x0c\r")],
     *[(9, "twice"), (9, "twice"), (9, "same id"), (None, "nameless")],
     *[(10, "😀 é"), (11, "😀é"), (12, "long " * 100_000), (13, "long" * 100_000), (14, "long" * 100_000 + "!")],

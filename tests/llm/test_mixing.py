@@ -29,7 +29,8 @@ def test_a_leaf_takes_a_prefix_of_its_seeded_epochs_however_it_is_split(spark):
     rng = random.Random(4)
     docs = documents(spark, [(n, prose(rng, rng.randint(1, 30))) for n in range(300)])
     recipe = Recipe([Level("source")], share=1.4, max_epochs=3, seed=7)
-    order = docs.selectExpr("shiftrightunsigned(xxhash64(7, 1L, xxhash64(doc_id, text)), 12)", "doc_id", "text").collect()
+    ticket_in_second_epoch = "shiftrightunsigned(xxhash64(7, 1L, xxhash64(doc_id, text)), 12)"
+    order = docs.selectExpr(ticket_in_second_epoch, "doc_id", "text").collect()
     wanted = int(0.4 * sum(len(row.text.split()) for row in order))
     expected = {(n, 0) for n in range(300)}
     for _, doc_id, text in sorted(order):
@@ -40,7 +41,8 @@ def test_a_leaf_takes_a_prefix_of_its_seeded_epochs_however_it_is_split(spark):
     def drawn(mixed):
         return sorted((row.doc_id, row.epoch) for row in mixed.collect())
 
-    assert drawn(mix(docs, recipe, plan_mixture(docs.repartition(5), recipe, documents_per_range=20))) == sorted(expected)
+    plan = plan_mixture(docs.repartition(5), recipe, documents_per_range=20)
+    assert drawn(mix(docs, recipe, plan)) == sorted(expected)
     assert drawn(mix(docs, replace(recipe, seed=8))) != sorted(expected)
 
 

@@ -40,8 +40,9 @@ def test_the_sample_corpus_matches_brute_force_and_keeps_good_documents(spark, s
 
 def test_odd_rows_match_brute_force(spark):
     eight = "a b c d e f g h"
-    texts = [None, "", " \n\n \n ", eight, "x " * 8, "x " * 9, f"{eight} 1 {eight} i 2 {eight} i", "é😀 <#>\r\né😀 <#>\né😀 <#>"]
-    rows = [*enumerate(texts), (3, eight), (None, "ab c " * 20 + "a bc", None, None), (9, prose(random.Random(0), 60_000, 4))]
+    texts = [None, "", " \n\n \n ", eight, "x " * 8, "x " * 9, f"{eight} 1 {eight} i 2 {eight} i"]
+    texts += [prose(random.Random(0), 60_000, 4), "é😀 <#>\r\né😀 <#>\né😀 <#>"]
+    rows = [*enumerate(texts), (3, eight), (None, "ab c " * 20 + "a bc", None, None)]
     measured = measure(with_clashing_columns(documents(spark, rows), "stratum", "lines", "n_words"), "lang")
     judged = apply_cutoffs(measured, calibrate(measured, small_frame(spark, [], LABELS))).select(*COUNTS, "kept")
     expected = [brute_force(*row[:2]) for row in rows]

@@ -65,7 +65,10 @@ def test_ownership_separates_examples_from_live_credentials(spark):
     rows += [(10 + n, f"use {leaked}", f"repo{n}", "careless") for n in range(8)] * 2
     rows += [(20, "password=changeme at db://app:k3Yt9Qw2@db.example"), (21, "see docs/Version2/GettingStartedGuide")]
     rows += [(22, "secret=Pl4Ok8Ij2Uh6Yg1Tf5Rd9Es")]
-    found = {row.doc_id: [(s.kind, s.n_repositories, s.n_owners, s.verdict) for s in row.secrets] for row in scan(spark, rows)}
+    found = {
+        row.doc_id: [(secret.kind, secret.n_repositories, secret.n_owners, secret.verdict) for secret in row.secrets]
+        for row in scan(spark, rows)
+    }
     assert found[0] == [("assign", 6, 3, "example"), ("hex", 6, 3, "example")]
     assert found[10] == [("opaque", 8, 1, "live")]
     assert found[20] == [("assign", 1, 1, "weak"), ("login", 1, 1, "live")]

@@ -21,7 +21,8 @@ LABELS = "doc_id long, toxic int"
 def train(spark, examples, **settings):
     docs = documents(spark, [(n, text) for n, (text, _) in enumerate(examples)])
     labels = [(n, int(toxic)) for n, (_, toxic) in enumerate(examples)]
-    return train_toxicity_model(docs, small_frame(spark, [*labels, *labels[:9], (None, 1), (0, None)], LABELS), **settings)
+    labels += [*labels[:9], (None, 1), (0, None)]
+    return train_toxicity_model(docs, small_frame(spark, labels, LABELS), **settings)
 
 
 def test_held_out_documents_are_classified_well(spark, sample_tables):
@@ -30,7 +31,7 @@ def test_held_out_documents_are_classified_well(spark, sample_tables):
     for doc_id, row in rows.items():
         assert row.held_out == (zlib.crc32(str(doc_id).encode()) % 4 == 2) and row.predicted == (0.3 <= row.score <= 1)
     unseen = [label for label in read_rows(sample_tables, "labels") if rows[label["doc_id"]].held_out]
-    rejected = [np.mean([rows[each["doc_id"]].predicted for each in unseen if each["toxic"] == kind]) for kind in (0, 1)]
+    rejected = [np.mean([rows[each["doc_id"]].predicted for each in unseen if each["toxic"] == n]) for n in (0, 1)]
     assert rejected[0] <= 0.03 and rejected[1] >= 0.6
 
 
@@ -46,7 +47,8 @@ def test_an_insult_is_toxic_only_beside_its_group(spark):
     rng, examples = random.Random(11), []
     for _ in range(1000):
         insult, group = rng.randrange(2), rng.randrange(2)
-        examples.append((f"{prose(rng, 8, 60)} {['Grib', 'snolt!'][insult]} {['zorks', 'plims,'][group]}", insult == group))
+        text = " ".join([prose(rng, 8, 60), ["Grib", "snolt!"][insult], ["zorks", "plims,"][group]])
+        examples.append((text, insult == group))
     unseen = documents(spark, [(int(toxic), text) for text, toxic in examples[800:]])
 
     def accuracy(n_factors):
@@ -63,7 +65,8 @@ def test_a_bounded_sample_keeps_the_share_of_toxic_rows(spark):
 
 def test_odd_rows(spark):
     rng = random.Random(12)
-    model = train(spark, [(None, False), *[(prose(rng, 20, 99) + " grib" * (n % 4 == 0), n % 4 == 0) for n in range(400)]])
+    examples = [(prose(rng, 20, 99) + " grib" * (n % 4 == 0), n % 4 == 0) for n in range(400)]
+    model = train(spark, [(None, False), *examples])
     rows = [(1, None), (2, ""), (None, "?!", None, None), (3, "GRIB"), (3, "GRIB"), (4, "fine " * 200_000 + "(grib)")]
     docs = with_clashing_columns(documents(spark, rows), "score", "row")
     scores = [row.score for row in score_toxicity(docs, model).collect()]

@@ -51,7 +51,7 @@ def test_captures_are_judged_by_the_entries_in_force(spark):
 def test_random_histories_match_a_replay(spark):
     rng = random.Random(5)
     patterns = ["a.example", "a.example/x", "a.example/x/y", "w.a.example", "w.a.example/x"]
-    entries = [(rng.choice("pq"), rng.choice(patterns), rng.choice(ACTIONS), rng.randrange(0, 900, 5)) for _ in range(90)]
+    entries = [(rng.choice("pq"), rng.choice(patterns), rng.choice(ACTIONS), 5 * rng.randrange(180)) for _ in range(90)]
     urls = [f"http://{host}{path}" for host in ("a.example", "v.w.a.example") for path in ("/", "/x/", "/x/y/z/")]
     judged = judge(spark, [(rng.choice(urls), rng.randrange(1000)) for _ in range(600)], entries)
     assert len(judged) == 600
