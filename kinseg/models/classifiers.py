@@ -2,28 +2,27 @@
 
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinseg.domain import CHILDREN, DEFAULT_RUN_DATE, PARENTS
 from kinseg.features.reading import summarise_reading
-from kinseg.functions.numeric import finite_rows, with_squared_distances
-from kinseg.operators.centres import assign_nearest
+from kinseg.functions.numeric import all_finite, finite, finite_rows, with_squared_distances
+from kinseg.models.fitting import logistic_regression
+from kinseg.operators.centres import Centres, candidates_sql, segment_centres, with_nearest_centres
 from kinseg.operators.moments import group_moments
-from kinseg.operators.relational import heavy_keys, union_all
+from kinseg.operators.relational import skew_join, union_all
 from kinseg.segments.labelled import centres_of
-from kinseg.session import in_parallel, materialise, output_folder
+from kinseg.session import in_parallel, materialise, output_folder, save_scratch
 from kinseg.sources import Source, Tables
 from kinseg.sources.files import Folder
 
 FOLDS = 3
-# A row is common if it has this many copies, and is at least one in this many rows.
-COMMON_ROW_COPIES = 100
 # The child features are rounded to whole numbers, which hides this much variance.
 ROUNDING_VARIANCE = 1 / 12
 
@@ -43,25 +42,67 @@ def _log_scaling(rows: DataFrame, features: Sequence[str]) -> list[Transformer]:
     ]
 
 
-def _fold(rows: DataFrame, features: Sequence[str]) -> Column:
-    """Each row's fold. Copies of a row share one, so that none gives its label away to another.
+class _Labeller(NamedTuple):
+    """Stages that add ``regression_label``, and the centres if these label the same examples at least as well."""
 
-    A row that is common, and not just repeated by accident, is spread over the folds for every model to learn.
-    """
-    content = F.xxhash64(*features)
-    common = heavy_keys(rows.select(content.alias("content")), ["content"], COMMON_ROW_COPIES)
-    common_contents = [row.key_value for row in common.collect() if row.n_rows >= COMMON_ROW_COPIES]
-    return F.pmod(F.when(content.isin(common_contents), F.xxhash64("row_id")).otherwise(content), F.lit(FOLDS))
+    regression: list[Transformer]
+    centres: Centres | None
 
+    @property
+    def stages(self) -> list[Transformer]:
+        """Stages that add ``predicted_label``."""
+        label = _by_centres(self.centres) if self.centres else "regression_label"
+        return [*self.regression, SQLTransformer(statement=f"SELECT *, {label} AS predicted_label FROM __THIS__")]
 
-def _fit_labeller(examples: DataFrame, labels: Sequence[int]) -> list[Transformer]:
-    """Stages that add ``predicted_label``, learned from ``features`` and ``given_label``."""
-    choices = f"array({', '.join(map(str, labels))})"
+    def label_held_out(self, rows: DataFrame) -> DataFrame:
+        """Add ``predicted_label`` to rows of the labelled set. Centres then come from all rows but the one at hand."""
+        preferred = "unaided_label" if self.centres else "regression_label"
+        regressed = PipelineModel(self.regression).transform(rows)
+        return regressed.withColumn("predicted_label", F.coalesce(preferred, "regression_label"))
+
+
+def _by_centres(centres: Centres) -> str:
+    """SQL for the nearest centre's label or, where a feature is missing, the regression's."""
+    scorable = " AND ".join(f"abs(double({name})) < double('inf')" for name in centres.features)
+    return f"if({scorable}, array_min({candidates_sql(centres)}).cluster_label, regression_label)"
+
+
+def _fit_labeller(examples: DataFrame, labels: Sequence[int]) -> _Labeller:
+    """Learn ``given_label`` in both ways, and see which suits the examples."""
     if len(labels) == 1 or examples.isEmpty():
-        return [SQLTransformer(statement=f"SELECT *, {labels[0]} AS predicted_label FROM __THIS__")]
+        return _Labeller([SQLTransformer(statement=f"SELECT *, {labels[0]} AS regression_label FROM __THIS__")], None)
+    choices = f"array({', '.join(map(str, labels))})"
     indexed = examples.withColumn("label", F.expr(f"array_position({choices}, given_label) - 1"))
-    model = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=20, tol=1e-4).fit(indexed)
-    return [model, SQLTransformer(statement=f"SELECT *, {choices}[int(prediction)] AS predicted_label FROM __THIS__")]
+    regression = [
+        logistic_regression(indexed, family="multinomial", regParam=1e-4, tol=1e-3),
+        SQLTransformer(statement=f"SELECT *, {choices}[int(prediction)] AS regression_label FROM __THIS__"),
+    ]
+    centres = segment_centres(examples, "given_label", PARENTS.scoring_features)
+    if not centres.usable:
+        return _Labeller(regression, None)
+    lead = f"count_if(given_label = {_by_centres(centres)}) - count_if(given_label = regression_label)"
+    centres_suit = PipelineModel(regression).transform(examples).selectExpr(lead).first()[0] >= 0
+    return _Labeller(regression, centres if centres_suit else None)
+
+
+def _with_centre_labels(rows: DataFrame, centres: Centres) -> DataFrame:
+    """Add the nearest centre's label, and as ``unaided_label`` that of the centres of all the other rows.
+
+    Leaving a row out only moves its own label's centre away from it, by a factor of n / (n - 1) in each feature.
+    """
+    if not centres.usable:
+        return rows.withColumns(dict.fromkeys(("centre_label", "unaided_label"), F.lit(None).cast("int")))
+    features = centres.features
+    summaries = [F.struct(F.count(finite(f)).alias("n"), F.avg(finite(f)).alias("mean")).alias(f) for f in features]
+    segments = save_scratch(rows.groupBy("given_label").agg(F.struct(*summaries).alias("own")))
+    own, first, second = F.col("own"), F.get("nearest", 0), F.get("nearest", 1)
+    without_row = sum(F.pow(F.try_divide((F.col(f) - own[f].mean) * own[f].n, own[f].n - 1), 2) for f in features)
+    stays = ~first.cluster_label.eqNullSafe(F.col("given_label")) | (without_row <= second.squared_distance)
+    labels = {"centre_label": first, "unaided_label": F.when(stays, first).otherwise(second)}
+    scorable = all_finite(rows, features)
+    ranked = with_nearest_centres(skew_join(rows, segments, ["given_label"], "left"), centres, "nearest", count=2)
+    labelled = ranked.withColumns({name: F.when(scorable, centre.cluster_label) for name, centre in labels.items()})
+    return labelled.drop("own", "nearest")
 
 
 def predict_parent_labels(profiles: DataFrame, model_path: str) -> DataFrame:
@@ -70,10 +111,11 @@ def predict_parent_labels(profiles: DataFrame, model_path: str) -> DataFrame:
 
 
 def parent_segment_classifier(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Predict every parent row's label by logistic regression on all 13 features, beside its nearest centre's label.
+    """Predict every parent row's label with a learned scorer, beside its nearest centre's label.
 
-    Predictions are cross-validated, so comparing them with the given labels is a fair test: each comes from a
-    model that did not see the row. A model of all labelled rows is saved as ``output/model``.
+    The scorer is a logistic regression on all 13 features, unless centres fit its training rows at least as well,
+    as they do for labels that came from k-means. No prediction comes from a model that saw the row, so comparing
+    them with the given labels is a fair test. A model of all labelled rows is saved as ``output/model``.
     """
     tables = Tables(spark, source)
     centres = centres_of(tables, PARENTS)
@@ -81,19 +123,18 @@ def parent_segment_classifier(spark: SparkSession, source: Source, output: str |
     if not labels:
         raise ValueError("the labelled parent set has no labels to learn from")
     rows = tables[PARENTS.labelled_table].withColumnRenamed("cluster", "given_label")
-    scaling, fold = in_parallel(spark, lambda prepare: prepare(rows, PARENTS.features), [_log_scaling, _fold])
-    scaled = PipelineModel(scaling).transform(assign_nearest(rows, centres, invalid="keep"))
-    centre_label = F.col("cluster_label").alias("centre_label")
-    prepared = materialise(scaled.select("row_id", "given_label", centre_label, fold.alias("fold"), "features"))
+    scaling = _log_scaling(rows, PARENTS.features)
+    scaled = PipelineModel(scaling).transform(_with_centre_labels(rows, centres))
+    columns = "row_id", "given_label", "centre_label", "unaided_label", "features", *centres.features
+    prepared = materialise(scaled.select(*columns, F.pmod(F.xxhash64("row_id"), F.lit(FOLDS)).alias("fold")))
     examples = prepared.where(F.col("given_label").isNotNull())
     training_sets = [examples.where(F.col("fold") != held_out) for held_out in range(FOLDS)]
     *by_fold, final = in_parallel(spark, lambda training: _fit_labeller(training, labels), [*training_sets, examples])
 
     with Folder(spark, output_folder(spark, output, "parent-classifier")).staged("model") as path:
-        PipelineModel([*scaling, *final]).save(path)
+        PipelineModel([*scaling, *final.stages]).save(path)
     predictions = union_all(
-        PipelineModel(stages).transform(prepared.where(F.col("fold") == held_out))
-        for held_out, stages in enumerate(by_fold)
+        labeller.label_held_out(prepared.where(F.col("fold") == fold)) for fold, labeller in enumerate(by_fold)
     )
     return predictions.select("row_id", "given_label", "centre_label", "predicted_label")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kinseg.domain import CHILDREN, DEFAULT_RUN_DATE, PARENTS
 from kinseg.functions.numeric import finite_rows
 from kinseg.operators.centres import Centre, Centres, assign_nearest, segment_centres
-from kinseg.operators.kmeans import add_centre, assign, settle, starting_centres
+from kinseg.operators.kmeans import add_centre, assign, refine, seed_candidates, settle, starting_centres
 from kinseg.operators.local import doubles, small_frame
 from kinseg.operators.medians import geometric_medians
 from kinseg.operators.points import cached_points
@@ -21,8 +21,6 @@ from kinseg.sources import Source, Tables, read_table
 from kinseg.sources.schemas import declared_columns
 from kinseg.sources.sinks import DatedOutput, Publisher
 
-# Starting centres are worked out on this many points; every later pass uses all rows.
-SKETCH_POINTS = 2048
 # k-means has settled when one more pass would gain less than this share of its cost.
 SWEEP_TOLERANCE = 1e-3
 DISCOVERY_TOLERANCE = 1e-4
@@ -43,7 +41,7 @@ def child_centre_refinement(spark: SparkSession, source: Source, passes: int = 1
     if centres:
         start = np.array([centre.means for centre in centres])
         with cached_points(finite_rows(tables[CHILDREN.labelled_table], features), features) as points:
-            (fit,) = settle(points, [start], 0.0, passes)
+            fit = refine(points, start, passes)
         results = zip(centres, fit.n_rows, np.linalg.norm(fit.means - start, axis=1), fit.means, strict=True)
         rows = [(centre.cluster, centre.label, int(n_rows), moved, *mean) for centre, n_rows, moved, mean in results]
     return small_frame(spark, rows, f"cluster int, cluster_label int, n_rows long, moved double, {doubles(features)}")
@@ -59,13 +57,14 @@ def segment_count_sweep(spark: SparkSession, source: Source, max_segments: int =
     labelled = finite_rows(read_table(spark, source, CHILDREN.labelled_table), features)
     random = np.random.default_rng(SAMPLE_SEED)
     with cached_points(labelled, features) as points:
-        sketch = points.sketch(SKETCH_POINTS)
-        starts = [starting_centres(*sketch, k, random) for k in range(2, min(max_segments, points.n_distinct) + 1)]
-        fits = settle(points, starts, SWEEP_TOLERANCE) if starts else []
+        counts, fits = range(2, min(max_segments, points.n_distinct) + 1), []
+        if counts:
+            seeds = seed_candidates(points, counts[-1], SAMPLE_SEED)
+            fits = settle(points, [starting_centres(*seeds, k, random) for k in counts], SWEEP_TOLERANCE)
         for place in range(1, len(fits)):
             # A fit that is worse than the one before is stuck; growing that one by a centre can only improve on it.
             if fits[place].cost > fits[place - 1].cost:
-                grown = add_centre(*sketch, fits[place - 1].centres, random)
+                grown = add_centre(*seeds, fits[place - 1].centres, random)
                 (fits[place],) = settle(points, [grown], SWEEP_TOLERANCE)
     rows = [
         (len(fit.centres), segment, int(fit.n_rows[segment]), fit.within_ss[segment], *centre)
@@ -85,8 +84,8 @@ def regroup(rows: DataFrame, scaler: Scaler, old_group: str, k: int) -> Centres:
         return old
     old_means = (np.array([centre.means for centre in old.segments]) - scaler.means) / scaler.scales
     with cached_points(rows, scaler.features, scaler) as points:
-        sketch = points.sketch(SKETCH_POINTS)
-        fresh = starting_centres(*sketch, min(k, len(sketch[0])), np.random.default_rng(SAMPLE_SEED))
+        seeds = seed_candidates(points, k, SAMPLE_SEED)
+        fresh = starting_centres(*seeds, min(k, len(seeds[0])), np.random.default_rng(SAMPLE_SEED))
         (best,) = settle(points, [fresh], DISCOVERY_TOLERANCE)
         # The margin keeps rounding noise from deciding between two equal fits, so that reruns agree.
         if best.cost > assign(points, [old_means])[0].cost * (1 - 1e-9):

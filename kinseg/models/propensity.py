@@ -2,21 +2,18 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinseg.domain import DEFAULT_RUN_DATE, ORDER_WINDOW_MONTHS
 from kinseg.features.purchases import orders_of_known_buyers
-from kinseg.functions.dates import Period, add_months
+from kinseg.functions.dates import Period, add_months, lookback
 from kinseg.functions.numeric import as_vector, dot_product
+from kinseg.models.fitting import logistic_regression
 from kinseg.session import cached
 from kinseg.sources import Source, read_table
 
-# With fewer examples than this of either outcome, a fitted model would mostly describe noise.
-MIN_EXAMPLES = 10
-
 _FEATURES = ("orders", "orders_in_half_year", "orders_in_year", "months_since_last", "months_since_first")
 
 
@@ -43,13 +40,13 @@ def buyer_outcomes(orders: DataFrame, cutoff: date, horizon_end: date) -> DataFr
     )
 
 
-def learned_score(outcomes: DataFrame) -> Column | None:
-    """The chance of buying again, by a logistic regression on ``buyer_outcomes``; None if they are too few."""
+def learned_score(outcomes: DataFrame) -> Column:
+    """The chance of buying again, by a regularised logistic regression on ``buyer_outcomes``."""
     label = F.col("bought_again").cast("double").alias("label")
     with cached(outcomes.select(array_to_vector(as_vector(_FEATURES)).alias("features"), label)) as examples:
-        if min(examples.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()) < MIN_EXAMPLES:
-            return None
-        model = LogisticRegression(regParam=0.01, maxIter=25).fit(examples)
+        if min(examples.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()) == 0:
+            raise ValueError("nothing to learn from: the earlier orders lack buyers who did, or who did not, buy again")
+        model = logistic_regression(examples, regParam=0.01)
     # Rounding removes the noise that the order of the rows leaves in the last digits, so reruns score alike.
     log_odds = dot_product(_FEATURES, model.coefficients.toArray().round(6)) + round(model.intercept, 6)
     return 1 / (1 + F.exp(-log_odds))
@@ -60,13 +57,16 @@ def repeat_purchase_propensity(
 ) -> DataFrame:
     """Each buyer's chance, as seen six months before the run date, of buying again by then, and whether they did.
 
-    The model learns from the six months before that, so nothing later can affect a score. Where that earlier
-    period has too few examples, buyers are taken to go on ordering at their past rate.
+    The model learns from the six months before that, so nothing later can affect a score. If the orders reach back
+    less than a year, it learns from the later half of their history, and its chances are compounded to six months.
     """
     orders = read_table(spark, source, "order_history")
     cutoff = add_months(run_date, -months)
-    score = learned_score(buyer_outcomes(orders, add_months(cutoff, -months), cutoff))
-    if score is None:
-        score = 1 - F.exp(-F.col("past_orders") * months / ORDER_WINDOW_MONTHS)
+    history = orders_of_known_buyers(orders, lookback(cutoff, ORDER_WINDOW_MONTHS))
+    score = F.lit(None).cast("double")
+    if first_day := history.agg(F.min("order_day")).first()[0]:
+        usual = cutoff - add_months(cutoff, -months)
+        horizon = min(usual, (cutoff - first_day) / 2)
+        score = 1 - F.pow(1 - learned_score(buyer_outcomes(orders, cutoff - horizon, cutoff)), usual / horizon)
     buyers = buyer_outcomes(orders, cutoff, run_date)
     return buyers.select("prnts_cstmr_id", "past_orders", "bought_again", score.alias("score"))

@@ -4,25 +4,22 @@ The centres are a small model whose size is checked. Scoring is then a projectio
 join and no shuffle, and works on streams as it does on tables.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from typing import Literal, NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinseg.functions.numeric import all_finite, as_vector, finite, with_squared_distances
-from kinseg.operators.kernels import nearest, to_matrix
+from kinseg.functions.numeric import all_finite, finite
 from kinseg.operators.local import collect_bounded, doubles, small_frame
 
 # The most means, segments times features, that a model may hold: 16 MB of doubles.
 MAX_MEANS = 2_000_000
-# Up to this many means are compiled into the query. The JVM would leave a larger generated method uncompiled.
-MAX_COMPILED_MEANS = 64
 
+_MODEL = "array<struct<cluster: int, label: int, means: array<double>>>"
 _CANDIDATES = "array<struct<squared_distance: double, cluster: int, cluster_label: int>>"
 
 
@@ -71,21 +68,22 @@ def segment_centres(df: DataFrame, label: str, features: Sequence[str]) -> Centr
     return Centres(tuple(features), tuple(Centre(place, row[0], row[1], row[2:]) for place, row in enumerate(rows)))
 
 
-def _vectorised_candidates(centres: list[Centre], vector: Column, scales: Sequence[float] | None, count: int) -> Column:
-    """The nearest centres of a vector, found with NumPy. A null vector has none."""
-    divisors = np.array(scales or 1.0)
-    means = np.array([centre.means for centre in centres]) / divisors
-    names = np.array([(centre.cluster, centre.label) for centre in centres], dtype=np.int32)
+def _candidates(centres: Sequence[Centre], squared_distance: str) -> str:
+    """SQL for an array with each centre's ``squared_distance``, which is SQL that can use ``_centre.means``.
+
+    Spark folds the centres into one constant, so the expression is the same size for any number of them.
+    """
+    model = json.dumps([centre._asdict() for centre in centres])
+    fields = f"{squared_distance} AS squared_distance, _centre.cluster AS cluster, _centre.label AS cluster_label"
+    return f"transform(from_json('{model}', '{_MODEL}'), _centre -> struct({fields}))"
 
-    @F.arrow_udf(_CANDIDATES)
-    def nearest_centres(vectors: pa.Array) -> pa.Array:
-        positions, squares = nearest(to_matrix(vectors.drop_null(), means.shape[1]) / divisors, means, count)
-        fields = [squares.ravel(), *names[positions.ravel()].T]
-        found = pa.StructArray.from_arrays(fields, ["squared_distance", "cluster", "cluster_label"])
-        ends = np.cumsum(vectors.is_valid().to_numpy(zero_copy_only=False)) * positions.shape[1]
-        return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), found)
 
-    return nearest_centres(vector)
+def candidates_sql(centres: Centres, scales: Sequence[float] | None = None) -> str:
+    """SQL for a row's ``squared_distance``, ``cluster`` and ``cluster_label`` of every usable centre, as an array."""
+    gaps = [f"`{name}` - _centre.means[{place}]" for place, name in enumerate(centres.features)]
+    if scales:
+        gaps = [f"({gap}) / double('{float(scale)!r}')" for gap, scale in zip(gaps, scales, strict=True)]
+    return _candidates(centres.require_usable(), " + ".join(f"pow({gap}, 2)" for gap in gaps))
 
 
 def with_nearest_centres(
@@ -96,18 +94,8 @@ def with_nearest_centres(
     Ties go to the lowest cluster. With ``scales``, each feature's difference is divided by its scale. The
     result is meaningful only for rows without a missing feature.
     """
-    usable, features = centres.require_usable(), centres.features
-    if len(usable) * len(features) > MAX_COMPILED_MEANS:
-        vector = F.when(all_finite(df, features), as_vector(features))
-        return df.withColumn(alias, _vectorised_candidates(usable, vector, scales, count))
-    clusters, labels, _, means = zip(*usable, strict=True)
-    candidates = F.arrays_zip(
-        F.col(alias).alias("squared_distance"),
-        F.lit(list(clusters)).alias("cluster"),
-        F.lit(list(labels)).alias("cluster_label"),
-    )
-    best = F.array(F.array_min(candidates)) if count == 1 else F.slice(F.sort_array(candidates), 1, count)
-    return with_squared_distances(df, features, means, alias, scales or 1.0).withColumn(alias, best)
+    candidates = F.expr(candidates_sql(centres, scales))
+    return df.withColumn(alias, F.slice(F.sort_array(candidates), 1, count))
 
 
 def _assignment(candidates: DataFrame, scorable: Column | None = None) -> DataFrame:
@@ -171,5 +159,7 @@ def assign_nearest_vector(df: DataFrame, centres: list[Centre], vector: str) ->
     """Like ``assign_nearest`` for an array column. Gives nulls for a broken vector, or if there is no centre."""
     if not centres:
         return _unassigned(df)
-    whole = F.when(_is_whole_vector(vector, len(centres[0].means)), F.col(vector))
-    return _assignment(df.withColumn("_nearest", _vectorised_candidates(centres, whole, None, 1)))
+    gaps = f"zip_with(`{vector}`, _centre.means, (own, mean) -> own - mean)"
+    candidates = F.expr(_candidates(centres, f"aggregate({gaps}, 0D, (total, gap) -> total + gap * gap)"))
+    whole = _is_whole_vector(vector, len(centres[0].means))
+    return _assignment(df.withColumn("_nearest", F.array(F.array_min(candidates))), whole)

@@ -23,12 +23,6 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
-def to_vectors(matrix: np.ndarray) -> pa.Array:
-    """A matrix as a column of arrays."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
-
 def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Squared distances, points by centres, summed feature by feature so that equal distances come out equal."""
     total = np.zeros((len(points), len(centres)), dtype=np.result_type(points, centres))

@@ -4,18 +4,18 @@ Spark ML's ``KMeans`` can do neither: it picks its own start, and fits one model
 """
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
-from kinseg.operators.kernels import nearest, ship_with_tasks, squared_distances, sum_by
+from kinseg.operators.kernels import nearest, ship_with_tasks, sum_by
 from kinseg.operators.points import Points
 
-MAX_PASSES = 100
-_SKETCH_RESTARTS = 3
-_SKETCH_PASSES = 25
-# Up to this many centres, exact ties go to the first; beyond, speed matters more than how a tie falls.
-_MAX_EXACT_CENTRES = 256
+MAX_PASSES = 1000
+# Seeding draws this many points for each wanted centre, in each of its passes.
+_OVERSAMPLING, _SEEDING_PASSES = 8, 4
+_RESTARTS = 8
 
 
 class Assignment(NamedTuple):
@@ -41,9 +41,13 @@ class Assignment(NamedTuple):
         """By how much moving the centres to the means would lower the cost."""
         return float(self.n_rows @ np.square(self.steps).sum(axis=1))
 
+    def has_settled(self, tolerance: float) -> bool:
+        """Whether moving would gain at most ``tolerance`` of the cost, or is too small a step for a double."""
+        return self.gain <= tolerance * self.cost or np.array_equal(self.means, self.centres)
+
 
 def _tally(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    positions, squares = nearest(points, centres, fast=len(centres) > _MAX_EXACT_CENTRES)
+    positions, squares = nearest(points, centres)
     chosen = positions[:, 0]
     columns = np.column_stack([np.ones(len(points)), squares, points - centres[chosen]])
     return sum_by(chosen, columns * weights[:, None], len(centres))
@@ -63,35 +67,61 @@ def assign(points: Points, models: Sequence[np.ndarray]) -> list[Assignment]:
     return [_assignment(*pair) for pair in zip(models, np.split(tallies, ends[:-1]), strict=True)]
 
 
+def refine(points: Points, start: np.ndarray, passes: int) -> Assignment:
+    """The last of a fixed number of passes, between which the centres move to their means."""
+    (fit,) = assign(points, [start])
+    for _ in range(passes - 1):
+        if fit.gain > 0:
+            (fit,) = assign(points, [fit.means])
+    return fit
+
+
 def settle(
     points: Points, starts: Sequence[np.ndarray], tolerance: float, max_passes: int = MAX_PASSES
 ) -> list[Assignment]:
-    """Move each model's centres to their means until that gains at most ``tolerance`` of its cost."""
-    fits = assign(points, starts)
-    for _ in range(max_passes - 1):
-        moving = [place for place, fit in enumerate(fits) if fit.gain > tolerance * fit.cost]
-        if not moving:
-            break
+    """Move each model's centres to their means until that gains at most ``tolerance`` of its cost, or fail."""
+    fits, n_passes = assign(points, starts), 1
+    while moving := [place for place, fit in enumerate(fits) if not fit.has_settled(tolerance)]:
+        if (n_passes := n_passes + 1) > max_passes:
+            raise ArithmeticError(f"k-means has not settled after {max_passes} passes")
         for place, fit in zip(moving, assign(points, [fits[place].means for place in moving]), strict=True):
             fits[place] = fit
     return fits
 
 
-def add_centre(sketch: np.ndarray, weights: np.ndarray, centres: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """The centres and one more point of the sketch, drawn in proportion to what it costs now (k-means++)."""
-    odds = weights * squared_distances(sketch, centres).min(axis=1) if len(centres) else weights
-    return np.vstack([centres, sketch[random.choice(len(sketch), p=odds / odds.sum())]])
+def _cost_of_each(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return nearest(points, centres)[1][:, 0] if len(centres) else np.ones(len(points))
+
+
+def seed_candidates(points: Points, k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Candidates for up to ``k`` centres, and how many rows each stands for (k-means||, Bahmani et al., 2012).
+
+    Each pass over all points draws more of them by their squared distance to those drawn so far, so a small but
+    remote group is found in a table of any size.
+    """
+    candidates = np.empty((0, len(points.features)))
+    for number in range(_SEEDING_PASSES):
+        drawn = points.draw(_OVERSAMPLING * k, partial(_cost_of_each, centres=candidates), seed + number)
+        candidates = np.vstack([candidates, drawn])
+    return candidates, assign(points, [candidates])[0].n_rows
+
+
+def add_centre(
+    candidates: np.ndarray, weights: np.ndarray, centres: np.ndarray, random: np.random.Generator
+) -> np.ndarray:
+    """The centres and one more candidate, drawn in proportion to what it costs now (k-means++)."""
+    odds = weights * _cost_of_each(candidates, centres)
+    return np.vstack([centres, candidates[random.choice(len(candidates), p=odds / odds.sum())]])
 
 
-def starting_centres(sketch: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """A good start for ``k`` centres, worked out on a sketch so that few passes over all points remain."""
+def starting_centres(candidates: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """The weighted candidates reduced to ``k`` centres, as the best of a few tries."""
     tries = []
-    for _ in range(_SKETCH_RESTARTS):
-        centres = sketch[:0]
+    for _ in range(_RESTARTS):
+        centres = candidates[:0]
         while len(centres) < k:
-            centres = add_centre(sketch, weights, centres, random)
-        for _ in range(_SKETCH_PASSES):
-            fit = _assignment(centres, _tally(sketch, weights, centres))
+            centres = add_centre(candidates, weights, centres, random)
+        while not (fit := _assignment(centres, _tally(candidates, weights, centres))).has_settled(1e-9):
             centres = fit.means
         tries.append(fit)
     return min(tries, key=lambda fit: fit.cost).means

@@ -1,8 +1,9 @@
-"""A non-linear map of any number of rows: t-SNE through landmarks.
+"""A non-linear map of any number of rows: t-SNE within nested cells.
 
-Plain t-SNE (van der Maaten and Hinton, 2008) compares all rows with each other in one process. Here k-means
-passes over all rows condense them into a fixed number of landmarks, only those are laid out, and every row
-is then placed among its nearest landmarks by the task that reads it.
+Plain t-SNE (van der Maaten and Hinton, 2008) compares all rows with each other in one process. Here the rows are
+divided into cells of similar rows, and crowded cells again, until every cell is small. A task lays out the
+subcells of one cell, or the rows of one small cell, within the disc of the map that this cell was given. So every
+row takes part in a layout, the depth grows with the table, and no task or driver sees more than one cell.
 """
 
 from collections.abc import Sequence
@@ -13,24 +14,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinseg.functions.numeric import as_vector
-from kinseg.operators.kernels import nearest, ship_with_tasks, squared_distances, to_matrix, to_vectors
-from kinseg.operators.kmeans import settle
-from kinseg.operators.points import cached_points
+from kinseg.operators.kernels import ship_with_tasks, squared_distances, to_matrix
+from kinseg.operators.relational import skew_join, top_per_group, union_all
 from kinseg.operators.scaling import Scaler
+from kinseg.session import save_scratch
 
-LANDMARKS = 400
-_LANDMARK_PASSES = 3
-_LAYOUT_PERPLEXITY, _LAYOUT_STEPS, _EXAGGERATED_STEPS, _EXAGGERATION = 12, 400, 100, 8
-_ROW_ANCHORS, _ROW_PERPLEXITY, _ROW_STEPS = 6, 2.5, 8
+CELL_ROWS = 400
+FAN_OUT = 48
+_PERPLEXITY, _STEPS, _EXAGGERATED_STEPS, _EXAGGERATION = 10, 120, 30, 4
+_DISCS = "cell long, x double, y double, radius double"
 
 
 def _affinities(squares: np.ndarray, perplexity: float) -> np.ndarray:
     """Row-wise Gaussian weights of squared distances, each row spread over about ``perplexity`` neighbours."""
     excess = squares - squares.min(axis=1, keepdims=True)
-    excess /= np.maximum(excess.mean(axis=1, keepdims=True), 1e-300)
-    log_precision = np.zeros((len(squares), 1))
-    for stride in 8 * 0.5 ** np.arange(14):
-        energy = excess * np.exp(log_precision)
+    excess = np.float32(excess / np.maximum(excess.mean(axis=1, keepdims=True), 1e-300))
+    log_precision = np.zeros((len(squares), 1), dtype=np.float32)
+    for stride in 4 * 0.5 ** np.arange(8):
+        energy = np.minimum(excess * np.exp(log_precision), 30)
         weights = np.exp(-energy)
         total = weights.sum(axis=1, keepdims=True)
         entropy = np.log(total) + (weights * energy).sum(axis=1, keepdims=True) / total
@@ -38,54 +39,92 @@ def _affinities(squares: np.ndarray, perplexity: float) -> np.ndarray:
     return weights / total
 
 
-def _lay_out(landmarks: np.ndarray) -> np.ndarray:
-    """The t-SNE positions of the landmarks, started from their principal axes so that no chance is involved."""
-    count = len(landmarks)
+def _t_sne(points: np.ndarray) -> np.ndarray:
+    """Positions within the unit disc, started from the points' principal axes so that no chance is involved."""
+    count = len(points)
     if count == 1:
         return np.zeros((1, 2))
     others = ~np.eye(count, dtype=bool)
-    squares = squared_distances(landmarks, landmarks)[others].reshape(count, -1)
-    attraction = np.zeros((count, count))
-    attraction[others] = _affinities(squares, min(_LAYOUT_PERPLEXITY, count / 2)).ravel()
-    attraction = np.float32((attraction + attraction.T) / (2 * count))
+    squares = squared_distances(points, points)[others].reshape(count, -1)
+    attraction = np.zeros((count, count), dtype=np.float32)
+    attraction[others] = _affinities(squares, min(_PERPLEXITY, count / 2)).ravel()
+    attraction = (attraction + attraction.T) / (2 * count)
 
-    positions = np.float32(np.linalg.svd(landmarks - landmarks.mean(axis=0), full_matrices=False).U[:, :2] * 0.01)
+    positions = np.float32(np.linalg.svd(points - points.mean(axis=0), full_matrices=False).U[:, :2] * 0.1)
     velocity = np.zeros_like(positions)
-    for step in range(_LAYOUT_STEPS):
+    for step in range(_STEPS):
         exaggeration = _EXAGGERATION if step < _EXAGGERATED_STEPS else 1
-        closeness = others / (1 + squared_distances(positions, positions))
-        forces = (exaggeration * attraction - closeness / closeness.sum()) * closeness
-        gradient = forces.sum(axis=1, keepdims=True) * positions - forces @ positions
-        velocity = 0.8 * velocity - count / exaggeration * gradient
+        lengths = np.square(positions).sum(axis=1, keepdims=True) + 0.5
+        closeness = np.hstack([-2 * positions, lengths, lengths**0]) @ np.hstack([positions, lengths**0, lengths]).T
+        np.reciprocal(closeness, out=closeness)
+        np.fill_diagonal(closeness, 0)
+        forces = closeness * (attraction - closeness * (1 / (exaggeration * closeness.sum())))
+        pulls = forces @ np.hstack([positions, lengths**0])
+        velocity = 0.8 * velocity - count * (pulls[:, 2:] * positions - pulls[:, :2])
         positions = positions + velocity
-    return positions - positions.mean(axis=0)
-
-
-def _place(rows: np.ndarray, landmarks: np.ndarray, layout: np.ndarray) -> np.ndarray:
-    """Each row's position: it starts on its nearest landmark and follows the pull of the next few."""
-    anchors, squares = nearest(rows, landmarks, _ROW_ANCHORS, fast=True)
-    affinities, spots = _affinities(squares, _ROW_PERPLEXITY), layout[anchors]
-    positions = spots[:, 0]
-    for _ in range(_ROW_STEPS):
-        pulls = affinities / (1 + np.square(spots - positions[:, None]).sum(axis=2))
-        positions = np.einsum("ij,ijk->ik", pulls, spots) / pulls.sum(axis=1, keepdims=True)
-    return positions
-
-
-def neighbour_map(df: DataFrame, features: Sequence[str], n_landmarks: int = LANDMARKS) -> DataFrame:
-    """Replace the features by ``x`` and ``y``, such that rows with similar standardised features lie close."""
-    scaler = Scaler.fit(df, features)
-    with cached_points(df, features, scaler) as points:
-        start = points.sketch(n_landmarks)[0] if points.n_distinct else np.zeros((1, len(features)))
-        landmarks = settle(points, [start], 0.0, _LANDMARK_PASSES)[0].means
-    layout = _lay_out(landmarks)
-
-    @F.arrow_udf("array<double>")
-    def place(vectors: pa.Array) -> pa.Array:
-        return to_vectors(_place(to_matrix(vectors, len(features)), landmarks, layout))
-
-    placed = scaler.centre(df).withColumn("_position", place(as_vector(features)))
-    return placed.withColumns({"x": F.get("_position", 0), "y": F.get("_position", 1)}).drop("_position", *features)
+    centred = np.float64(positions - positions.mean(axis=0))
+    return centred / max(np.linalg.norm(centred, axis=1).max(), 1e-300)
+
+
+def _lay_out(members: pa.Table) -> pa.Table:
+    """A disc for each member of a cell, inside the cell's own disc and clear of the others."""
+    members = members.sort_by("id")
+    positions = _t_sne(to_matrix(members["vector"], len(members["vector"][0])))
+    gaps = squared_distances(positions, positions) + 4 * np.eye(len(positions))
+    radii = np.sqrt(gaps.min(axis=1)) / 2
+    scale = members["radius"][0].as_py() / (np.linalg.norm(positions, axis=1) + radii).max()
+    x, y = (members[axis][0].as_py() + scale * offsets for axis, offsets in zip("xy", positions.T, strict=True))
+    return pa.table({"cell": members["id"], "x": x, "y": y, "radius": scale * radii})
+
+
+def _discs_of(members: DataFrame, discs: DataFrame) -> DataFrame:
+    return members.select("cell", "id", "vector").join(discs, "cell").groupBy("cell").applyInArrow(_lay_out, _DISCS)
+
+
+def _to_nearest(points: DataFrame, centres: DataFrame, width: int) -> DataFrame:
+    """Add each point's ``subcell``: the id of the nearest of the ``centres`` in its cell."""
+    choices = centres.groupBy("cell").agg(F.collect_list(F.struct("id", "vector")).alias("choices"))
+    squares = " + ".join(f"pow(vector[{at}] - choice.vector[{at}], 2)" for at in range(width))
+    nearest = F.expr(f"array_min(transform(choices, choice -> struct({squares} AS squares, choice.id AS id))).id")
+    return skew_join(points, choices, ["cell"]).select("id", "vector", "cell", nearest.alias("subcell"))
+
+
+def _subcells(assigned: DataFrame, width: int) -> DataFrame:
+    mean = F.expr(f"array({', '.join(f'avg(vector[{at}])' for at in range(width))})")
+    return assigned.groupBy("cell", F.col("subcell").alias("id")).agg(mean.alias("vector"), F.count("*").alias("size"))
+
+
+def _divide(points: DataFrame, width: int, cell_rows: int) -> DataFrame:
+    """Divide each cell around points drawn by their hashes, and improve that by a k-means step."""
+    drawn = top_per_group(points, ["cell"], [F.xxhash64("cell", "id")], FAN_OUT, "draw")
+    pivots = drawn.where((F.col("draw") - 1) * cell_rows < 3 * F.col("size")).withColumn("id", F.xxhash64("cell", "id"))
+    return save_scratch(_to_nearest(points, _subcells(_to_nearest(points, pivots, width), width), width))
+
+
+def neighbour_map(df: DataFrame, features: Sequence[str], cell_rows: int = CELL_ROWS) -> DataFrame:
+    """Replace the features by ``x`` and ``y`` in the unit disc, such that similar standardised rows lie close.
+
+    Equal rows share a position.
+    """
+    # Rounding keeps the scaler's last digits, which differ from run to run, out of the hashes.
+    vector = F.transform(as_vector(features), lambda value: F.rint(value * 1e6) / 1e6 + 0.0)
+    scaled = Scaler.fit(df, features).centre(df).withColumn("vector", vector).drop(*features)
+    rows = save_scratch(scaled.withColumn("id", F.xxhash64("vector")))
+    points = save_scratch(rows.select("id", "vector", F.lit(0).cast("long").alias("cell")).distinct())
+    sizes, largest = points.groupBy("cell").agg(F.count("*").alias("size")), points.count()
+    discs = df.sparkSession.range(0, 1, 1, 1).selectExpr("id AS cell", "0D AS x", "0D AS y", "1D AS radius")
+    placed = []
+    while True:
+        sized = skew_join(points, sizes, ["cell"])
+        placed.append(_discs_of(sized.where(F.col("size") <= cell_rows), discs))
+        if largest <= cell_rows:
+            positions = union_all(placed).select(F.col("cell").alias("id"), "x", "y")
+            return rows.join(positions, "id").drop("id", "vector")
+        assigned = _divide(sized.where(F.col("size") > cell_rows), len(features), cell_rows)
+        subcells = save_scratch(_subcells(assigned, len(features)))
+        discs = save_scratch(_discs_of(subcells, discs))
+        points = assigned.select("id", "vector", F.col("subcell").alias("cell"))
+        sizes, largest = subcells.select(F.col("id").alias("cell"), "size"), subcells.agg(F.max("size")).first()[0]
 
 
 ship_with_tasks(__name__)

@@ -5,6 +5,7 @@ row keeps track of its nearest few pivots as they multiply, and is finally compa
 cells. The pivots stay in a DataFrame, so nothing that grows with the data is broadcast or collected.
 """
 
+import math
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -23,13 +24,13 @@ _FOUND = "array<struct<distance: double, target: string>>"
 class SearchEffort:
     """Trades time for recall. A row is compared with the members of ``probes`` cells of about ``cell_size`` rows.
 
-    Cells are divided, into at most ``fan_out`` at a time, while any has more than ``max_cell_size`` members. A
-    task compares one cell's members with about ``rows_per_group`` rows.
+    A table of any size is divided, into at most ``fan_out`` cells at a time, and again while any cell has more than
+    ``max_cell_size`` members. A task compares one cell's members with about ``rows_per_group`` rows.
     """
 
     probes: int = 16
     cell_size: int = 512
-    max_cell_size: int = 8192
+    max_cell_size: int = 4096
     fan_out: int = 256
     rows_per_group: int = 4096
 
@@ -95,9 +96,13 @@ def nearest_neighbours(points: DataFrame, k: int, effort: SearchEffort = SearchE
     copies = top_per_group(fingerprints, ["fingerprint"], ["id"], k + 1, "copy").select("id", "copy")
     one_cell = F.array(F.struct(F.lit(0.0).alias("distance"), F.lit("").alias("target")))
     rows = save_scratch(points.join(copies, "id", "left").withColumn("found", one_cell))
-    while not _cell_sizes(_members(rows)).where(F.col("size") > effort.max_cell_size).isEmpty():
+    largest = math.inf
+    while largest > effort.max_cell_size:
         routes = _search(rows, _finer_pivots(_members(rows), effort), effort.probes, effort)
         rows = save_scratch(rows.drop("found").join(routes, "id"))
+        before, largest = largest, _cell_sizes(_members(rows)).agg(F.max("size")).first()[0] or 0
+        if largest == before:
+            raise ArithmeticError(f"a cell of {largest} nearly equal vectors cannot be divided")
 
     others = F.slice(F.filter("found", lambda match: match.target != F.col("id")), 1, k)
     ranked = _search(rows, _members(rows), k + 1, effort).select("id", F.posexplode(others))

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinseg.operators.local import doubles
 from kinseg.operators.scaling import Scaler
 from kinseg.session import cached
 
@@ -46,18 +47,26 @@ class Points:
             result[cell] = value
         return result.reshape(shape)
 
-    def sketch(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """At most ``size`` different points, with weights that stand for the whole set, to start a method from.
+    def draw(self, count: int, odds: Callable[[np.ndarray], np.ndarray], seed: int) -> np.ndarray:
+        """Up to ``count`` different points, drawn from all in proportion to their weight times their ``odds``.
 
-        This is priority sampling (Duffield, Lund and Thorup, 2007) with hashes for random numbers, so the
-        choice does not depend on the order or partitioning of the rows.
+        Every point waits an exponentially distributed time, and the first ones win. The random numbers are hashes,
+        so the draw does not depend on the order or partitioning of the rows.
         """
-        uniform = (F.pmod("_hash", F.lit(1 << 52)) + 1) / float(1 << 52)
-        ticketed = self._weighted.select(*self.features, "_weight", (uniform / F.col("_weight")).alias("_ticket"))
-        likely = ticketed.where(F.col("_ticket") * self.n_distinct <= 2 * size + 100)
-        rows = np.array(likely.orderBy("_ticket").limit(size + 1).collect()).reshape(-1, len(self.features) + 2)
-        least_weight = 1 / rows[size, -1] if len(rows) > size else 0.0
-        return rows[:size, :-2], np.maximum(rows[:size, -2], least_weight)
+        names = [*self.features, "_wait"]
+
+        def first_of_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                columns = np.array([column.to_numpy() for column in batch.columns])
+                rates = odds(columns[:-1].T)
+                columns = columns[:, rates > 0]
+                columns[-1] /= rates[rates > 0]
+                yield pa.record_batch(list(columns[:, np.argsort(columns[-1])[:count]]), names)
+
+        uniform = (F.pmod(F.xxhash64("_hash", F.lit(seed)), F.lit(1 << 52)) + 1) / float(1 << 52)
+        waiting = self._weighted.select(*self.features, (-F.log(uniform) / F.col("_weight")).alias("_wait"))
+        winners = waiting.mapInArrow(first_of_each_batch, doubles(names)).orderBy("_wait").limit(count)
+        return np.array(winners.collect()).reshape(-1, len(names))[:, :-1]
 
 
 @contextmanager

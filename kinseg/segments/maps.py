@@ -7,7 +7,7 @@ from kinseg.domain import CHILDREN, PARENTS, Population
 from kinseg.operators.neighbour_map import neighbour_map
 from kinseg.operators.projection import project_2d
 from kinseg.segments.labelled import for_both_sets
-from kinseg.session import materialise, save_scratch
+from kinseg.session import save_scratch
 from kinseg.sources import Source, read_table
 
 
@@ -39,7 +39,7 @@ def projected_segment_centres(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def neighbour_map_2d(spark: SparkSession, source: Source) -> DataFrame:
-    """A t-SNE map of all rows of each labelled set, on which similar customers lie close together.
+    """A nested t-SNE map of all rows of each labelled set, on which similar customers lie close together.
 
     Each row has its own position, ``x`` and ``y``, and its segment's mean position, ``segment_x`` and
     ``segment_y``, which is null for an unlabelled row. The two populations have separate maps.
@@ -47,7 +47,7 @@ def neighbour_map_2d(spark: SparkSession, source: Source) -> DataFrame:
 
     def draw_map(labelled: DataFrame, population: Population) -> DataFrame:
         rows = labelled.select("row_id", F.col("cluster").alias("cluster_label"), *population.features)
-        positions = materialise(neighbour_map(rows, population.features))
+        positions = save_scratch(neighbour_map(rows, population.features))
         means = projected_centres(positions, "cluster_label").withColumnsRenamed({"x": "segment_x", "y": "segment_y"})
         # Once written, the means are known to be small, and the rows are not shuffled to meet them.
         mapped = positions.join(save_scratch(means), "cluster_label", "left")

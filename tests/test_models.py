@@ -5,11 +5,13 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from kinseg import models, plans, reports, segments
 from kinseg.domain import CHILDREN, PARENTS, POPULATIONS
 from kinseg.models.classifiers import predict_parent_labels
+from kinseg.models.fitting import logistic_regression
 from kinseg.sources import Location, SourceConfig
 from kinseg.statements import load_statements
 from tests.support import all_distances, matrix, read_rows, rows_of, sql_rows, standardised, write_table
@@ -189,9 +191,36 @@ def test_the_classifier_beats_the_nearest_centre_and_its_model_scores_profiles(s
 
 def test_no_row_is_predicted_by_a_model_that_saw_its_label(spark, tmp_path):
     rows = [{"row_id": n, **dict.fromkeys(PARENTS.features, float(n)), "cluster": 1 + (n > 30)} for n in range(60)]
-    loners = [{"row_id": 100 + n, **dict.fromkeys(PARENTS.features, -1e6), "cluster": 9} for n in range(20)]
+    loners = [{**rows[0], "row_id": 100 + n, name: -1e6, "cluster": 9 + n} for n, name in enumerate(PARENTS.features)]
     write_table(tmp_path, "parent_training", rows + loners)
-    assert models.parent_segment_classifier(spark, str(tmp_path)).where("predicted_label = 9").isEmpty()
+    predicted = models.parent_segment_classifier(spark, str(tmp_path))
+    assert predicted.where("given_label >= 9 AND predicted_label = given_label").isEmpty()
+
+
+def test_the_classifier_matches_the_nearest_centre_on_labels_that_came_from_k_means(spark, tiny_tables, tmp_path):
+    points = complete(matrix(read_rows(tiny_tables, "parent_training"), PARENTS.scoring_features))
+    means = points[:4]
+    for _ in range(200):
+        labels = all_distances(means, points).argmin(axis=0)
+        means = np.array([points[labels == label].mean(axis=0) for label in range(4)])
+    rows = [dict(zip(PARENTS.scoring_features, point, strict=True)) for point in points]
+    write_table(tmp_path, "parent_training", [{**row, "row_id": n, "cluster": labels[n]} for n, row in enumerate(rows)])
+    result = models.parent_segment_classifier(spark, str(tmp_path), str(tmp_path))
+    _, given, by_centre, predicted = np.array(rows_of(result)).T
+
+    # The only rows that may be lost are those whose own pull on their centre is what makes it the nearest.
+    sizes, (nearest, second, *_) = np.bincount(labels)[labels], np.sort(all_distances(means, points), axis=0)
+    assert (by_centre == given).all() and ((predicted == given) == (nearest * sizes <= second * (sizes - 1))).all()
+    assert (predicted == given).mean() > 0.99
+    saved = predict_parent_labels(spark.read.parquet(f"{tmp_path}/parent_training.parquet"), f"{tmp_path}/model")
+    assert saved.where("predicted_label <> cluster").isEmpty()
+
+
+def test_a_regression_that_has_not_converged_is_an_error(spark):
+    features = array_to_vector(F.array("id")).alias("features")
+    examples = spark.range(100).select(features, F.expr("double(id > 20) AS label"))
+    with pytest.raises(ArithmeticError, match="not converged"):
+        logistic_regression(examples, max_iterations=2)
 
 
 def test_the_classifier_learns_an_unusual_row_that_makes_up_a_third_of_the_set(spark, tmp_path):
@@ -230,6 +259,16 @@ def test_propensity_ranks_buyers_better_than_their_order_count(spark, sample_tab
     assert area_under_curve(scores, outcomes) > area_under_curve(past_orders, outcomes)
 
 
+def test_propensity_is_learned_from_a_short_history_or_fails_clearly(spark, sample_tables, tmp_path):
+    orders = [row for row in read_rows(sample_tables, "order_history") if (row["prf_ymd"] or "") >= "20230813"]
+    write_table(tmp_path / "short", "order_history", orders)
+    scored = models.repeat_purchase_propensity(spark, f"{tmp_path}/short").toPandas()
+    assert scored[scored.past_orders == 1].score.nunique() > 10 and scored.score.between(0, 1).all()
+    write_table(tmp_path / "one day", "order_history", [{**row, "prf_ymd": "20240101"} for row in orders])
+    with pytest.raises(ValueError, match="nothing to learn from"):
+        models.repeat_purchase_propensity(spark, f"{tmp_path}/one day")
+
+
 def read_books(folder: str) -> tuple[dict[str, set], dict[str, set]]:
     """Each login's catalogued books up to the held-out month, and within it."""
     catalogue = {row["book_cd"] for row in read_rows(folder, "book_catalog")}

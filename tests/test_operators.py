@@ -12,13 +12,15 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from kinseg.operators import centres as centres_module
 from kinseg.operators.centres import assign_nearest, segment_centres, with_nearest_centres
 from kinseg.operators.components import component_roots
-from kinseg.operators.local import collect_bounded, small_frame
+from kinseg.operators.kmeans import seed_candidates, settle, starting_centres
+from kinseg.operators.local import collect_bounded, doubles, small_frame
 from kinseg.operators.medians import geometric_medians
+from kinseg.operators.neighbour_map import neighbour_map
 from kinseg.operators.neighbours import SearchEffort, nearest_neighbours
 from kinseg.operators.overlaps import Blocking, shared_owners
+from kinseg.operators.points import cached_points
 from kinseg.operators.projection import principal_axes
 from kinseg.operators.ranks import exact_median, quantile_edges, value_ranks
 from kinseg.operators.reach import customer_reach
@@ -78,10 +80,9 @@ def test_spread_is_exact_for_constants_and_stable_far_from_zero(spark):
     assert stats["far"].sd == pytest.approx(0.5, rel=1e-4)
 
 
-@pytest.fixture(params=[1000, 0], ids=["compiled", "vectorised"])
-def centres(request, spark, monkeypatch):
+@pytest.fixture
+def centres(spark):
     """Centres (0, 0) and (2, 0), with one that has no y between them."""
-    monkeypatch.setattr(centres_module, "MAX_COMPILED_MEANS", request.param)
     labelled = [(10, 2.0, 0.0), (10, math.nan, 0.0), (2, 0.0, 0.0), (5, 1.0, None), (None, 50.0, 50.0)]
     return segment_centres(small_frame(spark, labelled, "label int, x double, y double"), "label", ["x", "y"])
 
@@ -194,6 +195,24 @@ def test_with_few_points_all_others_are_neighbours(spark):
     assert nearest_neighbours(points.limit(1), 10).isEmpty()
 
 
+def test_k_means_starts_from_all_rows_and_fails_if_it_does_not_settle(spark):
+    rows = spark.range(30_000).selectExpr("if(id = 12345, 1e9, id) AS x")
+    with cached_points(rows, ["x"]) as points:
+        candidates, weights = seed_candidates(points, 2, seed=1)
+        assert weights.sum() == 30_000 and 1e9 in starting_centres(candidates, weights, 2, np.random.default_rng(0))
+        with pytest.raises(ArithmeticError, match="not settled"):
+            settle(points, [np.array([[0.0], [1.0], [1e9]])], 1e-6, max_passes=2)
+
+
+@pytest.mark.parametrize("n_rows", [2000, 20_000])
+def test_the_map_keeps_neighbours_as_the_table_grows(spark, n_rows):
+    points = np.random.default_rng(3).normal(size=(n_rows, 5))
+    table = small_frame(spark, [(n, *row) for n, row in enumerate(points)], "n int, " + doubles("abcde"))
+    positions = np.array(rows_of(neighbour_map(table, list("abcde"))))[:, 1:]
+    near, near_on_map = (all_distances(each[:200], each).argsort(axis=1)[:, 1:11] for each in (points, positions))
+    assert np.mean([len(set(one) & set(other)) / 10 for one, other in zip(near, near_on_map, strict=True)]) > 0.35
+
+
 def test_geometric_medians_of_shapes_with_a_known_answer(spark):
     line = [(float(step**3), 0.0) for step in range(101)]
     shapes = {

@@ -6,12 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from kinseg import features, reports
-from kinseg.domain import DEFAULT_RUN_DATE, PARENTS
+from kinseg.domain import CHILDREN, DEFAULT_RUN_DATE
 from kinseg.features.profile import complete_profiles
-from kinseg.operators.centres import assign_nearest
+from kinseg.operators.centres import assign_nearest, segment_centres
 from kinseg.operators.neighbours import nearest_neighbours
 from kinseg.operators.relational import skew_join, top_per_group
-from kinseg.segments.labelled import centres_of
 from kinseg.session import cached
 from kinseg.sources import Tables
 from kinseg.sources.stored import KeyedTable
@@ -47,10 +46,12 @@ def test_the_profile_joins_reuse_the_shuffles_of_its_aggregations(spark, tiny_ta
     assert "SinglePartition" not in plan
 
 
-def test_scoring_is_a_projection_in_the_jvm(spark, tiny_tables):
-    tables = Tables(spark, tiny_tables)
-    plan = final_plan(assign_nearest(tables["parent_training"], centres_of(tables, PARENTS), invalid="skip"))
-    assert not re.search("Exchange|Join|Python", plan)
+@pytest.mark.parametrize("n_labels", [7, 300])
+def test_scoring_is_a_projection_in_the_jvm_with_constant_centres(spark, n_labels):
+    rows = spark.range(600).selectExpr(f"int(id % {n_labels}) AS label", *[f"label AS {f}" for f in CHILDREN.features])
+    scored = assign_nearest(rows, segment_centres(rows, "label", CHILDREN.features), invalid="skip")
+    assert not re.search("Exchange|Join|Python|(?i:json)", final_plan(scored))
+    assert scored.where("cluster_label = label AND distance = 0").count() == 600
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
