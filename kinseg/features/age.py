@@ -27,4 +27,4 @@ def parent_ages(versions: DataFrame, contracts: DataFrame, run_date: date) -> Da
 
 def parent_age(spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The age in whole years of every parent who holds a qualifying contract for a child."""
-    return parent_ages(*Tables(spark, source).require("customer_versions", "family_contracts"), run_date)
+    return parent_ages(*Tables(spark, source).require("customer_versions", "child_contracts"), run_date)

@@ -17,7 +17,7 @@ from kinseg.functions.text import query_param, without_sentinel
 from kinseg.operators.relational import skew_join
 from kinseg.sources import Source, Tables
 
-ACTIVITY_LOOKUPS = ("menus", "materials", "member_links", "family_contracts")
+ACTIVITY_LOOKUPS = ("menus", "materials", "app_links", "memberships")
 
 
 def product_code() -> Column:
@@ -47,23 +47,20 @@ def live_memberships(contracts: DataFrame) -> DataFrame:
     return contracts.where(live).groupBy("prnts_cstmr_id").agg(F.count("*").alias("contract_rows"))
 
 
-def add_up_visits(totals: DataFrame, weight: str = "1") -> DataFrame:
-    """Combine partial visit totals into one row per parent, each counting as often as its ``weight`` says."""
+def add_up_visits(totals: DataFrame, key: str = "prnts_cstmr_id", weight: str = "1") -> DataFrame:
+    """Combine partial visit totals into one row per ``key``, each counting as often as its ``weight`` says."""
     counts = for_each(domain.VISIT_COUNTS, f"sum({{}} * {weight})")
-    return totals.groupBy("prnts_cstmr_id").agg(F.max("last_visit").alias("last_visit"), *counts)
+    return totals.groupBy(key).agg(F.max("last_visit").alias("last_visit"), *counts)
 
 
-def visit_totals(
-    visits: DataFrame, menus: DataFrame, materials: DataFrame, links: DataFrame, contracts: DataFrame, run_date: date
-) -> DataFrame:
-    """Each parent's ``last_visit`` and visit counts. Totals of different batches merge with ``add_up_visits``."""
+def count_visits(timed: DataFrame, menus: DataFrame, materials: DataFrame, *keys: Column) -> DataFrame:
+    """The ``last_visit`` and the visit counts per login, and per further ``keys``."""
     menu = F.col("menu_name")
-    per_login = (
-        timed_visits(visits, visit_window(run_date))
-        .join(named_menus(menus), "menu_code")
+    return (
+        timed.join(named_menus(menus), "menu_code")
         .withColumn("mno", product_code())
         .join(materials, "mno", "left")
-        .groupBy("user_seq")
+        .groupBy("user_seq", *keys)
         .agg(
             F.max("visit_ts").alias("last_visit"),
             F.count_if(menu == domain.HOME_MENU).alias("lounge_home_visit_count"),
@@ -72,11 +69,22 @@ def visit_totals(
             F.count_if(menu == domain.COACHING_MENU).alias("ai_reading_coaching_total"),
         )
     )
+
+
+def member_totals(per_login: DataFrame, links: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Each parent's ``last_visit`` and visit counts. Totals of different batches merge with ``add_up_visits``."""
     per_link = skew_join(link_counts(links, "user_seq", "prnts_cstmr_id"), per_login, ["user_seq"])
     members = add_up_visits(per_link, weight="links").join(live_memberships(contracts), "prnts_cstmr_id")
     return members.select("prnts_cstmr_id", "last_visit", *for_each(domain.VISIT_COUNTS, "{} * contract_rows"))
 
 
+def visit_totals(
+    visits: DataFrame, menus: DataFrame, materials: DataFrame, links: DataFrame, contracts: DataFrame, run_date: date
+) -> DataFrame:
+    """The ``member_totals`` of the visits that count on a run date."""
+    return member_totals(count_visits(timed_visits(visits, visit_window(run_date)), menus, materials), links, contracts)
+
+
 def activity_features(totals: DataFrame, run_date: date) -> DataFrame:
     """The five app features from ``visit_totals``."""
     idle_months = whole_months(F.col("last_visit"), run_date).alias("months_since_last_visit")

@@ -16,7 +16,10 @@ from kinseg.session import materialise
 from kinseg.sources import Source, Tables
 from kinseg.sources.sinks import preview
 
-PROFILE_SOURCES = ("order_history", "point_balances", "customer_versions", "menu_visits", *ACTIVITY_LOOKUPS)
+PROFILE_SOURCES = (
+    *("order_history", "point_balances", "customer_versions", "child_contracts", "menu_visits"),
+    *ACTIVITY_LOOKUPS,
+)
 
 
 def profile_parts(tables: Tables, run_date: date, hindsight: bool = False) -> dict[str, DataFrame]:
@@ -33,7 +36,7 @@ def profile_parts(tables: Tables, run_date: date, hindsight: bool = False) -> di
     return {
         "purchase": summarise_purchases(tables["order_history"], run_date, known),
         "points": points_held(balances),
-        "age": parent_ages(tables["customer_versions"], tables["family_contracts"], run_date),
+        "age": parent_ages(tables["customer_versions"], tables["child_contracts"], run_date),
         "activity": summarise_activity(tables, run_date),
     }
 

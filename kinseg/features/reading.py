@@ -20,7 +20,7 @@ from kinseg.functions.text import decimal_number
 from kinseg.operators.relational import skew_join
 from kinseg.sources import Source, Tables
 
-READING_SOURCES = ("child_actions", "book_catalog", "member_links")
+READING_SOURCES = ("child_actions", "book_catalog", "reader_links")
 
 _CODES = ("age_range", "gender", "privilege_code")
 _ACTION_COUNTS = ("ct_click", "ct_completed")
@@ -28,6 +28,12 @@ _BOOK_COUNTS = (*domain.CONTENT_TYPES, *domain.SUBJECTS)
 _BOOK_SUMS = (*_BOOK_COUNTS, "levels", "level_sum")
 _SUMS = (*_ACTION_COUNTS, *_BOOK_SUMS)
 _DAYS_PREFIX = "days_"
+_STORED_COLUMNS = (
+    "age int",
+    *[f"{name} string" for name in _CODES],
+    *[f"{name} {'double' if name == 'level_sum' else 'long'}" for name in _SUMS],
+)
+DAILY_READING_SCHEMA = ", ".join(["member_code string", "action_day date", *_STORED_COLUMNS])
 
 
 def is_click() -> Column:
@@ -80,10 +86,7 @@ def _day_columns(period: Period) -> dict[str, date]:
 
 def totals_schema(period: Period) -> str:
     """The columns of ``reading_totals``, for storing them."""
-    columns = [f"{name} string" for name in ("chldn_cstmr_id", *_CODES)]
-    columns += [f"{name} int" for name in ("age", *_day_columns(period))]
-    columns += [f"{name} {'double' if name == 'level_sum' else 'long'}" for name in _SUMS]
-    return ", ".join(columns)
+    return ", ".join(["chldn_cstmr_id string", *[f"{name} int" for name in _day_columns(period)], *_STORED_COLUMNS])
 
 
 def add_up_reading(totals: DataFrame, key: str = "chldn_cstmr_id", weight: str = "1") -> DataFrame:
@@ -96,26 +99,52 @@ def add_up_reading(totals: DataFrame, key: str = "chldn_cstmr_id", weight: str =
     )
 
 
-def reading_totals(actions: DataFrame, catalog: DataFrame, links: DataFrame, period: Period) -> DataFrame:
-    """Each child's counts and set of active days. Totals of different batches merge with ``add_up_reading``."""
+def _day_sets(period: Period) -> list[Column]:
+    return [day_set_of_month(F.col("action_day"), month).alias(name) for name, month in _day_columns(period).items()]
+
+
+def _sum_actions(reading: DataFrame, catalog: DataFrame, keys: Iterable[str], more: Iterable[Column] = ()) -> DataFrame:
     listings = F.coalesce("listings", F.lit(1))
     # The text codes are grouped by at first: a max() over text would make Spark sort the log instead of hashing it.
-    per_login_and_codes = (
-        reading_actions(actions, period)
-        .transform(skew_join, _book_weights(catalog), ["book_code"], "left")
-        .groupBy("member_code", *_CODES)
+    return (
+        skew_join(reading, _book_weights(catalog), ["book_code"], "left")
+        .groupBy(*keys, *_CODES)
         .agg(
             F.max("age").alias("age"),
             F.sum(F.when(is_click(), listings)).alias("ct_click"),
             F.sum(F.when(is_completion(), listings)).alias("ct_completed"),
             *for_each(_BOOK_SUMS, "sum({})"),
-            *[day_set_of_month(F.col("action_day"), month).alias(name) for name, month in _day_columns(period).items()],
+            *more,
         )
     )
+
+
+def _per_child(per_login_and_codes: DataFrame, links: DataFrame) -> DataFrame:
     per_link = with_owners(add_up_reading(per_login_and_codes, "member_code"), links, "chldn_cstmr_id")
     return add_up_reading(per_link, weight="links")
 
 
+def reading_totals(actions: DataFrame, catalog: DataFrame, links: DataFrame, period: Period) -> DataFrame:
+    """Each child's counts and set of active days. Totals of different batches merge with ``add_up_reading``."""
+    per_login_and_codes = _sum_actions(reading_actions(actions, period), catalog, ["member_code"], _day_sets(period))
+    return _per_child(per_login_and_codes, links)
+
+
+def daily_reading(actions: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The counts per login and day, from which ``totals_of_days`` gets the totals of any period."""
+    return _sum_actions(reading_actions(actions), catalog, ["member_code", "action_day"])
+
+
+def totals_of_days(daily: DataFrame, links: DataFrame, period: Period) -> DataFrame:
+    """The same as ``reading_totals``, from rows of ``daily_reading``."""
+    per_login_and_codes = (
+        daily.where(F.col("action_day").between(period.first, period.last))
+        .groupBy("member_code", *_CODES)
+        .agg(F.max("age").alias("age"), *for_each(_SUMS, "sum({})"), *_day_sets(period))
+    )
+    return _per_child(per_login_and_codes, links)
+
+
 def daily_rates(counts: Iterable[str]) -> list[Column]:
     """Each count per active day, rounded down."""
     return for_each(counts, "coalesce({} div active_days, 0)")

@@ -16,9 +16,7 @@ from kinseg.sources import Source, Tables
 
 def contract_fanout_audit(spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The parents whose app features count each visit more than once, through several contracts or login rows."""
-    visits, menus, links, contracts = Tables(spark, source).require(
-        "menu_visits", "menus", "member_links", "family_contracts"
-    )
+    visits, menus, links, contracts = Tables(spark, source).require("menu_visits", "menus", "app_links", "memberships")
     per_login = (
         timed_visits(visits, visit_window(run_date))
         .join(named_menus(menus), "menu_code", "left_semi")

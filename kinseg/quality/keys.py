@@ -8,9 +8,9 @@ from kinseg.sources import Source, Tables, read_table
 
 # Each lookup behind the features: the log and its key, then the table it looks in and that table's key.
 LINKS = {
-    "action_member": ("child_actions", "member_code", "member_links", "member_code"),
+    "action_member": ("child_actions", "member_code", "reader_links", "member_code"),
     "action_book": ("child_actions", "book_code", "book_catalog", "book_cd"),
-    "visit_member": ("menu_visits", "user_seq", "member_links", "member_code"),
+    "visit_member": ("menu_visits", "user_seq", "app_links", "member_code"),
     "visit_menu": ("menu_visits", "menu_code", "menus", "menu_code"),
     "order_customer": ("order_history", "prnts_cstmr_id", "customer_versions", "cstmr_id"),
 }

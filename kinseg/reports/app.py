@@ -20,7 +20,7 @@ def search_to_purchase(spark: SparkSession, source: Source, within_days: int = 7
     conversions are their intersection. Searches and orders are never paired.
     """
     tables = Tables(spark, source)
-    visits, menus, links, orders = tables.require("menu_visits", "menus", "member_links", "order_history")
+    visits, menus, links, orders = tables.require("menu_visits", "menus", "app_links", "order_history")
     searches = (
         timed_visits(visits)
         .join(menus.where(F.col("menu_name") == SEARCH_MENU), "menu_code", "left_semi")

@@ -48,11 +48,11 @@ def rfm_scores(spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN
 def win_back_targets(spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Buyers without an order for a year who still hold points, and how many of their children still read."""
     tables = Tables(spark, source)
-    tables.require("child_actions", "member_links", "family_contracts", "order_history", "point_balances")
+    tables.require("child_actions", "reader_links", "child_contracts", "order_history", "point_balances")
     reading = reading_actions(tables["child_actions"], reading_window(run_date)).select("member_code").distinct()
-    owners = known_owners(tables["member_links"], "member_code", "chldn_cstmr_id")
+    owners = known_owners(tables["reader_links"], "member_code", "chldn_cstmr_id")
     readers = skew_join(owners, reading, ["member_code"], "left_semi").select("chldn_cstmr_id").distinct()
-    families = tables["family_contracts"].select("prnts_cstmr_id", "chldn_cstmr_id").distinct()
+    families = tables["child_contracts"].select("prnts_cstmr_id", "chldn_cstmr_id").distinct()
     active = skew_join(families, readers, ["chldn_cstmr_id"], "left_semi").groupBy("prnts_cstmr_id").count()
     return (
         summarise_purchases(tables["order_history"], run_date)

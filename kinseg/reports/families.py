@@ -18,7 +18,7 @@ def family_segment_matrix(spark: SparkSession, source: Source, run_date: date =
     tables = Tables(spark, source)
     parents = scored_parents(tables, run_date).select("prnts_cstmr_id", F.col("cluster").alias("parent_cluster"))
     children = scored_children(tables, run_date).select("chldn_cstmr_id", F.col("cluster").alias("child_cluster"))
-    families = tables["family_contracts"].select("prnts_cstmr_id", "chldn_cstmr_id").distinct()
+    families = tables["child_contracts"].select("prnts_cstmr_id", "chldn_cstmr_id").distinct()
     matrix = (
         skew_join(skew_join(families, parents, ["prnts_cstmr_id"]), children, ["chldn_cstmr_id"])
         .groupBy("parent_cluster", "child_cluster")
@@ -60,4 +60,4 @@ def households(contracts: DataFrame) -> DataFrame:
 
 def household_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Households: all parents and children whom chains of contracts connect, so that a family is approached once."""
-    return households(read_table(spark, source, "family_contracts"))
+    return households(read_table(spark, source, "child_contracts"))

@@ -48,7 +48,7 @@ def reading_mix_rollup(spark: SparkSession, source: Source, run_date: date = DEF
 
 def reading_streaks(spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Every child's active days, number of streaks, longest streak and the streak that lasts to the run date."""
-    actions, links = Tables(spark, source).require("child_actions", "member_links")
+    actions, links = Tables(spark, source).require("child_actions", "reader_links")
     per_login = (
         reading_actions(actions, Period(last=run_date))
         .groupBy("member_code", month_of("action_day").alias("month"))

@@ -58,10 +58,10 @@ def segment_monthly_revenue(spark: SparkSession, source: Source, run_date: date
     )
 
 
-def _scored_owners(tables: Tables, scored: DataFrame, id_column: str) -> DataFrame:
+def _scored_owners(links: DataFrame, scored: DataFrame, id_column: str) -> DataFrame:
     """``login``, ``customer`` and ``cluster`` for every login of a scored customer."""
     segments = scored.select(F.col(id_column).alias("customer"), "cluster")
-    return skew_join(known_owners(tables["member_links"], "login", "customer"), segments, ["customer"])
+    return skew_join(known_owners(links, "login", "customer"), segments, ["customer"])
 
 
 def segment_top_materials(
@@ -77,7 +77,7 @@ def segment_top_materials(
         .groupBy("login", "mno")
         .agg(F.count("*").alias("views"))
     )
-    owners = _scored_owners(tables, scored_parents(tables, run_date), "prnts_cstmr_id")
+    owners = _scored_owners(tables["app_links"], scored_parents(tables, run_date), "prnts_cstmr_id")
     viewed, owners = in_parallel(spark, save_scratch, [viewed, owners])
     views = (
         skew_join(viewed, owners.groupBy("login", "cluster").agg(F.count("*").alias("parents")), ["login"])
@@ -102,7 +102,7 @@ def segment_top_books(
         .agg(stages.alias("stages"))
         .select("login", "book_code", F.explode("stages").alias("stage"))
     )
-    owners = _scored_owners(tables, scored_children(tables, run_date), "chldn_cstmr_id")
+    owners = _scored_owners(tables["reader_links"], scored_children(tables, run_date), "chldn_cstmr_id")
     reached, owners = in_parallel(spark, save_scratch, [reached, owners])
     children = {
         name: F.sum(F.when(F.col("stage") == stage, F.col("customers")).otherwise(0)).alias(name)

@@ -4,7 +4,7 @@ import re
 from collections.abc import Collection, Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,6 +15,8 @@ from kinseg.sources.schemas import SourceError
 from kinseg.sources.sinks import STRICT_CSV
 
 RECORD_NUMBER = "row_id"
+# Copies of a record are numbered in runs of this many, which different tasks can take.
+_COPIES_PER_RUN = 100_000
 # How Python tools spell the special numbers. Java's spellings are understood as well.
 _SPECIAL_NUMBERS = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
 
@@ -49,17 +51,40 @@ def _has_quoted_line_breaks(spark: SparkSession, source: str) -> bool:
     return not spark.read.text(source).where(quotes % 2 == 1).isEmpty()
 
 
+def _whole_number(name: str) -> Column:
+    value = finite(name)
+    complaint = F.raise_error(F.format_string(f"{name} must be a whole number, not %s", value))
+    return F.when(value.eqNullSafe(value.try_cast("int")), value).otherwise(complaint)
+
+
+def _numbered(records: DataFrame) -> DataFrame:
+    """Add a ``row_id`` that depends on a record's content and on which of its copies it is, not on its place."""
+    content = F.to_json(F.struct(*records.columns))
+    firsts = F.sequence(F.lit(1), "_copies", F.lit(_COPIES_PER_RUN))
+    return (
+        records.groupBy(*records.columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_first", F.explode(firsts))
+        .repartition(content, "_first")
+        .withColumn("_copy", F.explode(F.sequence("_first", F.least("_copies", F.col("_first") + _COPIES_PER_RUN - 1))))
+        .withColumn(RECORD_NUMBER, F.xxhash64(content, "_copy"))
+    )
+
+
 def read_csv_export(
     spark: SparkSession, path: str, schema: T.StructType, options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Read the columns of ``schema`` by their header names; other columns and their order don't matter.
 
-    Ids stay text, an empty field is null, and so is a NaN or infinite number. A malformed record, or a piece
-    with another header, fails the read. Records are numbered if the export has no ``row_id`` of its own.
-    A large file is split over many tasks, unless a quick scan finds a line break inside a field.
+    Ids stay text, an empty field is null, and so is a NaN or infinite number. A malformed record, a fraction in an
+    integer column, or a piece with another header, fails the read. Records without a ``row_id`` get one that is
+    the same however the export is ordered or split. A large file is split over many tasks, unless a field holds a
+    line break; a scan finds that out if the option ``multiLine`` does not say.
     """
     source = literal_path(path)
-    settings = STRICT_CSV | _SPECIAL_NUMBERS | {"multiLine": _has_quoted_line_breaks(spark, source), **(options or {})}
+    settings = STRICT_CSV | _SPECIAL_NUMBERS | dict(options or {})
+    if "multiLine" not in (options or {}):
+        settings["multiLine"] = _has_quoted_line_breaks(spark, source)
     header = spark.read.options(**{**settings, "multiLine": False}).csv(source).columns
     if absent := [name for name in schema.names if name not in header and name != RECORD_NUMBER]:
         raise SourceError(f"the header of {path} lacks {', '.join(absent)}")
@@ -68,10 +93,10 @@ def read_csv_export(
     stored = {field.name: T.DoubleType() if field.dataType == T.IntegerType() else field.dataType for field in schema}
     layout = T.StructType([T.StructField(name, stored.get(name, T.StringType())) for name in header])
     records = spark.read.options(**settings).schema(layout).csv(source)
-    if RECORD_NUMBER not in header:
-        records = records.withColumn(RECORD_NUMBER, F.monotonically_increasing_id())
-    values = {name: finite(name) if kind == T.DoubleType() else F.col(name) for name, kind in stored.items()}
-    return records.select(*[values[field.name].cast(field.dataType).alias(field.name) for field in schema])
+    readers = {T.IntegerType(): _whole_number, T.DoubleType(): finite}
+    present = [(field.name, field.dataType) for field in schema if field.name in header]
+    typed = records.select(*[readers.get(kind, F.col)(name).cast(kind).alias(name) for name, kind in present])
+    return typed if len(present) == len(schema) else _numbered(typed).select(*schema.names)
 
 
 def read_csvs_by_name(

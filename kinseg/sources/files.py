@@ -6,7 +6,7 @@ Nothing here deletes: replaced and unfinished outputs stay until a retention pol
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +16,10 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def _flat(path: str) -> str:
+    return re.sub(r"[^A-Za-z0-9_.]", "-", path)
+
+
 class Folder:
     """A folder on shared storage. Methods take paths relative to it."""
 
@@ -42,6 +46,16 @@ class Folder:
         """Create an empty marker file. It either exists or does not, so it can record a finished step."""
         self._file_system.create(self._entry(relative), False).close()
 
+    def write_text(self, relative: str, text: str) -> None:
+        """Create a small text file."""
+        with closing(self._file_system.create(self._entry(relative), False)) as stream:
+            stream.write(bytearray(text.encode()))
+
+    def read_text(self, relative: str) -> str:
+        """The content of a small text file."""
+        with closing(self._file_system.open(self._entry(relative))) as stream:
+            return stream.readAllBytes().decode()
+
     def move(self, source: str, target: str) -> None:
         """Rename an entry to a name that is not taken yet."""
         if self.exists(target):
@@ -55,13 +69,26 @@ class Folder:
     def staged(self, target: str) -> Iterator[str]:
         """A hidden path to write to, which is renamed to ``target`` if the block ends without an error.
 
-        Whatever was at ``target`` before is kept under ``_superseded``.
+        Whatever was at ``target`` before is kept under ``_superseded``. That takes two renames, so the finished
+        folder first waits under ``_ready``. After a stop between them, ``current`` finds it there, and the next
+        writer completes the swap.
         """
-        attempt = f"{re.sub(r'[^A-Za-z0-9_.]', '-', target)}-{uuid.uuid4().hex}"
-        yield self.path(f"_staging/{attempt}")
-        if self.exists(target):
-            self.move(target, f"_superseded/{attempt}")
-        self.move(f"_staging/{attempt}", target)
+        self._swap_in(target)
+        draft = f"_staging/{_flat(target)}-{uuid.uuid4().hex}"
+        yield self.path(draft)
+        self.move(draft, f"_ready/{_flat(target)}")
+        self._swap_in(target)
+
+    def current(self, target: str) -> str:
+        """The full path of what ``staged`` has published as ``target``."""
+        ready = f"_ready/{_flat(target)}"
+        return self.path(ready if not self.exists(target) and self.exists(ready) else target)
+
+    def _swap_in(self, target: str) -> None:
+        if self.exists(ready := f"_ready/{_flat(target)}"):
+            if self.exists(target):
+                self.move(target, f"_superseded/{_flat(target)}-{uuid.uuid4().hex}")
+            self.move(ready, target)
 
     def _entry(self, relative: str):
         return self._hadoop_path(self.path(relative))

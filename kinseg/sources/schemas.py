@@ -65,6 +65,17 @@ SCHEMAS = {
     },
 }
 
+# Roles that a table of their own may fill: the table that fills each otherwise, and the columns that it needs.
+ROLES = {
+    "app_links": ("member_links", ("member_code", "customer_number")),
+    "reader_links": ("member_links", ("member_code", "customer_number")),
+    "memberships": ("family_contracts", ("prnts_cstmr_id", "subscriber_type", "mem_status")),
+    "child_contracts": ("family_contracts", ("prnts_cstmr_id", "chldn_cstmr_id", "cntrt_sts_cd", "bsns_orgn_scn_cd")),
+}
+SCHEMAS |= {role: T.StructType([SCHEMAS[table][name] for name in names]) for role, (table, names) in ROLES.items()}
+# All other tables grow with the customers.
+FIXED_TABLES = ("menus", "materials", "book_catalog")
+
 
 def declared_columns(table: str) -> str:
     """A source table's schema as text."""

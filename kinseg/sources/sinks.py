@@ -63,8 +63,8 @@ class Publisher:
     """Writes dated outputs under one root: write, audit, publish.
 
     Rows go to a hidden staging folder and are renamed into place when they are complete, so a stopped run
-    leaves the published data as it was. Publishing a date again replaces only that date; the files it
-    replaces are kept under ``_superseded``.
+    leaves a date readable, with all its old rows or all its new ones. Publishing a date again replaces only that
+    date; the files it replaces are kept under ``_superseded``.
     """
 
     def __init__(self, spark: SparkSession, root: str, audit: Audit | None = None):
@@ -82,7 +82,7 @@ class Publisher:
 
     def read(self, output: DatedOutput, run_date: date) -> DataFrame:
         """The published rows of one run date."""
-        return read_csv(self.spark, self.folder.path(output.folder(run_date)), output.schema)
+        return read_csv(self.spark, self.folder.current(output.folder(run_date)), output.schema)
 
 
 def publish_tables(

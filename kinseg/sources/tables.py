@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinseg.session import in_parallel
 from kinseg.sources.exports import read_csv_export, read_csvs_by_name
-from kinseg.sources.schemas import SCHEMAS, SourceError, conform
+from kinseg.sources.schemas import FIXED_TABLES, ROLES, SCHEMAS, SourceError, conform
 
 KINDS = ("parquet", "catalog", "sql", "jdbc", "csv")
+JDBC_SPLIT_OPTIONS = ("partitionColumn", "lowerBound", "upperBound", "numPartitions")
 
 
 @dataclass(frozen=True)
@@ -23,7 +24,7 @@ class Location:
     ``address`` is a path for the kinds ``parquet`` and ``csv``, a table name for ``catalog`` and ``jdbc``, and
     a Spark SQL query for ``sql``, which can stack several tables into one.
     With ``file_name``, a CSV export is looked for by that name at any depth under ``address``.
-    ``options`` go to Spark's reader: for JDBC, the ``url`` and the settings that split the read over tasks.
+    ``options`` go to Spark's reader: for JDBC, the ``url`` and, for a table that grows, ``JDBC_SPLIT_OPTIONS``.
     ``columns`` gives a SQL expression for each declared column that the source names differently or lacks.
     """
 
@@ -56,6 +57,10 @@ class SourceConfig:
         tables = {name: Location(**location) for name, location in settings.get("tables", {}).items()}
         return cls(settings.get("folder"), tables)
 
+    def table_for(self, name: str) -> str:
+        """``name``, or the shared table behind it if it is a role without a location of its own."""
+        return ROLES[name][0] if name in ROLES and name not in self.tables else name
+
     def locate(self, name: str) -> Location:
         """The location of one table."""
         if name in self.tables:
@@ -69,6 +74,10 @@ class SourceConfig:
 Source = str | SourceConfig
 
 
+def _config(source: Source) -> SourceConfig:
+    return source if isinstance(source, SourceConfig) else SourceConfig(str(source))
+
+
 def _open(spark: SparkSession, name: str, location: Location) -> DataFrame:
     if location.kind == "csv":
         if location.file_name:
@@ -81,14 +90,18 @@ def _open(spark: SparkSession, name: str, location: Location) -> DataFrame:
     if location.kind == "catalog":
         return reader.table(location.address)
     if location.kind == "jdbc":
+        given = {option.lower() for option in location.options}
+        lacking = [option for option in JDBC_SPLIT_OPTIONS if option.lower() not in given]
+        if lacking and name not in FIXED_TABLES:
+            raise SourceError(f"one task would read all of {name}; set the JDBC options {', '.join(lacking)}")
         return reader.format("jdbc").option("dbtable", location.address).load()
     return reader.parquet(location.address)
 
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """Open one source table and check it against its declared schema. No rows are read yet."""
-    config = source if isinstance(source, SourceConfig) else SourceConfig(str(source))
-    location = config.locate(name)
+    name = _config(source).table_for(name)
+    location = _config(source).locate(name)
     try:
         df = _open(spark, name, location)
         if location.columns:
@@ -103,15 +116,16 @@ class Tables:
 
     def __init__(self, spark: SparkSession, source: Source):
         self.spark = spark
-        self._source = source
+        self._source = _config(source)
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
+        name = self._source.table_for(name)
         if name not in self._opened:
             self._opened[name] = read_table(self.spark, self._source, name)
         return self._opened[name]
 
     def require(self, *names: str) -> list[DataFrame]:
         """Open all the named tables now, so that a bad source stops a job before it writes anything."""
-        in_parallel(self.spark, self.__getitem__, sorted(set(names) - set(self._opened)))
+        in_parallel(self.spark, self.__getitem__, sorted(set(map(self._source.table_for, names)) - set(self._opened)))
         return [self[name] for name in names]

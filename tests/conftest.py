@@ -6,10 +6,12 @@ from pathlib import Path
 import pytest
 
 from kinseg.session import build_session
-from kinseg.sources.schemas import SCHEMAS
+from kinseg.sources.schemas import ROLES, SCHEMAS
 from tests.awkward import write_awkward_tables
 from tests.support import write_table
 
+TABLES = [name for name in SCHEMAS if name not in ROLES]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -41,7 +43,7 @@ def sample_tables() -> str:
 @pytest.fixture(scope="session")
 def awkward_tables(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
-    write_awkward_tables(folder, list(SCHEMAS))
+    write_awkward_tables(folder, TABLES)
     return str(folder)
 
 
@@ -49,7 +51,7 @@ def awkward_tables(tmp_path_factory) -> str:
 def empty_logs(tmp_path_factory) -> str:
     """The labelled sets have rows; every other table has none."""
     folder = tmp_path_factory.mktemp("empty")
-    for name in SCHEMAS:
+    for name in TABLES:
         write_table(folder, name, [])
     write_awkward_tables(folder, ["parent_training", "child_training"])
     return str(folder)

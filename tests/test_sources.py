@@ -7,13 +7,16 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from kinseg import domain, features
 from kinseg.operators.local import small_frame
+from kinseg.operators.sampling import seeded_sample
 from kinseg.sources import Location, SourceConfig, SourceError, read_table
 from kinseg.sources.exports import find_exports, read_csv_export
+from kinseg.sources.files import Folder
 from kinseg.sources.schemas import SCHEMAS, conform
 from kinseg.sources.sinks import DatedOutput, Publisher, write_csv
 from tests.awkward import ODD_TEXT
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, write_table
 
 CHILD_HEADER = ",".join(SCHEMAS["child_training"].names)
 NAMES = DatedOutput("names", "names/stnd_ymd={day}", "name string, n int")
@@ -38,6 +41,12 @@ def test_a_warehouse_that_cannot_be_reached_is_a_source_error(spark):
         read_table(spark, SourceConfig(tables={"menus": warehouse}), "menus")
 
 
+def test_a_growing_warehouse_table_must_be_split_over_tasks(spark):
+    warehouse = Location("jdbc", "shop.orders", options={"url": "jdbc:made-up:nowhere", "numpartitions": "9"})
+    with pytest.raises(SourceError, match="options partitionColumn, lowerBound, upperBound$"):
+        read_table(spark, SourceConfig(tables={"order_history": warehouse}), "order_history")
+
+
 def test_unknown_kinds_and_tables_are_refused():
     with pytest.raises(SourceError, match="unknown source kind"):
         Location("spreadsheet", "x")
@@ -73,6 +82,27 @@ def test_a_query_can_stack_two_link_tables_into_one_source(spark):
     assert rows_of(links) == [("m1", "child"), ("u1", "parent")]
 
 
+def test_an_app_login_and_a_reader_login_with_one_code_stay_apart(spark, tmp_path):
+    action = {"member_code": "7", "rms_action": "RMS_EB_RA", "media_fm": "PDF", "stnd_ymd": "2024-08-01"}
+    write_table(tmp_path, "child_actions", [action])
+    write_table(tmp_path, "menu_visits", [{"user_seq": "7", "menu_code": "m", "reg_date": "2024-08-01 10:00:00"}])
+    write_table(tmp_path, "menus", [{"menu_code": "m", "menu_name": "shop"}])
+    write_table(tmp_path, "customer_versions", [{"cstmr_id": "payer", "lgal_brthy": "19800101"}])
+    for name in ("book_catalog", "materials"):
+        write_table(tmp_path, name, [])
+    roles = {
+        "app_links": ("7", "parent"),
+        "reader_links": ("7", "child"),
+        "memberships": ("parent", domain.MEMBER_CHANNEL, domain.LIVE_MEMBER_STATUSES[0]),
+        "child_contracts": ("payer", "child", domain.QUALIFYING_CONTRACT_STATUSES[0], domain.QUALIFYING_BUSINESS_UNIT),
+    }
+    for role, row in roles.items():
+        write_table(tmp_path, role, [dict(zip(SCHEMAS[role].names, row, strict=True))])
+    source = SourceConfig(str(tmp_path), {role: Location("parquet", f"{tmp_path}/{role}.parquet") for role in roles})
+    jobs = features.child_reading_features, features.app_activity_features, features.parent_age
+    assert [[row[0] for row in job(spark, source).collect()] for job in jobs] == [["child"], ["parent"], ["payer"]]
+
+
 def test_exports_are_found_by_exact_name_among_many_entries(spark, tmp_path):
     for number in range(1100):
         write_text(tmp_path / "other" / f"a_{number}.csv")
@@ -96,7 +126,23 @@ def test_an_export_is_read_by_its_header_with_ids_as_text(spark, tmp_path):
     lines = [f"cluster,note,{','.join(features)},chldn_cstmr_id", f'3.0,"a,b",{"1," * 10}007 ', f",,inf,NaN,{',' * 8}"]
     write_text(tmp_path / "a.csv", "\N{ZERO WIDTH NO-BREAK SPACE}" + "\r\n".join(lines))
     export = read_csv_export(spark, str(tmp_path / "a.csv"), SCHEMAS["child_training"])
-    assert rows_of(export) == [(0, "007 ", *[1.0] * 10, 3), (1, *[None] * 12)]
+    assert rows_of(export.drop("row_id")) == [(None,) * 12, ("007 ", *[1.0] * 10, 3)]
+
+
+def test_an_export_without_row_ids_gives_one_sample_however_it_is_ordered_or_split(spark, configure, tmp_path):
+    lines, samples = [f"c{n % 150}{',1' * 11}" for n in range(500)], []
+    for name, ordered, split in (("a.csv", lines, "1m"), ("b.csv", sorted(lines), "2k")):
+        configure({"spark.sql.files.maxPartitionBytes": split})
+        write_text(tmp_path / name, "\n".join([CHILD_HEADER.removeprefix("row_id,"), *ordered]))
+        export = read_csv_export(spark, str(tmp_path / name), SCHEMAS["child_training"])
+        samples.append(rows_of(seeded_sample(export, 50, 42, ["row_id"])))
+    assert samples[0] == samples[1] and export.select("row_id").distinct().count() == 500
+
+
+def test_a_fractional_label_fails_the_read(spark, tmp_path):
+    write_text(tmp_path / "a.csv", f"{CHILD_HEADER}\n1,x{',1' * 10},3.7\n")
+    with pytest.raises(Exception, match="cluster must be a whole number, not 3.7"):
+        read_csv_export(spark, str(tmp_path / "a.csv"), SCHEMAS["child_training"]).collect()
 
 
 @pytest.mark.parametrize(("customer", "is_split"), [('"a,""b"', True), ('"a\nb"', False)])
@@ -155,3 +201,19 @@ def test_a_write_that_fails_leaves_the_published_rows(spark, tmp_path):
     with pytest.raises(Exception, match="disk full"):
         publisher.publish(NAMES, MONDAY, failing)
     assert rows_of(publisher.read(NAMES, MONDAY)) == [("kept", 1)]
+
+
+def test_a_stop_between_the_two_renames_leaves_the_date_readable(spark, tmp_path, monkeypatch):
+    def move_and_stop(folder, source, target, move=Folder.move):
+        move(folder, source, target)
+        if target.startswith("_superseded"):
+            raise InterruptedError
+
+    publisher = Publisher(spark, str(tmp_path))
+    publisher.publish(NAMES, MONDAY, small_frame(spark, [("old", 1)], NAMES.schema))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "move", move_and_stop)
+        publisher.publish(NAMES, MONDAY, small_frame(spark, [("new", 2)], NAMES.schema))
+    assert rows_of(Publisher(spark, str(tmp_path)).read(NAMES, MONDAY)) == [("new", 2)]
+    publisher.publish(NAMES, MONDAY, small_frame(spark, [("newest", 3)], NAMES.schema))
+    assert rows_of(spark.read.csv(str(tmp_path / "names"), header=True)) == [("newest", "3", MONDAY)]
