@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kinseg.domain import CHILDREN, DEFAULT_RUN_DATE, PARENTS, POPULATIONS, Population
 from kinseg.features.profile import PROFILE_SOURCES, complete_profiles
 from kinseg.features.reading import READING_SOURCES, summarise_reading
+from kinseg.functions.dates import ALL_TIME, Period
 from kinseg.functions.numeric import all_finite
 from kinseg.operators.centres import Centres, assign_nearest
 from kinseg.operators.projection import project_2d
@@ -15,16 +16,23 @@ from kinseg.operators.relational import union_all
 from kinseg.plans.progress import RunProgress
 from kinseg.segments.labelled import centres_of, labelled_rows
 from kinseg.segments.maps import projected_centres
-from kinseg.segments.outputs import CHILD_CENTRES, SCORED_CHILDREN, SCORED_PARENTS, UNSCORED_CHILDREN
+from kinseg.segments.outputs import CHILD_CENTRES, PARENT_CENTRES, SCORED_CHILDREN, SCORED_PARENTS, UNSCORED_CHILDREN
 from kinseg.segments.scoring import features_and_centres
 from kinseg.session import in_parallel, materialise, output_folder, together
 from kinseg.sources import Source, Tables
 from kinseg.sources.sinks import DatedOutput, Publisher, preview
 
 SCORED = {PARENTS: SCORED_PARENTS, CHILDREN: SCORED_CHILDREN}
+PARENT_OUTPUTS = (SCORED_PARENTS, PARENT_CENTRES)
 CHILD_OUTPUTS = (SCORED_CHILDREN, UNSCORED_CHILDREN, CHILD_CENTRES)
 
 
+def parent_outputs(profiles: DataFrame, centres: Centres) -> dict[DatedOutput, DataFrame]:
+    """The scored parents, and the centres by which their segments can be traced."""
+    stored_centres = centres.to_frame(profiles.sparkSession).coalesce(1)
+    return {SCORED_PARENTS: assign_nearest(profiles, centres), PARENT_CENTRES: stored_centres}
+
+
 def child_outputs(features: DataFrame, centres: Centres) -> dict[DatedOutput, DataFrame]:
     """The rows of every child output. The features are computed once for all of them."""
     features = materialise(features)
@@ -35,19 +43,23 @@ def child_outputs(features: DataFrame, centres: Centres) -> dict[DatedOutput, Da
     }
 
 
+def _publish_all(outputs: dict[DatedOutput, DataFrame], publisher: Publisher, run_date: date) -> None:
+    in_parallel(publisher.spark, lambda output: publisher.publish(output, run_date, outputs[output]), list(outputs))
+
+
 def publish_children(features: DataFrame, centres: Centres, publisher: Publisher, run_date: date) -> None:
     """Score the children's features of a run date and publish all child outputs for it."""
-    outputs = child_outputs(features, centres)
-    in_parallel(publisher.spark, lambda output: publisher.publish(output, run_date, outputs[output]), list(outputs))
+    _publish_all(child_outputs(features, centres), publisher, run_date)
 
 
 def run_segmentation(
-    tables: Tables, publisher: Publisher, run_date: date, sample_size: int | None = None
+    tables: Tables, publisher: Publisher, run_date: date, sample_size: int | None = None, within: Period = ALL_TIME
 ) -> dict[Population, Centres]:
     """Publish every output of a run date, or what a stopped run of that date still lacks. Returns the centres.
 
     All sources and both sets of centres are checked before the first file is written. Parents and children
-    then run side by side, and a failure on one side does not keep the other from finishing.
+    then run side by side, and a failure on one side does not keep the other from finishing. ``within`` narrows
+    the days whose reading counts.
     """
     tables.require(*PROFILE_SOURCES, *READING_SOURCES, *[population.labelled_table for population in POPULATIONS])
     models = in_parallel(tables.spark, lambda population: centres_of(tables, population, sample_size), POPULATIONS)
@@ -55,22 +67,24 @@ def run_segmentation(
     for population in POPULATIONS:
         centres[population].require_usable()
         preview(tables[population.labelled_table], f"Labelled {population.name} set")
-    progress = RunProgress(publisher.folder, run_date, (SCORED_PARENTS, *CHILD_OUTPUTS))
+    progress = RunProgress(publisher.folder, run_date, (*PARENT_OUTPUTS, *CHILD_OUTPUTS))
 
     def finish(outputs: dict[DatedOutput, DataFrame]) -> None:
-        for output in progress.pending(outputs):
+        def publish(output: DatedOutput) -> None:
             publisher.publish(output, run_date, outputs[output])
             progress.record(output)
 
+        in_parallel(tables.spark, publish, progress.pending(outputs))
+
     def parents() -> None:
-        if progress.pending([SCORED_PARENTS]):
+        if progress.pending(PARENT_OUTPUTS):
             profiles = materialise(complete_profiles(tables, run_date))
             preview(profiles, "Buyer profile")
-            finish({SCORED_PARENTS: assign_nearest(profiles, centres[PARENTS])})
+            finish(parent_outputs(profiles, centres[PARENTS]))
 
     def children() -> None:
         if progress.pending(CHILD_OUTPUTS):
-            finish(child_outputs(summarise_reading(tables, run_date), centres[CHILDREN]))
+            finish(child_outputs(summarise_reading(tables, run_date, within), centres[CHILDREN]))
 
     together(tables.spark, parents, children)
     return centres
@@ -96,20 +110,25 @@ def segmentation_run(
     output: str | None = None,
     sample_size: int | None = None,
     show_positions: bool = False,
+    first_day: date | None = None,
+    last_day: date | None = None,
 ) -> DataFrame:
     """The whole run: score parents and children, publish all dated files, and report the size of every segment.
 
     If the last run of this date was stopped, only its missing outputs are made. With ``sample_size``, the
-    centres come from a sample of each labelled set instead of all of it. ``show_positions`` also prints where
-    each segment lies in the two-dimensional view.
+    centres come from a sample of each labelled set instead of all of it. The centres and a few scored rows are
+    printed, and with ``show_positions`` also where each segment lies in the two-dimensional view. ``first_day`` and
+    ``last_day`` narrow the five months whose reading counts.
     """
     tables, publisher = Tables(spark, source), Publisher(spark, output_folder(spark, output, "segmentation"))
-    centres = run_segmentation(tables, publisher, run_date, sample_size)
-    if show_positions:
-        for population in POPULATIONS:
+    centres = run_segmentation(tables, publisher, run_date, sample_size, Period(first_day, last_day))
+    for population, model in centres.items():
+        preview(model.to_frame(spark), f"Centres of the {population.name} segments", len(model.segments))
+        preview(publisher.read(SCORED[population], run_date), f"Scored {population.name} rows")
+        if show_positions:
             positions = project_2d(labelled_rows(tables, population, sample_size), population.features)
             title = f"Positions of the {population.name} segments"
-            preview(projected_centres(positions, "cluster"), title, len(centres[population].segments))
+            preview(projected_centres(positions, "cluster"), title, len(model.segments))
     segments = union_all(
         model.to_frame(spark).select(F.lit(population.name).alias("population"), "cluster", "cluster_label")
         for population, model in centres.items()
@@ -125,13 +144,13 @@ def parent_segmentation(
     output: str | None = None,
     sample_size: int | None = None,
 ) -> DataFrame:
-    """Give every parent with a complete profile the nearest segment, and publish them as CSV for the run date.
+    """Give every parent with a complete profile the nearest segment, and publish them and the centres as CSV.
 
     ``cluster`` is the segment's position among the labels, from 0; ``cluster_label`` is the label itself.
     """
-    scored = assign_nearest(*features_and_centres(Tables(spark, source), PARENTS, run_date, sample_size))
+    outputs = parent_outputs(*features_and_centres(Tables(spark, source), PARENTS, run_date, sample_size))
     publisher = Publisher(spark, output_folder(spark, output, "parent-segments"))
-    publisher.publish(SCORED_PARENTS, run_date, scored)
+    _publish_all(outputs, publisher, run_date)
     return publisher.read(SCORED_PARENTS, run_date)
 
 
@@ -141,12 +160,16 @@ def child_segmentation(
     run_date: date = DEFAULT_RUN_DATE,
     output: str | None = None,
     sample_size: int | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
 ) -> DataFrame:
     """Give every child who read lately the nearest segment, and publish them and the centres for the run date.
 
     A child whose age is unknown cannot be scored, and is published in a quarantine instead of failing the run.
+    ``first_day`` and ``last_day`` narrow the five months whose reading counts.
     """
-    features, centres = features_and_centres(Tables(spark, source), CHILDREN, run_date, sample_size)
+    within = Period(first_day, last_day)
+    features, centres = features_and_centres(Tables(spark, source), CHILDREN, run_date, sample_size, within)
     publisher = Publisher(spark, output_folder(spark, output, "child-segments"))
     publish_children(features, centres, publisher, run_date)
     return publisher.read(SCORED_CHILDREN, run_date)

@@ -1,6 +1,6 @@
 """The files that a segmentation run publishes, and their columns."""
 
-from kinseg.domain import CHILD_FEATURES
+from kinseg.domain import CHILD_FEATURES, PARENTS
 from kinseg.operators.centres import centres_schema
 from kinseg.sources.sinks import DatedOutput
 
@@ -18,6 +18,9 @@ _READING = """
 _SEGMENT = "cluster int, cluster_label int"
 
 SCORED_PARENTS = DatedOutput("parents", "parents/parent_segments_{day}.csv", f"{_PROFILE}, {_SEGMENT}")
+PARENT_CENTRES = DatedOutput(
+    "parent_centres", "parent_centres/stnd_ymd={day}", centres_schema(PARENTS.scoring_features)
+)
 SCORED_CHILDREN = DatedOutput("children", "children/stnd_ymd={day}", f"{_READING}, {_SEGMENT}")
 UNSCORED_CHILDREN = DatedOutput("child_quarantine", "child_quarantine/stnd_ymd={day}", _READING)
 CHILD_CENTRES = DatedOutput("child_centres", "child_centres/stnd_ymd={day}", centres_schema(CHILD_FEATURES))

@@ -5,12 +5,14 @@ Distances are taken over raw features, so the money columns weigh most for paren
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kinseg.domain import CHILDREN, PARENTS, Population
 from kinseg.features.profile import complete_profiles
 from kinseg.features.reading import summarise_reading
+from kinseg.functions.dates import ALL_TIME, Period
 from kinseg.operators.centres import Centres, assign_nearest, assign_nearest_vector, vector_centres
 from kinseg.segments.labelled import centres_of
 from kinseg.session import together
@@ -20,10 +22,10 @@ EMBEDDING_WIDTH = 64
 
 
 def features_and_centres(
-    tables: Tables, population: Population, run_date: date, sample_size: int | None = None
+    tables: Tables, population: Population, run_date: date, sample_size: int | None = None, within: Period = ALL_TIME
 ) -> tuple[DataFrame, Centres]:
-    """A population's features on the run date, and the centres to score them against."""
-    build = complete_profiles if population == PARENTS else summarise_reading
+    """A population's features on the run date, and the centres to score them against. ``within`` narrows reading."""
+    build = complete_profiles if population == PARENTS else partial(summarise_reading, within=within)
     features, centres = together(
         tables.spark, lambda: build(tables, run_date), lambda: centres_of(tables, population, sample_size)
     )

@@ -24,6 +24,7 @@ from tests.support import assert_same_rows, final_plan, read_rows, sql_rows, wri
 STATEMENTS = load_statements()
 PUBLISHED = {
     "parents/parent_segments_2024-08-12.csv",
+    "parent_centres/stnd_ymd=2024-08-12",
     "children/stnd_ymd=2024-08-12",
     "child_centres/stnd_ymd=2024-08-12",
     "child_quarantine/stnd_ymd=2024-08-12",
@@ -64,7 +65,7 @@ def test_the_command_line_runs_everything_from_csv_exports(spark, awkward_tables
     assert sorted(row["prnts_cstmr_id"] for row in records(tmp_path / "out/parents")) == sorted(expected_ids)
     shown = capsys.readouterr().out
     assert all(title in shown for title in ("Labelled parent set:", "Labelled child set:", "Buyer profile:"))
-    assert "Positions of the child segments:" in shown
+    assert all(title in shown for title in ("Centres of the parent", "Scored child rows", "Positions of the child"))
 
 
 def test_the_command_line_reports_a_bad_source(spark, tmp_path, capsys):
@@ -95,7 +96,7 @@ def test_a_stopped_run_resumes_and_a_finished_one_is_redone(spark, awkward_table
     stopping = Publisher(spark, str(tmp_path), audit=stop_at(SCORED_CHILDREN))
     with pytest.raises(RunStopped):
         run_segmentation(Tables(spark, awkward_tables), stopping, DEFAULT_RUN_DATE)
-    assert published(tmp_path) == {"parents/parent_segments_2024-08-12.csv"}
+    assert published(tmp_path) == PUBLISHED - {"children/stnd_ymd=2024-08-12"}
     assert pieces(tmp_path / "_staging")
     parent_files = pieces(tmp_path / "parents")
 
@@ -122,6 +123,15 @@ def test_centres_can_come_from_a_sample(spark, tiny_tables, tmp_path):
     assert 80 < labelled_in_sample <= 100
 
 
+def test_a_run_can_narrow_the_days_whose_reading_counts(spark, tiny_tables, tmp_path):
+    days = {"first_day": date(2024, 6, 1), "last_day": date(2024, 6, 3)}
+    expected = features.child_reading_features(spark, tiny_tables, **days).where("age IS NOT NULL")
+    assert_same_rows(plans.child_segmentation(spark, tiny_tables, **days).select(*expected.columns), expected)
+    plans.segmentation_run(spark, tiny_tables, output=str(tmp_path), **days)
+    scored = Publisher(spark, str(tmp_path)).read(SCORED_CHILDREN, DEFAULT_RUN_DATE)
+    assert_same_rows(scored.select(*expected.columns), expected)
+
+
 def test_a_backfill_rewrites_one_date_only(spark, tiny_tables, tmp_path):
     plans.dated_output_backfill(spark, tiny_tables, output=str(tmp_path))
     days = [f"stnd_ymd=2024-{month}-12" for month in ("06", "07", "08")]
