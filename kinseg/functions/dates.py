@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _DAY = 86400
+_CALENDAR_REFORM = date(1582, 10, 15)
 
 
 def month_end(day: date) -> date:
@@ -114,8 +115,11 @@ def moment(when: date | datetime | str) -> Column:
 
 def is_one_of_days(column: str, days: Collection[date]) -> Column:
     """Whether a date column holds one of ``days``, in a form that prunes partitions and Parquet row groups."""
-    literals = ", ".join(f"DATE'{day.isoformat()}'" for day in days)
-    return F.expr(f"`{column}` IN ({literals})") if days else F.lit(False)
+    # Spark shifts the days that the calendar reform skipped when it hands them to Parquet, so it may not see those.
+    early = [(day - date(1970, 1, 1)).days for day in days if day < _CALENDAR_REFORM]
+    literals = ", ".join(f"DATE'{day.isoformat()}'" for day in days if day >= _CALENDAR_REFORM)
+    listed = F.expr(f"`{column}` IN ({literals})") if literals else F.lit(False)
+    return listed | ((F.col(column) < _CALENDAR_REFORM) & F.unix_date(column).isin(early)) if early else listed
 
 
 def _second_of_day(time: Column) -> Column:

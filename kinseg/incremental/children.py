@@ -14,7 +14,7 @@ from kinseg.operators.relational import same_keys
 from kinseg.segments.labelled import centres_of
 from kinseg.session import output_folder
 from kinseg.sources import Source, Tables, read_table
-from kinseg.sources.stored import BatchLog, KeyedTable
+from kinseg.sources.stored import BatchLog, KeyedTable, by_month
 
 
 class CurrentChildSegments:
@@ -80,8 +80,9 @@ class DailyReading:
     _BATCH_NAME = "%Y%m%dT%H%M%S.%f"
 
     def __init__(self, spark: SparkSession, root: str):
-        self.per_book = BatchLog(spark, f"{root}/per_book", f"{self._COUNTS}, book_code string")
-        self.table = KeyedTable(spark, f"{root}/per_day", f"{self._COUNTS}, books long", self.KEYS)
+        monthly, per_book = by_month("action_day"), f"{self._COUNTS}, book_code string"
+        self.per_book = BatchLog(spark, f"{root}/per_book", per_book, monthly, ["action_day"])
+        self.table = KeyedTable(spark, f"{root}/per_day", f"{self._COUNTS}, books long", self.KEYS, monthly)
 
     def take_in(self, actions: DataFrame, loaded_before: datetime) -> None:
         """Merge in the rows of the reader log that were loaded before a time and that no earlier batch took."""
@@ -100,14 +101,13 @@ class DailyReading:
     def _recount(self, batch: str) -> DataFrame:
         logged = self.per_book.read_batch(batch)
         touched = logged.select(*self.KEYS).distinct()
-        # Batches hold mostly their own days, so this filter lets the scan skip nearly all older files.
+        # Only the touched months are opened, and their files are sorted by day, so the scan skips the other days.
         days = logged.agg(F.collect_set("action_day")).first()[0]
         return (
-            self.per_book.read(without=batch)
+            self.per_book.read(self.per_book.parts(logged))
             .where(is_one_of_days("action_day", days))
             .alias("log")
             .join(touched.alias("touched"), same_keys("log", "touched", self.KEYS), "left_semi")
-            .unionByName(logged)
             .groupBy(*self.KEYS)
             .agg(*for_each(("clicks", "completions"), "sum({})"), F.count_distinct("book_code").alias("books"))
         )

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from kinseg.domain import DEFAULT_RUN_DATE, ORDER_WINDOW_MONTHS
 from kinseg.features.purchases import dated_orders, order_window, orders_of_known_buyers, total_purchases
-from kinseg.functions.dates import Period, add_months, moment, month_end, monthly_dates, recency_months
-from kinseg.session import output_folder
+from kinseg.functions.dates import Period, add_months, is_one_of_days, moment, month_end, monthly_dates, recency_months
+from kinseg.operators.relational import same_keys
+from kinseg.session import cached, output_folder
 from kinseg.sources import Source, read_table
-from kinseg.sources.stored import BatchLog, KeyedTable
+from kinseg.sources.stored import BatchLog, KeyedTable, by_month
 
 _DAILY_TOTALS = "prnts_cstmr_id string, order_day date, n_orders long, ntprc_amt decimal(28,2), series_count long"
 _FEATURES = """
@@ -24,15 +25,27 @@ def _end_of(day: date) -> Column:
     return moment(day + timedelta(days=1))
 
 
+def _ageing_days(previous_run: date, run_date: date) -> list[date]:
+    """The past order days that may have left a window, or become a month older, between two run dates."""
+    passed = {(previous_run + timedelta(days=step)).day for step in range((run_date - previous_run).days + 1)}
+    if max(passed) >= 28:
+        # In a shorter month, these all fall on its last day.
+        passed |= {28, 29, 30, 31}
+    first = order_window(previous_run).first
+    days = (first + timedelta(days=step) for step in range((run_date - first).days + 1))
+    return [day for day in days if day.day in passed]
+
+
 class PurchaseFeatureStore:
     """Stored purchase features that are refreshed without reading an order twice.
 
     Running totals would not do, because orders also leave the windows. The store keeps totals per buyer and
-    day, in one batch per run; the name of the last batch says how far orders were taken in.
+    day, in one batch per run; the name of the last batch says how far orders were taken in. A run recomputes only the
+    buyers with new orders, with pre-orders, or with orders that leave a window or become a month older.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.daily_totals = BatchLog(spark, f"{root}/daily_totals", _DAILY_TOTALS)
+        self.daily_totals = BatchLog(spark, f"{root}/daily_totals", _DAILY_TOTALS, by_month("order_day"), ["order_day"])
         self.features = KeyedTable(spark, f"{root}/features", _FEATURES, ["prnts_cstmr_id"])
 
     def refresh(self, orders: DataFrame, run_date: date) -> None:
@@ -59,8 +72,20 @@ class PurchaseFeatureStore:
         )
         self.daily_totals.append(totals, run)
 
-        in_window = self.daily_totals.read().where(F.col("order_day") >= window.first)
-        self.features.replace(self.features.read(), total_purchases(in_window, run_date, F.col("n_orders")), run)
+        with cached(self._due_buyers(run_date)) as buyers:
+            in_window = self.daily_totals.read().where(F.col("order_day") >= window.first).alias("totals")
+            theirs = in_window.join(buyers.alias("due"), same_keys("totals", "due", buyers.columns), "left_semi")
+            recomputed = total_purchases(theirs, run_date, F.col("n_orders"))
+            self.features.replace(self.features.lookup(buyers), recomputed, run)
+
+    def _due_buyers(self, run_date: date) -> DataFrame:
+        """The buyers whose features may differ from the stored ones. If the last run did not finish, that is all."""
+        due, last_finished = self.daily_totals.read(), self.features.batches()[-1:]
+        if last_finished and last_finished == self.daily_totals.batches()[-2:-1]:
+            ageing = is_one_of_days("order_day", _ageing_days(date.fromisoformat(*last_finished), run_date))
+            arrived = self.daily_totals.read_batch(run_date.isoformat())
+            due = due.where(ageing | (F.col("order_day") > run_date)).unionByName(arrived)
+        return due.select("prnts_cstmr_id").distinct()
 
 
 def purchase_features_incremental(

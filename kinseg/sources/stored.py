@@ -1,16 +1,20 @@
-"""Parquet tables that change batch by batch, exactly once.
+"""Parquet tables that change batch by batch, exactly once, at a cost that follows the batch and not the table.
+
+A table is divided into parts, by month or by a hash of its key. A batch is written to a folder of its own and
+counts only once an empty marker file names that folder. A stop at any point leaves the previous table readable,
+and a batch that already has its marker is skipped. A part that has collected too many folders is rewritten into
+one; the other parts stay as they are.
 
-Every batch is written to a folder of its own and counts only once an empty marker file names that folder.
-A stop at any point leaves the previous table readable, and a batch that already has its marker is skipped.
 Each table takes one writer at a time. An instance sees the batches committed before it was opened, and its own.
 """
 
+import json
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,13 +23,22 @@ from kinseg.operators.relational import latest_per_key, same_keys
 from kinseg.session import cached
 from kinseg.sources.files import Folder, literal_path
 
-_MARKERS = "_commits"
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+FOLDERS_PER_PART = 16
+_MARKERS, _LAYOUT, _PART = "_commits", "_layout.json", "part"
+
+
+def by_month(column: str) -> str:
+    """Divides a table by the month of a date or time column."""
+    return f"coalesce(year({column}) * 100 + month({column}), 0)"
+
+
+def by_hash(spark: SparkSession, *keys: str) -> str:
+    """Divides a table by its keys, into as many parts as the session has shuffle partitions."""
+    return f"int(pmod(xxhash64({', '.join(keys)}), {spark.conf.get('spark.sql.shuffle.partitions')}))"
 
 
 class _Commit(NamedTuple):
     version: str
-    kind: str
     attempt: str
     batch: str
 
@@ -35,36 +48,87 @@ class _Commit(NamedTuple):
 
 
 class _CommittedTable:
-    """The folders and markers that both kinds of table are made of."""
+    """The folders and markers that both kinds of table are made of.
+
+    ``division`` is SQL for a row's part, and is fixed by the table's first batch. Files are sorted by ``order``.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        division: str = "0",
+        order: Sequence[str] = (),
+        folders_per_part: int = FOLDERS_PER_PART,
+    ):
         self._spark = spark
         self._folder = Folder(spark, root)
         self._schema = StructType.fromDDL(schema)
-        self._partition_by = partition_by
+        self._order = order
+        self._folders_per_part = folders_per_part
         self._commits = [_Commit(*marker.split("+")) for marker in self._folder.names(_MARKERS)]
+        self._division, self._live = division, {}
+        if self._commits:
+            self._division, live = json.loads(self._folder.read_text(f"{self._commits[-1].folder}/{_LAYOUT}"))
+            self._live = {int(part): folders for part, folders in live.items()}
 
     def batches(self) -> list[str]:
         """The names of the batches taken so far, oldest first."""
         return [commit.batch for commit in self._commits]
 
-    def _commit(self, rows: DataFrame, batch: str, kind: str) -> None:
+    def parts(self, rows: DataFrame | None = None) -> list[int]:
+        """All parts of the table, or those in which ``rows`` belong."""
+        return sorted(self._live if rows is None else rows.agg(F.collect_set(F.expr(self._division))).first()[0])
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders of parts that have since been rewritten, for a retention job to remove."""
+        live = {path for paths in self._live.values() for path in paths}
+        folders = [name for commit in self._commits[:-1] for name in (commit.folder, f"_rewritten/{commit.folder}")]
+        return [self._folder.path(path) for name in folders for path in self._listed(name).values() if path not in live]
+
+    def _listed(self, folder: str) -> dict[int, str]:
+        names = (name for name in self._folder.names(folder) if name.startswith(f"{_PART}="))
+        return {int(name.partition("=")[2]): f"{folder}/{name}" for name in names}
+
+    def _write(self, rows: DataFrame, folder: str) -> dict[int, str]:
+        divided = rows.select(*self._schema.names).to(self._schema).withColumn(_PART, F.expr(self._division))
+        if self._order:
+            divided = divided.hint("rebalance", _PART).sortWithinPartitions(_PART, *self._order)
+        divided.write.partitionBy(_PART).parquet(self._folder.path(folder))
+        return self._listed(folder)
+
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _commit(self, rows: DataFrame, batch: str) -> None:
         if not re.fullmatch(r"[\w.-]+", batch):
             raise ValueError(f"a batch name may hold only letters, digits, '_', '.' and '-': {batch!r}")
-        commit = _Commit(f"{len(self._commits):010}", kind, uuid.uuid4().hex, batch)
-        rows = rows.select(*self._schema.names).to(self._schema)
-        if self._partition_by:
-            rows = rows.hint("rebalance", *self._partition_by)
-        rows.write.partitionBy(*self._partition_by).parquet(self._folder.path(commit.folder))
+        if batch in self.batches():
+            return
+        commit = _Commit(f"{len(self._commits):010}", uuid.uuid4().hex, batch)
+        written = self._write(rows, commit.folder)
+        live = self._live | {part: [*self._live.get(part, ()), path] for part, path in written.items()}
+        if crowded := [part for part in written if len(live[part]) > self._folders_per_part]:
+            whole = self._compacted(self._scan([path for part in crowded for path in live.pop(part)]))
+            live |= {part: [path] for part, path in self._write(whole, f"_rewritten/{commit.folder}").items()}
+        self._folder.write_text(f"{commit.folder}/{_LAYOUT}", json.dumps([self._division, live]))
         self._folder.mark(f"{_MARKERS}/{'+'.join(commit)}")
         self._commits.append(commit)
+        self._live = live
 
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        if not commits:
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             return small_frame(self._spark, [], self._schema)
-        paths = [literal_path(self._folder.path(commit.folder)) for commit in commits]
-        reader = self._spark.read.schema(self._schema).option("basePath", self._folder.root)
-        return reader.parquet(*paths).select(*self._schema.names)
+        reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", True)
+        return reader.parquet(*[literal_path(self._folder.path(folder)) for folder in folders])
+
+    def _scan_parts(self, parts: Iterable[int] | None) -> DataFrame:
+        wanted = self._live if parts is None else parts
+        return self._scan([path for part in wanted for path in self._live.get(part, ())])
+
+    def _scan_batch(self, batch: str) -> DataFrame:
+        return self._scan([commit.folder for commit in self._commits if commit.batch == batch])
 
 
 class BatchLog(_CommittedTable):
@@ -72,26 +136,22 @@ class BatchLog(_CommittedTable):
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add the rows, unless a batch of this name was added before."""
-        if batch not in self.batches():
-            self._commit(rows, batch, _CHANGES)
+        self._commit(rows, batch)
 
-    def read(self, without: str | None = None) -> DataFrame:
-        """The table as it stands, or as it would stand ``without`` one batch."""
-        return self._scan([commit for commit in self._commits if commit.batch != without])
+    def read(self, parts: Iterable[int] | None = None) -> DataFrame:
+        """The table as it stands, or some of its parts."""
+        return self._scan_parts(parts)
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one batch added."""
-        return self._scan([commit for commit in self._commits if commit.batch == batch])
+        return self._scan_batch(batch)
 
 
 class KeyedTable(_CommittedTable):
     """A table with one row per key, null keys included, that batches insert into, update and delete from.
 
-    A batch writes only the rows it changes, and reading picks each key's newest row. After
-    ``snapshot_every`` batches the whole table is written once, so that reads never span more folders than that.
-
-    ``time`` may name a column that never decreases for a key. Snapshots are sorted by it, so that a lookup of
-    recent rows can skip the rest.
+    A batch writes only the rows it changes, and reading picks each key's newest row. The ``division`` may use
+    only key columns; by default it is a hash of them all.
     """
 
     def __init__(
@@ -100,36 +160,33 @@ class KeyedTable(_CommittedTable):
         root: str,
         schema: str,
         keys: Sequence[str],
-        time: str | None = None,
-        snapshot_every: int = 16,
+        division: str | None = None,
+        folders_per_part: int = FOLDERS_PER_PART,
     ):
-        super().__init__(spark, root, f"{schema}, _deleted boolean, _version long")
+        versioned = f"{schema}, _deleted boolean, _version long"
+        super().__init__(spark, root, versioned, division or by_hash(spark, *keys), keys, folders_per_part)
         self.keys = tuple(keys)
         self.columns = self._schema.names[:-2]
-        self._time = time
-        self._snapshot_every = snapshot_every
 
     def read(self) -> DataFrame:
         """The table as it stands."""
-        return self._newest(self._scan(self._live_commits()))
+        return self._current(self._live, lambda rows: rows)
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one batch inserted or updated, as it left them."""
-        version = self.batches().index(batch)
-        written = self._scan([self._commits[version]])
-        return written.where((F.col("_version") == version) & ~F.col("_deleted")).select(*self.columns)
+        return self._scan_batch(batch).where("NOT _deleted").select(*self.columns)
 
-    def lookup(self, wanted: DataFrame, since: Column | None = None) -> DataFrame:
+    def lookup(self, wanted: DataFrame, parts: Iterable[int] | None = None) -> DataFrame:
         """The current rows that agree with a row of ``wanted``, which holds some or all of the key columns.
 
-        The other keys are dropped before versions are compared, so a small batch shuffles only its own keys.
-        With ``since``, rows whose ``time`` is earlier are not even read.
+        Only the parts that ``wanted`` belongs in are read, or the given ones. The other keys are dropped before
+        versions are compared, so a small batch shuffles only its own keys.
         """
-        history = self._scan(self._live_commits())
-        if since is not None:
-            history = history.where(F.col(self._time) >= since)
         matches = same_keys("stored", "wanted", wanted.columns)
-        return self._newest(history.alias("stored").join(wanted.alias("wanted"), matches, "left_semi"))
+        return self._current(
+            self.parts(wanted) if parts is None else parts,
+            lambda rows: rows.alias("stored").join(wanted.alias("wanted"), matches, "left_semi"),
+        )
 
     def upsert(self, rows: DataFrame, batch: str) -> None:
         """Insert or replace ``rows``, which have one row per key."""
@@ -140,10 +197,9 @@ class KeyedTable(_CommittedTable):
 
         ``combine`` gets them together with the stored rows of the same keys, and returns the new row of each.
         """
-        applied = self.batches()
-        if not applied:
+        if not self._live:
             self.upsert(rows, batch)
-        elif batch not in applied:
+        elif batch not in self.batches():
             with cached(rows) as arrived:
                 self.upsert(combine(self.lookup(arrived.select(*self.keys)).unionByName(arrived)), batch)
 
@@ -162,29 +218,17 @@ class KeyedTable(_CommittedTable):
         )
         self._apply(changes.select("row.*", "_deleted"), batch)
 
-    def obsolete_folders(self) -> list[str]:
-        """The folders that the latest snapshot has made unnecessary, for a retention job to remove."""
-        live = self._live_commits()
-        return [self._folder.path(commit.folder) for commit in self._commits if commit not in live]
+    def _current(self, parts: Iterable[int], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The newest rows of some parts. Parts that lie in a single folder need no shuffle."""
+        parts = self._live.keys() & parts
+        changed = {part for part in parts if len(self._live[part]) > 1}
+        rows = narrow(self._scan_parts(parts - changed)).where("NOT _deleted")
+        if changed:
+            rows = rows.unionByName(self._compacted(narrow(self._scan_parts(changed))))
+        return rows.select(*self.columns)
 
-    def _live_commits(self) -> list[_Commit]:
-        snapshots = [position for position, commit in enumerate(self._commits) if commit.kind == _SNAPSHOT]
-        return self._commits[max(snapshots, default=0) :]
-
-    def _newest(self, history: DataFrame) -> DataFrame:
-        if len(self._live_commits()) > 1:
-            history = latest_per_key(history, self.keys, "_version")
-        return history.where(~F.col("_deleted")).select(*self.columns)
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.keys, "_version").where("NOT _deleted")
 
     def _apply(self, changes: DataFrame, batch: str) -> None:
-        applied = self.batches()
-        if batch in applied:
-            return
-        changes = changes.select(*self.columns, "_deleted", F.lit(len(applied)).cast("long").alias("_version"))
-        live = self._live_commits()
-        if len(live) < self._snapshot_every:
-            self._commit(changes, batch, _CHANGES)
-        else:
-            newest = latest_per_key(self._scan(live).unionByName(changes), self.keys, "_version")
-            whole = newest.where(~F.col("_deleted"))
-            self._commit(whole.sortWithinPartitions(self._time) if self._time else whole, batch, _SNAPSHOT)
+        self._commit(changes.withColumn("_version", F.lit(len(self._commits)).cast("long")), batch)

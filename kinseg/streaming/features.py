@@ -3,16 +3,20 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kinseg.domain import DEFAULT_RUN_DATE, VISIT_COUNTS
-from kinseg.features.app_activity import ACTIVITY_LOOKUPS, activity_features, add_up_visits, visit_totals
+from kinseg.features import app_activity
 from kinseg.features.points import latest_balances
+from kinseg.functions.dates import moment
 from kinseg.session import output_folder
 from kinseg.sources import Source, Tables
-from kinseg.sources.stored import KeyedTable
+from kinseg.sources.stored import BatchLog, KeyedTable, by_month
 from kinseg.streaming.feed import each_batch, feed, keep_current
+from kinseg.streaming.windows import WindowedTotals
 
-_VISIT_TOTALS = "prnts_cstmr_id string, last_visit timestamp_ntz, " + ", ".join(f"{name} long" for name in VISIT_COUNTS)
+_VISIT_TOTALS = "last_visit timestamp_ntz, " + ", ".join(f"{name} long" for name in VISIT_COUNTS)
+_PARENT_TOTALS = f"prnts_cstmr_id string, {_VISIT_TOTALS}"
 _BALANCES = "prnts_cstmr_id string, stnd_mt string, remain_point long"
 
 
@@ -25,19 +29,30 @@ def stream_app_activity(
 ) -> DataFrame:
     """Keep the parents' app features for a run date current as visits arrive.
 
-    Each batch is reduced to totals per parent, exactly as in ``app_activity_features``, and added to the stored
-    totals of those parents. Totals belong to one window, so every run date has its own table and checkpoint.
+    Each batch is logged as totals per login and day, and what lies in the run date's window is added to the stored
+    totals of its parents. The log and the checkpoint serve all run dates, so a new date starts with all history.
     """
-    tables = Tables(spark, source)
-    lookups = tables.require(*ACTIVITY_LOOKUPS)
-    root = f"{output_folder(spark, output, 'app-activity')}/{run_date}"
-    totals = KeyedTable(spark, f"{root}/table", _VISIT_TOTALS, ["prnts_cstmr_id"])
+    tables, window = Tables(spark, source), app_activity.visit_window(run_date)
+    menus, materials, links, contracts = tables.require(*app_activity.ACTIVITY_LOOKUPS)
+    root = output_folder(spark, output, "app-activity")
+
+    def in_window(daily: DataFrame) -> DataFrame:
+        counted = daily.where(F.col("last_visit").between(moment(window.first), moment(window.last)))
+        return app_activity.member_totals(app_activity.add_up_visits(counted, "user_seq"), links, contracts)
+
+    days = BatchLog(spark, f"{root}/table", f"user_seq string, {_VISIT_TOTALS}", by_month("last_visit"), ["last_visit"])
+    totals = KeyedTable(spark, f"{root}/totals/{run_date}", _PARENT_TOTALS, ["prnts_cstmr_id"])
+    windowed = WindowedTotals(days, totals, in_window, app_activity.add_up_visits)
 
     def add(visits: DataFrame, batch: str) -> None:
-        totals.merge(visit_totals(visits, *lookups, run_date), batch, add_up_visits)
+        # A window takes in the midnight at which it ends, so that moment is counted apart from the rest of its day.
+        day = F.col("visit_ts").cast("date")
+        keys = day.alias("visit_day"), (F.col("visit_ts") == day.cast("timestamp_ntz")).alias("at_midnight")
+        windowed.add(app_activity.count_visits(app_activity.timed_visits(visits), menus, materials, *keys), batch)
 
     feed(tables, "menu_visits", lambda visits: each_batch(visits, add), root, landing)
-    return activity_features(totals.read(), run_date)
+    windowed.catch_up()
+    return app_activity.activity_features(totals.read(), run_date)
 
 
 def stream_latest_balance(

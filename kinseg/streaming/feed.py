@@ -2,12 +2,11 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kinseg.functions.dates import moment
-from kinseg.session import in_parallel
 from kinseg.sources import Tables
 from kinseg.sources.files import Folder
 from kinseg.sources.schemas import SCHEMAS
@@ -58,23 +57,19 @@ def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
         query.stop()
 
 
-def _deliveries(history: DataFrame, count: int) -> list[DataFrame]:
-    """A log cut into parts of about equal size in load order, or any other table cut in no order."""
+def _delivery(history: DataFrame, count: int) -> Column:
+    """The number of a row's part: a log is cut into about equal parts in load order, any other table in no order."""
     if "load_dt" not in history.columns:
-        return [history.where(F.pmod(F.xxhash64(*history.columns), F.lit(count)) == part) for part in range(count)]
+        return F.pmod(F.xxhash64(*history.columns), F.lit(count))
     loaded, shares = F.col("load_dt"), [part / count for part in range(count)]
     first_days = history.agg(F.percentile_approx(loaded.cast("date"), shares, 100)).first()[0] or []
-    parts = []
-    for day in sorted(set(first_days[1:])):
-        parts.append(history.where(loaded < moment(day)))
-        history = history.where(loaded.isNull() | (loaded >= moment(day)))
-    return [*parts, history]
+    return sum((F.when(loaded < moment(day), 0).otherwise(1) for day in set(first_days[1:])), F.lit(0))
 
 
 def _stage_history(history: DataFrame, folder: Folder, count: int) -> None:
-    parts = {f"history-{number:04}": part for number, part in enumerate(_deliveries(history, count))}
+    numbered = history.withColumn("delivery", F.lpad(_delivery(history, count).cast("string"), 4, "0"))
     with folder.staged("replay") as path:
-        in_parallel(history.sparkSession, lambda name: parts[name].write.parquet(f"{path}/{name}"), list(parts))
+        numbered.write.partitionBy("delivery").parquet(path)
 
 
 def feed(
@@ -97,9 +92,9 @@ def feed(
 
     if landing is None and not folder.exists("replay"):
         _stage_history(tables[table], folder, deliveries)
-    waiting = [] if landing else folder.names("replay")
+    waiting = [] if landing else [name for name in folder.names("replay") if name.startswith("delivery=")]
     for name in waiting:
-        folder.move(f"replay/{name}", f"landing/{name}")
+        folder.move(f"replay/{name}", f"landing/{name.replace('=', '-')}")
         run()
     if not waiting:
         run()

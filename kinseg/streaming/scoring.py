@@ -1,19 +1,21 @@
 """Segments that are assigned as rows arrive, against centres fixed before the stream starts."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinseg.domain import CHILDREN, DEFAULT_RUN_DATE, PARENTS
-from kinseg.features.reading import add_up_reading, reading_rates, reading_totals, reading_window, totals_schema
+from kinseg.domain import CHILDREN, DEFAULT_RUN_DATE, PARENTS, Population
+from kinseg.features import reading
 from kinseg.functions.numeric import all_finite
-from kinseg.operators.centres import assign_nearest
+from kinseg.operators.centres import Centre, Centres, assign_nearest, centres_schema
 from kinseg.segments.labelled import centres_of
 from kinseg.session import output_folder
 from kinseg.sources import Source, Tables
 from kinseg.sources.schemas import declared_columns
-from kinseg.sources.stored import BatchLog, KeyedTable
+from kinseg.sources.stored import BatchLog, KeyedTable, by_month
 from kinseg.streaming.feed import each_batch, feed
+from kinseg.streaming.windows import WindowedTotals
 
 _CHILD_SEGMENTS = (
     "chldn_cstmr_id string, active_days long, ct_click long, ct_completed long, cluster int, cluster_label int"
@@ -21,6 +23,17 @@ _CHILD_SEGMENTS = (
 _SCORED_ROWS = "row_id long, prnts_cstmr_id string, cluster int, cluster_label int, distance double"
 
 
+def pinned_centres(tables: Tables, population: Population, root: str) -> Centres:
+    """The centres that the stream under ``root`` first started with. New labels need a new output folder."""
+    features = population.scoring_features
+    stored = BatchLog(tables.spark, f"{root}/centres", centres_schema(features))
+    if not stored.batches():
+        centres = centres_of(tables, population)
+        centres.require_usable()
+        stored.append(centres.to_frame(tables.spark).coalesce(1), "first-start")
+    return Centres(tuple(features), tuple(Centre(*row[:3], row[3:]) for row in sorted(stored.read().collect())))
+
+
 def stream_child_segments(
     spark: SparkSession,
     source: Source,
@@ -30,21 +43,32 @@ def stream_child_segments(
 ) -> DataFrame:
     """Keep the children's segments for a run date current, rescoring a child whenever new reading arrives.
 
-    Daily rates cannot be updated, so the job stores the counts and the sets of days behind them. They belong
-    to one window, so every run date has its own tables and checkpoint.
+    Daily rates cannot be updated, so the job stores the counts and the sets of days behind them. Each batch is also
+    logged per login and day. That log, the centres and the checkpoint serve all run dates, so a new date starts
+    with all history.
     """
-    tables, window = Tables(spark, source), reading_window(run_date)
-    catalog, links = tables.require("book_catalog", "member_links")
-    centres = centres_of(tables, CHILDREN)
-    root = f"{output_folder(spark, output, 'live-child-segments')}/{run_date}"
-    totals = KeyedTable(spark, f"{root}/totals", totals_schema(window), ["chldn_cstmr_id"])
-    segments = KeyedTable(spark, f"{root}/table", _CHILD_SEGMENTS, ["chldn_cstmr_id"])
-
-    def rescore(actions: DataFrame, batch: str) -> None:
-        totals.merge(reading_totals(actions, catalog, links, window), batch, add_up_reading)
-        segments.upsert(assign_nearest(reading_rates(totals.read_batch(batch)), centres, invalid="skip"), batch)
-
-    feed(tables, "child_actions", lambda actions: each_batch(actions, rescore), root, landing)
+    tables, window = Tables(spark, source), reading.reading_window(run_date)
+    catalog, links = tables.require("book_catalog", "reader_links")
+    root = output_folder(spark, output, "live-child-segments")
+    centres = pinned_centres(tables, CHILDREN, root)
+    days = BatchLog(spark, f"{root}/table", reading.DAILY_READING_SCHEMA, by_month("action_day"), ["action_day"])
+    totals = KeyedTable(spark, f"{root}/totals/{run_date}", reading.totals_schema(window), ["chldn_cstmr_id"])
+    segments = KeyedTable(spark, f"{root}/segments/{run_date}", _CHILD_SEGMENTS, ["chldn_cstmr_id"])
+    in_window = partial(reading.totals_of_days, links=links, period=window)
+    windowed = WindowedTotals(days, totals, in_window, reading.add_up_reading)
+
+    def rescore_touched() -> None:
+        for batch in totals.batches()[len(segments.batches()) :]:
+            rates = reading.reading_rates(totals.read_batch(batch))
+            segments.upsert(assign_nearest(rates, centres, invalid="skip"), batch)
+
+    def add(actions: DataFrame, batch: str) -> None:
+        windowed.add(reading.daily_reading(actions, catalog), batch)
+        rescore_touched()
+
+    feed(tables, "child_actions", lambda actions: each_batch(actions, add), root, landing)
+    windowed.catch_up()
+    rescore_touched()
     return segments.read()
 
 
@@ -53,8 +77,8 @@ def stream_profile_scoring(
 ) -> DataFrame:
     """Append the nearest segment of each parent feature row as it arrives; quarantine rows that lack a feature."""
     tables = Tables(spark, source)
-    centres = centres_of(tables, PARENTS)
     root = output_folder(spark, output, "profile-scores")
+    centres = pinned_centres(tables, PARENTS, root)
     scored = BatchLog(spark, f"{root}/table", _SCORED_ROWS)
     quarantine = BatchLog(spark, f"{root}/quarantine", declared_columns(PARENTS.labelled_table))
 

@@ -2,7 +2,7 @@
 
 Visits arrive up to months late and must still count, which rules out watermarks. Where the state would
 then grow with the visits, it is not kept in Spark's state store: the stored table itself is consulted, and
-only for the months or logins that a batch touches.
+only for the days or logins that a batch touches.
 """
 
 from functools import partial
@@ -13,32 +13,32 @@ from pyspark.sql import functions as F
 from kinseg.domain import SESSION_GAP_SECONDS
 from kinseg.features.app_activity import named_menus, product_code, timed_visits
 from kinseg.functions.dates import ISO_TIME, is_one_of_days, moment
-from kinseg.functions.day_sets import month_of
 from kinseg.operators.relational import same_keys
 from kinseg.operators.timelines import merge_spans
 from kinseg.session import cached, output_folder, together
 from kinseg.sources import Source, Tables
 from kinseg.sources.schemas import declared_columns
-from kinseg.sources.stored import BatchLog, KeyedTable
+from kinseg.sources.stored import FOLDERS_PER_PART, BatchLog, KeyedTable, by_month
 from kinseg.streaming.feed import each_batch, feed, keep_current
 
 LATE_AFTER_HOURS = 24
 
 _VISIT = ("user_seq", "menu_code", "menu_params", "visit_ts")
-_VISITS = "user_seq string, menu_code string, menu_params string, visit_ts timestamp_ntz, visit_month date"
+_VISITS = "user_seq string, menu_code string, menu_params string, visit_ts timestamp_ntz, visit_day date"
 _TRAFFIC = "visit_day date, menu_name string, visits long, late_visits long"
 _SESSIONS = "user_seq string, session_start timestamp_ntz, session_end timestamp_ntz, visits long, product_visits long"
 
 
 def land_unseen_visits(landed: BatchLog, arrived: DataFrame, batch: str) -> None:
     """Append the distinct visits with a valid time among ``arrived`` that have not landed before."""
-    month = month_of(F.col("visit_ts").cast("date")).alias("visit_month")
+    day = F.col("visit_ts").cast("date").alias("visit_day")
     same_visit = same_keys("new", "seen", _VISIT)
-    with cached(timed_visits(arrived).select(*_VISIT, month).distinct()) as visits:
-        months = visits.agg(F.collect_set("visit_month")).first()[0]
-        new, seen = visits.alias("new"), landed.read().where(is_one_of_days("visit_month", months)).alias("seen")
+    with cached(timed_visits(arrived).select(*_VISIT, day).distinct()) as visits:
+        days = visits.agg(F.collect_set("visit_day")).first()[0]
+        new = visits.alias("new")
+        seen = landed.read(landed.parts(visits)).where(is_one_of_days("visit_day", days)).alias("seen")
         # An anti join cannot broadcast its left side. Finding the repeats first spares a small batch the shuffle
-        # of whole months.
+        # of whole days.
         landed.append(new.join(seen.join(new, same_visit, "left_semi"), same_visit, "left_anti"), batch)
 
 
@@ -47,7 +47,7 @@ def stream_visit_dedup(
 ) -> DataFrame:
     """Land every visit once, however much later the app sends it again; quarantine rows without a valid time."""
     root = output_folder(spark, output, "unique-visits")
-    landed = BatchLog(spark, f"{root}/table", _VISITS, partition_by=["visit_month"])
+    landed = BatchLog(spark, f"{root}/table", _VISITS, by_month("visit_day"), ["visit_day"])
     quarantine = BatchLog(spark, f"{root}/quarantine", declared_columns("menu_visits"))
 
     def land(arrived: DataFrame, batch: str) -> None:
@@ -81,7 +81,7 @@ def stream_menu_traffic(
     """
     tables, root = Tables(spark, source), output_folder(spark, output, "menu-traffic")
     menus = tables["menus"]
-    stored = KeyedTable(spark, f"{root}/table", _TRAFFIC, ["visit_day", "menu_name"])
+    stored = KeyedTable(spark, f"{root}/table", _TRAFFIC, ["visit_day", "menu_name"], "year(visit_day)")
     feed(tables, "menu_visits", lambda visits: keep_current(menu_traffic(visits, menus), stored), root, landing)
     return stored.read()
 
@@ -103,12 +103,20 @@ def visit_sessions(visits: DataFrame) -> DataFrame:
     return _join_sessions(spans)
 
 
+def session_table(spark: SparkSession, root: str, folders_per_part: int = FOLDERS_PER_PART) -> KeyedTable:
+    """Sessions by the month in which they end. A session that is extended leaves its old key for a new one."""
+    return KeyedTable(spark, root, _SESSIONS, ["session_end", "user_seq"], by_month("session_end"), folders_per_part)
+
+
 def extend_sessions(stored: KeyedTable, visits: DataFrame, batch: str) -> None:
     """Merge a batch of visits into the stored sessions. Sessions that ended too early to be continued are not read."""
-    gap = F.expr(f"INTERVAL {SESSION_GAP_SECONDS} SECONDS")
+    earliest_end = F.min("session_start") - F.expr(f"INTERVAL {SESSION_GAP_SECONDS} SECONDS")
     with cached(visit_sessions(visits)) as arrived:
-        if first_visit := arrived.agg(F.min("session_start").cast("string")).first()[0]:
-            earlier = stored.lookup(arrived.select("user_seq").distinct(), since=moment(first_visit) - gap)
+        since, month = arrived.agg(earliest_end.alias("since")).selectExpr("string(since)", by_month("since")).first()
+        if since:
+            months = [part for part in stored.parts() if part >= month]
+            of_logins = stored.lookup(arrived.select("user_seq").distinct(), months)
+            earlier = of_logins.where(F.col("session_end") >= moment(since))
             stored.replace(earlier, _join_sessions(earlier.unionByName(arrived)), batch)
 
 
@@ -117,6 +125,6 @@ def stream_visit_sessions(
 ) -> DataFrame:
     """Keep a table of app sessions, which end after 30 idle minutes. A late visit may extend one or join two."""
     tables, root = Tables(spark, source), output_folder(spark, output, "sessions")
-    stored = KeyedTable(spark, f"{root}/table", _SESSIONS, ["user_seq", "session_start"], time="session_end")
+    stored = session_table(spark, f"{root}/table")
     feed(tables, "menu_visits", lambda visits: each_batch(visits, partial(extend_sessions, stored)), root, landing)
     return stored.read()

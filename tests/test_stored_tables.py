@@ -25,7 +25,7 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every=3)
+    return KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], division="0", folders_per_part=3)
 
 
 def add_up(df):
@@ -37,7 +37,7 @@ def fail(*arguments):
 
 
 def test_a_log_takes_each_batch_once(spark, tmp_path, rows):
-    log = BatchLog(spark, str(tmp_path), SCHEMA, partition_by=["n"])
+    log = BatchLog(spark, str(tmp_path), SCHEMA, division="n")
     assert log.read().isEmpty()
     for batch, n in (("first", 1), ("second", 2), ("first", 3)):
         log.append(rows(("a", n)), batch)
@@ -48,13 +48,13 @@ def test_a_log_takes_each_batch_once(spark, tmp_path, rows):
         log.append(rows(), "../elsewhere")
 
 
-def test_merges_add_up_across_snapshots_and_null_keys(table, rows):
+def test_merges_add_up_across_rewrites_and_null_keys(table, rows):
     for number in (*range(5), 2):
         table.merge(rows((None, 1), (f"k{number % 2}", number)), f"b{number}", add_up)
     assert rows_of(table.read()) == [(None, 5), ("k0", 6), ("k1", 4)]
     assert rows_of(table.read_batch("b3")) == [(None, 4), ("k1", 4)]
     assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 2
-    assert len(table.obsolete_folders()) == 3
+    assert len(table.obsolete_folders()) == 4
     assert not any(folder in path for folder in table.obsolete_folders() for path in table.read().inputFiles())
 
 
@@ -62,11 +62,26 @@ def test_replacing_writes_only_what_changed(table, rows):
     table.upsert(rows(("same", None), ("changed", 1), ("gone", 1), (None, 1)), "first")
     table.replace(table.read(), rows(("same", None), ("changed", None), ("new", 1)), "second")
     assert rows_of(table.read_batch("second")) == [("changed", None), ("new", 1)]
-    for batch in ("third", "snapshot"):
-        table.upsert(rows(), batch)
+    for batch in ("third", "rewrite"):
+        table.upsert(rows(("new", 1)), batch)
         assert rows_of(table.read()) == [("changed", None), ("new", 1), ("same", None)]
 
 
+def test_small_batches_read_and_rewrite_only_their_own_part(spark, tmp_path, rows):
+    def folders(df):
+        return {path.rsplit("/", 1)[0] for path in df.inputFiles()}
+
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], folders_per_part=2)
+    table.upsert(rows(*[(str(number), 1) for number in range(100)]), "all")
+    others = folders(table.read()) - folders(table.lookup(rows(("7", 0)).select("key")))
+    assert len(others) == len(table.parts()) - 1 == 7
+    for number in range(5):
+        reopened = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], division="0", folders_per_part=2)
+        reopened.merge(rows(("7", 1)), f"b{number}", add_up)
+        assert others < folders(reopened.read()) and len(folders(reopened.read()) - others) <= 2
+    assert reopened.read().where("n > 1").collect() == [("7", 6)]
+
+
 def test_a_batch_that_is_written_but_not_committed_is_invisible(spark, tmp_path, table, rows, monkeypatch):
     table.upsert(rows(("a", 1)), "first")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -105,6 +120,20 @@ def test_purchase_features_follow_the_windows_and_survive_a_stop(spark, awkward_
         store.refresh(orders, date(2024, 1, 1))
 
 
+def test_daily_refreshes_over_a_month_end_recompute_few_buyers_and_miss_none(spark, tiny_tables, tmp_path, monkeypatch):
+    def counting_lookup(table, wanted, lookup=KeyedTable.lookup):
+        recomputed.append(wanted.count())
+        return lookup(table, wanted)
+
+    recomputed, orders = [], read_table(spark, tiny_tables, "order_history")
+    monkeypatch.setattr(KeyedTable, "lookup", counting_lookup)
+    store = PurchaseFeatureStore(spark, str(tmp_path))
+    for day in (date(2024, 2, 28), date(2024, 2, 29), date(2024, 3, 1), date(2024, 3, 2)):
+        store.refresh(orders, day)
+        assert_same_rows(store.features.read(), summarise_purchases(orders.where(F.to_date("load_dt") <= day), day))
+    assert recomputed[-1] < recomputed[0] / 2
+
+
 def test_a_child_can_lapse_and_return(spark, tmp_path):
     segments = CurrentChildSegments(spark, str(tmp_path))
     runs = {1: [("back", 0), ("gone", 1)], 2: [("steady", 2)], 3: [("back", 3), ("steady", 2), ("fresh", 0)]}

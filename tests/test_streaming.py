@@ -2,18 +2,18 @@
 
 import os
 import random
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from kinseg import streaming
-from kinseg.sources import read_table
+from kinseg import features, plans, streaming
+from kinseg.domain import PARENTS
+from kinseg.sources import Location, SourceConfig, read_table
 from kinseg.sources.files import Folder
-from kinseg.sources.stored import KeyedTable
 from kinseg.statements import load_statements
-from kinseg.streaming.visits import extend_sessions, visit_sessions
+from kinseg.streaming.visits import extend_sessions, session_table
 from tests.support import assert_same_rows, read_rows, rows_of, sql_rows, write_table
 
 STATEMENTS = load_statements()
@@ -48,6 +48,39 @@ def test_a_crash_between_sink_and_checkpoint_doubles_nothing(spark, awkward_tabl
     assert_same_rows(run(), sql_rows(awkward_tables, STATEMENTS[name]))
 
 
+@pytest.mark.parametrize(
+    ("name", "batch_job"),
+    [("stream_app_activity", features.app_activity_features), ("stream_child_segments", plans.child_segmentation)],
+)
+def test_a_stream_keeps_its_history_and_its_centres_from_one_run_date_to_the_next(
+    spark, awkward_tables, tmp_path, name, batch_job
+):
+    table, job = STREAMED_TABLES[name], getattr(streaming, name)
+    rows = read_rows(awkward_tables, table)
+    write_table(tmp_path, table, rows[::2])
+    write_table(tmp_path / "in", table, rows[1::2])
+    fewer_labels = [row for row in read_rows(awkward_tables, "child_training") if row["cluster"] != -3]
+    write_table(tmp_path, "child_training", fewer_labels)
+    moved = {each: Location("parquet", f"{tmp_path}/{each}.parquet") for each in (table, "child_training")}
+
+    job(spark, SourceConfig(awkward_tables, {table: moved[table]}), date(2024, 8, 12), f"{tmp_path}/out")
+    for run_date in (date(2024, 8, 13), date(2024, 8, 12)):
+        streamed = job(spark, SourceConfig(awkward_tables, moved), run_date, f"{tmp_path}/out", f"{tmp_path}/in")
+        streamed = streamed.drop("active_days")
+        assert_same_rows(streamed, batch_job(spark, awkward_tables, run_date).select(*streamed.columns))
+
+
+def test_profiles_are_scored_against_the_first_centres_after_the_labels_change(spark, tmp_path):
+    def row(number, label):
+        return {"row_id": number, **dict.fromkeys(PARENTS.features, float(label)), "cluster": label}
+
+    for number, labels in enumerate([(1, 2), (2,)]):
+        write_table(tmp_path, "parent_training", [row(label, label) for label in labels])
+        write_table(tmp_path / "in", "parent_training", [row(number, 2)], f"delivery-{number}")
+        scored = streaming.stream_profile_scoring(spark, str(tmp_path), f"{tmp_path}/out", f"{tmp_path}/in")
+    assert rows_of(scored) == [(0, None, 1, 2, 0.0), (1, None, 1, 2, 0.0)]
+
+
 def test_a_late_visit_joins_two_sessions(spark, tmp_path):
     def land(file_name, *times):
         visits = [{"user_seq": "u", "reg_date": f"2024-03-10 {time}", "menu_params": "prdMstCd=A"} for time in times]
@@ -60,10 +93,9 @@ def test_a_late_visit_joins_two_sessions(spark, tmp_path):
     assert land("c", "01:45:00", "02:10:00") == [("01:45:00", "03:00:00", 5), ("03:30:01", "03:30:01", 1)]
 
 
-def test_sessions_are_the_same_over_many_batches_and_snapshots(spark, awkward_tables, tmp_path):
+def test_sessions_are_the_same_over_many_batches_and_rewrites(spark, awkward_tables, tmp_path):
     visits = read_table(spark, awkward_tables, "menu_visits")
-    schema = visit_sessions(visits).schema.toDDL()
-    stored = KeyedTable(spark, str(tmp_path), schema, ["user_seq", "session_start"], "session_end", snapshot_every=2)
+    stored = session_table(spark, str(tmp_path), folders_per_part=2)
     # Older visits come first, so that later batches skip stored sessions; within an era the order is arbitrary.
     era = F.coalesce((F.col("reg_date") > "2024-08-10 11:45").cast("int"), F.lit(0))
     batch = era * 3 + F.pmod(F.hash("reg_date"), F.lit(3))
