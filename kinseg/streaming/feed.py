@@ -96,5 +96,5 @@ def feed(
     for name in waiting:
         folder.move(f"replay/{name}", f"landing/{name.replace('=', '-')}")
         run()
-    if not waiting:
+    if not waiting and (landing or folder.exists("landing")):
         run()
