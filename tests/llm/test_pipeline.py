@@ -50,7 +50,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, monkeypatch)
         ("toxicity", [201, 202, None, 203, 203, 204]),
         ("exact_dedup", [201, None, 203]),
         ("jaccard_join", [201, 202, None, 203]),
-        ("source_mixing", [None, None, 203, 203, 204]),
+        ("source_mixing", [None, None, 203, 203, 204, 204]),
         ("bpe", [201, 202, None, 203, 203, 204]),
     ],
 )
