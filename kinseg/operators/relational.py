@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kinseg.session import save_scratch
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null."""
@@ -99,14 +101,10 @@ def share_within(count: str, *keys: str) -> Column:
 def heavy_keys(df: DataFrame, columns: Sequence[str], one_in: int) -> DataFrame:
     """The non-null values of each column that are in at least one of every ``one_in`` rows, with their rows.
 
-    The counts are exact. A heavy key shrinks to one row per task before the shuffle, and counting outright is
-    faster than Spark's frequent-items summary, which also merges all its parts in a single task.
+    The counts are exact, from one scan. A heavy key shrinks to one row per task before the shuffle, and counting
+    outright is faster than Spark's frequent-items summary, which also merges all its parts in a single task.
     """
-    counts = union_all(
-        df.where(F.col(column).isNotNull())
-        .groupBy(F.col(column).alias("key_value"))
-        .agg(F.count("*").alias("n_rows"))
-        .select(F.lit(column).alias("column_name"), "*")
-        for column in columns
-    )
-    return counts.where(F.col("n_rows") * one_in >= df.count())
+    keys = df.select(*columns).unpivot([], list(columns), "column_name", "key_value")
+    counts = save_scratch(keys.groupBy(*keys.columns).agg(F.count("*").alias("n_rows")))
+    n_rows = (counts.agg(F.sum("n_rows")).first()[0] or 0) // len(columns)
+    return counts.where(F.col("key_value").isNotNull() & (F.col("n_rows") * one_in >= n_rows))
