@@ -25,6 +25,7 @@ def spark(tmp_path_factory):
         # A zone with daylight saving time, which must not affect any result.
         "spark.sql.session.timeZone": "America/New_York",
     }
+    os.environ.setdefault("KINSEG_LOCAL_FOLDER", str(tmp_path_factory.mktemp("shared")))
     session = build_session("kinseg tests", settings)
     session.sparkContext.setLogLevel("OFF")
     return session

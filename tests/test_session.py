@@ -22,12 +22,16 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert "ReliableCheckpointRDD" in materialise(spark.range(3)).rdd.toDebugString().decode()
 
 
-def test_only_a_local_session_may_lack_a_shared_folder():
+def test_only_a_local_session_may_name_its_folder_in_the_environment(monkeypatch, tmp_path):
+    monkeypatch.setenv("KINSEG_LOCAL_FOLDER", str(tmp_path))
     local = session_without_a_shared_folder("local[2]")
-    folder = shared_folder(local)
-    local.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+    assert shared_folder(local) == str(tmp_path)
+    local.sparkContext.setCheckpointDir.assert_called_once_with(str(tmp_path))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session_without_a_shared_folder("yarn"))
+    monkeypatch.delenv("KINSEG_LOCAL_FOLDER")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(local)
 
 
 def test_explicit_settings_beat_the_defaults(spark):
