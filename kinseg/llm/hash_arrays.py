@@ -2,7 +2,7 @@
 
 A hash's remainder names its file, its leading bits a short stretch of the sorted array, and binary search does
 the rest. As these bits are implied by position, a table may store only the last 32 bits of each hash. A lookup
-then mistakes a key for another about once in 250 million times, whatever the table's size. Each file lists its
+then mistakes a key for another about once in a billion times, whatever the table's size. Each file lists its
 distinct rows of counts once.
 """
 
@@ -16,11 +16,11 @@ from pyarrow.fs import FileSystem
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
-from kinseg.llm.hashing import as_lists, hash_rows, opens_run
+from kinseg.llm.hashing import as_lists, hash_rows, narrowest, opens_run, sort_hashes
 from kinseg.operators.kernels import ship_with_tasks
 from kinseg.session import output_folder
 
-_KEYS_PER_STRETCH = 16
+_KEYS_PER_STRETCH = 4
 _MOUNTED_SCHEMES = ("file:",)
 # Operating systems limit the mappings of a process.
 _MAX_MAPPED_FILES = 4096
@@ -30,8 +30,9 @@ def _stretches(hashes: np.ndarray, n_stretches: int) -> np.ndarray:
     return ((hashes >> 32) * np.uint64(n_stretches) >> 32).view(np.int64)
 
 
-def _narrowest(values: np.ndarray) -> np.ndarray:
-    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
+def _within_stretches(stretches: np.ndarray, keys: np.ndarray, n_stretches: int) -> np.ndarray:
+    """A sort key with the stretch in its leading bits and the 32-bit key after them."""
+    return (stretches << 32 | keys).view(np.uint64) << 32 - n_stretches.bit_length()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -44,15 +45,15 @@ def write_shard(folder: str, shard: int, hashes: np.ndarray, counts: list[np.nda
     """Inside a task: store distinct hashes with their counts. The file appears whole, and a rerun replaces it."""
     n_stretches = len(hashes) // _KEYS_PER_STRETCH + 1
     stretches, keys = _stretches(hashes, n_stretches), hashes.astype(key_type)
-    order = np.argsort(hashes if key_type == np.uint64 else stretches << 32 | keys)
-    distinct, codes = np.unique(hash_rows(counts), return_inverse=True)
-    examples = np.empty(len(distinct), dtype=np.int64)
+    _, order = sort_hashes(hashes if key_type == np.uint64 else _within_stretches(stretches, keys, n_stretches))
+    coded = pa.array(hash_rows(counts)).dictionary_encode()
+    codes, examples = coded.indices.to_numpy(), np.empty(len(coded.dictionary), dtype=np.int64)
     examples[codes] = np.arange(len(codes))
     arrays = {
-        "starts": _narrowest(np.append(0, np.cumsum(np.bincount(stretches, minlength=n_stretches)))),
+        "starts": narrowest(np.append(0, np.cumsum(np.bincount(stretches, minlength=n_stretches)))),
         "keys": keys[order],
-        "codes": _narrowest(codes)[order],
-        "rows": _narrowest(np.column_stack([column[examples] for column in counts]).ravel()),
+        "codes": narrowest(codes)[order],
+        "rows": narrowest(np.column_stack([column[examples] for column in counts]).ravel()),
     }
     content = pa.record_batch({name: as_lists(array, [len(array)]) for name, array in arrays.items()})
     files, path = FileSystem.from_uri(folder)
@@ -64,14 +65,14 @@ def write_shard(folder: str, shard: int, hashes: np.ndarray, counts: list[np.nda
 
 
 def _search(starts: np.ndarray, keys: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which hashes are in one file, and the positions of those."""
+    """Whether each hash is in one file, and its position if so."""
     stretches, wanted = _stretches(hashes, len(starts) - 1), hashes.astype(keys.dtype)
-    at, ends = starts[stretches].astype(np.int64), starts[stretches + 1].astype(np.int64)
-    for bit in reversed(range(int((ends - at).max()).bit_length())):
-        probe = at + (1 << bit)
-        at = np.where((probe < ends) & (keys.take(probe, mode="clip") <= wanted), probe, at)
-    found = (at < ends) & (keys.take(at, mode="clip") == wanted)
-    return found, at[found]
+    first, last = starts.take(stretches).astype(np.int64), starts[1:].take(stretches).astype(np.int64) - 1
+    at = first
+    for bit in reversed(range(int((last - first).max()).bit_length())):
+        at = at + (keys.take(np.minimum(at + (1 << bit), last)) <= wanted) * (1 << bit)
+    at = np.minimum(at, last)
+    return (at >= first) & (keys.take(at) == wanted), at
 
 
 @dataclass(frozen=True)
@@ -85,17 +86,20 @@ class HashArrays:
     _mapped: dict = field(default_factory=dict, repr=False, compare=False)
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
-        """Inside a task: a row of counts for each hash, all zero if it is not in the table."""
-        result = np.zeros((len(hashes), self.n_counts), dtype=np.int64)
-        shards = _narrowest(hashes % self.n_shards)
+        """Inside a task: a row of unsigned counts for each hash, all zero if it is not in the table."""
+        shards = narrowest(hashes % self.n_shards)
         order = np.argsort(shards, kind="stable")
+        found_rows, n_found = [np.zeros((1, self.n_counts), np.uint8)], 1
+        places = np.zeros(len(hashes), dtype=np.int32)
         for start, end in pairwise([*np.flatnonzero(opens_run(shards[order])).tolist(), len(order)]):
             asked = order[start:end]
             if (shard := int(shards[asked[0]])) not in self.empty_shards:
                 starts, keys, codes, rows = self._arrays(shard)
-                found, positions = _search(starts, keys, hashes[asked])
-                result[asked[found]] = rows.reshape(-1, self.n_counts).take(codes[positions], axis=0)
-        return result
+                found, positions = _search(starts, keys, hashes.take(asked))
+                found_rows.append(rows.reshape(-1, self.n_counts).take(codes.take(positions[found]), axis=0))
+                places[asked[found]] = n_found + np.arange(len(found_rows[-1]))
+                n_found += len(found_rows[-1])
+        return np.concatenate(found_rows).take(places, axis=0)
 
     def _arrays(self, shard: int) -> list[np.ndarray]:
         if shard not in self._mapped:

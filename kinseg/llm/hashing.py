@@ -34,16 +34,18 @@ def slices(texts: pa.Array) -> Iterator[slice]:
 def split_words(texts: pa.Array) -> Words:
     """Split non-null texts at ASCII white space, with A to Z in lower case."""
     pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    is_word = pc.not_equal(pc.binary_length(pieces.flatten()), 0)
-    coded = pieces.flatten().filter(is_word).dictionary_encode()
-    owners = pc.list_parent_indices(pieces).filter(is_word).to_numpy()
-    return Words(coded.dictionary, coded.indices.to_numpy(), np.bincount(owners, minlength=len(texts)))
+    coded, counts = pieces.flatten().dictionary_encode(), pieces.value_lengths().to_numpy()
+    indices = coded.indices.to_numpy()
+    # White space at either end of a text leaves an empty piece.
+    empty = np.flatnonzero(indices == coded.dictionary.index("").as_py())
+    n_empty = np.bincount(np.searchsorted(np.cumsum(counts), empty, side="right"), minlength=len(texts))
+    return Words(coded.dictionary, np.delete(indices, empty), counts - n_empty)
 
 
-def hash_strings(strings: pa.Array, seed: int = 0) -> np.ndarray:
+def hash_strings(strings: pa.Array) -> np.ndarray:
     """A hash of each string."""
     values = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter((xxhash.xxh3_64_intdigest(value, seed) for value in values), np.uint64, len(values))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, values.tolist()), np.uint64, len(values))
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -64,6 +66,31 @@ def hash_rows(columns: Iterable[np.ndarray]) -> np.ndarray:
     return hashes
 
 
+def narrowest(values: np.ndarray) -> np.ndarray:
+    """Values that are not negative, in the smallest unsigned type that holds them."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))), copy=False)
+
+
+def rough_order(keys: np.ndarray) -> np.ndarray:
+    """The order of 64-bit keys by their leading bits. Sorting them with their positions beats ``argsort``."""
+    mask = np.uint64((1 << len(keys).bit_length()) - 1)
+    tagged = keys & ~mask
+    tagged |= np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    tagged &= mask
+    return tagged.view(np.int64)
+
+
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes in order, and the position that each had. Equal ones keep their order."""
+    order = rough_order(hashes)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        return ordered[mended], order[mended]
+    return ordered, order
+
+
 def opens_run(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it."""
     opens = np.ones(len(values), dtype=bool)

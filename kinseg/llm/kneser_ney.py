@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinseg.llm import hashing
 from kinseg.llm.frames import save_step, text_or_empty, unpack_row, whole_row
 from kinseg.llm.hash_arrays import HashArrays, new_folder, open_table, write_shard
-from kinseg.llm.hashing import as_lists, hash_rows, hash_strings, opens_run, owners_of, scramble, slices, split_words
+from kinseg.llm.hashing import as_lists, hash_rows, narrowest, opens_run, scramble, slices, sort_hashes
 from kinseg.llm.packed import BLOCKS, PackedShuffle, Records, Sharding
 from kinseg.operators.kernels import ship_with_tasks
 
@@ -33,6 +34,7 @@ _START, _END = "\t", "\n"
 _N_COUNTS = 5
 # Summing within a slice leaves about one word record for this many bytes of text.
 _BYTES_PER_WORD_RECORD = 24
+_TOKENS_IN_CACHE = 8192
 _SCORES = "n_tokens long, n_known long, unigram_log10 double, log10_probability double"
 
 
@@ -56,29 +58,29 @@ class LanguageModel:
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The texts with start and end marks: the distinct hashes, each token's index in them, and where texts start."""
-    words = split_words(texts)
-    hashes = np.append(hash_strings(pa.array([_START, _END])), hash_strings(words.distinct))
-    starts = np.cumsum(words.counts + 2) - words.counts - 2
-    indices = np.ones(len(words.indices) + 2 * len(texts), dtype=np.int64)
-    indices[starts] = 0
-    indices[np.arange(len(words.indices)) + 2 * owners_of(words.counts) + 1] = words.indices + 2
-    return hashes, indices, starts
+    words = hashing.split_words(texts)
+    hashes = np.append(hashing.hash_strings(pa.array([_START, _END])), hashing.hash_strings(words.distinct))
+    ends = np.cumsum(words.counts)
+    marked = np.column_stack([ends - words.counts, ends]).ravel()
+    indices = np.insert(words.indices + 2, marked, np.tile([0, 1], len(texts)))
+    return hashes, indices, ends - words.counts + 2 * np.arange(len(texts))
 
 
 def _ids_and_counts(vocabulary: HashArrays, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ids, counts = vocabulary.lookup(hashes).T
-    ids = np.where(counts > 0, ids, _UNKNOWN_ID).astype(np.uint64)
+    ids = narrowest(np.where(counts > 0, ids, _UNKNOWN_ID))
     ids[0] = _START_ID
     return ids, counts
 
 
 def _summed(records: Records, hashes: np.ndarray, n_keys: int) -> tuple[Records, np.ndarray]:
     """One record per hash, with the sums of the columns that follow the keys."""
-    order = np.argsort(hashes)
-    firsts = np.flatnonzero(opens_run(hashes[order]))
-    sums = [np.add.reduceat(column[order], firsts) for column in records[n_keys:]]
-    chosen = order[firsts]
-    return [column[chosen] for column in records[:n_keys]] + sums, hashes[chosen]
+    hashes, order = sort_hashes(hashes)
+    firsts = np.flatnonzero(opens_run(hashes))
+    running = (np.cumsum(column.take(order), dtype=np.int64) for column in records[n_keys:])
+    lasts, chosen = np.roll(firsts, -1) - 1, order[firsts]
+    sums = [narrowest(np.diff(totals[lasts], prepend=0)) for totals in running]
+    return [column.take(chosen) for column in records[:n_keys]] + sums, hashes[firsts]
 
 
 def _count_words(texts: DataFrame, sharding: Sharding) -> tuple[HashArrays, int, int]:
@@ -91,7 +93,8 @@ def _count_words(texts: DataFrame, sharding: Sharding) -> tuple[HashArrays, int,
         for batch in batches:
             for part in slices(batch["text"]):
                 hashes, indices, _ = _tokens(batch["text"][part])
-                yield shuffle.send([hashes[1:], np.bincount(indices)[1:].astype(np.uint64)])
+                counts = narrowest(np.bincount(indices[indices > 0], minlength=len(hashes)))
+                yield shuffle.send([hashes[counts > 0], counts[counts > 0]])
 
     def store(shard: int, records: Records) -> pa.RecordBatch:
         (hashes, counts), _ = shuffle.route(records)
@@ -121,20 +124,20 @@ def _longest_ngrams(texts: DataFrame, vocabulary: HashArrays, length: int, shuff
                 while len(words) < length:
                     words.insert(0, np.where(words[0] == _START_ID, words[0], np.roll(words[0], 1)))
                 predicted = indices > 0
-                yield shuffle.send([column[predicted] for column in (*words, np.ones_like(words[0]))])
+                yield shuffle.send([column[predicted] for column in (*words, np.ones(len(indices), np.uint8))])
 
     return texts.mapInArrow(send, BLOCKS)
 
 
 def _as_followers(counts: np.ndarray) -> Records:
     """What n-grams with these counts add to the counts of their context."""
-    once, twice, often = (kind.astype(np.uint64) for kind in (counts == 1, counts == 2, counts > 2))
+    once, twice, often = (kind.view(np.uint8) for kind in (counts == 1, counts == 2, counts > 2))
     return [np.zeros_like(counts), once, twice, often, counts * often]
 
 
 def _to_lower_order(words: Records, counts: np.ndarray, whole: np.ndarray) -> Records:
     """A whole n-gram counts once for its suffix, and for its context. A padded one hands its count down as it is."""
-    own = np.where(whole, np.uint64(1), counts)
+    own = np.where(whole, 1, counts)
     suffixes = [*words[1:], own, *[np.zeros_like(own)] * (_N_COUNTS - 1)]
     contexts = [*[column[whole] for column in words[:-1]], *_as_followers(counts[whole])]
     return [np.concatenate(pair) for pair in zip(suffixes, contexts, strict=True)]
@@ -148,7 +151,7 @@ def _store_order(blocks: DataFrame, length: int, shuffle: PackedShuffle, folder:
         records[:], hashes = shuffle.route(records)
         words, counts = records[:length], records[length:]
         whole = words[1] != _START_ID if length > 1 else np.ones(len(hashes), dtype=bool)
-        own = counts[0][whole].view(np.int64)
+        own = counts[0][whole].astype(np.int64)
         if len(own):
             write_shard(folder, shard, hashes[whole], [column[whole] for column in counts], np.uint32)
         row = {"shard": [shard], "n_stored": [len(own)], "total": [own.sum()]}
@@ -196,35 +199,39 @@ def train_language_model(docs: DataFrame, order: int = ORDER, sharding: Sharding
     return LanguageModel(vocabulary, n_tokens, n_distinct, tuple(orders), root)
 
 
-def _interpolated(lower: np.ndarray, own: np.ndarray, context: np.ndarray, discounts: tuple) -> np.ndarray:
-    """Each token's discounted share of its context, plus the freed mass times the ``lower`` order's probability."""
-    _, once, twice, often, often_total = context.T
-    total = once + 2 * twice + often_total
-    freed = discounts[0] * once + discounts[1] * twice + discounts[2] * often
-    discounted = own - np.array([0, *discounts]).take(own, mode="clip")
-    return np.where(total > 0, (discounted + freed * lower) / np.maximum(total, 1), lower)
+def _interpolate(probabilities: np.ndarray, own: np.ndarray, contexts: np.ndarray, discounts: tuple) -> None:
+    """Raise ``probabilities`` by one order: a token's discounted share of its context, plus the freed mass's share."""
+    to_total_and_freed = np.array([[0, 1, 2, 0, 1], [0, *discounts, 0]])
+    for start in range(0, len(own), _TOKENS_IN_CACHE):
+        part = slice(start, start + _TOKENS_IN_CACHE)
+        total, freed = to_total_and_freed @ contexts[part].T
+        discounted = own[part] - np.array([0, *discounts]).take(np.minimum(own[part], 3).astype(np.uint8))
+        np.divide(discounted + freed * probabilities[part], total, out=probabilities[part], where=total > 0)
 
 
 def _score(model: LanguageModel, texts: pa.Array) -> pa.StructArray:
     hashes, indices, starts = _tokens(texts)
     distinct_ids, frequencies = _ids_and_counts(model.vocabulary, hashes)
-    ids, ngrams = distinct_ids[indices], scramble(distinct_ids)
-    counts, ngrams = model.orders[0].table.lookup(ngrams).take(indices, axis=0), ngrams[indices]
-    uniform = np.array(1 / (model.n_distinct + 1))
-    probabilities = _interpolated(uniform, counts[:, 0], np.array(model.root), model.orders[0].discounts)
+    ngrams, probabilities = hash_rows([distinct_ids]), np.full(len(hashes), 1 / (model.n_distinct + 1))
+    counts = model.orders[0].table.lookup(ngrams)
+    roots = np.broadcast_to(model.root, (len(hashes), _N_COUNTS))
+    _interpolate(probabilities, counts[:, 0], roots, model.orders[0].discounts)
+    by_word = distinct_ids, ngrams, counts, probabilities
+    ids, ngrams, counts, probabilities = (values.take(indices, axis=0) for values in by_word)
     for table, discounts in model.orders[1:]:
         ngrams = scramble(np.roll(ngrams, 1) + ids)
         contexts, counts = counts[:-1], table.lookup(ngrams)
-        probabilities[1:] = _interpolated(probabilities[1:], counts[1:, 0], contexts, discounts)
+        _interpolate(probabilities[1:], counts[1:, 0], contexts, discounts)
     smoothed = np.log10((frequencies + 0.5) / (model.n_tokens + 0.5 * (model.n_distinct + 1)))
-    per_token = {
-        "n_tokens": 1,
-        "n_known": np.sign(frequencies)[indices],
-        "unigram_log10": smoothed[indices],
-        "log10_probability": np.log10(probabilities),
+    # The start mark is given and not predicted.
+    smoothed[0], probabilities[starts] = 0, 1
+    sums = {
+        "n_tokens": np.diff(starts, append=len(indices)) - 1,
+        "n_known": np.add.reduceat((frequencies > 0).take(indices), starts, dtype=np.int64),
+        "unigram_log10": np.add.reduceat(smoothed.take(indices), starts),
+        "log10_probability": np.add.reduceat(np.log10(probabilities), starts),
     }
-    sums = [np.add.reduceat(np.where(indices > 0, values, 0), starts) for values in per_token.values()]
-    return pa.StructArray.from_arrays(sums, list(per_token))
+    return pa.StructArray.from_arrays(list(sums.values()), list(sums))
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:

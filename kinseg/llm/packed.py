@@ -16,10 +16,10 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinseg.llm.hashing import opens_run
+from kinseg.llm.hashing import narrowest, opens_run, rough_order
 from kinseg.operators.kernels import ship_with_tasks
 
-# Columns of unsigned 64-bit integers, all of one length.
+# Columns of unsigned integers, all of one length.
 Records = list[np.ndarray]
 
 BLOCKS = "lane long, n_records long, block binary"
@@ -31,7 +31,7 @@ _END_OF_PLANE = zstandard.COMPRESSOBJ_FLUSH_BLOCK
 
 def _pack(records: Records, bounds: np.ndarray) -> Iterator[bytes]:
     """A block per pair of bounds. The first column is stored as differences, and every byte position apart."""
-    steps = np.diff(records[0], prepend=np.uint64(0))
+    steps = np.diff(records[0].astype(np.uint64, copy=False), prepend=np.uint64(0))
     steps[bounds[:-1]] = records[0][bounds[:-1]]
     columns = [steps, *records[1:]]
     widths = bytes((int(column.max(initial=0)).bit_length() + 7) // 8 for column in columns)
@@ -47,8 +47,9 @@ def _unpack(blocks: pa.Table | pa.RecordBatch) -> Records:
     bounds = np.append(0, np.cumsum(blocks["n_records"].to_numpy())).tolist()
     contents = blocks["block"].to_pylist()
     n_columns = contents[0][0]
-    records = [np.zeros(bounds[-1], dtype="<u8") for _ in range(n_columns)]
-    as_bytes = [column.view(np.uint8).reshape(-1, 8) for column in records]
+    widest = [8, *[max(block[1 + at] for block in contents) for at in range(1, n_columns)]]
+    records = [np.zeros(bounds[-1], dtype=np.min_scalar_type(256**width - 1)) for width in widest]
+    as_bytes = [column.view(np.uint8).reshape(len(column), -1) for column in records]
     decompressor = zstandard.ZstdDecompressor()
     for (start, end), block in zip(pairwise(bounds), contents, strict=True):
         planes = iter(np.frombuffer(decompressor.decompress(block[n_columns + 1 :]), np.uint8).reshape(-1, end - start))
@@ -107,9 +108,10 @@ class PackedShuffle:
 
     def _blocks(self, records: Records, lane_width: int) -> pa.RecordBatch:
         records, hashes = self.route(records)
-        lanes = (hashes % self.n_shards // lane_width).astype(np.min_scalar_type(self.n_shards // lane_width))
-        order = np.argsort(records[0])
-        order = order[np.argsort(lanes[order], kind="stable")]
+        lanes, first = hashes % self.n_shards // lane_width, records[0].astype(np.uint64, copy=False)
+        offsets = lanes - lanes.min(initial=self.n_shards)
+        lane_bits, first_bits = (int(column.max(initial=1)).bit_length() for column in (offsets, first))
+        order, lanes = rough_order(offsets << 64 - lane_bits | first << 64 - first_bits >> lane_bits), narrowest(lanes)
         bounds = np.append(np.flatnonzero(opens_run(lanes[order])), len(order))
         blocks = pa.array(_pack([column[order] for column in records], bounds), pa.binary())
         columns = {"lane": lanes[order[bounds[:-1]]].astype(np.int64), "n_records": np.diff(bounds), "block": blocks}

@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinseg.llm.hashing import as_lists, hash_rows, hash_strings, opens_run, owners_of, scramble, slices, split_words
+from kinseg.llm import hashing
+from kinseg.llm.hashing import as_lists, hash_rows, opens_run, owners_of, scramble, slices, sort_hashes
 from kinseg.llm.packed import BLOCKS, PackedShuffle, Records, Sharding
 from kinseg.operators.kernels import ship_with_tasks
 
@@ -18,10 +19,10 @@ _ALONE, _MESSENGER, _SETTLED = range(3)
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes of all texts, text after text, and the position of the text that has each."""
-    words = split_words(texts)
+    words = hashing.split_words(texts)
     padded = np.zeros(len(words.indices) + (len(texts) + 1) * width, dtype=np.uint64)
     places = np.arange(len(words.indices)) + width * owners_of(words.counts)
-    padded[places] = hash_strings(words.distinct)[words.indices]
+    padded[places] = hashing.hash_strings(words.distinct)[words.indices]
     counts = np.where(words.counts > 0, np.maximum(words.counts - width + 1, 1), 0)
     ends, owners = np.cumsum(counts), owners_of(counts)
     skipped = words.counts + width - counts
@@ -52,8 +53,8 @@ def describe_set(text: Column, width: int) -> Column:
 
 def _by_shingle(postings: Records) -> tuple[Records, np.ndarray]:
     """Of the postings of a shingle, only one travels to its shard. The others are spread evenly over all shards."""
-    order = np.argsort(postings[0])
-    shingles, keys, states = (column[order] for column in postings)
+    shingles, order = sort_hashes(postings[0])
+    keys, states = (column[order] for column in postings[1:])
     travelling = np.flatnonzero(states != _SETTLED)
     firsts = opens_run(shingles[travelling])
     states[travelling[:-1][~firsts[1:]]] = _MESSENGER
@@ -74,14 +75,14 @@ def shared_shingles(docs: DataFrame, width: int, n_shingles: int, sharding: Shar
             for part in slices(batch["text"]):
                 hashes, owners = _shingle_sets(batch["text"][part], width)
                 keys = batch["key"][part].to_numpy().view(np.uint64)[owners]
-                yield by_shingle.send([hashes, keys, np.full_like(keys, _ALONE)])
+                yield by_shingle.send([hashes, keys, np.full(len(keys), _ALONE, np.uint8)])
 
     def return_shared(_: int, postings: Records) -> pa.RecordBatch:
         (shingles, keys, states), _ = _by_shingle(postings)
         return by_document.send([keys[states != _ALONE], shingles[states != _ALONE]])
 
     def gather(_: int, records: Records) -> pa.RecordBatch:
-        keys, shingles = (column.view(np.int64) for column in records)
+        keys, shingles = (column.astype(np.int64) for column in records)
         distinct, counts = np.unique(keys, return_counts=True)
         return pa.record_batch({"key": distinct, "shingles": as_lists(shingles[np.argsort(keys)], counts)})
 
