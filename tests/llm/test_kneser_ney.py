@@ -75,7 +75,8 @@ def test_the_sample_corpus_matches_the_textbook_and_beats_unigrams_when_held_out
     assert sorted(row.doc_id for row in rows) == sorted(texts)
     for row in rows:
         assert (row.held_out, row.train_tokens) == (row.doc_id in held_out, textbook.words.total())
-        assert (row.n_tokens, row.n_known, row.base_score, row.score) == pytest.approx(textbook.scores(texts[row.doc_id]))
+        found = row.n_tokens, row.n_known, row.base_score, row.score
+        assert found == pytest.approx(textbook.scores(texts[row.doc_id]))
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
 
 
