@@ -3,7 +3,7 @@
 Plain t-SNE (van der Maaten and Hinton, 2008) compares all rows with each other in one process. Here the rows are
 divided into cells of similar rows, and crowded cells again, until every cell is small. A task lays out the
 subcells of one cell, or the rows of one small cell, within the disc of the map that this cell was given. So every
-row takes part in a layout, the depth grows with the table, and no task or driver sees more than one cell.
+row takes part in a layout, the depth grows with the table, and no process holds more than a bounded piece.
 """
 
 from collections.abc import Sequence
@@ -13,15 +13,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinseg.functions.numeric import as_vector
-from kinseg.operators.kernels import ship_with_tasks, squared_distances, to_matrix
-from kinseg.operators.relational import skew_join, top_per_group, union_all
+from kinseg.functions.numeric import for_each
+from kinseg.operators.kernels import nearest, ship_with_tasks, squared_distances, to_matrix
+from kinseg.operators.relational import cogroup_in_arrow, skew_join, top_per_group, union_all
 from kinseg.operators.scaling import Scaler
 from kinseg.session import save_scratch
 
 CELL_ROWS = 400
 FAN_OUT = 48
 _PERPLEXITY, _STEPS, _EXAGGERATED_STEPS, _EXAGGERATION = 10, 120, 30, 4
+_ROWS_PER_TASK = 8192
+_ASSIGNED = "cell long, n_parts long, id long, vector array<double>, subcell long"
 _DISCS = "cell long, x double, y double, radius double"
 
 
@@ -77,28 +79,38 @@ def _lay_out(members: pa.Table) -> pa.Table:
     return pa.table({"cell": members["id"], "x": x, "y": y, "radius": scale * radii})
 
 
-def _discs_of(members: DataFrame, discs: DataFrame) -> DataFrame:
-    return members.select("cell", "id", "vector").join(discs, "cell").groupBy("cell").applyInArrow(_lay_out, _DISCS)
+def _discs_of(members: DataFrame) -> DataFrame:
+    """Lay out members that carry their cell's disc. They are few bytes but much work, so tasks are not merged."""
+    n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return members.repartition(n_tasks, "cell").groupBy("cell").applyInArrow(_lay_out, _DISCS)
 
 
-def _to_nearest(points: DataFrame, centres: DataFrame, width: int) -> DataFrame:
-    """Add each point's ``subcell``: the id of the nearest of the ``centres`` in its cell."""
-    choices = centres.groupBy("cell").agg(F.collect_list(F.struct("id", "vector")).alias("choices"))
-    squares = " + ".join(f"pow(vector[{at}] - choice.vector[{at}], 2)" for at in range(width))
-    nearest = F.expr(f"array_min(transform(choices, choice -> struct({squares} AS squares, choice.id AS id))).id")
-    return skew_join(points, choices, ["cell"]).select("id", "vector", "cell", nearest.alias("subcell"))
+def _choose(points: pa.Table, centres: pa.Table) -> pa.Table:
+    centres = centres.sort_by("id")
+    positions, _ = nearest(*[to_matrix(side["vector"], len(centres["vector"][0])) for side in (points, centres)])
+    return points.drop_columns("part").append_column("subcell", centres["id"].take(positions[:, 0]))
+
+
+def _to_nearest(points: DataFrame, centres: DataFrame) -> DataFrame:
+    """Add each point's ``subcell``, the id of the nearest centre in its cell. A large cell is spread over tasks."""
+    columns = "cell", "n_parts", "id", "vector"
+    asking = points.select(*columns, F.pmod("id", "n_parts").alias("part"))
+    offered = centres.select(*columns, F.explode(F.expr("sequence(0L, n_parts - 1)")).alias("part"))
+    return cogroup_in_arrow(asking, offered, ["cell", "part"], _choose, _ASSIGNED)
 
 
 def _subcells(assigned: DataFrame, width: int) -> DataFrame:
     mean = F.expr(f"array({', '.join(f'avg(vector[{at}])' for at in range(width))})")
-    return assigned.groupBy("cell", F.col("subcell").alias("id")).agg(mean.alias("vector"), F.count("*").alias("size"))
+    subcells = assigned.groupBy("cell", "n_parts", F.col("subcell").alias("id"))
+    return subcells.agg(mean.alias("vector"), F.count("*").alias("size"))
 
 
-def _divide(points: DataFrame, width: int, cell_rows: int) -> DataFrame:
+def _divide(crowded: DataFrame, width: int, cell_rows: int) -> DataFrame:
     """Divide each cell around points drawn by their hashes, and improve that by a k-means step."""
+    points = crowded.withColumn("n_parts", F.ceil(F.col("size") / _ROWS_PER_TASK))
     drawn = top_per_group(points, ["cell"], [F.xxhash64("cell", "id")], FAN_OUT, "draw")
     pivots = drawn.where((F.col("draw") - 1) * cell_rows < 3 * F.col("size")).withColumn("id", F.xxhash64("cell", "id"))
-    return save_scratch(_to_nearest(points, _subcells(_to_nearest(points, pivots, width), width), width))
+    return save_scratch(_to_nearest(points, _subcells(_to_nearest(points, pivots), width)))
 
 
 def neighbour_map(df: DataFrame, features: Sequence[str], cell_rows: int = CELL_ROWS) -> DataFrame:
@@ -107,22 +119,22 @@ def neighbour_map(df: DataFrame, features: Sequence[str], cell_rows: int = CELL_
     Equal rows share a position.
     """
     # Rounding keeps the scaler's last digits, which differ from run to run, out of the hashes.
-    vector = F.transform(as_vector(features), lambda value: F.rint(value * 1e6) / 1e6 + 0.0)
+    vector = F.array(*for_each(features, "rint({} * 1e6) / 1e6 + 0D"))
     scaled = Scaler.fit(df, features).centre(df).withColumn("vector", vector).drop(*features)
     rows = save_scratch(scaled.withColumn("id", F.xxhash64("vector")))
     points = save_scratch(rows.select("id", "vector", F.lit(0).cast("long").alias("cell")).distinct())
-    sizes, largest = points.groupBy("cell").agg(F.count("*").alias("size")), points.count()
     discs = df.sparkSession.range(0, 1, 1, 1).selectExpr("id AS cell", "0D AS x", "0D AS y", "1D AS radius")
-    placed = []
+    largest = points.count()
+    sizes, in_small_cells = discs.select("cell", F.lit(largest).alias("size")), []
     while True:
         sized = skew_join(points, sizes, ["cell"])
-        placed.append(_discs_of(sized.where(F.col("size") <= cell_rows), discs))
+        in_small_cells.append(sized.where(F.col("size") <= cell_rows).join(discs, "cell"))
         if largest <= cell_rows:
-            positions = union_all(placed).select(F.col("cell").alias("id"), "x", "y")
+            positions = _discs_of(union_all(in_small_cells)).select(F.col("cell").alias("id"), "x", "y")
             return rows.join(positions, "id").drop("id", "vector")
         assigned = _divide(sized.where(F.col("size") > cell_rows), len(features), cell_rows)
         subcells = save_scratch(_subcells(assigned, len(features)))
-        discs = save_scratch(_discs_of(subcells, discs))
+        discs = save_scratch(_discs_of(subcells.join(discs, "cell")))
         points = assigned.select("id", "vector", F.col("subcell").alias("cell"))
         sizes, largest = subcells.select(F.col("id").alias("cell"), "size"), subcells.agg(F.max("size")).first()[0]
 
