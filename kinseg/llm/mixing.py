@@ -17,8 +17,6 @@ from kinseg.llm.frames import save_step, text_or_empty, unpack_row, whole_row, w
 from kinseg.operators.relational import skew_join
 
 UNKNOWN = "unknown"
-# A leaf's order is cut into ranges of about this many documents, so that no task sorts a whole leaf.
-DOCUMENTS_PER_RANGE = 10_000
 _TICKET_BITS = 52
 
 
@@ -116,7 +114,7 @@ def _leaf_budgets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     return budgets
 
 
-def plan_mixture(docs: DataFrame, recipe: Recipe, documents_per_range: int = DOCUMENTS_PER_RANGE) -> DataFrame:
+def plan_mixture(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """One row per leaf: ``path``, ``supply`` and ``budget`` in tokens, ``full_epochs`` and ``last_ticket``.
 
     The leaf's unfinished epoch takes the documents up to ``last_ticket``, or none if that is null.
@@ -136,7 +134,8 @@ def plan_mixture(docs: DataFrame, recipe: Recipe, documents_per_range: int = DOC
             .drop("n_tokens")
         )
 
-    n_ranges = F.ceil(F.col("n_docs") / documents_per_range)
+    # The cut-off is found among the ranges of a leaf's order, then within one, so no task sorts a whole leaf.
+    n_ranges = F.ceil(F.sqrt("n_docs"))
     ordered = (
         skew_join(sizes, leaves.where("wanted > 0"), ["path"])
         .withColumn("ticket", _ticket(recipe.seed))

@@ -41,7 +41,7 @@ def test_a_leaf_takes_a_prefix_of_its_seeded_epochs_however_it_is_split(spark):
     def drawn(mixed):
         return sorted((row.doc_id, row.epoch) for row in mixed.collect())
 
-    plan = plan_mixture(docs.repartition(5), recipe, documents_per_range=20)
+    plan = plan_mixture(docs.repartition(5), recipe)
     assert drawn(mix(docs, recipe, plan)) == sorted(expected)
     assert drawn(mix(docs, replace(recipe, seed=8))) != sorted(expected)
 
