@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinseg.llm.bpe_merges import Merges, index_merges, merge_words
-from kinseg.llm.frames import text_or_empty, unpack_row, whole_row
+from kinseg.llm.frames import in_small_batches, text_or_empty, unpack_row, whole_row
 from kinseg.llm.hashing import as_lists, slices
 from kinseg.operators.kernels import ship_with_tasks
 
@@ -121,7 +121,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def encoded(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_encode(vocabulary, texts[part]) for part in slices(texts)])
 
-    return docs.withColumn("ids", encoded(_valid_text()))
+    return in_small_batches(docs).withColumn("ids", encoded(_valid_text()))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -134,7 +134,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def decoded(ids: pa.Array) -> pa.Array:
         return _decode(vocabulary, ids)
 
-    return rows.withColumn("decoded", decoded("ids"))
+    return in_small_batches(rows).withColumn("decoded", decoded("ids"))
 
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -146,7 +146,7 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         pairs = [pa.StructArray.from_arrays([ids, _decode(vocabulary, ids)], ["ids", "decoded"]) for ids in encoded]
         return pa.concat_arrays(pairs)
 
-    coded = docs.select(whole_row(), both(_valid_text()).alias("both"))
+    coded = in_small_batches(docs).select(whole_row(), both(_valid_text()).alias("both"))
     return unpack_row(coded, {"ids": F.col("both.ids"), "decoded": F.col("both.decoded")})
 
 

@@ -12,6 +12,7 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -43,6 +44,16 @@ def unpack_row(df: DataFrame, results: Mapping[str, Column] | None = None) -> Da
     return df.select(*[column.alias(name) for name, column in columns.items()])
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df``, whose session from now on sends Python 4 MB at a time, unless it was configured otherwise.
+
+    Spark's default of 64 MB is held several times over outside the heap, in the executor and in each worker.
+    """
+    if df.sparkSession.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        df.sparkSession.conf.set(_ARROW_BATCH_BYTES, "4m")
+    return df
+
+
 def save_step(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared folder, read it back, and have Spark release the shuffles that made it.
 

@@ -11,7 +11,9 @@ import xxhash
 
 from kinseg.operators.kernels import ship_with_tasks
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+# Steps that visit every shard once per slice take larger ones.
+WIDE_SLICE_BYTES = 4 << 20
 # Counted for every row besides its text, so that a slice cannot hold endless empty texts.
 _ROW_BYTES = 16
 
@@ -24,11 +26,14 @@ class Words(NamedTuple):
     counts: np.ndarray
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of whole texts with about ``SLICE_BYTES`` each, which bounds the memory that a step needs."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Runs of whole texts with about ``size`` bytes each, which bounds the memory that a step needs."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + _ROW_BYTES)
-    cuts = [0, *(np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1).tolist(), len(texts)]
-    return (slice(start, end) for start, end in pairwise(cuts))
+    total = int(ends.max(initial=1))
+    cuts = np.flatnonzero(np.diff((ends - 1) * round(total / size) // total)) + 1
+    yield from (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
+    # Workers are reused, and Arrow would keep its peak while the next task allocates through NumPy.
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinseg.llm.frames import save_step, text_or_empty, unpack_row, whole_row
+from kinseg.llm.frames import in_small_batches, save_step, text_or_empty, unpack_row, whole_row
 from kinseg.llm.jaccard_tiles import LINKS, verify_tile
 from kinseg.llm.packed import Sharding
 from kinseg.llm.shingles import describe_set, shared_shingles
@@ -47,7 +47,8 @@ def _keyed(docs: DataFrame) -> DataFrame:
     doc_id = F.col("doc_id").cast("long").alias("id")
     repeated = save_step(docs.groupBy(doc_id).count().where("count > 1"))
     return (
-        docs.select(whole_row(), doc_id, text_or_empty().alias("text"))
+        in_small_batches(docs)
+        .select(whole_row(), doc_id, text_or_empty().alias("text"))
         .join(repeated, "id", "left")
         .withColumn("ambiguous", F.col("id").isNull() | F.col("count").isNotNull())
         .withColumn("key", F.when(F.col("ambiguous"), F.xxhash64("id", "text")).otherwise(F.col("id")))

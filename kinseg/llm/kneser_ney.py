@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinseg.llm import hashing
-from kinseg.llm.frames import save_step, text_or_empty, unpack_row, whole_row
+from kinseg.llm.frames import in_small_batches, save_step, text_or_empty, unpack_row, whole_row
 from kinseg.llm.hash_arrays import HashArrays, new_folder, open_table, write_shard
 from kinseg.llm.hashing import as_lists, hash_rows, narrowest, opens_run, scramble, slices, sort_hashes
 from kinseg.llm.packed import BLOCKS, PackedShuffle, Records, Sharding
@@ -91,7 +91,7 @@ def _count_words(texts: DataFrame, sharding: Sharding) -> tuple[HashArrays, int,
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch["text"]):
+            for part in slices(batch["text"], hashing.WIDE_SLICE_BYTES):
                 hashes, indices, _ = _tokens(batch["text"][part])
                 counts = narrowest(np.bincount(indices[indices > 0], minlength=len(hashes)))
                 yield shuffle.send([hashes[counts > 0], counts[counts > 0]])
@@ -118,7 +118,7 @@ def _longest_ngrams(texts: DataFrame, vocabulary: HashArrays, length: int, shuff
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch["text"]):
+            for part in slices(batch["text"], hashing.WIDE_SLICE_BYTES):
                 hashes, indices, _ = _tokens(batch["text"][part])
                 words = [_ids_and_counts(vocabulary, hashes)[0][indices]]
                 while len(words) < length:
@@ -182,7 +182,7 @@ def train_language_model(docs: DataFrame, order: int = ORDER, sharding: Sharding
     """
     if order < 1:
         raise ValueError("the order must be at least 1")
-    texts = docs.select(text_or_empty().alias("text"))
+    texts = in_small_batches(docs).select(text_or_empty().alias("text"))
     vocabulary, n_tokens, n_distinct = _count_words(texts, sharding)
     blocks = _longest_ngrams(texts, vocabulary, order, _ngram_shuffle(order, n_tokens, sharding))
     orders = []
@@ -243,9 +243,9 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.arrow_udf(_SCORES)
     def scores(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_score(model, texts[part]) for part in slices(texts)])
+        return pa.concat_arrays([_score(model, texts[part]) for part in slices(texts, hashing.WIDE_SLICE_BYTES)])
 
-    scored = docs.select(whole_row(), scores(text_or_empty()).alias("scores"))
+    scored = in_small_batches(docs).select(whole_row(), scores(text_or_empty()).alias("scores"))
     results = {name: F.col("scores")[name] for name in scored.schema["scores"].dataType.names}
     return unpack_row(scored, {**results, "perplexity": F.pow(10, -results["log10_probability"] / results["n_tokens"])})
 

@@ -72,7 +72,7 @@ def shared_shingles(docs: DataFrame, width: int, n_shingles: int, sharding: Shar
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch["text"]):
+            for part in slices(batch["text"], hashing.WIDE_SLICE_BYTES):
                 hashes, owners = _shingle_sets(batch["text"][part], width)
                 keys = batch["key"][part].to_numpy().view(np.uint64)[owners]
                 yield by_shingle.send([hashes, keys, np.full(len(keys), _ALONE, np.uint8)])

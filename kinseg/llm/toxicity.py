@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinseg.llm.factorization import FactorizationMachine, Training, fit
-from kinseg.llm.frames import save_step, text_or_empty, unpack_row, whole_row
+from kinseg.llm.frames import in_small_batches, save_step, text_or_empty, unpack_row, whole_row
 from kinseg.llm.hashing import as_lists, hash_strings, opens_run, owners_of, slices, split_words
 from kinseg.operators.kernels import ship_with_tasks
 from kinseg.operators.relational import skew_join
@@ -70,7 +70,7 @@ def train_toxicity_model(
     says so. Null ids and labels are ignored. Without a toxic example, as from an empty table, every score is 0.
     """
     text = F.make_valid_utf8(text_or_empty())
-    texts = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_hash"))
+    texts = in_small_batches(docs).select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_hash"))
     verdicts = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
     labelled = save_step(
         skew_join(texts.select("doc_id", "text_hash", F.octet_length("text").alias("size")), verdicts, ["doc_id"])
@@ -104,7 +104,7 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
     def scores(texts: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([model.probabilities(_term_sets(texts[part])) for part in slices(texts)]))
 
-    return docs.withColumn("score", scores(F.make_valid_utf8(text_or_empty())))
+    return in_small_batches(docs).withColumn("score", scores(F.make_valid_utf8(text_or_empty())))
 
 
 def drop_toxic(docs: DataFrame, model: FactorizationMachine, threshold: float = THRESHOLD) -> DataFrame:
