@@ -8,9 +8,9 @@ from kinseg.operators.relational import union_all
 from kinseg.sources.exports import read_csvs_by_name
 from kinseg.sources.schemas import SCHEMAS
 
-# Base names of the exports. The asterisks are part of the names, not wildcards.
-PARENT_EXPORT = "parents_***.csv"
-CHILD_EXPORT = "child_***.csv"
+# Default base names of the exports.
+PARENT_EXPORT = "parents_labelled.csv"
+CHILD_EXPORT = "child_labelled.csv"
 
 
 def read_training_sets(spark: SparkSession, folder: str, names: dict[Population, str]) -> dict[Population, DataFrame]:
