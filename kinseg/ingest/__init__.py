@@ -1,7 +1,8 @@
 """Bringing raw data into the lake, typed and checked."""
 
+from kinseg.ingest.buyer_ids import buyer_id_repair
 from kinseg.ingest.logs import child_actions_ingest, enriched_visits
 from kinseg.ingest.training_files import labelled_exports
 from kinseg.ingest.warehouse import copy_to_lake
 
-__all__ = ["child_actions_ingest", "copy_to_lake", "enriched_visits", "labelled_exports"]
+__all__ = ["buyer_id_repair", "child_actions_ingest", "copy_to_lake", "enriched_visits", "labelled_exports"]
