@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any file system Spark can reach.
 
-Nothing here deletes: replaced and unfinished outputs stay until a retention policy removes them.
+Replaced and unfinished outputs stay until a retention policy removes them. A run can delete only those that it wrote
+itself.
 """
 
 import re
@@ -27,6 +28,7 @@ class Folder:
         self.root = str(root).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._file_system = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._signature = f"_writer-{uuid.uuid4().hex}"
 
     def path(self, relative: str) -> str:
         """The full path of an entry."""
@@ -73,22 +75,51 @@ class Folder:
         folder first waits under ``_ready``. After a stop between them, ``current`` finds it there, and the next
         writer completes the swap.
         """
-        self._swap_in(target)
+        self.finish_swap(target)
         draft = f"_staging/{_flat(target)}-{uuid.uuid4().hex}"
-        yield self.path(draft)
+        try:
+            yield self.path(draft)
+        finally:
+            self.mark(f"{draft}/{self._signature}")
         self.move(draft, f"_ready/{_flat(target)}")
-        self._swap_in(target)
+        self.finish_swap(target)
 
     def current(self, target: str) -> str:
         """The full path of what ``staged`` has published as ``target``."""
         ready = f"_ready/{_flat(target)}"
         return self.path(ready if not self.exists(target) and self.exists(ready) else target)
 
-    def _swap_in(self, target: str) -> None:
+    def finish_swap(self, target: str) -> None:
+        """Rename into place a finished folder that still waits to become ``target``."""
         if self.exists(ready := f"_ready/{_flat(target)}"):
             if self.exists(target):
                 self.move(target, f"_superseded/{_flat(target)}-{uuid.uuid4().hex}")
             self.move(ready, target)
 
+    def holds(self, target: str) -> bool:
+        """Whether ``current`` finds something."""
+        return self.exists(target) or self.exists(f"_ready/{_flat(target)}")
+
+    def waiting(self) -> list[str]:
+        """The flattened names of the targets that a stop has caught between their two renames."""
+        return self.names("_ready")
+
+    def replaced(self, target: str) -> list[str]:
+        """The folders that once were ``target``."""
+        return self._set_aside("_superseded", target)
+
+    def drafts(self, target: str) -> list[str]:
+        """The folders that were begun for ``target`` and never finished."""
+        return self._set_aside("_staging", target)
+
+    def remove_own_leftovers(self, target: str) -> None:
+        """Delete the ``replaced`` folders and ``drafts`` that this very instance staged. All others stay."""
+        for leftover in (*self.replaced(target), *self.drafts(target)):
+            if self.exists(f"{leftover}/{self._signature}"):
+                self._file_system.delete(self._entry(leftover), True)
+
+    def _set_aside(self, area: str, target: str) -> list[str]:
+        return [f"{area}/{name}" for name in self.names(area) if name.rpartition("-")[0] == _flat(target)]
+
     def _entry(self, relative: str):
         return self._hadoop_path(self.path(relative))

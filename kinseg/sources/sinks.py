@@ -1,5 +1,6 @@
 """Outputs that appear whole or not at all: dated CSV files, and sets of Parquet tables."""
 
+import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -31,9 +32,10 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.options(**CSV_DIALECT).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read back exactly what ``write_csv`` wrote."""
-    return spark.read.options(**STRICT_CSV, nullValue=_NULL_STAND_IN).schema(schema).csv(literal_path(path))
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
+    """Read back exactly what ``write_csv`` wrote, to one folder or several."""
+    paths = [literal_path(each) for each in ([path] if isinstance(path, str) else path)]
+    return spark.read.options(**STRICT_CSV, nullValue=_NULL_STAND_IN).schema(schema).csv(paths)
 
 
 def preview(df: DataFrame, title: str, n: int = 5) -> None:
@@ -84,6 +86,12 @@ class Publisher:
         """The published rows of one run date."""
         return read_csv(self.spark, self.folder.current(output.folder(run_date)), output.schema)
 
+    def dates(self, output: DatedOutput) -> list[date]:
+        """The run dates for which ``output`` is published, in order."""
+        names = [*self.folder.names(output.layout.rpartition("/")[0]), *self.folder.waiting()]
+        days = {date.fromisoformat(day) for name in names for day in re.findall(r"\d{4}-\d\d-\d\d", name)}
+        return sorted(day for day in days if self.folder.holds(output.folder(day)))
+
 
 def publish_tables(
     root: str,

@@ -74,7 +74,8 @@ class SourceConfig:
 Source = str | SourceConfig
 
 
-def _config(source: Source) -> SourceConfig:
+def as_config(source: Source) -> SourceConfig:
+    """A source as a full configuration."""
     return source if isinstance(source, SourceConfig) else SourceConfig(str(source))
 
 
@@ -100,8 +101,8 @@ def _open(spark: SparkSession, name: str, location: Location) -> DataFrame:
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """Open one source table and check it against its declared schema. No rows are read yet."""
-    name = _config(source).table_for(name)
-    location = _config(source).locate(name)
+    name = as_config(source).table_for(name)
+    location = as_config(source).locate(name)
     try:
         df = _open(spark, name, location)
         if location.columns:
@@ -116,7 +117,7 @@ class Tables:
 
     def __init__(self, spark: SparkSession, source: Source):
         self.spark = spark
-        self._source = _config(source)
+        self._source = as_config(source)
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
