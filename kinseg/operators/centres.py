@@ -55,6 +55,13 @@ class Centres:
         rows = [(centre.cluster, centre.label, centre.n_rows, *centre.means) for centre in self.segments]
         return small_frame(spark, rows, centres_schema(self.features))
 
+    @classmethod
+    def from_frame(cls, stored: DataFrame) -> "Centres":
+        """The centres that ``to_frame`` gave."""
+        features = tuple(stored.columns[3:])
+        rows = collect_bounded(stored, MAX_MEANS // len(features), "stored centres")
+        return cls(features, tuple(Centre(*row[:3], row[3:]) for row in sorted(rows, key=lambda row: row.cluster)))
+
 
 def centres_schema(features: Sequence[str]) -> str:
     """The columns of a table of centres."""

@@ -23,6 +23,7 @@ from kinseg.sources import Source, Tables
 from kinseg.sources.sinks import DatedOutput, Publisher, preview
 
 SCORED = {PARENTS: SCORED_PARENTS, CHILDREN: SCORED_CHILDREN}
+CENTRES = {PARENTS: PARENT_CENTRES, CHILDREN: CHILD_CENTRES}
 PARENT_OUTPUTS = (SCORED_PARENTS, PARENT_CENTRES)
 CHILD_OUTPUTS = (SCORED_CHILDREN, UNSCORED_CHILDREN, CHILD_CENTRES)
 

@@ -1,7 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+import shutil
 from collections.abc import Sequence
+from datetime import date
 from pathlib import Path
 
 import duckdb
@@ -11,7 +13,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from kinseg.sources.schemas import SCHEMAS
+from kinseg.domain import DEFAULT_RUN_DATE
+from kinseg.sources.schemas import ROLES, SCHEMAS
+from kinseg.statements import load_statements
 
 
 def write_table(folder: Path | str, name: str, rows: Sequence[dict], file_name: str | None = None) -> None:
@@ -26,6 +30,22 @@ def read_rows(folder: Path | str, name: str) -> list[dict]:
     return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
 
 
+def altered_copy(source: Path | str, folder: Path, **tables: Sequence[dict]) -> str:
+    """Copy all source tables to a new folder, with other rows for the named ones."""
+    folder.mkdir()
+    for name in SCHEMAS.keys() - ROLES:
+        if name in tables:
+            write_table(folder, name, tables[name])
+        else:
+            shutil.copyfile(Path(source) / f"{name}.parquet", folder / f"{name}.parquet")
+    return str(folder)
+
+
+def sql_for_date(name: str, run_date: date) -> str:
+    """A job's SQL with another run date."""
+    return load_statements()[name].replace(DEFAULT_RUN_DATE.isoformat(), run_date.isoformat())
+
+
 def sql_rows(folder: Path | str, statement: str) -> pa.Table:
     """The result of DuckDB SQL over the source tables in a folder."""
     with duckdb.connect() as connection:
