@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 
 from kinseg import domain
 from kinseg.features.logins import link_counts
-from kinseg.functions.dates import ALL_TIME, ISO_TIME, Period, lookback, whole_months
+from kinseg.functions.dates import ALL_TIME, ISO_TIME, Period, lookback, moment, whole_months
 from kinseg.functions.numeric import for_each
 from kinseg.functions.text import query_param, without_sentinel
 from kinseg.operators.relational import skew_join
 from kinseg.sources import Source, Tables
 
 ACTIVITY_LOOKUPS = ("menus", "materials", "app_links", "memberships")
+_STORED_COLUMNS = ("last_visit timestamp_ntz", *[f"{name} long" for name in domain.VISIT_COUNTS])
+DAILY_VISITS_SCHEMA = ", ".join(["user_seq string", *_STORED_COLUMNS])
+MEMBER_TOTALS_SCHEMA = ", ".join(["prnts_cstmr_id string", *_STORED_COLUMNS])
 
 
 def product_code() -> Column:
@@ -85,6 +88,20 @@ def visit_totals(
     return member_totals(count_visits(timed_visits(visits, visit_window(run_date)), menus, materials), links, contracts)
 
 
+def daily_visits(visits: DataFrame, menus: DataFrame, materials: DataFrame, period: Period = ALL_TIME) -> DataFrame:
+    """The counts per login and day, from which ``totals_of_days`` gets the totals of any window."""
+    # A window takes in the midnight at which it ends, so that moment is counted apart from the rest of its day.
+    day = F.col("visit_ts").cast("date")
+    keys = day.alias("visit_day"), (F.col("visit_ts") == day.cast("timestamp_ntz")).alias("at_midnight")
+    return count_visits(timed_visits(visits, period), menus, materials, *keys)
+
+
+def totals_of_days(daily: DataFrame, links: DataFrame, contracts: DataFrame, period: Period) -> DataFrame:
+    """The same as ``visit_totals``, from rows of ``daily_visits``."""
+    counted = daily.where(F.col("last_visit").between(moment(period.first), moment(period.last)))
+    return member_totals(add_up_visits(counted, "user_seq"), links, contracts)
+
+
 def activity_features(totals: DataFrame, run_date: date) -> DataFrame:
     """The five app features from ``visit_totals``."""
     idle_months = whole_months(F.col("last_visit"), run_date).alias("months_since_last_visit")

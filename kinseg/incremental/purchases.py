@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinseg.domain import DEFAULT_RUN_DATE, ORDER_WINDOW_MONTHS
 from kinseg.features.purchases import dated_orders, order_window, orders_of_known_buyers, total_purchases
-from kinseg.functions.dates import Period, add_months, is_one_of_days, moment, month_end, monthly_dates, recency_months
+from kinseg.functions.dates import Period, add_months, is_one_of_days, month_end, monthly_dates, recency_months
+from kinseg.incremental.loads import newly_loaded
 from kinseg.operators.relational import same_keys
 from kinseg.session import cached, output_folder
 from kinseg.sources import Source, read_table
@@ -21,10 +22,6 @@ _FEATURES = """
 """
 
 
-def _end_of(day: date) -> Column:
-    return moment(day + timedelta(days=1))
-
-
 def _ageing_days(previous_run: date, run_date: date) -> list[date]:
     """The past order days that may have left a window, or become a month older, between two run dates."""
     passed = {(previous_run + timedelta(days=step)).day for step in range((run_date - previous_run).days + 1)}
@@ -53,16 +50,9 @@ class PurchaseFeatureStore:
         run = run_date.isoformat()
         if run in self.features.batches():
             return
-        taken_through = max(map(date.fromisoformat, self.daily_totals.batches()), default=None)
-        if taken_through and run_date < taken_through:
-            raise ValueError(f"cannot run for {run_date}: orders were already taken in through {taken_through}")
-
-        fresh = orders.where(F.col("load_dt") < _end_of(run_date))
-        if taken_through:
-            fresh = fresh.where(F.col("load_dt") >= _end_of(taken_through))
         window = order_window(run_date)
         totals = (
-            dated_orders(fresh, window)
+            dated_orders(newly_loaded(orders, self.daily_totals, run_date), window)
             .groupBy("prnts_cstmr_id", "order_day")
             .agg(
                 F.count("*").alias("n_orders"),

@@ -13,10 +13,11 @@ from kinseg.domain import CHILDREN, PARENTS, Population
 from kinseg.features.profile import complete_profiles
 from kinseg.features.reading import summarise_reading
 from kinseg.functions.dates import ALL_TIME, Period
-from kinseg.operators.centres import Centres, assign_nearest, assign_nearest_vector, vector_centres
+from kinseg.operators.centres import Centres, assign_nearest, assign_nearest_vector, centres_schema, vector_centres
 from kinseg.segments.labelled import centres_of
 from kinseg.session import together
 from kinseg.sources import Source, Tables, read_table
+from kinseg.sources.stored import BatchLog
 
 EMBEDDING_WIDTH = 64
 
@@ -32,6 +33,16 @@ def features_and_centres(
     return features, centres
 
 
+def pinned_centres(tables: Tables, population: Population, root: str) -> Centres:
+    """The centres that the job under ``root`` first started with. New labels need a new output folder."""
+    stored = BatchLog(tables.spark, f"{root}/centres", centres_schema(population.scoring_features))
+    if not stored.batches():
+        centres = centres_of(tables, population)
+        centres.require_usable()
+        stored.append(centres.to_frame(tables.spark).coalesce(1), "first-start")
+    return Centres.from_frame(stored.read())
+
+
 def scored_parents(tables: Tables, run_date: date) -> DataFrame:
     """Every complete buyer profile with its ``cluster``, ``cluster_label`` and ``distance``."""
     return assign_nearest(*features_and_centres(tables, PARENTS, run_date))

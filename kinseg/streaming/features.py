@@ -1,22 +1,19 @@
 """Parent features that follow the sources as they arrive."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from kinseg.domain import DEFAULT_RUN_DATE, VISIT_COUNTS
+from kinseg.domain import DEFAULT_RUN_DATE
 from kinseg.features import app_activity
 from kinseg.features.points import latest_balances
-from kinseg.functions.dates import moment
 from kinseg.session import output_folder
 from kinseg.sources import Source, Tables
 from kinseg.sources.stored import BatchLog, KeyedTable, by_month
 from kinseg.streaming.feed import each_batch, feed, keep_current
 from kinseg.streaming.windows import WindowedTotals
 
-_VISIT_TOTALS = "last_visit timestamp_ntz, " + ", ".join(f"{name} long" for name in VISIT_COUNTS)
-_PARENT_TOTALS = f"prnts_cstmr_id string, {_VISIT_TOTALS}"
 _BALANCES = "prnts_cstmr_id string, stnd_mt string, remain_point long"
 
 
@@ -35,20 +32,13 @@ def stream_app_activity(
     tables, window = Tables(spark, source), app_activity.visit_window(run_date)
     menus, materials, links, contracts = tables.require(*app_activity.ACTIVITY_LOOKUPS)
     root = output_folder(spark, output, "app-activity")
-
-    def in_window(daily: DataFrame) -> DataFrame:
-        counted = daily.where(F.col("last_visit").between(moment(window.first), moment(window.last)))
-        return app_activity.member_totals(app_activity.add_up_visits(counted, "user_seq"), links, contracts)
-
-    days = BatchLog(spark, f"{root}/table", f"user_seq string, {_VISIT_TOTALS}", by_month("last_visit"), ["last_visit"])
-    totals = KeyedTable(spark, f"{root}/totals/{run_date}", _PARENT_TOTALS, ["prnts_cstmr_id"])
+    days = BatchLog(spark, f"{root}/table", app_activity.DAILY_VISITS_SCHEMA, by_month("last_visit"), ["last_visit"])
+    totals = KeyedTable(spark, f"{root}/totals/{run_date}", app_activity.MEMBER_TOTALS_SCHEMA, ["prnts_cstmr_id"])
+    in_window = partial(app_activity.totals_of_days, links=links, contracts=contracts, period=window)
     windowed = WindowedTotals(days, totals, in_window, app_activity.add_up_visits)
 
     def add(visits: DataFrame, batch: str) -> None:
-        # A window takes in the midnight at which it ends, so that moment is counted apart from the rest of its day.
-        day = F.col("visit_ts").cast("date")
-        keys = day.alias("visit_day"), (F.col("visit_ts") == day.cast("timestamp_ntz")).alias("at_midnight")
-        windowed.add(app_activity.count_visits(app_activity.timed_visits(visits), menus, materials, *keys), batch)
+        windowed.add(app_activity.daily_visits(visits, menus, materials), batch)
 
     feed(tables, "menu_visits", lambda visits: each_batch(visits, add), root, landing)
     windowed.catch_up()

@@ -5,11 +5,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinseg.domain import CHILDREN, DEFAULT_RUN_DATE, PARENTS, Population
+from kinseg.domain import CHILDREN, DEFAULT_RUN_DATE, PARENTS
 from kinseg.features import reading
 from kinseg.functions.numeric import all_finite
-from kinseg.operators.centres import Centre, Centres, assign_nearest, centres_schema
-from kinseg.segments.labelled import centres_of
+from kinseg.operators.centres import assign_nearest
+from kinseg.segments.scoring import pinned_centres
 from kinseg.session import output_folder
 from kinseg.sources import Source, Tables
 from kinseg.sources.schemas import declared_columns
@@ -23,17 +23,6 @@ _CHILD_SEGMENTS = (
 _SCORED_ROWS = "row_id long, prnts_cstmr_id string, cluster int, cluster_label int, distance double"
 
 
-def pinned_centres(tables: Tables, population: Population, root: str) -> Centres:
-    """The centres that the stream under ``root`` first started with. New labels need a new output folder."""
-    features = population.scoring_features
-    stored = BatchLog(tables.spark, f"{root}/centres", centres_schema(features))
-    if not stored.batches():
-        centres = centres_of(tables, population)
-        centres.require_usable()
-        stored.append(centres.to_frame(tables.spark).coalesce(1), "first-start")
-    return Centres(tuple(features), tuple(Centre(*row[:3], row[3:]) for row in sorted(stored.read().collect())))
-
-
 def stream_child_segments(
     spark: SparkSession,
     source: Source,
