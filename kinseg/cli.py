@@ -14,6 +14,7 @@ from typing import get_args
 from pyspark.sql import DataFrame
 
 from kinseg import features, incremental, ingest, models, plans, quality, reports, segments, streaming
+from kinseg.incremental.erasure import ErasureIncomplete
 from kinseg.session import build_session
 from kinseg.sources import SourceConfig, SourceError
 from kinseg.sources.sinks import preview
@@ -62,7 +63,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         if source.endswith(".json"):
             source = SourceConfig.from_json(source)
         result = JOBS[name](build_session(f"kinseg {name}"), source, **options)
-    except SourceError as error:
+    except (SourceError, ErasureIncomplete) as error:
         print(f"kinseg: {error}", *filter(None, [error.__cause__]), sep="\n", file=sys.stderr)
         return 1
     if save:
