@@ -35,9 +35,8 @@ class Template:
 CHAT_ML = Template()
 
 
-def _parts(turns: DataFrame, speaker: str, turns_per_part: int) -> DataFrame:
+def _parts(turns: DataFrame, name: Column, turns_per_part: int) -> DataFrame:
     """The ordered ``messages`` of each stretch of a conversation. No stretch has much over two parts' worth."""
-    name = F.coalesce(F.col(speaker).cast("string"), F.lit(UNKNOWN_SPEAKER))
     message = F.struct(
         F.col("turn").isNull().alias("unnumbered"),
         F.col("turn").cast("long").alias("turn"),
@@ -89,17 +88,21 @@ def rotate_perspectives(
     points, end exclusive. The speaker ``system`` keeps that role and is no participant.
 
     A conversation whose turn numbers run past ``turns_per_part`` comes in several rows, in the order of
-    ``first_turn`` and ``piece``, each rotated among those who speak in it. No turn is dropped and no text is cut.
+    ``first_turn`` and ``piece``. Every participant gets every part, with empty ``loss_spans`` where they are silent,
+    so their texts in that order make up the whole dialogue. Spans count from the start of their own part.
 
     A null text is empty, a null speaker is ``unknown``, a null turn ends the first part, and rows without a
     ``conv_id`` are one conversation. Messages that share a turn are ordered by the MD5 of speaker and text. A
     repeated row counts once. An empty table, or a conversation of system messages only, gives no rows.
     """
-    participants = F.array_remove(F.array_distinct("messages.speaker"), SYSTEM)
+    name = F.coalesce(F.col(speaker).cast("string"), F.lit(UNKNOWN_SPEAKER))
+    # Inside a struct, null ids match each other.
+    conversation = F.struct("conv_id").alias("conversation")
+    participants = turns.where(name != SYSTEM).select(conversation, name.alias("participant")).distinct()
+    parts = _parts(turns, name, turns_per_part).select("*", conversation)
     lines = F.transform("rendered", lambda each: F.concat(each.header, each.body, F.lit(template.separator)))
     return (
-        _parts(turns, speaker, turns_per_part)
-        .withColumn("participant", F.explode(participants))
+        skew_join(parts, participants, ["conversation"])
         .withColumn("rendered", F.transform("messages", lambda message: _rendered(message, template)))
         .select(
             "conv_id",

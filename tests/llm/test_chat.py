@@ -3,6 +3,8 @@
 import hashlib
 from collections import defaultdict
 
+import pytest
+
 from kinseg.llm import jobs
 from kinseg.llm.chat import Template, rotate_perspectives
 from kinseg.operators.local import small_frame
@@ -72,5 +74,22 @@ def test_long_and_crowded_conversations_come_in_bounded_parts_that_lose_nothing(
     assert joined == {example: text for example, (text, _) in brute_force(rows).items()}
 
 
+# These conversations are made up for the test.
+@pytest.mark.parametrize(
+    "speakers",
+    [{0: "system", **{n: "ab"[n % 2] for n in range(1, 1100)}, 512: "c"}, {0: "system", 1000: "user", 2000: "bot"}],
+    ids=["a late third speaker", "sparse turn numbers"],
+)
+def test_participants_also_get_the_parts_in_which_they_are_silent(spark, speakers):
+    rows = [(conv_id, turn, speaker, f"<{turn}>") for turn, speaker in speakers.items() for conv_id in (1, None)]
+    rows += [(2, 0, "stranger", "elsewhere"), (3, 0, "system", "alone"), (3, 600, "system", "still alone")]
+    joined = defaultdict(lambda: ("", []))
+    for part in rotate_perspectives(small_frame(spark, rows, TURNS)).orderBy("first_turn", "piece").collect():
+        text, spans = joined[part.conv_id, part.participant]
+        spans += [(len(text) + start, len(text) + end) for start, end in part.loss_spans]
+        joined[part.conv_id, part.participant] = text + part.text, spans
+    assert joined == brute_force(rows)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert rotate_perspectives(small_frame(spark, [], TURNS)).collect() == []
