@@ -4,26 +4,31 @@ The log-odds of a document are a bias, plus a weight for each of its terms, plus
 vectors for each pair of its terms. The pairs are summed in linear time, and damped by the document's length.
 """
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from kinseg.llm.hashing import as_lists, owners_of
+from kinseg.llm.hashing import as_lists
 from kinseg.operators.kernels import ship_with_tasks
 
+# Lists are summed in runs of about this many elements, which bounds the memory that a sum needs.
+_RUN_LENGTH = 1 << 17
+
 
 @dataclass(frozen=True)
 class Training:
     """The size of the model, and how it is fitted: a fixed schedule of Adam steps over all examples.
 
-    The model has parameters for the ``max_terms`` terms that lean most towards the positive class. ``sparsity`` is an
-    L1 penalty, which keeps most weights zero so that long documents gather no noise. The decays are L2 penalties.
+    Every term of the examples has parameters, as one that says nothing alone may matter in a pair. ``sparsity`` is an
+    L1 penalty, which keeps most parameters zero so that long documents gather no noise. The decays are L2 penalties.
     """
 
     n_factors: int = 4
-    max_terms: int = 4096
     n_steps: int = 200
     learning_rate: float = 0.3
     sparsity: float = 0.1
@@ -56,60 +61,84 @@ def _known(documents: pa.ListArray, terms: pa.Array) -> pa.ListArray:
     return as_lists(positions.drop_null(), np.bincount(owners, minlength=len(documents)))
 
 
-def _sum_by(groups: np.ndarray, rows: np.ndarray, n_groups: int) -> np.ndarray:
-    return np.array([np.bincount(groups, row, n_groups) for row in rows], dtype=float)
+def _holders(examples: pa.ListArray, n_terms: int) -> pa.ListArray:
+    """For each term, the positions of the examples that have it."""
+    columns = examples.flatten().to_numpy()
+    owners = np.arange(len(examples), dtype=np.int32).repeat(examples.value_lengths().to_numpy())
+    return as_lists(owners[np.argsort(columns, kind="stable")], np.bincount(columns, minlength=n_terms))
+
+
+def _sum_over(lists: pa.ListArray, rows: np.ndarray, each: Callable = map) -> np.ndarray:
+    """For each list, the sum of the columns of ``rows`` that it names. ``each`` maps the work over runs of lists."""
+    sizes, columns = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
+    offsets, sums = np.append(0, np.cumsum(sizes)), np.zeros((len(rows), len(sizes)), rows.dtype)
+
+    def add_up(run: tuple[int, int]) -> None:
+        first, end = run
+        filled = first + np.flatnonzero(sizes[first:end])
+        taken = rows.take(columns[offsets[first] : offsets[end]], axis=1)
+        sums[:, filled] = np.add.reduceat(taken, offsets[filled] - offsets[first], axis=1)
+
+    list(each(add_up, pairwise([*np.searchsorted(offsets, np.arange(0, len(columns), _RUN_LENGTH)), len(sizes)])))
+    return sums
 
 
-def _forward(parameters: np.ndarray, documents: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _forward(parameters: np.ndarray, documents: pa.ListArray, each: Callable = map) -> tuple[np.ndarray, ...]:
     """The documents' log-odds without the bias, their sums of factors, and the damping of their pairs."""
-    sizes, columns = documents.value_lengths().to_numpy(), documents.flatten().to_numpy()
-    with_squares = np.vstack([parameters, np.square(parameters[1:]).sum(axis=0)])
-    sums = _sum_by(owners_of(sizes), with_squares.take(columns, axis=1), len(sizes))
-    damping = 1 / np.sqrt(1 + sizes)
+    sums = _sum_over(documents, np.vstack([parameters, np.square(parameters[1:]).sum(axis=0)]), each)
+    damping = 1 / np.sqrt(1 + documents.value_lengths().to_numpy())
     return sums[0] + damping * (np.square(sums[1:-1]).sum(axis=0) - sums[-1]) / 2, sums[1:-1], damping
 
 
-def _gradients(bias: float, parameters: np.ndarray, examples: pa.ListArray, labels: np.ndarray) -> list[np.ndarray]:
+def _gradients(
+    bias: float, parameters: np.ndarray, examples: pa.ListArray, holders: pa.ListArray, labels: np.ndarray
+) -> list[np.ndarray]:
     """The gradients of the mean log loss by the bias and by the parameters."""
-    log_odds, factor_sums, damping = _forward(parameters, examples)
-    errors = (_sigmoid(bias + log_odds) - labels) / len(labels)
-    by_document = np.vstack([errors, errors * damping * factor_sums, errors * damping])
-    by_occurrence = np.repeat(by_document, examples.value_lengths().to_numpy(), axis=1)
-    by_term = _sum_by(examples.flatten().to_numpy().astype(np.int64), by_occurrence, parameters.shape[1])
+    with ThreadPoolExecutor() as pool:
+        log_odds, factor_sums, damping = _forward(parameters, examples, pool.map)
+        errors = (_sigmoid(bias + log_odds) - labels) / len(labels)
+        by_document = np.vstack([errors, errors * damping * factor_sums, errors * damping], dtype=parameters.dtype)
+        by_term = _sum_over(holders, by_document, pool.map)
     by_term[1:-1] -= by_term[-1] * parameters[1:]
     return [errors.sum(), by_term[:-1]]
 
 
-def _telling_terms(documents: pa.ListArray, labels: np.ndarray, n_terms: int) -> pa.Array:
-    """Of the terms in two or more positive examples, those with the highest z-score for their share of positives."""
-    terms, in_positive = np.unique(documents.filter(labels).flatten().to_numpy(), return_counts=True)
-    terms, in_positive = pa.array(terms[in_positive > 1]), in_positive[in_positive > 1]
-    in_all = np.bincount(_known(documents, terms).flatten(), minlength=len(terms))
-    return terms.take(np.argsort((labels.mean() * in_all - in_positive) / np.sqrt(in_all), kind="stable")[:n_terms])
+def _adam_step(values: np.ndarray, gradient: np.ndarray, moments: np.ndarray, step: int, rate: float) -> np.ndarray:
+    """Update ``values`` and their two ``moments`` in place. Gives each value's step per unit of gradient."""
+    mean, square = moments
+    mean += 0.1 * (gradient - mean)
+    square += 0.05 * (np.square(gradient) - square)
+    stride = rate / (np.sqrt(square / (1 - 0.95**step)) + 1e-8)
+    values -= stride * mean / (1 - 0.9**step)
+    return stride
 
 
 def fit(documents: pa.ListArray, labels: np.ndarray, training: Training) -> FactorizationMachine:
     """Fit a machine to sets of term hashes and their boolean labels. The same input gives the same model."""
-    terms = _telling_terms(documents, labels, training.max_terms)
-    examples = _known(documents, terms)
-    parameters = np.random.default_rng(training.seed).normal(scale=0.02, size=(1 + training.n_factors, len(terms)))
-    bias = np.array(np.log((labels.sum() + 0.5) / ((~labels).sum() + 0.5)))
+    coded = documents.flatten().dictionary_encode()
+    terms, examples = coded.dictionary, as_lists(coded.indices, documents.value_lengths().to_numpy())
+    # Arrow would keep its peak while the fit allocates through NumPy.
+    pa.default_memory_pool().release_unused()
+    holders = _holders(examples, len(terms))
+    shape = 1 + training.n_factors, len(terms)
+    parameters = np.random.default_rng(training.seed).normal(scale=0.02, size=shape).astype(np.float32)
+    bias = np.log([(labels.sum() + 0.5) / ((~labels).sum() + 0.5)])
     # A term that says nothing still gets a gradient by chance, which grows with the root of its frequency.
-    noise = np.sqrt(1 + np.bincount(examples.filter(~labels).flatten(), minlength=len(terms)))
-    decay = np.vstack([training.weight_decay * noise**2, np.full(parameters[1:].shape, training.factor_decay)])
-    moments = [(np.zeros_like(values), np.zeros_like(values)) for values in (bias, parameters)]
+    noise = np.sqrt(1 + _sum_over(holders, np.array([~labels], np.float32))[0])
+    decays = [training.weight_decay * noise**2, *[training.factor_decay] * training.n_factors]
+    bias_moments, moments = np.zeros((2, 1)), np.zeros((2, *shape), np.float32)
     for step in range(1, training.n_steps + 1):
-        gradients = _gradients(bias, parameters, examples, labels)
+        by_bias, gradients = _gradients(bias[0], parameters, examples, holders, labels)
         rate = training.learning_rate * min(step / 10, 1, 4 * (1 - step / (training.n_steps + 1)))
-        for values, gradient, (mean, square) in zip((bias, parameters), gradients, moments, strict=True):
-            mean += 0.1 * (gradient - mean)
-            square += 0.05 * (np.square(gradient) - square)
-            stride = rate / (np.sqrt(square / (1 - 0.95**step)) + 1e-8)
-            values -= stride * mean / (1 - 0.9**step)
-        shrinkage = training.sparsity * noise * stride[0] / len(labels)
-        parameters[0] -= np.clip(parameters[0], -shrinkage, shrinkage)
-        parameters /= 1 + decay * stride / len(labels)
-    return FactorizationMachine(terms, float(bias), parameters)
+        _adam_step(bias, by_bias, bias_moments, step, rate)
+        for row, (values, decay) in enumerate(zip(parameters, decays, strict=True)):
+            stride = _adam_step(values, gradients[row], moments[:, row], step, rate) / len(labels)
+            # Factors at zero get no gradient, so pairs have half the schedule to form before they are thinned.
+            if row == 0 or 2 * step > training.n_steps:
+                shrinkage = training.sparsity * noise * stride
+                values -= np.minimum(np.maximum(values, -shrinkage), shrinkage)
+            values /= 1 + decay * stride
+    return FactorizationMachine(terms, float(bias[0]), parameters)
 
 
 ship_with_tasks(__name__)

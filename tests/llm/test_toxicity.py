@@ -58,6 +58,18 @@ def test_an_insult_is_toxic_only_beside_its_group(spark):
     assert accuracy(4) > 0.97 and accuracy(0) < 0.65
 
 
+def test_terms_that_are_neutral_alone_form_pairs_in_a_large_vocabulary(spark):
+    rng, examples = random.Random(13), []
+    # The insults and groups are made up for the test. Each is as common in clean texts as in toxic ones.
+    for insult, group in [(0, 0), (0, 1), (1, 0), (1, 1)] * 1000:
+        text = " ".join([prose(rng, 40, 15_000), ["Grib", "snolt!"][insult], ["zorks", "plims,"][group]])
+        examples.append((text, insult == group))
+    model = train(spark, examples[:3200])
+    unseen = documents(spark, [(int(toxic), text) for text, toxic in examples[3200:]])
+    assert np.mean([(row.score >= 0.5) == row.doc_id for row in score_toxicity(unseen, model).collect()]) > 0.97
+    assert len(model.terms) > 14_000
+
+
 def test_a_bounded_sample_keeps_the_share_of_toxic_rows(spark):
     model = train(spark, [("." * n, n % 10 == 0) for n in range(500)], sample_rows=50)
     assert score_toxicity(documents(spark, [(1, "")]), model).first().score == pytest.approx(0.1, abs=0.01)
