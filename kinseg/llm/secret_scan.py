@@ -19,6 +19,7 @@ class Rule(NamedTuple):
     """A kind of candidate: the ``group`` of each leftmost, non-overlapping match, if it satisfies ``valid``.
 
     The group must end where the match ends. A ``certain`` candidate is always reported, any other only if live.
+    With ``whole_match``, the reported span also takes in what precedes the group, such as the name it is assigned to.
     """
 
     kind: str
@@ -26,6 +27,7 @@ class Rule(NamedTuple):
     group: int = 0
     valid: str = ""
     certain: bool = True
+    whole_match: bool = False
 
 
 RULES = (
@@ -34,6 +36,7 @@ RULES = (
         r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         valid=".{6}",
+        whole_match=True,
     ),
     Rule("access", "AKIA[A-Z0-9]{16,}"),
     Rule("hex", "[0-9a-f]{24,}"),
@@ -66,7 +69,8 @@ def _matches(text: Column, rule: Rule, rank: int) -> Column:
             F.lit(rule.kind).alias("kind"),
             F.lit(rule.certain).alias("certain"),
             (F.length(piece.before) + F.length(piece.whole)).alias("advance"),
-            F.length(piece.value).alias("length"),
+            F.length(piece.whole if rule.whole_match else piece.value).alias("length"),
+            F.length(piece.value).alias("value_length"),
             piece.value.rlike(rule.valid).alias("valid"),
             _looks_generated(piece.value).alias("generated"),
             F.sha2(piece.value, 256).alias("fingerprint"),
@@ -87,6 +91,7 @@ def _candidates(scanned: DataFrame) -> DataFrame:
         .withColumn("end", F.sum("advance").over(in_order))
         .where("valid")
         .withColumn("start", F.col("end") - F.col("length"))
+        .withColumn("value_start", F.col("end") - F.col("value_length"))
         .withColumn("covered_to", F.max(F.when(F.col("certain"), F.col("end")).otherwise(0)).over(by_start))
         .where(F.col("certain") | (F.col("end") > F.col("covered_to")))
     )
@@ -104,7 +109,8 @@ def find_secrets(
 
     A secret has ``kind``, ``start`` and ``end`` (code points, end exclusive), the SHA-256 ``fingerprint`` of its
     value, the value's ``n_repositories`` and ``n_owners`` in the whole table, and a ``verdict``: ``example`` if
-    both counts reach their thresholds, else ``live`` if the value looks generated, else ``weak``.
+    both counts reach their thresholds, else ``live`` if the value looks generated, else ``weak``. The span of an
+    assignment begins at its name; the value alone runs from ``value_start`` to ``end``.
 
     ``repository`` and ``owner`` name columns; a repository belongs to its owner, and null counts as one value.
     A null or empty text has no secrets, and a long one is scanned whole. Repeated rows are each returned and add
@@ -129,7 +135,7 @@ def find_secrets(
     )
     widely_copied = (F.col("n_owners") >= example_owners) & (F.col("n_repositories") >= example_repositories)
     verdict = F.when(widely_copied, "example").when(F.col("generated"), "live").otherwise("weak")
-    secret = F.struct("kind", "start", "end", "fingerprint", "n_repositories", "n_owners", "verdict")
+    secret = F.struct("kind", "start", "end", "fingerprint", "n_repositories", "n_owners", "verdict", "value_start")
     found = (
         skew_join(candidates, ownership, ["fingerprint"])
         .withColumn("verdict", verdict)

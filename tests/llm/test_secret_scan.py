@@ -8,7 +8,7 @@ from kinseg.llm.secret_scan import find_secrets
 from tests.llm.support import documents, sha256, with_clashing_columns
 from tests.support import read_rows
 
-# Kind, pattern, reported group and its least length.
+# Kind, pattern, the group that holds the value, and its least length.
 BASE = [
     ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     ("access", "AKIA[A-Z0-9]+", 0, 20),
@@ -19,7 +19,7 @@ HEX = "0b9a6c1d7e4f5a0c8d9e1f2a"
 
 def base_spans(text):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in BASE
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -59,6 +59,16 @@ def test_odd_rows_match_regular_expressions(spark):
     )
 
 
+def test_an_assignment_spans_its_name_and_is_judged_by_its_value(spark, tmp_path):
+    rows = [(1, f'😀 token = "{HEX}"'), (2, f"API_KEY:{HEX}"), (3, "password=abcde")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    spans = {1: "assign:2:35,hex:11:35", 2: "assign:0:32,hex:8:32", 3: ""}
+    reported = {row.doc_id: (row.spans, row.base_sha256) for row in jobs.secret_spans(spark, tmp_path).collect()}
+    assert reported == {doc_id: (listed, sha256(listed)) for doc_id, listed in spans.items()}
+    assigned = [secret for row in scan(spark, rows) for secret in row.secrets if secret.kind == "assign"]
+    assert sorted((each.value_start, each.fingerprint) for each in assigned) == [(8, sha256(HEX)), (11, sha256(HEX))]
+
+
 def test_ownership_separates_examples_from_live_credentials(spark):
     copied, leaked = "Zq3Lm8Xw1Rt6Yp0Vb5Nc9Kd", "Hs7Gf2Jd9Qa4Wz1Ex6Cr3Tv"
     rows = [(n, f"use {copied} or token={HEX}", f"repo{n % 2}", f"owner{n // 2}") for n in range(6)]
