@@ -11,7 +11,8 @@ Each table takes one writer at a time. An instance sees the batches committed be
 import json
 import re
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,11 +92,24 @@ class _CommittedTable:
         names = (name for name in self._folder.names(folder) if name.startswith(f"{_PART}="))
         return {int(name.partition("=")[2]): f"{folder}/{name}" for name in names}
 
+    @contextmanager
+    def _arranged(self, divided: DataFrame) -> Iterator[DataFrame]:
+        """The rows as they are written. If the table has an order, each part is brought together in few tasks."""
+        order = (_PART, *self._order)
+        if not self._order:
+            yield divided
+        elif divided.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+            yield divided.hint("rebalance", _PART).sortWithinPartitions(*order)
+        else:
+            # Without adaptive execution, as in every stateful stream, Spark ignores that hint, and each task would
+            # write a file to each part. Ranges still split a large part; the cache serves their sampling pass.
+            with cached(divided) as rows:
+                yield rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
     def _write(self, rows: DataFrame, folder: str) -> dict[int, str]:
         divided = rows.select(*self._schema.names).to(self._schema).withColumn(_PART, F.expr(self._division))
-        if self._order:
-            divided = divided.hint("rebalance", _PART).sortWithinPartitions(_PART, *self._order)
-        divided.write.partitionBy(_PART).parquet(self._folder.path(folder))
+        with self._arranged(divided) as arranged:
+            arranged.write.partitionBy(_PART).parquet(self._folder.path(folder))
         return self._listed(folder)
 
     def _compacted(self, rows: DataFrame) -> DataFrame:

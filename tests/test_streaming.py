@@ -123,6 +123,17 @@ def test_a_replay_is_made_once_and_new_files_continue_it(spark, tmp_path):
     assert counts(f"{tmp_path}/in") == (3, 3)
 
 
+def test_a_stateful_stream_does_not_write_to_every_part_from_every_task(spark, tmp_path):
+    balances = [{"prnts_cstmr_id": str(n), "stnd_mt": "202407", "remain_point": n} for n in range(2000)]
+    write_table(tmp_path / "in", "point_balances", balances)
+
+    latest = streaming.stream_latest_balance(spark, str(tmp_path), f"{tmp_path}/out", f"{tmp_path}/in")
+
+    assert sorted(map(tuple, latest.collect())) == sorted(tuple(row.values()) for row in balances)
+    parts = tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert parts <= len(list((tmp_path / "out/table").rglob("*.parquet"))) < parts + tasks
+
+
 def test_a_table_without_its_checkpoint_is_refused(spark, tiny_tables, tmp_path):
     (tmp_path / "table").mkdir()
     with pytest.raises(FileNotFoundError, match="checkpoint"):
