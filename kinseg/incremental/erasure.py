@@ -2,6 +2,7 @@
 
 An erasure first notes whom and which logins it is about, because erasing the links destroys that knowledge. It then
 rewrites each folder that holds one of them, and swaps it in whole. The notes hold digests and counts, never ids.
+Rows are screened where they lie, and only those that may be such a customer's are shuffled and compared exactly.
 
 Replaced files are deleted only if the same ``CustomerStore`` object wrote them. Those of earlier runs are for the
 storage's owner to delete: the erasure names them and fails, and the same call finishes once they are gone.
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructField, StructType
 
 from kinseg.operators.local import small_frame
 from kinseg.operators.relational import exists_in, skew_join
+from kinseg.operators.screen import SCREEN_SCHEMA, flag_possible, open_screen, screen_of
 from kinseg.segments.outputs import SCORED_CHILDREN, SCORED_PARENTS, UNSCORED_CHILDREN
 from kinseg.session import in_parallel
 from kinseg.sources import SourceError
@@ -34,7 +36,8 @@ PERSONAL_OUTPUTS = {
     "unscored_children": UNSCORED_CHILDREN,
 }
 
-_SUBJECTS = "subject string, is_login boolean, _digest string"
+_SUBJECTS = "subject string, is_login boolean, _digest string, _checksum int"
+_SCREENS = f"is_login boolean, {SCREEN_SCHEMA}"
 _REPORT = "dataset string, rows_before long, rows_after long, customers_found long"
 
 
@@ -50,6 +53,19 @@ def _digest(column: str) -> Column:
     return F.sha2(F.col(column).cast("string"), 256)
 
 
+def _checksum(column: str) -> Column:
+    """What rows are screened by, as it costs far less than a digest."""
+    return F.hash(F.col(column).cast("string"))
+
+
+@dataclass(frozen=True)
+class Subjects:
+    """Whom an erasure is about: the ``digests`` of their ids and logins, and a ``screen`` for either kind."""
+
+    digests: DataFrame
+    screen: DataFrame
+
+
 @dataclass(frozen=True)
 class Dataset:
     """A stored Parquet table, or with ``csv_schema`` a published output, which has one target folder per run date."""
@@ -58,22 +74,30 @@ class Dataset:
     targets: tuple[str, ...]
     csv_schema: str | None = None
 
-    def customers_in(self, rows: DataFrame, subjects: DataFrame) -> int:
+    def customers_in(self, rows: DataFrame, subjects: Subjects) -> int:
         """How many of the customers to erase the rows hold."""
-        keys = rows.select(F.explode(F.array(*self._key_columns(rows))).alias("key")).distinct()
-        held = keys.select(_digest("key").alias("_digest")).join(self._sought(subjects), "_digest")
+        sought, screen = self._sought(subjects)
+        keys = rows.select(F.explode(F.array(*self._key_columns(rows))).alias("key"))
+        suspects = flag_possible(keys, [_checksum("key")], screen, "_suspect").where("_suspect").select("key")
+        held = suspects.distinct().select(F.unhex(_digest("key")).alias("_digest")).join(sought, "_digest")
         return held.select("subject").distinct().count()
 
-    def without(self, rows: DataFrame, subjects: DataFrame) -> DataFrame:
+    def without(self, rows: DataFrame, subjects: Subjects) -> DataFrame:
         """The rows that hold none of the customers to erase. Null matches nobody, and repeated rows stay repeated."""
-        sought = self._sought(subjects).select("_digest").distinct()
-        for column in self._key_columns(rows):
-            keyed = rows.withColumn("_digest", _digest(column))
-            rows = skew_join(keyed, sought, ["_digest"], "left_anti").drop("_digest")
-        return rows
-
-    def _sought(self, subjects: DataFrame) -> DataFrame:
-        return subjects.where(F.col("is_login") == (self.name in LOGIN_COLUMNS))
+        sought, screen = self._sought(subjects)
+        columns, digests = self._key_columns(rows), sought.select("_digest").distinct()
+        screened = flag_possible(rows, [_checksum(column) for column in columns], screen, "_suspect")
+        suspects = screened.where("_suspect")
+        for column in columns:
+            keyed = suspects.withColumn("_digest", F.unhex(_digest(column)))
+            suspects = skew_join(keyed, digests, ["_digest"], "left_anti").drop("_digest")
+        return screened.where("NOT _suspect").unionByName(suspects).drop("_suspect")
+
+    def _sought(self, subjects: Subjects) -> tuple[DataFrame, DataFrame]:
+        """The digests to look for here, as bytes, which take half the room in a shuffle, and their screen."""
+        this_kind = F.col("is_login") == (self.name in LOGIN_COLUMNS)
+        as_bytes = [F.unhex(name).alias(name) for name in ("subject", "_digest")]
+        return subjects.digests.where(this_kind).select(*as_bytes), subjects.screen.where(this_kind)
 
     def _key_columns(self, rows: DataFrame) -> list[str]:
         wanted = [LOGIN_COLUMNS[self.name]] if self.name in LOGIN_COLUMNS else ID_COLUMNS
@@ -118,7 +142,7 @@ class CustomerStore:
         fields = [StructField(field.name, TEXT) if field.name in dividing else field for field in found]
         return self.spark.read.schema(StructType(fields)).parquet(*map(literal_path, paths))
 
-    def rewrite(self, dataset: Dataset, target: str, subjects: DataFrame) -> None:
+    def rewrite(self, dataset: Dataset, target: str, subjects: Subjects) -> None:
         """Replace one folder by its rows without the customers to erase, divided by the same columns as before."""
         with self.folder.staged(target) as path:
             kept = dataset.without(self.read(dataset, target), subjects)
@@ -148,12 +172,13 @@ class Erasure:
         for dataset in self._datasets:
             for target in dataset.targets:
                 self._folder.finish_swap(target)
-        customers = requests.select(_digest("customer_id").alias("subject")).dropna().distinct()
-        size, checksum = customers.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("subject")))).first()
+        customers = requests.select(F.col("customer_id").cast("string").alias("subject")).dropna().distinct()
+        size, checksum = customers.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(_digest("subject"))))).first()
         attempts = f"_erasures/{size}-{checksum or 0}"
         finished = sum(self._folder.exists(f"{attempts}/{each}/finished") for each in self._folder.names(attempts))
         self._notes = f"{attempts}/{finished + 1}"
-        self._subjects = self._note_subjects(customers)
+        digests = self._note_subjects(customers)
+        self._subjects = Subjects(digests, self._note_screen(digests))
 
     def run(self) -> DataFrame:
         """Erase, check every file, and report each data set's rows before and after and the customers it held."""
@@ -165,17 +190,30 @@ class Erasure:
         return small_frame(spark, report, _REPORT)
 
     def _note_subjects(self, customers: DataFrame) -> DataFrame:
-        """The digest of every id and login to erase, with that of the customer whom it stands for."""
+        """The digest and checksum of every id and login to erase, with the digest of its customer."""
         noted = f"{self._notes}/subjects"
         if not self._folder.holds(noted):
-            subjects = customers.withColumns({"is_login": F.lit(False), "_digest": F.col("subject")})
+            subjects = customers.withColumns({"is_login": F.lit(False), "key": F.col("subject")})
             for links in (self._store.read(each) for each in self._datasets if each.name in LINK_TABLES):
-                logins = links.select(_digest("customer_number"), F.lit(True), _digest("member_code"))
+                logins = links.selectExpr("string(customer_number)", "true", "string(member_code)")
                 subjects = subjects.unionByName(exists_in(logins.toDF(*subjects.columns), customers, ["subject"]))
+            hidden = {"subject": _digest("subject"), "_digest": _digest("key"), "_checksum": _checksum("key")}
             with self._folder.staged(noted) as path:
-                subjects.distinct().write.parquet(path)
+                subjects.distinct().withColumns(hidden).drop("key").write.parquet(path)
         return self._store.spark.read.schema(_SUBJECTS).parquet(literal_path(self._folder.current(noted)))
 
+    def _note_screen(self, digests: DataFrame) -> DataFrame:
+        """The screens for ids and for logins. Where older notes lack checksums, every row is compared exactly."""
+        spark, noted = self._store.spark, f"{self._notes}/screen"
+        if not self._folder.holds(noted):
+            if digests.where("_checksum IS NULL").isEmpty():
+                screens = screen_of(digests, "_checksum", by=["is_login"])
+            else:
+                screens = open_screen(spark).withColumn("is_login", F.explode(F.lit([False, True])))
+            with self._folder.staged(noted) as path:
+                screens.write.parquet(path)
+        return spark.read.schema(_SCREENS).parquet(literal_path(self._folder.current(noted)))
+
     def _erase(self, dataset: Dataset) -> tuple[str, int, int, int]:
         store, counts = self._store, f"{self._notes}/before/{dataset.name}"
         rows = store.read(dataset)

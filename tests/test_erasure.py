@@ -1,14 +1,17 @@
 """Erasing customers. All ids and logins here are made up for the test."""
 
+import re
 from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kinseg.incremental import erase_customers
-from kinseg.incremental.erasure import CustomerStore, Erasure, ErasureIncomplete
+from kinseg.incremental import erase_customers, erasure
+from kinseg.incremental.erasure import CustomerStore, Dataset, Erasure, ErasureIncomplete
+from kinseg.operators import screen
 from kinseg.operators.local import small_frame
 from kinseg.plans.drill import RunStopped
 from kinseg.segments.outputs import SCORED_CHILDREN, UNSCORED_CHILDREN
@@ -124,6 +127,48 @@ def test_a_divided_table_stays_divided(spark, requests, tmp_path):
     assert months == {"stnd_mt=202407", "stnd_mt=000000"}
 
 
+def erase_every_hundredth_buyer(spark, root):
+    """Stores two orders each of 10,000 buyers, erases 100 of these, and checks exactly what is left."""
+    store = CustomerStore(spark, str(root))
+    store.put("order_history", spark.range(20_000).selectExpr("string(id % 10000) AS prnts_cstmr_id", "id"))
+    leavers = spark.range(0, 10_000, 100).selectExpr("string(id) AS customer_id")
+    assert rows_of(Erasure(store, leavers).run()) == [("order_history", 20_000, 19_800, 100)]
+    left = spark.read.parquet(store.folder.path("order_history.parquet")).orderBy("id")
+    assert list(map(tuple, left.collect())) == [(str(n % 10_000), n) for n in range(20_000) if n % 100]
+
+
+def test_other_customers_rows_are_not_shuffled_when_the_requests_are_too_many_to_broadcast(
+    spark, configure, tmp_path, monkeypatch, capsys
+):
+    def explained(*arguments, without=Dataset.without):
+        kept = without(*arguments)
+        kept.collect()
+        kept.explain("formatted")
+        return kept
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(Dataset, "without", explained)
+    erase_every_hundredth_buyer(spark, tmp_path)
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert 0 < sum(map(float, shuffled)) < 1000
+
+
+def test_a_crowded_screen_erases_nobody_else(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(screen, "_WORD_INDEX_BITS", 1)
+    erase_every_hundredth_buyer(spark, tmp_path)
+
+
+def test_an_erasure_resumes_from_notes_without_checksums(spark, requests, tmp_path, monkeypatch):
+    store, (schema, going, staying) = CustomerStore(spark, str(tmp_path)), TABLES["family_contracts"]
+    store.put("family_contracts", small_frame(spark, going + staying, schema))
+    with monkeypatch.context() as patch:
+        patch.setattr(erasure, "_checksum", lambda column: F.lit(None).cast("int"))
+        patch.setattr(Erasure, "_note_screen", lambda self, digests: None)
+        Erasure(store, requests)
+
+    assert rows_of(Erasure(store, requests).run()) == [("family_contracts", 5, 2, 2)]
+
+
 def test_logs_without_links_are_refused(spark, requests, tmp_path):
     store = CustomerStore(spark, str(tmp_path))
     store.put("menu_visits", small_frame(spark, [("gone-login",)], "user_seq string"))
