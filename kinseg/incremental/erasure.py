@@ -3,23 +3,24 @@
 An erasure first notes whom and which logins it is about, because erasing the links destroys that knowledge. It then
 rewrites each folder that holds one of them, and swaps it in whole. The notes hold digests and counts, never ids.
 Rows are screened where they lie, and only those that may be such a customer's are shuffled and compared exactly.
+One census of the whole store before the rewrites, and one after, both count the rows and look for the customers.
 
 Replaced files are deleted only if the same ``CustomerStore`` object wrote them. Those of earlier runs are for the
 storage's owner to delete: the erasure names them and fails, and the same call finishes once they are gone.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from kinseg.operators.local import small_frame
-from kinseg.operators.relational import exists_in, skew_join
+from kinseg.operators.relational import exists_in, same_keys, skew_join, union_all
 from kinseg.operators.screen import SCREEN_SCHEMA, flag_possible, open_screen, screen_of
 from kinseg.segments.outputs import SCORED_CHILDREN, SCORED_PARENTS, UNSCORED_CHILDREN
-from kinseg.session import in_parallel
+from kinseg.session import cached, in_parallel
 from kinseg.sources import SourceError
 from kinseg.sources.files import literal_path
 from kinseg.sources.schemas import FIXED_TABLES, SCHEMAS, TEXT
@@ -65,6 +66,51 @@ class Subjects:
     digests: DataFrame
     screen: DataFrame
 
+    def sought(self) -> DataFrame:
+        """The digests as bytes, which take half the room in a shuffle. A null login is not sought."""
+        as_bytes = [F.unhex(name).alias(name) for name in ("subject", "_digest")]
+        return self.digests.where("_digest IS NOT NULL").select("is_login", *as_bytes)
+
+    def customers_in(self, keys: DataFrame) -> DataFrame:
+        """Each ``dataset``'s ``n_rows``, how many of the ``customers`` it holds, and the targets ``holding`` them.
+
+        ``keys`` are rows of ``Dataset.keys_in``, with the ``dataset`` and the ``target`` that they come from.
+        """
+        per_key = ["dataset", "target", "is_login", "key"]
+        tallies = (
+            self._screened(keys)
+            .groupingSets([per_key, ["dataset"]], *per_key)
+            .agg(F.count_if(F.col("place") == 0).alias("n_rows"))
+            .withColumn("_digest", F.unhex(_digest("key")))
+        )
+        # A data set's total has neither kind nor key. A row of nulls takes it through the join, which so remains an
+        # inner one, whose hot keys Spark can split on either side.
+        sought = self.sought()
+        sought = sought.unionByName(small_frame(keys.sparkSession, [(None, None, None)], sought.schema))
+        held = tallies.alias("held").join(sought.alias("sought"), same_keys("held", "sought", ["is_login", "_digest"]))
+        return held.groupBy("dataset").agg(
+            F.sum(F.when(F.col("target").isNull(), F.col("n_rows"))).alias("n_rows"),
+            F.count_distinct("subject").alias("customers"),
+            F.collect_set("target").alias("holding"),
+        )
+
+    def _screened(self, keys: DataFrame) -> DataFrame:
+        """All the rows, with null for each ``key`` that the screen of its kind rules out."""
+        flagged = union_all(
+            flag_possible(keys.where(kind), [_checksum("key")], self.screen.where(kind), "_suspect")
+            for kind in ("is_login", "NOT is_login")
+        )
+        return flagged.withColumn("key", F.when(F.col("_suspect"), F.col("key"))).drop("_suspect")
+
+
+@dataclass(frozen=True)
+class Census:
+    """A data set's ``rows``, how many of the ``customers`` to erase it holds, and the targets ``holding`` them."""
+
+    rows: int = 0
+    customers: int = 0
+    holding: tuple[str, ...] = ()
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -74,18 +120,23 @@ class Dataset:
     targets: tuple[str, ...]
     csv_schema: str | None = None
 
-    def customers_in(self, rows: DataFrame, subjects: Subjects) -> int:
-        """How many of the customers to erase the rows hold."""
-        sought, screen = self._sought(subjects)
-        keys = rows.select(F.explode(F.array(*self._key_columns(rows))).alias("key"))
-        suspects = flag_possible(keys, [_checksum("key")], screen, "_suspect").where("_suspect").select("key")
-        held = suspects.distinct().select(F.unhex(_digest("key")).alias("_digest")).join(sought, "_digest")
-        return held.select("subject").distinct().count()
+    @property
+    def by_login(self) -> bool:
+        """Whether its keys are logins rather than customer ids."""
+        return self.name in LOGIN_COLUMNS
+
+    def keys_in(self, rows: DataFrame) -> DataFrame:
+        """Every row's ids or login as ``key``, null ones too, each with its ``place`` in the row, from 0."""
+        keys = F.array(*[F.col(column).cast("string") for column in self._key_columns(rows)])
+        return rows.select(F.lit(self.by_login).alias("is_login"), F.posexplode(keys).alias("place", "key"))
 
     def without(self, rows: DataFrame, subjects: Subjects) -> DataFrame:
         """The rows that hold none of the customers to erase. Null matches nobody, and repeated rows stay repeated."""
-        sought, screen = self._sought(subjects)
-        columns, digests = self._key_columns(rows), sought.select("_digest").distinct()
+        columns, this_kind = self._key_columns(rows), F.col("is_login") == self.by_login
+        digests, screen = subjects.sought().where(this_kind).select("_digest"), subjects.screen.where(this_kind)
+        if self.by_login:
+            # An id is noted once, but a login once for every customer who shares it.
+            digests = digests.distinct()
         screened = flag_possible(rows, [_checksum(column) for column in columns], screen, "_suspect")
         suspects = screened.where("_suspect")
         for column in columns:
@@ -93,14 +144,8 @@ class Dataset:
             suspects = skew_join(keyed, digests, ["_digest"], "left_anti").drop("_digest")
         return screened.where("NOT _suspect").unionByName(suspects).drop("_suspect")
 
-    def _sought(self, subjects: Subjects) -> tuple[DataFrame, DataFrame]:
-        """The digests to look for here, as bytes, which take half the room in a shuffle, and their screen."""
-        this_kind = F.col("is_login") == (self.name in LOGIN_COLUMNS)
-        as_bytes = [F.unhex(name).alias(name) for name in ("subject", "_digest")]
-        return subjects.digests.where(this_kind).select(*as_bytes), subjects.screen.where(this_kind)
-
     def _key_columns(self, rows: DataFrame) -> list[str]:
-        wanted = [LOGIN_COLUMNS[self.name]] if self.name in LOGIN_COLUMNS else ID_COLUMNS
+        wanted = [LOGIN_COLUMNS[self.name]] if self.by_login else ID_COLUMNS
         if not (columns := [name for name in rows.columns if name.lower() in wanted]):
             raise SourceError(f"the stored {self.name} has none of the columns {', '.join(wanted)}")
         return columns
@@ -142,6 +187,22 @@ class CustomerStore:
         fields = [StructField(field.name, TEXT) if field.name in dividing else field for field in found]
         return self.spark.read.schema(StructType(fields)).parquet(*map(literal_path, paths))
 
+    def census(self, datasets: Sequence[Dataset], subjects: Subjects) -> dict[Dataset, Census]:
+        """Count the rows and look for the customers, in one scan of each data set and one join for them all."""
+
+        def keys_of(position: tuple[int, int]) -> DataFrame:
+            number, target = position
+            dataset = datasets[number]
+            keys = dataset.keys_in(self.read(dataset, dataset.targets[target]))
+            return keys.withColumns({"dataset": F.lit(number), "target": F.lit(target)})
+
+        positions = [(number, target) for number, each in enumerate(datasets) for target in range(len(each.targets))]
+        found = dict.fromkeys(datasets, Census())
+        for row in subjects.customers_in(union_all(in_parallel(self.spark, keys_of, positions))).collect():
+            dataset = datasets[row.dataset]
+            found[dataset] = Census(row.n_rows, row.customers, tuple(dataset.targets[n] for n in sorted(row.holding)))
+        return found
+
     def rewrite(self, dataset: Dataset, target: str, subjects: Subjects) -> None:
         """Replace one folder by its rows without the customers to erase, divided by the same columns as before."""
         with self.folder.staged(target) as path:
@@ -172,31 +233,42 @@ class Erasure:
         for dataset in self._datasets:
             for target in dataset.targets:
                 self._folder.finish_swap(target)
-        customers = requests.select(F.col("customer_id").cast("string").alias("subject")).dropna().distinct()
-        size, checksum = customers.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(_digest("subject"))))).first()
-        attempts = f"_erasures/{size}-{checksum or 0}"
-        finished = sum(self._folder.exists(f"{attempts}/{each}/finished") for each in self._folder.names(attempts))
-        self._notes = f"{attempts}/{finished + 1}"
-        digests = self._note_subjects(customers)
+        requested = requests.select(F.col("customer_id").cast("string").alias("subject")).dropna()
+        # These are the very rows that ``exists_in`` makes of ``requested``, so the cache serves that join as well.
+        with cached(requested.select("subject").distinct()) as customers:
+            size, checksum = customers.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(_digest("subject"))))).first()
+            attempts = f"_erasures/{size}-{checksum or 0}"
+            finished = sum(self._folder.exists(f"{attempts}/{each}/finished") for each in self._folder.names(attempts))
+            self._notes = f"{attempts}/{finished + 1}"
+            digests = self._note_subjects(customers, requested)
         self._subjects = Subjects(digests, self._note_screen(digests))
 
     def run(self) -> DataFrame:
         """Erase, check every file, and report each data set's rows before and after and the customers it held."""
-        spark = self._store.spark
-        report = in_parallel(spark, self._erase, self._datasets)
-        if unclean := [path for paths in in_parallel(spark, self._unclean_folders, self._datasets) for path in paths]:
+        store, folder, datasets = self._store, self._folder, self._datasets
+        before = store.census(datasets, self._subjects)
+        in_parallel(store.spark, lambda dataset: self._erase(dataset, before[dataset]), datasets)
+        replaced = [
+            replace(dataset, targets=(former,))
+            for dataset in datasets
+            for target in dataset.targets
+            for former in folder.replaced(target)
+        ]
+        after = store.census([*datasets, *replaced], self._subjects)
+        if unclean := self._unclean_folders(after.values()):
             raise ErasureIncomplete(unclean)
-        self._folder.mark(f"{self._notes}/finished")
-        return small_frame(spark, report, _REPORT)
+        report = [self._report(dataset, after[dataset]) for dataset in datasets]
+        folder.mark(f"{self._notes}/finished")
+        return small_frame(store.spark, report, _REPORT)
 
-    def _note_subjects(self, customers: DataFrame) -> DataFrame:
+    def _note_subjects(self, customers: DataFrame, requested: DataFrame) -> DataFrame:
         """The digest and checksum of every id and login to erase, with the digest of its customer."""
         noted = f"{self._notes}/subjects"
         if not self._folder.holds(noted):
             subjects = customers.withColumns({"is_login": F.lit(False), "key": F.col("subject")})
             for links in (self._store.read(each) for each in self._datasets if each.name in LINK_TABLES):
                 logins = links.selectExpr("string(customer_number)", "true", "string(member_code)")
-                subjects = subjects.unionByName(exists_in(logins.toDF(*subjects.columns), customers, ["subject"]))
+                subjects = subjects.unionByName(exists_in(logins.toDF(*subjects.columns), requested, ["subject"]))
             hidden = {"subject": _digest("subject"), "_digest": _digest("key"), "_checksum": _checksum("key")}
             with self._folder.staged(noted) as path:
                 subjects.distinct().withColumns(hidden).drop("key").write.parquet(path)
@@ -214,27 +286,25 @@ class Erasure:
                 screens.write.parquet(path)
         return spark.read.schema(_SCREENS).parquet(literal_path(self._folder.current(noted)))
 
-    def _erase(self, dataset: Dataset) -> tuple[str, int, int, int]:
-        store, counts = self._store, f"{self._notes}/before/{dataset.name}"
-        rows = store.read(dataset)
-        held = dataset.customers_in(rows, self._subjects)
+    def _erase(self, dataset: Dataset, before: Census) -> None:
+        counts = f"{self._notes}/before/{dataset.name}"
         if not self._folder.names(counts):
-            self._folder.mark(f"{counts}/{rows.count()}+{held}")
+            self._folder.mark(f"{counts}/{before.rows}+{before.customers}")
         for target in dataset.targets:
-            only = len(dataset.targets) == 1
-            if held and (only or dataset.customers_in(store.read(dataset, target), self._subjects)):
-                store.rewrite(dataset, target, self._subjects)
+            if target in before.holding:
+                self._store.rewrite(dataset, target, self._subjects)
             self._folder.remove_own_leftovers(target)
-        rows_before, customers_found = map(int, self._folder.names(counts)[0].split("+"))
-        return dataset.name, rows_before, store.read(dataset).count(), customers_found
-
-    def _unclean_folders(self, dataset: Dataset) -> list[str]:
-        folder, store = self._folder, self._store
-        whole = [each for target in dataset.targets for each in (target, *folder.replaced(target))]
-        holding = [each for each in whole if dataset.customers_in(store.read(dataset, each), self._subjects)]
-        drafts = [each for target in dataset.targets for each in folder.drafts(target)]
+
+    def _unclean_folders(self, after: Iterable[Census]) -> list[str]:
+        folder = self._folder
+        holding = [each for census in after for each in census.holding]
+        drafts = [each for dataset in self._datasets for target in dataset.targets for each in folder.drafts(target)]
         return [folder.path(each) for each in (*holding, *drafts)]
 
+    def _report(self, dataset: Dataset, after: Census) -> tuple[str, int, int, int]:
+        rows_before, customers_found = self._folder.names(f"{self._notes}/before/{dataset.name}")[0].split("+")
+        return dataset.name, int(rows_before), after.rows, int(customers_found)
+
 
 def erase_customers(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Erase every ``customer_id`` in the Parquet table ``source`` from the tables and segments stored in ``output``.

@@ -16,7 +16,7 @@ from kinseg.operators.local import small_frame
 from kinseg.plans.drill import RunStopped
 from kinseg.segments.outputs import SCORED_CHILDREN, UNSCORED_CHILDREN
 from kinseg.sources import SourceError
-from tests.support import rows_of
+from tests.support import rows_of, rows_scanned
 
 # Each table's columns, the rows that must go and the rows that must stay.
 TABLES = {
@@ -153,6 +153,52 @@ def test_other_customers_rows_are_not_shuffled_when_the_requests_are_too_many_to
     assert 0 < sum(map(float, shuffled)) < 1000
 
 
+def test_counting_and_searching_share_a_scan_and_the_requests_are_read_once(spark, tmp_path):
+    store, size = CustomerStore(spark, f"{tmp_path}/store"), 20_000
+    store.put("order_history", spark.range(size).selectExpr("string(id) AS prnts_cstmr_id"))
+    spark.range(size).selectExpr("string(id % 10) AS customer_id").write.parquet(f"{tmp_path}/requests")
+    requests = spark.read.parquet(f"{tmp_path}/requests")
+
+    assert rows_scanned(spark, lambda: Erasure(store, requests)) // size == 1
+    assert rows_scanned(spark, Erasure(store, requests).run) // size == 4
+
+
+@pytest.mark.parametrize("customers", [[], [None], ["stranger"], ["", "twin", "twin", "other-twin"]])
+def test_empty_tables_null_keys_and_shared_logins_are_counted_row_by_row(spark, tmp_path, customers):
+    store = CustomerStore(spark, str(tmp_path))
+    for name, rows in {
+        "child_actions": [("tablet",), ("tablet",), (None,), ("twin",)],
+        "family_contracts": [("twin", "twin"), (None, "twin"), ("", None), (None, None), (None, None)],
+        "member_links": [("tablet", "twin"), ("tablet", "twin"), ("tablet", "other-twin"), (None, "")],
+        "menu_visits": [(None,), (None,)],
+        "point_balances": [],
+    }.items():
+        store.put(name, small_frame(spark, rows, TABLES[name][0]))
+    expected = [
+        ("child_actions", 4, 2, 2),
+        ("family_contracts", 5, 2, 2),
+        ("member_links", 4, 0, 3),
+        ("menu_visits", 2, 2, 0),
+        ("point_balances", 0, 0, 0),
+    ]
+    if "twin" not in customers:
+        expected = [(name, before, before, 0) for name, before, _, _ in expected]
+
+    requests = small_frame(spark, [(customer,) for customer in customers], "customer_id string")
+    assert rows_of(Erasure(store, requests).run()) == expected
+
+
+def test_a_rewrite_that_leaves_a_customer_behind_is_noticed(store, requests, monkeypatch):
+    monkeypatch.setattr(Dataset, "without", lambda self, rows, subjects: rows)
+
+    with pytest.raises(ErasureIncomplete) as refusal:
+        Erasure(store, requests).run()
+
+    tables = [f"{name}.parquet" for name, (_, going, _) in TABLES.items() if going]
+    outputs = [SCORED_CHILDREN.folder(date(2024, 7, 12)), UNSCORED_CHILDREN.folder(date(2024, 8, 12))]
+    assert sorted(refusal.value.folders) == sorted(map(store.folder.path, tables + outputs))
+
+
 def test_a_crowded_screen_erases_nobody_else(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(screen, "_WORD_INDEX_BITS", 1)
     erase_every_hundredth_buyer(spark, tmp_path)
