daily_segment_changes: share source scans between the days asked for

Symptom: Catching up three days scanned the order, visit and reader logs and the point balances three times each.
Evidence: On 0.10 GB these four made 32.9 M of the 45.6 M rows read. The load_dt filter skipped no row groups, so the second and third day read the whole history to find one day's rows.
Fix: Each log is totalled by run date in one pass, and each run commits only its own totals when its turn comes. Latest balances and centres are also worked out once per call. A call for a single day reads what it read before.
Effect: at 1 GB of input CPU 2563 -> 2604 s, shuffle 5.09 -> 4.99 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 2.51 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 355 -> 444 MB; at 6 GB of input CPU 8954 -> 8754 s, shuffle 32.99 -> 32.51 GB, spill 0.00 -> 0.00 GB, read 23.00 -> 14.90 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 705 -> 671 MB; with hot keys, at 1 GB of input CPU 2640 -> 2510 s, shuffle 4.90 -> 4.78 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 2.45 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 345 -> 444 MB.

@@ -4,6 +4,7 @@ A visit counts once for every login row and every live contract of the parent. T
 out: visits are counted first and then weighted.
 """
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -88,12 +89,14 @@ def visit_totals(
     return member_totals(count_visits(timed_visits(visits, visit_window(run_date)), menus, materials), links, contracts)
 
 
-def daily_visits(visits: DataFrame, menus: DataFrame, materials: DataFrame, period: Period = ALL_TIME) -> DataFrame:
-    """The counts per login and day, from which ``totals_of_days`` gets the totals of any window."""
+def daily_visits(
+    visits: DataFrame, menus: DataFrame, materials: DataFrame, period: Period = ALL_TIME, by: Iterable[str] = ()
+) -> DataFrame:
+    """The counts per login, day and columns ``by``, from which ``totals_of_days`` gets the totals of any window."""
     # A window takes in the midnight at which it ends, so that moment is counted apart from the rest of its day.
     day = F.col("visit_ts").cast("date")
     keys = day.alias("visit_day"), (F.col("visit_ts") == day.cast("timestamp_ntz")).alias("at_midnight")
-    return count_visits(timed_visits(visits, period), menus, materials, *keys)
+    return count_visits(timed_visits(visits, period), menus, materials, *keys, *map(F.col, by))
 
 
 def totals_of_days(daily: DataFrame, links: DataFrame, contracts: DataFrame, period: Period) -> DataFrame:

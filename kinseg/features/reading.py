@@ -130,9 +130,11 @@ def reading_totals(actions: DataFrame, catalog: DataFrame, links: DataFrame, per
     return _per_child(per_login_and_codes, links)
 
 
-def daily_reading(actions: DataFrame, catalog: DataFrame, period: Period = ALL_TIME) -> DataFrame:
-    """The counts per login and day, from which ``totals_of_days`` gets the totals of any period."""
-    return _sum_actions(reading_actions(actions, period), catalog, ["member_code", "action_day"])
+def daily_reading(
+    actions: DataFrame, catalog: DataFrame, period: Period = ALL_TIME, by: Iterable[str] = ()
+) -> DataFrame:
+    """The counts per login, day and columns ``by``, from which ``totals_of_days`` gets the totals of any period."""
+    return _sum_actions(reading_actions(actions, period), catalog, ["member_code", "action_day", *by])
 
 
 def totals_of_days(daily: DataFrame, links: DataFrame, period: Period) -> DataFrame:

@@ -1,5 +1,6 @@
 """Picking out the rows of a log that a dated run has to take in."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -13,13 +14,27 @@ def _end_of(day: date) -> Column:
     return moment(day + timedelta(days=1))
 
 
+def _taken_through(taken: BatchLog, run_date: date) -> date | None:
+    taken_through = max(map(date.fromisoformat, taken.batches()), default=None)
+    if taken_through and run_date < taken_through:
+        raise ValueError(f"cannot run for {run_date}: rows were already taken in through {taken_through}")
+    return taken_through
+
+
 def newly_loaded(rows: DataFrame, taken: BatchLog, run_date: date) -> DataFrame:
     """The rows loaded through ``run_date`` that are not in ``taken`` yet.
 
     The batches of ``taken`` are named by their run dates, so one commit stores both a run's rows and how far it got.
     """
-    taken_through = max(map(date.fromisoformat, taken.batches()), default=None)
-    if taken_through and run_date < taken_through:
-        raise ValueError(f"cannot run for {run_date}: rows were already taken in through {taken_through}")
+    taken_through = _taken_through(taken, run_date)
     loaded = rows.where(F.col("load_dt") < _end_of(run_date))
     return loaded.where(F.col("load_dt") >= _end_of(taken_through)) if taken_through else loaded
+
+
+def loads_by_run(rows: DataFrame, taken: BatchLog, run_dates: Sequence[date]) -> DataFrame:
+    """The ``newly_loaded`` rows of several ascending run dates, each with the ``run_date`` that has to take it in."""
+    if _taken_through(taken, run_dates[0]) == run_dates[-1]:
+        # The run was stopped after it took its rows in, so there is nothing to scan for.
+        rows = rows.limit(0)
+    first_run = F.coalesce(*[F.when(F.col("load_dt") < _end_of(day), F.lit(day)) for day in run_dates])
+    return newly_loaded(rows, taken, run_dates[-1]).withColumn("run_date", first_run)

@@ -33,6 +33,19 @@ def _ageing_days(previous_run: date, run_date: date) -> list[date]:
     return [day for day in days if day.day in passed]
 
 
+def daily_orders(orders: DataFrame, period: Period, by: Sequence[str] = ()) -> DataFrame:
+    """The totals of the orders in ``period`` per buyer, day and columns ``by``."""
+    return (
+        dated_orders(orders, period)
+        .groupBy("prnts_cstmr_id", "order_day", *by)
+        .agg(
+            F.count("*").alias("n_orders"),
+            F.sum("ntprc_amt").alias("ntprc_amt"),
+            F.max("series_count").alias("series_count"),
+        )
+    )
+
+
 class PurchaseFeatureStore:
     """Stored purchase features that are refreshed without reading an order twice.
 
@@ -51,16 +64,7 @@ class PurchaseFeatureStore:
         if run in self.features.batches():
             return
         window = order_window(run_date)
-        totals = (
-            dated_orders(newly_loaded(orders, self.daily_totals, run_date), window)
-            .groupBy("prnts_cstmr_id", "order_day")
-            .agg(
-                F.count("*").alias("n_orders"),
-                F.sum("ntprc_amt").alias("ntprc_amt"),
-                F.max("series_count").alias("series_count"),
-            )
-        )
-        self.daily_totals.append(totals, run)
+        self.daily_totals.append(daily_orders(newly_loaded(orders, self.daily_totals, run_date), window), run)
 
         with cached(self._due_buyers(run_date)) as buyers:
             in_window = self.daily_totals.read().where(F.col("order_day") >= window.first).alias("totals")

@@ -1,5 +1,6 @@
 """Every customer's segment, kept current from each day's loads, with a log of who changed."""
 
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +11,15 @@ from kinseg.features import app_activity, reading
 from kinseg.features.age import parent_ages
 from kinseg.features.points import points_held
 from kinseg.features.profile import PROFILE_SOURCES
+from kinseg.features.purchases import order_window
 from kinseg.functions.dates import Period
 from kinseg.functions.day_sets import months_of
-from kinseg.incremental.loads import newly_loaded
-from kinseg.incremental.purchases import PurchaseFeatureStore
-from kinseg.operators.centres import assign_nearest
+from kinseg.incremental.loads import loads_by_run
+from kinseg.incremental.purchases import PurchaseFeatureStore, daily_orders
+from kinseg.operators.centres import Centres, assign_nearest
 from kinseg.operators.relational import drop_incomplete, join_profiles, union_all
 from kinseg.segments.scoring import pinned_centres
-from kinseg.session import output_folder, together
+from kinseg.session import in_parallel, output_folder, save_scratch, together
 from kinseg.sources import Source, Tables
 from kinseg.sources.sinks import DatedOutput, Publisher
 from kinseg.sources.stored import BatchLog, KeyedTable, by_month
@@ -33,6 +35,15 @@ def _read_months(daily: BatchLog, window: Period) -> DataFrame:
     return daily.read(month.year * 100 + month.month for month in months_of(window))
 
 
+def _score(population: Population, features: DataFrame, centres: Centres) -> DataFrame:
+    customer = F.col(population.id_column)
+    return assign_nearest(features.where(customer.isNotNull()), centres, invalid="skip").select(
+        F.lit(population.name).alias("population"),
+        customer.alias("customer_id"),
+        F.col("cluster").alias("to_cluster"),
+    )
+
+
 class CurrentSegments:
     """The stored segments of all parents and children, moved on one run date at a time.
 
@@ -55,26 +66,42 @@ class CurrentSegments:
         self.publisher = Publisher(spark, root)
         self.table = KeyedTable(spark, f"{root}/segments", _SEGMENTS, _KEYS)
 
-    def run(self, run_date: date) -> None:
-        """Bring the segments to ``run_date``. Days may be skipped; repeating a finished run changes nothing."""
+    def run(self, *run_dates: date) -> None:
+        """Bring the segments to each run date in turn. Days may be skipped; repeating a finished run changes nothing.
+
+        Runs that are asked for together share one scan of each log and of the point balances. Each still takes in
+        only its own loads, and is finished before the next takes in any.
+        """
         self._apply_published()
-        if run_date.isoformat() in self.table.batches():
+        due = sorted({day for day in run_dates if day.isoformat() not in self.table.batches()})
+        if not due:
             return
         self._tables.require(*PROFILE_SOURCES, *reading.READING_SOURCES)
-        scored = together(
+        held = points_held(self._tables["point_balances"])
+        loads, points, parent_centres, child_centres = together(
             self._tables.spark,
-            lambda: self._score(PARENTS, self._advance_profiles(run_date)),
-            lambda: self._score(CHILDREN, self._advance_reading(run_date)),
+            lambda: self._prepare_loads(due),
+            lambda: save_scratch(held) if len(due) > 1 else held,
+            lambda: self._centres(PARENTS),
+            lambda: self._centres(CHILDREN),
         )
-        compared = self.table.read().withColumnRenamed("cluster", "from_cluster").join(union_all(scored), _KEYS, "full")
-        changed = ~F.col("from_cluster").eqNullSafe(F.col("to_cluster"))
-        self.publisher.publish(SEGMENT_CHANGES, run_date, compared.where(changed))
-        self._apply_published()
+        for run_date in due:
+            for take_in in loads:
+                take_in(run_date.isoformat())
+            parents = _score(PARENTS, self._advance_profiles(run_date, points), parent_centres)
+            children = _score(CHILDREN, self._reading_features(run_date), child_centres)
+            self._publish_changes(run_date, union_all([parents, children]))
+            self._apply_published()
 
     def changes(self, run_date: date) -> DataFrame:
         """Who entered, left or changed segment in a run. A null cluster stands for not being scored."""
         return self.publisher.read(SEGMENT_CHANGES, run_date).select(F.lit(run_date).alias("run_date"), "*")
 
+    def _publish_changes(self, run_date: date, scored: DataFrame) -> None:
+        compared = self.table.read().withColumnRenamed("cluster", "from_cluster").join(scored, _KEYS, "full")
+        changed = ~F.col("from_cluster").eqNullSafe(F.col("to_cluster"))
+        self.publisher.publish(SEGMENT_CHANGES, run_date, compared.where(changed))
+
     def _apply_published(self) -> None:
         applied = set(self.table.batches())
         for day in self.publisher.dates(SEGMENT_CHANGES):
@@ -85,41 +112,41 @@ class CurrentSegments:
                 )
                 self.table.replace(old, new, day.isoformat())
 
-    def _advance_profiles(self, run_date: date) -> DataFrame:
+    def _prepare_loads(self, run_dates: Sequence[date]) -> list[Callable[[str], None]]:
+        """Total each log's new rows by run. Returns, for each log, the function that takes in one run's totals."""
+        tables, first, by = self._tables, run_dates[0], ["run_date"]
+        orders = loads_by_run(tables["order_history"], self._purchases.daily_totals, run_dates)
+        visits = loads_by_run(tables["menu_visits"], self._visits, run_dates)
+        actions = loads_by_run(tables["child_actions"], self._reading, run_dates)
+        visit_days = Period(app_activity.visit_window(first).first)
+        reading_days = Period(reading.reading_window(first).first)
+        totals = {
+            self._purchases.daily_totals: daily_orders(orders, order_window(first), by),
+            self._visits: app_activity.daily_visits(visits, tables["menus"], tables["materials"], visit_days, by),
+            self._reading: reading.daily_reading(actions, tables["book_catalog"], reading_days, by),
+        }
+        return in_parallel(tables.spark, lambda log: log.prepare(totals[log], "run_date"), list(totals))
+
+    def _advance_profiles(self, run_date: date, points: DataFrame) -> DataFrame:
         tables = self._tables
-        activity, _ = together(
-            tables.spark,
-            lambda: self._advance_activity(run_date),
-            lambda: self._purchases.refresh(tables["order_history"], run_date),
-        )
+        # The run's orders are already taken in, so this only moves the windows on.
+        self._purchases.refresh(tables["order_history"], run_date)
         ages = parent_ages(tables["customer_versions"], tables["child_contracts"], run_date)
-        parts = [self._purchases.features.read(), points_held(tables["point_balances"]), ages, activity]
+        parts = [self._purchases.features.read(), points, ages, self._activity_features(run_date)]
         return drop_incomplete(join_profiles(parts, PARENTS.id_column))
 
-    def _advance_activity(self, run_date: date) -> DataFrame:
-        menus, materials, links, contracts = self._tables.require(*app_activity.ACTIVITY_LOOKUPS)
+    def _activity_features(self, run_date: date) -> DataFrame:
+        links, contracts = self._tables.require("app_links", "memberships")
         window = app_activity.visit_window(run_date)
-        fresh = newly_loaded(self._tables["menu_visits"], self._visits, run_date)
-        daily = app_activity.daily_visits(fresh, menus, materials, Period(window.first))
-        self._visits.append(daily, run_date.isoformat())
         totals = app_activity.totals_of_days(_read_months(self._visits, window), links, contracts, window)
         return app_activity.activity_features(totals, run_date)
 
-    def _advance_reading(self, run_date: date) -> DataFrame:
-        actions, catalog, links = self._tables.require(*reading.READING_SOURCES)
-        window = reading.reading_window(run_date)
-        daily = reading.daily_reading(newly_loaded(actions, self._reading, run_date), catalog, Period(window.first))
-        self._reading.append(daily, run_date.isoformat())
+    def _reading_features(self, run_date: date) -> DataFrame:
+        links, window = self._tables["reader_links"], reading.reading_window(run_date)
         return reading.reading_rates(reading.totals_of_days(_read_months(self._reading, window), links, window))
 
-    def _score(self, population: Population, features: DataFrame) -> DataFrame:
-        centres = pinned_centres(self._tables, population, f"{self._root}/models/{population.name}")
-        customer = F.col(population.id_column)
-        return assign_nearest(features.where(customer.isNotNull()), centres, invalid="skip").select(
-            F.lit(population.name).alias("population"),
-            customer.alias("customer_id"),
-            F.col("cluster").alias("to_cluster"),
-        )
+    def _centres(self, population: Population) -> Centres:
+        return pinned_centres(self._tables, population, f"{self._root}/models/{population.name}")
 
 
 def daily_segment_changes(
@@ -136,6 +163,6 @@ def daily_segment_changes(
     """
     segments = CurrentSegments(Tables(spark, source), output_folder(spark, output, "daily-segments"))
     run_dates = [run_date - timedelta(days=back) for back in reversed(range(days))]
-    for day in (*run_dates, run_date):
-        segments.run(day)
+    segments.run(*run_dates)
+    segments.run(run_date)
     return union_all(map(segments.changes, run_dates))

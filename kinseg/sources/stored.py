@@ -13,6 +13,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,39 +94,43 @@ class _CommittedTable:
         return {int(name.partition("=")[2]): f"{folder}/{name}" for name in names}
 
     @contextmanager
-    def _arranged(self, divided: DataFrame) -> Iterator[DataFrame]:
+    def _arranged(self, divided: DataFrame, by: Sequence[str]) -> Iterator[DataFrame]:
         """The rows as they are written. If the table has an order, each part is brought together in few tasks."""
-        order = (_PART, *self._order)
+        order = (*by, *self._order)
         if not self._order:
             yield divided
         elif divided.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
-            yield divided.hint("rebalance", _PART).sortWithinPartitions(*order)
+            yield divided.hint("rebalance", *by).sortWithinPartitions(*order)
         else:
             # Without adaptive execution, as in every stateful stream, Spark ignores that hint, and each task would
             # write a file to each part. Ranges still split a large part; the cache serves their sampling pass.
             with cached(divided) as rows:
                 yield rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
-    def _write(self, rows: DataFrame, folder: str) -> dict[int, str]:
-        divided = rows.select(*self._schema.names).to(self._schema).withColumn(_PART, F.expr(self._division))
-        with self._arranged(divided) as arranged:
-            arranged.write.partitionBy(_PART).parquet(self._folder.path(folder))
-        return self._listed(folder)
+    def _write(self, rows: DataFrame, folder: str, apart: Sequence[str] = ()) -> None:
+        """Write the rows in their parts, within a subfolder for each value of the further columns ``apart``."""
+        schema, by = StructType([*self._schema, *(rows.schema[name] for name in apart)]), (*apart, _PART)
+        divided = rows.select(*schema.names).to(schema).withColumn(_PART, F.expr(self._division))
+        with self._arranged(divided, by) as arranged:
+            arranged.write.partitionBy(*by).parquet(self._folder.path(folder))
 
     def _compacted(self, rows: DataFrame) -> DataFrame:
         return rows
 
-    def _commit(self, rows: DataFrame, batch: str) -> None:
+    def _commit(self, fill_folder: Callable[[str], None], batch: str) -> None:
         if not re.fullmatch(r"[\w.-]+", batch):
             raise ValueError(f"a batch name may hold only letters, digits, '_', '.' and '-': {batch!r}")
         if batch in self.batches():
             return
         commit = _Commit(f"{len(self._commits):010}", uuid.uuid4().hex, batch)
-        written = self._write(rows, commit.folder)
+        fill_folder(commit.folder)
+        written = self._listed(commit.folder)
         live = self._live | {part: [*self._live.get(part, ()), path] for part, path in written.items()}
         if crowded := [part for part in written if len(live[part]) > self._folders_per_part]:
             whole = self._compacted(self._scan([path for part in crowded for path in live.pop(part)]))
-            live |= {part: [path] for part, path in self._write(whole, f"_rewritten/{commit.folder}").items()}
+            rewritten = f"_rewritten/{commit.folder}"
+            self._write(whole, rewritten)
+            live |= {part: [path] for part, path in self._listed(rewritten).items()}
         self._folder.write_text(f"{commit.folder}/{_LAYOUT}", json.dumps([self._division, live]))
         self._folder.mark(f"{_MARKERS}/{'+'.join(commit)}")
         self._commits.append(commit)
@@ -150,7 +155,22 @@ class BatchLog(_CommittedTable):
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add the rows, unless a batch of this name was added before."""
-        self._commit(rows, batch)
+        self._commit(partial(self._write, rows), batch)
+
+    def prepare(self, rows: DataFrame, batch_column: str) -> Callable[[str], None]:
+        """Write several batches in one pass, and return the function that appends one of them by its name.
+
+        ``batch_column`` names each row's batch. Until a batch is appended, it is no part of the table.
+        """
+        staging = f"_staging/{uuid.uuid4().hex}"
+        self._write(rows, staging, [batch_column])
+        with_rows = self._folder.names(staging)
+
+        def move_in(batch: str, folder: str) -> None:
+            if (name := f"{batch_column}={batch}") in with_rows:
+                self._folder.move(f"{staging}/{name}", folder)
+
+        return lambda batch: self._commit(partial(move_in, batch), batch)
 
     def read(self, parts: Iterable[int] | None = None) -> DataFrame:
         """The table as it stands, or some of its parts."""
@@ -245,4 +265,5 @@ class KeyedTable(_CommittedTable):
         return latest_per_key(rows, self.keys, "_version").where("NOT _deleted")
 
     def _apply(self, changes: DataFrame, batch: str) -> None:
-        self._commit(changes.withColumn("_version", F.lit(len(self._commits)).cast("long")), batch)
+        versioned = changes.withColumn("_version", F.lit(len(self._commits)).cast("long"))
+        self._commit(partial(self._write, versioned), batch)

@@ -1,6 +1,7 @@
 """Segments that follow the daily loads."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
+from itertools import cycle
 
 import pytest
 
@@ -9,7 +10,8 @@ from kinseg.incremental import daily_segment_changes
 from kinseg.incremental.segments import CurrentSegments
 from kinseg.plans.drill import RunStopped
 from kinseg.sources import Tables
-from tests.support import altered_copy, read_rows, sql_for_date, sql_rows
+from kinseg.sources.sinks import Publisher
+from tests.support import altered_copy, read_rows, rows_scanned, sql_for_date, sql_rows
 
 LOGS = ("order_history", "menu_visits", "child_actions")
 DAYS = [date(2024, 8, 12), date(2024, 8, 13), date(2024, 8, 14)]
@@ -75,5 +77,40 @@ def test_a_stopped_run_leaves_the_day_before_and_later_runs_need_only_new_rows(s
         reopened.run(DAYS[2])
 
 
+def test_catching_up_scans_the_logs_and_the_balances_once(spark, awkward_tables, tmp_path):
+    # Blank rows leave no totals, so they are read only where a source is scanned.
+    size, padded = 25_000, (*LOGS, "point_balances")
+    blanks = [{"load_dt": datetime(2024, 8, 12 + n % 3), "prnts_cstmr_id": "blank"} for n in range(size)]
+    sources = {name: read_rows(awkward_tables, name) + blanks for name in padded}
+    source = altered_copy(awkward_tables, tmp_path / "padded", **sources)
+
+    assert rows_scanned(spark, lambda: daily_segment_changes(spark, source)) // size == len(padded)
+
+
+def test_a_stopped_catch_up_gives_each_run_its_own_late_repeated_and_odd_rows(
+    spark, awkward_tables, tmp_path, monkeypatch
+):
+    def publish_first_day(publisher, output, run_date, rows, publish=Publisher.publish):
+        if run_date != DAYS[0]:
+            raise RunStopped
+        publish(publisher, output, run_date, rows)
+
+    midnights = [datetime(2024, 8, day) for day in (13, 14, 15)]
+    times = cycle([*midnights, *(midnight - timedelta.resolution for midnight in midnights), datetime(2020, 1, 1)])
+    logs = {name: [{**row, "load_dt": next(times)} for row in read_rows(awkward_tables, name) * 2] for name in LOGS}
+    source, root = altered_copy(awkward_tables, tmp_path / "spread", **logs), tmp_path / "out"
+    with monkeypatch.context() as patch, pytest.raises(RunStopped):
+        patch.setattr(Publisher, "publish", publish_first_day)
+        daily_segment_changes(spark, source, DAYS[-1], str(root))
+    assert not list(root.rglob(f"_commits/*+{DAYS[2]}"))
+    after_stop = stored(CurrentSegments(Tables(spark, source), str(root)))
+
+    log, state = daily_segment_changes(spark, source, DAYS[-1], str(root)).collect(), {}
+    expected = {day: segments_from_scratch(source, tmp_path, day) for day in DAYS}
+    assert after_stop == expected[DAYS[0]] != expected[DAYS[1]] != expected[DAYS[2]]
+    for day in DAYS:
+        assert replay(state, [row for row in log if row.run_date == day]) == expected[day]
+
+
 def test_empty_logs_give_no_changes(spark, empty_logs):
     assert daily_segment_changes(spark, empty_logs, days=2).collect() == []

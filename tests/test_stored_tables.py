@@ -48,6 +48,23 @@ def test_a_log_takes_each_batch_once(spark, tmp_path, rows):
         log.append(rows(), "../elsewhere")
 
 
+def test_prepared_batches_count_only_once_they_are_appended(spark, tmp_path):
+    def opened():
+        return BatchLog(spark, str(tmp_path), SCHEMA, division="n", order=["key"])
+
+    values = [("a", 1, "first"), (None, 2, "first"), ("a", 1, "third"), ("a", 1, "third")]
+    append = opened().prepare(small_frame(spark, values, f"{SCHEMA}, batch string"), "batch")
+    assert opened().read().isEmpty()
+    for batch in ("first", "empty", "first"):
+        append(batch)
+    assert opened().batches() == ["first", "empty"]
+    assert rows_of(opened().read()) == [(None, 2), ("a", 1)]
+    assert opened().read_batch("empty").isEmpty()
+    append("third")
+    assert rows_of(opened().read_batch("third")) == [("a", 1)] * 2
+    assert rows_of(opened().read([1])) == [("a", 1)] * 3
+
+
 def test_merges_add_up_across_rewrites_and_null_keys(table, rows):
     for number in (*range(5), 2):
         table.merge(rows((None, 1), (f"k{number % 2}", number)), f"b{number}", add_up)
